@@ -1,0 +1,58 @@
+"""Small bookkeeping files on whichever file system Spark writes the tables to."""
+
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop file system, such as local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path_type(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def _child(self, name: str):
+        return self._path_type(f"{self.path}/{name}")
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._child(pattern)) or []
+
+    def count(self, pattern: str) -> int:
+        """The number of children whose names fit a glob pattern."""
+        return len(self._matches(pattern))
+
+    def names(self, pattern: str) -> list[str]:
+        """The names of the children that fit a glob pattern."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def read_json(self, name: str) -> dict:
+        """The content of a small JSON file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def create_json(self, name: str, content: dict) -> None:
+        """Create a small JSON file, which appears whole or not at all. It must not exist yet."""
+        draft, target = self._child(f"{uuid.uuid4().hex}.draft"), self._child(name)
+        stream = self._files.create(draft)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(f"another writer has created {self.path}/{name}")
+
+    @contextmanager
+    def work_folder(self, purpose: str) -> Iterator[str]:
+        """Make a new child folder and give its name; it is removed again if the block succeeds."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        yield name
+        self._files.delete(self._child(name), True)
