@@ -14,7 +14,7 @@ from wakeline.operators.aggregates import distinct_vessels
 from wakeline.operators.combining import join_groups
 from wakeline.operators.selection import all_positive, all_present
 from wakeline.operators.sequences import cut_into_blocks, look_around
-from wakeline.plans.marts import CONVENTIONAL_HULL, PEER_GROUP, derive_designs, sailed, with_intensities
+from wakeline.plans.marts import CONVENTIONAL_HULL, PEER_GROUP, derive_designs, sailed, with_design, with_intensities
 from wakeline.plans.staging import stg_emissions, stg_registry
 from wakeline.session import materialize, prepare
 
@@ -29,9 +29,7 @@ SINGULAR_BELOW = 1e-12
 
 
 def _with_bow(vessels: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add `bow`: whether any registry row gives the hull the inverted bow. No row is multiplied."""
-    bows = registry.where(F.col("has_x_bow")).select("imo_number", F.lit(True).alias("bow")).distinct()
-    return vessels.join(bows, "imo_number", "left").fillna({"bow": False})
+    return with_design(vessels, registry).select(*vessels.columns, F.col("has_x_bow").alias("bow"))
 
 
 def compare_within_peers(efficiency: DataFrame) -> DataFrame:
@@ -121,7 +119,7 @@ def bootstrap_hull_gap(emissions: DataFrame, registry: DataFrame, fewest_vessels
     side_size, own_group = F.when(F.col("bow"), F.col("bows")).otherwise(F.col("others")), F.xxhash64("imo_number")
     group = F.when(side_size > RESAMPLED_GROUPS, F.pmod(own_group, F.lit(RESAMPLED_GROUPS))).otherwise(own_group)
     groups = (
-        vessels.join(fleets.where(F.least("bows", "others") >= fewest_vessels), "ship_type")
+        join_groups(vessels, fleets.where(F.least("bows", "others") >= fewest_vessels), ["ship_type"])
         .groupBy("ship_type", "bow", group.alias("group"))
         .agg(F.sum("value").cast("double").alias("log_sum"), F.count("*").alias("vessels"))
     )

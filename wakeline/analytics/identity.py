@@ -13,6 +13,7 @@ from wakeline.functions.geo import Point, great_circle_nm
 from wakeline.functions.marine import FASTEST_PLAUSIBLE_KNOTS
 from wakeline.functions.text import is_digits, none_if_blank
 from wakeline.functions.times import HOUR, seconds_between
+from wakeline.operators.combining import join_groups
 from wakeline.operators.components import with_component
 from wakeline.operators.selection import all_present
 from wakeline.operators.sequences import BLOCK, cut_into_blocks, look_around
@@ -115,10 +116,8 @@ def group_identities(raw_positions: DataFrame) -> DataFrame:
     def as_mmsi(number: Column) -> Column:
         return F.lpad(number.cast("string"), MMSI_DIGITS, "0")
 
-    return (
-        grouped.where(is_radio)
-        .join(sizes, "component")
-        .select(as_mmsi(node).alias("mmsi"), as_mmsi(F.col("component")).alias("group_id"), "mmsi_count", "imo_count")
+    return join_groups(grouped.where(is_radio), sizes, ["component"]).select(
+        as_mmsi(node).alias("mmsi"), as_mmsi(F.col("component")).alias("group_id"), "mmsi_count", "imo_count"
     )
 
 

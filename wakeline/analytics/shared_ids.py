@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from wakeline.analytics.identity import REPORT_ORDER, is_jump, with_moves
 from wakeline.analytics.tracks import LONGEST_SILENCE
-from wakeline.functions.geo import Point, cartesian_nm, great_circle_nm, travel
+from wakeline.functions.geo import AXES, Point, cartesian_knots, cartesian_nm, vector
 from wakeline.functions.marine import is_known_course, is_under_way
 from wakeline.functions.text import clean_text
 from wakeline.functions.times import HOUR, MINUTE, epoch_seconds
+from wakeline.operators.combining import join_groups
 from wakeline.operators.components import with_component
 from wakeline.operators.selection import best_per_key
-from wakeline.operators.spheres import CUBE, cubes_within, home_cube
+from wakeline.operators.spheres import chord_nm, join_within
 from wakeline.plans.staging import timed_positions
 from wakeline.session import materialize
 from wakeline.sources.tables import read_table
@@ -56,26 +57,25 @@ def _single_craft(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _reckoned(motion: Column, tick: Column) -> Column:
-    """Where a craft that keeps its course and speed is at a tick, as a struct of coordinates."""
-    miles = motion["knots"] * (tick * TICK - motion["second"]) / HOUR
-    place = travel(Point(motion["latitude"], motion["longitude"]), motion["course"], miles)
-    return F.struct(place.latitude.alias("latitude"), place.longitude.alias("longitude"))
+    """Where a craft that keeps its course and speed is at a tick. For half an hour a straight line will do."""
+    hours = (tick * TICK - motion["second"]) / HOUR
+    return vector(*(motion["place"][axis] + motion["velocity"][axis] * hours for axis in AXES))
 
 
 def _with_sighting(reports: DataFrame) -> DataFrame:
     """Add each report's `motion`, its next `tick` and the `spot` where it will be then."""
     steered = is_under_way(F.col("speed_knots")) & is_known_course(F.col("course"))
+    course, knots = (F.when(steered, F.col(name)).otherwise(0.0) for name in ("course", "speed_knots"))
     motion = F.struct(
         epoch_seconds(F.col("received_at")).alias("second"),
-        *Point._fields,
-        F.when(steered, F.col("speed_knots")).otherwise(0.0).alias("knots"),
-        F.when(steered, F.col("course")).otherwise(0.0).alias("course"),
+        cartesian_nm(Point.of()).alias("place"),
+        cartesian_knots(Point.of(), course, knots).alias("velocity"),
     )
+    place = _reckoned(F.col("motion"), F.col("tick"))
     return (
         reports.withColumn("motion", motion)
         .withColumn("tick", F.ceil(F.col("motion.second") / TICK))
-        .withColumn("spot", _reckoned(F.col("motion"), F.col("tick")))
-        .withColumn("spot", F.array(*(F.floor(axis / SIGHTING_NM) for axis in cartesian_nm(Point.of("spot.")))))
+        .withColumn("spot", vector(*(F.floor(place[axis] / SIGHTING_NM) for axis in AXES)))
     )
 
 
@@ -102,13 +102,12 @@ def _follow_motion(shared: DataFrame) -> DataFrame:
     ).withColumn("foretold", _reckoned(F.col("earlier.motion"), F.col("tick")))
 
     earlier = F.col("earlier")
-    miss = great_circle_nm(Point.of("place."), Point.of("foretold."))
+    miss = chord_nm(F.col("place"), F.col("foretold"))
     came_first = F.array(earlier["motion"]["second"], earlier["node"]) < F.array("motion.second", "node")
     names_agree = (F.col("name") == NO_NAME) | (F.col("name") == earlier["name"])
     candidates = (
-        cubes_within(seekers, Point.of("place."), LARGEST_MISS_NM)
-        .join(home_cube(forecasts, Point.of("foretold."), LARGEST_MISS_NM), ["mmsi", "tick", *CUBE])
-        .where(names_agree & (earlier["is_known"] | came_first) & (miss <= LARGEST_MISS_NM))
+        join_within(seekers, "place", forecasts, "foretold", ["tick", "mmsi"], LARGEST_MISS_NM)
+        .where(names_agree & (earlier["is_known"] | came_first))
         .select(
             "node",
             earlier["node"].alias("forerunner"),
@@ -134,7 +133,7 @@ def assign_tracks(raw_positions: DataFrame) -> DataFrame:
     by_id = reports.join(materialize(_single_craft(reports, ["mmsi"])), "mmsi", "left")
     shared = by_id.where(~is_placed).drop("track_id")
     named_craft = _single_craft(shared.where(F.col("name") != NO_NAME), ["mmsi", "name"])
-    by_name = materialize(_with_sighting(shared.join(named_craft, ["mmsi", "name"], "left")))
+    by_name = materialize(_with_sighting(join_groups(shared, named_craft, ["mmsi", "name"], "left")))
 
     def placed(rows: DataFrame, evidence: str) -> DataFrame:
         return rows.where(is_placed).select(*columns, "track_id", F.lit(evidence).alias("evidence"))

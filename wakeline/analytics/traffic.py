@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from wakeline.analytics.emissions import pooled_intensity
 from wakeline.analytics.tracks import is_leg, with_steps
-from wakeline.functions.geo import Point, coastal_region, great_circle_nm, grid_cell
+from wakeline.functions.geo import Point, cartesian_nm, coastal_region, great_circle_nm, grid_cell
 from wakeline.functions.marine import is_known_speed, is_still, is_under_way
 from wakeline.functions.text import none_if_blank, upper_ascii
 from wakeline.functions.times import time_bucket
+from wakeline.operators.combining import join_groups
 from wakeline.operators.components import with_grid_component
 from wakeline.operators.selection import all_present, top_per_key
-from wakeline.operators.spheres import CUBE, cubes_within, home_cube
+from wakeline.operators.spheres import join_within
 from wakeline.plans.marts import derive_conditions, sailed
 from wakeline.plans.staging import read_fixes, stg_emissions
 from wakeline.session import materialize
@@ -43,17 +44,16 @@ def find_encounters(fixes: DataFrame, within_nm: float = ENCOUNTER_NM) -> DataFr
     A fix is only compared with those of the same minute within a few radii, so the work follows the
     number of encounters and not the square of the traffic.
     """
+    minute = time_bucket(F.col("received_at"), "minute").alias("minute")
     moving = fixes.where(is_under_way(F.col("speed_knots")))
-    moving = materialize(moving.select("mmsi", *Point._fields, time_bucket(F.col("received_at"), "minute").alias("minute")))
+    moving = materialize(moving.select(minute, "mmsi", *Point._fields, cartesian_nm(Point.of()).alias("place")))
 
     def side(prefix: str) -> DataFrame:
-        return moving.withColumnsRenamed({name: f"{prefix}{name}" for name in ("mmsi", *Point._fields)})
+        return moving.withColumnsRenamed({name: f"{prefix}{name}" for name in ("mmsi", *Point._fields, "place")})
 
-    one, other = Point.of("a_"), Point.of("b_")
     meetings = (
-        home_cube(side("a_"), one, within_nm)
-        .join(cubes_within(side("b_"), other, within_nm), ["minute", *CUBE])
-        .withColumn("distance_nm", great_circle_nm(one, other))
+        join_within(side("a_"), "a_place", side("b_"), "b_place", ["minute"], within_nm)
+        .withColumn("distance_nm", great_circle_nm(Point.of("a_"), Point.of("b_")))
         .where((F.col("a_mmsi") < F.col("b_mmsi")) & (F.col("distance_nm") <= within_nm))
     )
     pair = [F.col("a_mmsi").alias("mmsi_a"), F.col("b_mmsi").alias("mmsi_b")]
@@ -88,7 +88,7 @@ def map_track_co2(fixes: DataFrame, emissions: DataFrame) -> DataFrame:
     )
     miles, intensity = F.col("miles"), F.col("intensity")
     return (
-        sailed_by_hull.join(latest, "imo_number", "left")
+        join_groups(sailed_by_hull, latest, ["imo_number"], "left")
         .groupBy("traffic_date", "cell_lat", "cell_lon")
         .agg(
             F.sum(miles).alias("distance_nm"),
@@ -131,7 +131,7 @@ def find_anchorages(
         F.count("*").alias("cluster_cells"),
     )
     users = visits.join(cells, cell).groupBy("component").agg(F.count_distinct("mmsi").alias("cluster_vessels"))
-    return cells.join(extents.join(users, "component"), "component").drop("component", "cell_id")
+    return join_groups(cells, extents.join(users, "component"), ["component"]).drop("component", "cell_id")
 
 
 def traffic_density(spark: SparkSession, data_dir: str) -> DataFrame:

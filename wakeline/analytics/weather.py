@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import GLOBE, Point, grid_cell
 from wakeline.functions.marine import MODERATE_FROM_M, ROUGH_FROM_M
 from wakeline.functions.times import HOUR, from_epoch_seconds, hours_between, slot_index
+from wakeline.operators.combining import join_groups
 from wakeline.operators.components import with_grid_component
 from wakeline.operators.runs import with_previous, with_run
 from wakeline.operators.selection import all_present, latest_per_key
@@ -75,7 +76,7 @@ def measure_revisions(forecasts: DataFrame) -> DataFrame:
     )
     revision = F.abs(F.col("wave_height_m") - F.col("final_height_m"))
     return (
-        waves.join(finals, FORECAST_KEY)
+        join_groups(waves, finals, FORECAST_KEY)
         .where(F.col("fetched_at") < F.col("final_at"))
         .groupBy(hours_between(F.col("fetched_at"), F.col("forecast_time")).cast("int").alias("lead_hours"))
         .agg(

@@ -1,23 +1,9 @@
-"""Strict reading of JSON documents under a declared schema.
+"""Strict reading of JSON documents under a declared schema."""
 
-`from_json` hands back the first half of a cut-off document and cannot tell it from a whole one with
-a mistyped field. Parsing to a variant first separates the two: a broken document is null as a
-whole, while a mistyped field is null on its own.
-"""
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def parse_document(payload: Column, schema: str) -> Column:
-    """The payload as a struct of type `schema`; null unless it is exactly one complete JSON object.
-
-    The parser stops at the end of the first value, so the payload is read as the first of two list
-    items: any text after the object then breaks the list or lengthens it.
-    """
-    items = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(",null]")))
-    typed = F.try_variant_get(items, "$", f"array<{schema}>")
-    return F.get(F.transform(F.array(typed), lambda pair: F.when(F.size(pair) == 2, F.get(pair, 0))), 0)
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "doubtful"}
 
 
 def evaluated_once(expensive: Column) -> Column:
@@ -29,6 +15,18 @@ def evaluated_once(expensive: Column) -> Column:
     return F.explode(F.array(expensive))
 
 
-def json_number(field: Column) -> Column:
-    """A variant field as a double. Quoted digits and booleans are not numbers, so they are null."""
-    return F.to_json(field).try_cast("double")
+def with_document(rows: DataFrame, schema: str) -> DataFrame:
+    """Add `document`: the `payload` as a struct of type `schema`, null unless it is one complete JSON object.
+
+    A field of the wrong type, such as text in the place of a number, is null on its own.
+
+    `from_json` alone ignores text after the object, which the envelope's closing field shows up. It also
+    flags a mistyped document and a broken one alike, so the few flagged ones are parsed once more to
+    tell which they are.
+    """
+    enveloped = F.concat(F.lit('{"body":'), F.col("payload"), F.lit(',"closed":true}'))
+    parsed = F.from_json(enveloped, f"body {schema}, closed boolean, doubtful string", STRICT_JSON)
+    envelope = F.col("document")
+    well_formed = envelope["doubtful"].isNull() | F.try_parse_json(envelope["doubtful"]).isNotNull()
+    opened = F.when(envelope["closed"] & well_formed, envelope["body"])
+    return rows.withColumn("document", evaluated_once(parsed)).withColumn("document", evaluated_once(opened))

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_NM = 3440.065
+AXES = ("x", "y", "z")
 
 
 class Point(NamedTuple):
@@ -82,11 +83,28 @@ def wrap_degrees(angle: Column) -> Column:
     return F.when(angle > 180, angle - 360).when(angle < -180, angle + 360).otherwise(angle)
 
 
-def cartesian_nm(point: Point) -> tuple[Column, Column, Column]:
-    """The point in miles from the earth's centre, where poles and longitude 180 are not special."""
+def vector(*parts: Column) -> Column:
+    """Three numbers as a struct with the fields `AXES`."""
+    return F.struct(*(part.alias(axis) for axis, part in zip(AXES, parts, strict=True)))
+
+
+def cartesian_nm(point: Point) -> Column:
+    """The point as a `vector` in miles from the earth's centre, where poles and longitude 180 are not special."""
     latitude, longitude = F.radians(point.latitude), F.radians(point.longitude)
     from_axis = EARTH_RADIUS_NM * F.cos(latitude)
-    return from_axis * F.cos(longitude), from_axis * F.sin(longitude), EARTH_RADIUS_NM * F.sin(latitude)
+    return vector(from_axis * F.cos(longitude), from_axis * F.sin(longitude), EARTH_RADIUS_NM * F.sin(latitude))
+
+
+def cartesian_knots(point: Point, course: Column, knots: Column) -> Column:
+    """A course and speed at a point as a `vector` along the axes of `cartesian_nm`."""
+    latitude, longitude = F.radians(point.latitude), F.radians(point.longitude)
+    north, east = knots * F.cos(F.radians(course)), knots * F.sin(F.radians(course))
+    outward = -north * F.sin(latitude)
+    return vector(
+        outward * F.cos(longitude) - east * F.sin(longitude),
+        outward * F.sin(longitude) + east * F.cos(longitude),
+        north * F.cos(latitude),
+    )
 
 
 def bearing_degrees(start: Point, end: Point) -> Column:

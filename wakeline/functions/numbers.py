@@ -5,11 +5,13 @@ figures must depend on neither, so every result that is rounded is settled in de
 large for a decimal fall back on double arithmetic rather than failing or being skipped.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Twenty places hold all 17 significant digits of any double from 0.0001 up.
-PRINTED = "decimal(38,20)"
+PRINTED = "decimal(37,20)"
 
 # A quotient this close to a half, in units of the last kept place, may be on the wrong side of it.
 TIE_MARGIN = 1e-4
@@ -34,18 +36,28 @@ def rounded_ratio(numerator: Column, denominator: Column, power_of_ten: int, pla
     shift = power_of_ten + places
     size = F.abs(numerator)
     scaled = size * float(10**shift) / denominator
-    below = scaled - scaled % 1
-    half = ((below + 0.5) / float(10**shift)).try_cast(f"decimal(15,{shift + 1})")
+    half = ((F.floor(scaled) + 0.5) / float(10**shift)).try_cast(f"decimal(15,{shift + 1})")
     # Fifteen digits drop the noise that a product of doubles, such as miles times tonnes, carries.
     printed_denominator = F.format_string("%.14e", denominator).try_cast("decimal(22,10)")
     reaches_half = size.try_cast(f"decimal(38,{shift + 11})") >= half * printed_denominator
-    goes_up = F.coalesce(F.when(F.abs(scaled % 1 - 0.5) < TIE_MARGIN, reaches_half), scaled % 1 >= 0.5)
-    return F.when(denominator > 0, F.signum(numerator) * (below + goes_up.cast("int")) / float(10**places))
+    is_close_call = F.abs(scaled - F.rint(scaled)) > 0.5 - TIE_MARGIN
+    whole = F.coalesce(F.when(is_close_call, F.floor(scaled) + reaches_half.cast("double")), F.rint(scaled))
+    # Adding zero turns a negative zero into a plain one.
+    return F.when(denominator > 0, F.signum(numerator) * whole / float(10**places) + 0.0)
 
 
 def _printed_sum(number: Column) -> Column:
-    """Aggregate: the decimal sum, or null when a value or the sum is too large for it."""
-    return F.when(F.max(F.abs(number)) < 1e18, F.try_sum(number.try_cast(PRINTED)))
+    """Aggregate: the decimal sum; null without values, or when they are too large for it.
+
+    Nearly all values are whole millionths. Summing those apart, as integers, is three times as fast as
+    printing each of them.
+    """
+    millionths = F.rint(number * 1e6)
+    is_short = (F.abs(number) < 1e9) & (millionths / 1e6 == number)
+    short = F.sum(F.when(is_short, millionths.cast("bigint").cast("decimal(16,0)"))) * Decimal("0.000001")
+    long = F.try_sum(F.when(~is_short, number.try_cast(PRINTED)))
+    short, long = short.try_cast(PRINTED), long.try_cast(PRINTED)
+    return F.when(F.sum(F.abs(number)) < 1e16, F.coalesce(short + long, short, long))
 
 
 def rounded_sum(number: Column, places: int) -> Column:
@@ -61,5 +73,5 @@ def rounded_mean(number: Column, places: int) -> Column:
 
 def rounded_midpoint(low: Column, high: Column, places: int) -> Column:
     """The rounded mean of two values, as the median of an even group needs it."""
-    mean = F.try_add(low.try_cast(PRINTED), high.try_cast(PRINTED)) / 2
+    mean = (low.try_cast(PRINTED) + high.try_cast(PRINTED)) / 2
     return F.coalesce(round_to(mean, places), round_to(low / 2 + high / 2, places))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.models.training import apply_model, categories, clamp, feature_encoder, least_squares, save_model
 from wakeline.operators.selection import all_positive, all_present
+from wakeline.plans.marts import with_design
 from wakeline.plans.staging import stg_registry
 from wakeline.session import materialize
 from wakeline.sinks.warehouse import Warehouse
@@ -32,25 +33,20 @@ def fuel_examples(raw_emissions: DataFrame, registry: DataFrame) -> DataFrame:
     usable = all_present("imo_number", "reporting_period") & all_positive(
         "a_total_fuel_consumption_mt", "distance_travelled_nm", "deadweight_tonnes"
     )
-    hulls = registry.groupBy("imo_number").agg(F.min("hull_type").alias("hull_type"))
     speeds = F.col("average_speed_knots"), F.try_divide(distance, F.col("time_at_sea_hours"))
     speed = F.coalesce(*(F.when(knots.between(*PLAUSIBLE_KNOTS), knots) for knots in speeds))
     volume_ratio = F.log(F.col("gross_tonnage") / F.col("deadweight_tonnes"))
-    return (
-        raw_emissions.where(usable)
-        .join(hulls, "imo_number", "left")
-        .select(
-            "imo_number",
-            "reporting_period",
-            distance,
-            fuel.alias("actual_fuel_mt"),
-            categories(type=F.col("ship_type"), hull=F.col("hull_type"), speed_known=speed.isNotNull()),
-            F.log("deadweight_tonnes").alias("log_deadweight"),
-            F.coalesce(clamp(volume_ratio, -3.0, 3.0), F.lit(0.0)).alias("log_volume_ratio"),
-            F.log(F.coalesce(speed, F.lit(USUAL_KNOTS))).alias("log_speed"),
-            F.col("reporting_period").cast("double").alias("year"),
-            (F.log(fuel) - F.log(distance)).alias("label"),
-        )
+    return with_design(raw_emissions.where(usable), registry).select(
+        "imo_number",
+        "reporting_period",
+        distance,
+        fuel.alias("actual_fuel_mt"),
+        categories(type=F.col("ship_type"), hull=F.col("hull_type"), speed_known=speed.isNotNull()),
+        F.log("deadweight_tonnes").alias("log_deadweight"),
+        F.coalesce(clamp(volume_ratio, -3.0, 3.0), F.lit(0.0)).alias("log_volume_ratio"),
+        F.log(F.coalesce(speed, F.lit(USUAL_KNOTS))).alias("log_speed"),
+        F.col("reporting_period").cast("double").alias("year"),
+        (F.log(fuel) - F.log(distance)).alias("label"),
     )
 
 

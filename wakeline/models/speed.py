@@ -19,7 +19,7 @@ from wakeline.models.training import (
     least_squares,
     save_model,
 )
-from wakeline.plans.marts import derive_voyages
+from wakeline.plans.marts import derive_voyages, with_design
 from wakeline.plans.staging import stg_registry
 from wakeline.session import materialize
 from wakeline.sinks.warehouse import Warehouse
@@ -33,31 +33,25 @@ NUMBERS = ["waves", "waves_squared", "waves_on_bow", "wind"]
 
 def speed_examples(voyages: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per position under way in known waves, with its features and label."""
-    designs = registry.groupBy("imo_number").agg(
-        F.min("hull_type").alias("hull_type"), F.min("ship_category").alias("category"), F.max("has_x_bow").alias("bow")
-    )
     code, wind = F.col("ship_type_code"), F.col("wind_speed_ms")
     waves = F.least("wave_height_m", F.lit(HIGHEST_WAVES_M))
-    return (
-        voyages.where(is_under_way(F.col("speed_knots")) & (F.col("wave_height_m") >= 0))
-        .join(designs, "imo_number", "left")
-        .select(
-            "mmsi",
-            "received_at",
-            "wave_height_m",
-            "speed_knots",
-            categories(
-                code=code,
-                kind=F.coalesce(ship_class(code).cast("string"), F.col("category")),
-                hull=F.col("hull_type"),
-                wind_known=wind.isNotNull(),
-            ),
-            waves.alias("waves"),
-            (waves * waves).alias("waves_squared"),
-            F.when(F.col("bow"), waves).otherwise(0.0).alias("waves_on_bow"),
-            F.coalesce(clamp(wind, 0.0, STRONGEST_WIND_MS), F.lit(0.0)).alias("wind"),
-            F.log("speed_knots").alias("label"),
-        )
+    moving = voyages.where(is_under_way(F.col("speed_knots")) & (F.col("wave_height_m") >= 0))
+    return with_design(moving, registry).select(
+        "mmsi",
+        "received_at",
+        "wave_height_m",
+        "speed_knots",
+        categories(
+            code=code,
+            kind=F.coalesce(ship_class(code).cast("string"), F.col("ship_category")),
+            hull=F.col("hull_type"),
+            wind_known=wind.isNotNull(),
+        ),
+        waves.alias("waves"),
+        (waves * waves).alias("waves_squared"),
+        F.when(F.col("has_x_bow"), waves).otherwise(0.0).alias("waves_on_bow"),
+        F.coalesce(clamp(wind, 0.0, STRONGEST_WIND_MS), F.lit(0.0)).alias("wind"),
+        F.log("speed_knots").alias("label"),
     )
 
 

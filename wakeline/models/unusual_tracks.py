@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import Point, grid_cell
 from wakeline.functions.marine import UNKNOWN_SEA_STATE, is_known_course, is_under_way, ship_class
 from wakeline.operators.aggregates import most_frequent
+from wakeline.operators.combining import join_groups
 from wakeline.operators.selection import all_present
 from wakeline.plans.marts import derive_voyages
 from wakeline.session import materialize, run_together
@@ -68,7 +69,7 @@ def learn_norm(observations: DataFrame, norm: Norm) -> DataFrame:
     alike = seen.groupBy(*norm.setting, *norm.behaviour).agg(F.count_distinct("mmsi").alias("vessels"))
     peers = seen.groupBy(*norm.setting).agg(F.count_distinct("mmsi").alias("vessels_in_setting"))
     share = (F.col("vessels") - 1 + PRIOR_VESSELS) / (F.col("vessels_in_setting") - 1 + PRIOR_VESSELS)
-    return alike.join(peers, list(norm.setting)).withColumn("surprise", F.abs(F.log(share)))
+    return join_groups(alike, peers, norm.setting).withColumn("surprise", F.abs(F.log(share)))
 
 
 def score_days(observations: DataFrame, learned: Mapping[str, DataFrame]) -> DataFrame:
@@ -94,7 +95,7 @@ def score_days(observations: DataFrame, learned: Mapping[str, DataFrame]) -> Dat
         F.greatest(F.try_divide(F.col(f"{name}_surprise") - F.col(f"{name}_mean"), f"{name}_spread"), F.lit(0.0))
         for name in NORMS
     )
-    return days.join(typical, "ship_class").select(
+    return join_groups(days, typical, ["ship_class"]).select(
         *days.columns,
         (route + speed).alias("unusual_score"),
         F.when(speed > route, "speed").when(route > 0, "route").alias("main_reason"),

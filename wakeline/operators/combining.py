@@ -1,4 +1,4 @@
-"""Unions by column name, and joins in which null is a key value."""
+"""Unions by column name, and the join of rows to a summary of their group."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -12,8 +12,13 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join that matches null with null, as `groupBy` does."""
-    renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
-    same = [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in keys]
-    return left.join(renamed, same, how).drop(*(f"_right_{key}" for key in keys))
+def join_groups(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join that matches null with null, as `groupBy` does, and that can split a hot group.
+
+    A plain join to an aggregate on its own keys reuses the aggregate's shuffle, and adaptive execution
+    cannot split a skewed partition under that shape of plan. Null-safe keys give both sides a shuffle of
+    their own, after which it measures them and either broadcasts the summary or splits the hot group.
+    """
+    renamed = summary.withColumnsRenamed({key: f"_summary_{key}" for key in keys})
+    same = [F.col(key).eqNullSafe(F.col(f"_summary_{key}")) for key in keys]
+    return rows.join(renamed, same, how).drop(*(f"_summary_{key}" for key in keys))

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.combining import join_groups
 from wakeline.session import materialize, prepare
 
 # A task collapses at most about this many edges at a time, which bounds its memory.
@@ -56,13 +57,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node, and all its lower neighbours, at the lowest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     mover = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(lowest, "node").select(mover.alias("node"), F.col("lowest").alias("root"))
+    return join_groups(edges, lowest, ["node"]).select(mover.alias("node"), F.col("lowest").alias("root"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point the higher neighbours of every node at its lowest neighbour."""
     lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return join_groups(edges, lowest, ["root"], "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _is_settled(edges: DataFrame) -> bool:

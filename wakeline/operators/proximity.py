@@ -9,7 +9,7 @@ footprints inside it, and finally to the positions. How often cells are split de
 forecast points are.
 
 Floating-point subtraction and addition are monotonic, so a bound taken at the edge of a footprint
-holds exactly for every position inside; no margins are needed and no match is lost.
+holds exactly for every position inside, and no match is lost.
 
 Positions have the columns latitude, longitude and received_at; forecasts have latitude, longitude
 and forecast_time. Longitudes do not wrap at 180.
@@ -23,15 +23,18 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import Point, manhattan_degrees
 from wakeline.functions.times import HOUR, hour_gap, slot_index
+from wakeline.operators.combining import join_groups
 from wakeline.operators.selection import all_present, ascending, best_per_key
 from wakeline.session import materialize
 
-# A tile is one reach wide. The first cells are 2**3 to a tile's side, and each split gives 2**2 more.
-FIRST_SPLIT_BITS = 3
+# A tile is one reach wide. The first cells are 2**4 to a tile's side, and each split gives 2**2 more.
+FIRST_SPLIT_BITS = 4
 SPLIT_BITS = 2
 MOST_SPLITS = 8
 # Cells are split until none holds more forecast points than this.
-POINTS_PER_CELL = 8
+POINTS_PER_CELL = 6
+# Degrees added when a rounded distance decides which tiles to look in.
+ROUNDING_MARGIN = 1e-9
 
 _CELL = ["_hour", "_row", "_column"]
 _ANCHOR = ["_hour", "_anchor_row", "_anchor_column"]
@@ -87,18 +90,27 @@ def _cell_of_position(side: float) -> list[Column]:
     ]
 
 
-def _tiles_in_reach(low: Column, high: Column, reach: Reach) -> Column:
-    side = reach.degrees
-    return F.explode(F.sequence(F.floor((low - side) / side), F.floor((high + side) / side)))
+def _tiles_between(low: Column, high: Column, reach: Reach) -> Column:
+    return F.explode(F.sequence(F.floor(low / reach.degrees), F.floor(high / reach.degrees)))
 
 
-def _anchored_in_tiles(points: DataFrame, reach: Reach) -> DataFrame:
-    return points.withColumns(
-        {
-            "_anchor_row": F.floor(F.col("_latitude") / reach.degrees),
-            "_anchor_column": F.floor(F.col("_longitude") / reach.degrees),
-        }
-    )
+def _anchored_in_tile(rows: DataFrame, point: Point, reach: Reach) -> DataFrame:
+    return rows.withColumns({name: F.floor(degrees / reach.degrees) for name, degrees in zip(_ANCHOR[1:], point)})
+
+
+def _points_by_tile(points: DataFrame, reach: Reach) -> DataFrame:
+    # Size estimates ignore that a forecast serves many hours, so they must not choose a broadcast.
+    return _anchored_in_tile(points, Point.of("_"), reach).hint("merge")
+
+
+def _anchored_in_tiles_around(footprints: DataFrame, margin: Column, reach: Reach) -> DataFrame:
+    south, north, west, east = map(F.col, _EDGES)
+    in_rows = footprints.withColumn("_anchor_row", _tiles_between(south - margin, north + margin, reach))
+    return in_rows.withColumn("_anchor_column", _tiles_between(west - margin, east + margin, reach))
+
+
+def _anchored_in_parent(footprints: DataFrame) -> DataFrame:
+    return footprints.withColumns({name: F.shiftright(own, SPLIT_BITS) for name, own in zip(_ANCHOR[1:], _CELL[1:])})
 
 
 def _anchored_in_cells(pairs: DataFrame, *columns: str | Column) -> DataFrame:
@@ -143,19 +155,6 @@ def _greatest_gaps() -> tuple[Column, Column]:
     )
 
 
-def _meet(footprints: DataFrame, points: DataFrame, reach: Reach, level: int) -> DataFrame:
-    """Pair footprints with the points of the tiles around them, or with those their parent cell kept."""
-    if level == 0:
-        south, north, west, east = map(F.col, _EDGES)
-        anchored = footprints.withColumn("_anchor_row", _tiles_in_reach(south, north, reach))
-        anchored = anchored.withColumn("_anchor_column", _tiles_in_reach(west, east, reach))
-    else:
-        anchored = footprints.withColumns(
-            {"_anchor_row": F.shiftright("_row", SPLIT_BITS), "_anchor_column": F.shiftright("_column", SPLIT_BITS)}
-        )
-    return anchored.join(points, _ANCHOR)
-
-
 def _best_per_point_and_hour(forecasts: DataFrame, tie_break: Sequence[str], reach: Reach) -> DataFrame:
     """For every forecast point and every hour that it reaches, its forecast closest to that hour."""
     stamped = forecasts.withColumn("_issued", slot_index(F.col("forecast_time"), HOUR))
@@ -190,7 +189,7 @@ class NearestForecast:
         usable = _usable(forecasts, reach)
         self.reach = reach
         self.splits = _splits_needed(usable, reach)
-        self.points = materialize(_anchored_in_tiles(_best_per_point_and_hour(usable, tie_break, reach), reach))
+        self.points = materialize(_best_per_point_and_hour(usable, tie_break, reach))
 
     def join(self, positions: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
         """Add the struct `forecast` to every position; it is null when none is in reach.
@@ -208,7 +207,7 @@ class NearestForecast:
             return F.when(self.reach.joins(here, there), score)
 
         nearest = F.array_min(F.transform("_shortlist", scored))["entry"]["forecast"]
-        matched = positions.withColumns(cell).join(shortlists, _ANCHOR, "left")
+        matched = join_groups(positions.withColumns(cell), shortlists, _ANCHOR, "left")
         return matched.select(*positions.columns, nearest.alias("forecast"))
 
     def _shortlists(self, traffic: DataFrame) -> DataFrame:
@@ -217,18 +216,24 @@ class NearestForecast:
         A point that reaches the whole footprint caps the distance that any of its positions needs to
         look. Points that are farther than that cap from all of the footprint are dropped.
         """
-        least, greatest = _least_gaps(), _greatest_gaps()
-        cap = F.min(F.when(self.reach.spans(*greatest), greatest[0] + greatest[1]))
-        may_win = F.col("_cap").isNull() | (least[0] + least[1] <= F.col("_cap"))
-        points = self.points
-        for level, footprints in enumerate(_footprints(traffic, self.reach, self.splits)):
-            if level:
-                points = materialize(points)
-            # Pairing twice is cheaper than shuffling the pairs: the first pass only feeds an aggregate.
-            in_reach = _meet(footprints, points, self.reach, level).where(self.reach.spans(*least))
-            capped = in_reach.groupBy(*_CELL, *_EDGES).agg(cap.alias("_cap"))
-            contenders = _meet(capped, points, self.reach, level).where(self.reach.spans(*least) & may_win)
-            points = _anchored_in_cells(contenders, *self._PREFERENCE)
+        reach, least, greatest = self.reach, _least_gaps(), _greatest_gaps()
+        cap = F.min(F.when(reach.spans(*greatest), greatest[0] + greatest[1]))
+        may_win = reach.spans(*least) & (F.col("_cap").isNull() | (least[0] + least[1] <= F.col("_cap")))
+
+        def narrowed(pairs: DataFrame) -> DataFrame:
+            contenders = pairs.withColumn("_cap", cap.over(Window.partitionBy(*_CELL))).where(may_win)
+            return _anchored_in_cells(contenders, *self._PREFERENCE)
+
+        # A first cap from a footprint's own tile spares it most of the tiles around, and keeps all but
+        # a few of the pairs out of the shuffle.
+        largest, *smaller = _footprints(traffic, reach, self.splits)
+        points = _points_by_tile(self.points, reach)
+        at_home = _anchored_in_tile(largest, Point(F.col("_south"), F.col("_west")), reach).join(points, _ANCHOR, "left")
+        capped = at_home.groupBy(*_ANCHOR, *_CELL[1:], *_EDGES).agg(cap.alias("_cap"))
+        margin = F.least(F.col("_cap") + ROUNDING_MARGIN, F.lit(reach.degrees))
+        points = narrowed(_anchored_in_tiles_around(capped, margin, reach).join(points, _ANCHOR).where(may_win))
+        for footprints in smaller:
+            points = narrowed(_anchored_in_parent(footprints).join(points, _ANCHOR))
         return points.groupBy(*_ANCHOR).agg(F.collect_list(F.struct(*self._PREFERENCE)).alias("_shortlist"))
 
 
@@ -259,9 +264,10 @@ def band_maxima(
 
     is_folded = F.col("_latitude").isNull()
     stays_apart = ~reach.spans(*_greatest_gaps())
-    points = _anchored_in_tiles(hourly, reach)
-    for level, footprints in enumerate(_footprints(positions if traffic is None else traffic, reach, splits)):
-        pairs = _meet(footprints, points, reach, level).where(is_folded | reach.spans(*_least_gaps()))
+    points = _points_by_tile(hourly, reach)
+    largest, *smaller = _footprints(positions if traffic is None else traffic, reach, splits)
+    for footprints in (_anchored_in_tiles_around(largest, F.lit(reach.degrees), reach), *map(_anchored_in_parent, smaller)):
+        pairs = footprints.join(points, _ANCHOR).where(is_folded | reach.spans(*_least_gaps()))
         kept = [F.when(stays_apart, F.col(name)).alias(name) for name in ("_latitude", "_longitude")]
         points = _anchored_in_cells(pairs, *kept, "candidate_count", *maxima)
         points = points.groupBy(*_ANCHOR, "_latitude", "_longitude").agg(*folded)
@@ -283,8 +289,8 @@ def band_join(positions: DataFrame, forecasts: DataFrame, reach: Reach = Reach()
         _usable(forecasts, reach)
         .select(F.struct("*").alias("forecast"))
         .withColumn("_period", F.explode(F.sequence(period - 1, period + 1)))
-        .withColumn("_row", _tiles_in_reach(there.latitude, there.latitude, reach))
-        .withColumn("_column", _tiles_in_reach(there.longitude, there.longitude, reach))
+        .withColumn("_row", _tiles_between(there.latitude - reach.degrees, there.latitude + reach.degrees, reach))
+        .withColumn("_column", _tiles_between(there.longitude - reach.degrees, there.longitude + reach.degrees, reach))
     )
     in_reach = [
         slot_index(F.col("received_at"), reach.hours * HOUR) == F.col("_period"),

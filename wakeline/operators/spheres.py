@@ -1,35 +1,43 @@
-"""Equality keys for finding points within a distance of each other anywhere on the globe.
+"""A join of the points that lie within a distance of each other, anywhere on the globe.
 
-Points are placed in cubes of a three-dimensional grid, which has no seam at longitude 180 and does not
-narrow towards the poles. A chord is never longer than its arc, so a point within a radius along the
-surface is also within that radius on each axis. Join one side's `home_cube` to the other side's
-`cubes_within`: each pair in range meets exactly once.
+Points are placed in the cubes of a three-dimensional grid, which has no seam at longitude 180 and does
+not narrow towards the poles. A chord is never longer than its arc, so a point within a radius along the
+surface is also within that radius on each axis.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from wakeline.functions.geo import Point, cartesian_nm
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-CUBE = ["_cube_x", "_cube_y", "_cube_z"]
+from wakeline.functions.geo import AXES
 
-# With cubes four radii wide, a point looks into about three cubes on average.
-RADII_PER_CUBE = 4
+# With cubes six radii wide, a point looks into 2.4 cubes on average.
+RADII_PER_CUBE = 6
 # Covers the rounding error of the trigonometry.
 MARGIN_NM = 1e-6
 
 
-def home_cube(rows: DataFrame, point: Point, radius_nm: float) -> DataFrame:
-    """Add the `CUBE` columns of the cube that holds the point."""
-    side = RADII_PER_CUBE * radius_nm
-    return rows.withColumns({name: F.floor(axis / side) for name, axis in zip(CUBE, cartesian_nm(point))})
+def chord_nm(one: Column, other: Column) -> Column:
+    """The straight-line distance between two results of `geo.cartesian_nm`."""
+    x, y, z = (one[axis] - other[axis] for axis in AXES)
+    return F.sqrt(x * x + y * y + z * z)
+
 
+def join_within(
+    left: DataFrame, left_place: str, right: DataFrame, right_place: str, keys: Sequence[str], radius_nm: float
+) -> DataFrame:
+    """Each pair of rows with equal keys whose places, from `geo.cartesian_nm`, are within a chord of the radius.
 
-def cubes_within(rows: DataFrame, point: Point, radius_nm: float) -> DataFrame:
-    """Repeat each row, with `CUBE` columns, for every cube that comes within the radius of the point."""
+    A left row is repeated for the cubes that it can reach into and a right row stays in its own, so a
+    pair meets once. The work follows the number of close pairs and not the size of a key's group.
+    """
     side, reach = RADII_PER_CUBE * radius_nm, radius_nm + MARGIN_NM
-    rows = rows.withColumns(dict(zip(CUBE, cartesian_nm(point))))
-    for name in CUBE:
-        indexes = F.sequence(F.floor((F.col(name) - reach) / side), F.floor((F.col(name) + reach) / side))
-        rows = rows.withColumn(name, F.explode(indexes))
-    return rows
+    one, other, cube = F.col(left_place), F.col(right_place), {axis: f"_cube_{axis}" for axis in AXES}
+    for axis, name in cube.items():
+        indexes = F.sequence(F.floor((one[axis] - reach) / side), F.floor((one[axis] + reach) / side))
+        left = left.withColumn(name, F.explode(indexes))
+    right = right.withColumns({name: F.floor(other[axis] / side) for axis, name in cube.items()})
+    # Size estimates ignore the repeats, so they must not be trusted to choose a broadcast.
+    pairs = left.hint("merge").join(right, [*keys, *cube.values()])
+    return pairs.where(chord_nm(one, other) <= reach).drop(*cube.values())

@@ -146,11 +146,17 @@ def checked_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return _summary(spark, lines, "relation string, status string, row_count bigint, failed_checks int")
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every data check on what a build would publish, without changing any table."""
+def quality_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run every data check on staging and marts, without changing any table.
+
+    The marts checked are those stored in `warehouse_dir` or, without one, those that a build would store.
+    """
     available = read_raw_tables(spark, data_dir)
     for relation in RELATIONS:
-        available[relation.name] = relation.rows(available)
+        if warehouse_dir and relation.layer == MARTS:
+            available[relation.name] = Warehouse(spark, warehouse_dir).read(relation.name)
+        else:
+            available[relation.name] = relation.rows(available)
     return check_relations(available)
 
 

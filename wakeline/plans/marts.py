@@ -67,6 +67,23 @@ def enrich_with_registry(emissions: DataFrame, registry: DataFrame) -> DataFrame
     )
 
 
+def with_design(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add hull_type, has_x_bow and ship_category by imo_number without multiplying any row.
+
+    Where a hull's registry rows conflict, the lowest text counts, and the bow if any row has it.
+    """
+    designs = (
+        registry.where(F.col("imo_number").isNotNull())
+        .groupBy("imo_number")
+        .agg(
+            F.min("hull_type").alias("hull_type"),
+            F.max("has_x_bow").alias("has_x_bow"),
+            F.min("ship_category").alias("ship_category"),
+        )
+    )
+    return join_groups(rows, designs, ["imo_number"], "left").fillna({"hull_type": CONVENTIONAL_HULL, "has_x_bow": False})
+
+
 def with_intensities(reports: DataFrame) -> DataFrame:
     """Add CO2 per mile, CO2 per tonne-mile and fuel per mile."""
     co2, distance = F.col("total_co2_emissions_mt"), F.col("distance_travelled_nm")
@@ -100,10 +117,13 @@ def build_fleet_overview(efficiency: DataFrame) -> DataFrame:
     """Vessel counts, totals and unweighted mean intensities per ship type, hull type and year."""
     reports = sailed(efficiency)
     co2, median = F.col("total_co2_emissions_mt"), "median_co2_kg_per_nm"
-    totals = reports.groupBy(*FLEET_GROUP).agg(
+    # Distinct counts repeat each row once per count, so they are kept apart from the many other measures.
+    counts = reports.groupBy(*FLEET_GROUP).agg(
         distinct_vessels().alias("vessel_count"),
         distinct_vessels(where="is_registry_design").alias("registry_vessel_count"),
         distinct_vessels(where="has_x_bow").alias("x_bow_vessel_count"),
+    )
+    totals = reports.groupBy(*FLEET_GROUP).agg(
         rounded_sum(co2, 0).alias("total_co2_mt"),
         rounded_mean(co2, 1).alias("avg_co2_per_vessel_mt"),
         rounded_mean(F.col("co2_kg_per_nm"), 2).alias("avg_co2_kg_per_nm"),
@@ -115,10 +135,11 @@ def build_fleet_overview(efficiency: DataFrame) -> DataFrame:
         rounded_mean(F.col("eeoi"), 6).alias("avg_eeoi"),
         rounded_mean(F.col("efficiency_rank_pct"), 3).alias("avg_efficiency_rank"),
     )
-    columns = totals.columns
+    overview = join_groups(counts, totals, FLEET_GROUP)
+    columns = overview.columns
     columns.insert(columns.index("avg_co2_kg_per_nm") + 1, median)
     medians = group_median(reports, FLEET_GROUP, "co2_kg_per_nm", 2, median)
-    return join_groups(totals, medians, FLEET_GROUP, "left").select(*columns)
+    return join_groups(overview, medians, FLEET_GROUP, "left").select(*columns)
 
 
 def voyage_forecasts(weather: DataFrame, reach: Reach = Reach()) -> NearestForecast:

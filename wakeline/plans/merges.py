@@ -158,7 +158,7 @@ def update_voyages(table: Table, raw_positions: DataFrame, weather: DataFrame) -
     pending = recent.join(pending_loads, "loaded_at", "semi").select(
         *raw_positions.columns, load_day, slot_index(F.col("received_at"), MINUTE).alias("minute")
     )
-    thinned = latest_per_key(pending, ["load_day", "mmsi", "minute"], ["received_at", "seq"])
+    thinned = latest_per_key(pending, ["minute", "mmsi", "load_day"], ["received_at", "seq"])
     matched = with_weather(tidy_positions(thinned).drop("loaded_at", "minute"), voyage_forecasts(weather), recent)
 
     scratch = Folder(spark, shared_folder(spark))

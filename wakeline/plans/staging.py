@@ -66,9 +66,9 @@ def latest_per_minute(positions: DataFrame) -> DataFrame:
 
     Reports without a time count as one more minute.
     """
-    # Grouping on a named column keeps the group limit next to the scan, ahead of the shuffle.
     by_minute = positions.withColumn("_minute", slot_index(F.col("received_at"), MINUTE))
-    return latest_per_key(by_minute, ["mmsi", "_minute"], ["received_at", "seq"]).drop("_minute")
+    # With the minute as the first key, the sorts mostly compare numbers that are nearly in order already.
+    return latest_per_key(by_minute, ["_minute", "mmsi"], ["received_at", "seq"]).drop("_minute")
 
 
 def track_fixes(raw_positions: DataFrame) -> DataFrame:

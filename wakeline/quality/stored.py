@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.text import is_digits
 from wakeline.functions.times import MINUTE, slot_index
-from wakeline.operators.combining import union_all
+from wakeline.operators.combining import join_groups, union_all
 from wakeline.operators.selection import all_present
 from wakeline.plans.staging import (
     emission_requirements,
@@ -77,7 +77,8 @@ def find_failing_reports(raw_emissions: DataFrame) -> DataFrame:
     """Each stored report once for every rule that it breaks."""
     vessel_year = ["imo_number", "reporting_period"]
     co2 = F.col("total_co2_emissions_mt")
-    repeats = raw_emissions.groupBy(*vessel_year).agg(F.count("*").alias("reports")).where(F.col("reports") > 1)
+    keyed = raw_emissions.where(all_present(*vessel_year))
+    repeats = keyed.groupBy(*vessel_year).agg(F.count("*").alias("reports")).where(F.col("reports") > 1)
     rules = {
         "imo_missing": F.col("imo_number").isNull(),
         "year_missing": F.col("reporting_period").isNull(),
@@ -87,7 +88,7 @@ def find_failing_reports(raw_emissions: DataFrame) -> DataFrame:
     }
     broken = F.explode(F.array(*(F.when(breaks, name) for name, breaks in rules.items())))
     return (
-        raw_emissions.join(repeats, vessel_year, "left")
+        join_groups(raw_emissions, repeats, vessel_year, "left")
         .select(broken.alias("check_name"), *vessel_year, co2, "loaded_at")
         .where(all_present("check_name"))
     )

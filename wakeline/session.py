@@ -20,8 +20,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 REQUIRED_SETTINGS = {
     # Stored times are zone-less UTC, and Spark does time arithmetic in the session's zone.
     "spark.sql.session.timeZone": "UTC",
-    # A JSON object may repeat a key; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

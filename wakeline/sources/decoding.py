@@ -6,6 +6,7 @@ import posixpath
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import chain, islice
 from typing import IO, NamedTuple
 from xml.etree import ElementTree
 
@@ -17,21 +18,21 @@ HEADER_ROW_BELOW_TITLES = 3
 
 
 class Sheet(NamedTuple):
-    """A header, the row it was found in, and the data rows below it."""
+    """A header, the row it was found in, and the data rows below it, which are read on demand."""
 
     header_row: int
     header: Cells
-    rows: list[Cells]
+    rows: Iterator[Cells]
 
 
 def decode_csv(content: bytes) -> Sheet:
     """UTF-8 with an optional byte order mark. Quoted cells may span lines; blank lines are skipped."""
     csv.field_size_limit(sys.maxsize)
-    lines = io.StringIO(content.decode("utf-8-sig"), newline="")
-    rows = [cells for cells in csv.reader(lines) if cells]
-    if not rows:
+    rows = filter(None, csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")))
+    header = next(rows, None)
+    if header is None:
         raise ValueError("the file is empty")
-    return Sheet(1, rows[0], rows[1:])
+    return Sheet(1, header, rows)
 
 
 def _elements(xml: IO[bytes], name: str) -> Iterator[ElementTree.Element]:
@@ -68,8 +69,8 @@ def _row_cells(row: ElementTree.Element, shared_strings: list[str]) -> Cells:
     return [texts.get(index, "") for index in range(max(texts, default=-1) + 1)]
 
 
-def decode_workbook(content: bytes) -> Sheet:
-    """The first sheet of an .xlsx file, in workbook order, with every cell as the text stored."""
+def _numbered_rows(content: bytes) -> Iterator[tuple[int, Cells]]:
+    """The rows with cells of the first sheet in workbook order, which need not be the first in the archive."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         links = [link.attrib for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))]
 
@@ -86,19 +87,24 @@ def decode_workbook(content: bytes) -> Sheet:
         (link_id,) = (value for name, value in first_sheet.attrib.items() if name.endswith("}id"))
         (sheet_link,) = (link for link in links if link["Id"] == link_id)
 
-        rows: dict[int, Cells] = {}
         number = 0
         for row in _elements(part(sheet_link), "row"):
             number = int(row.get("r", number + 1))
             if cells := _row_cells(row, shared_strings):
-                rows[number] = cells
+                yield number, cells
+
 
-    header_row = 1 if HEADER_MARK in rows.get(1, [""])[0] else HEADER_ROW_BELOW_TITLES
-    return Sheet(header_row, rows.get(header_row, []), [rows[number] for number in sorted(rows) if number > header_row])
+def decode_workbook(content: bytes) -> Sheet:
+    """The first sheet of an .xlsx file, with every cell as the text stored."""
+    rows = _numbered_rows(content)
+    top = dict(islice(rows, HEADER_ROW_BELOW_TITLES))
+    header_row = 1 if HEADER_MARK in top.get(1, [""])[0] else HEADER_ROW_BELOW_TITLES
+    below = (cells for number, cells in chain(top.items(), rows) if number > header_row)
+    return Sheet(header_row, top.get(header_row, []), below)
 
 
 def decode(file_format: str, content: bytes) -> Sheet:
-    """Read a file of the format `csv` or `xlsx`; any exception means that it is unreadable."""
+    """Read a file of the format `csv` or `xlsx`; any exception, also from its rows, means it is unreadable."""
     if file_format == "csv":
         return decode_csv(content)
     if file_format == "xlsx":

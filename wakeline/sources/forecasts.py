@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.documents import evaluated_once, json_number, parse_document
+from wakeline.functions.documents import evaluated_once, with_document
 from wakeline.functions.times import ISO_TIME, parse_utc
 
 # Each measure's column, with the key under which the forecast service sends it.
@@ -18,10 +18,9 @@ MEASURE_KEYS = {
     "current_direction_deg": "sea_water_to_direction",
 }
 
-# Measures are variants so that text in their place can be told from a number.
 RESPONSE_SCHEMA = f"""struct<properties: struct<timeseries: array<struct<
     time: string,
-    data: struct<instant: struct<details: struct<{", ".join(f"{key}: variant" for key in MEASURE_KEYS.values())}>>>
+    data: struct<instant: struct<details: struct<{", ".join(f"{key}: double" for key in MEASURE_KEYS.values())}>>>
 >>>>"""
 
 FORECAST_KEY = ["latitude", "longitude", "forecast_time"]
@@ -33,7 +32,7 @@ LOADED = "loaded"
 
 def entry_measure(entry: Column, column: str) -> Column:
     """One measure of a time series entry; null unless it is a number."""
-    return json_number(entry["data"]["instant"]["details"][MEASURE_KEYS[column]])
+    return entry["data"]["instant"]["details"][MEASURE_KEYS[column]]
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
@@ -42,6 +41,9 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     One entry without a valid time discredits its whole response, and no other.
     """
     document, entries = F.col("document"), F.col("entries")
+    # A series with an item that is no object does not parse; it stands as that many unusable entries.
+    length = F.array_size(F.try_variant_get(F.try_parse_json("payload"), "$.properties.timeseries", "array<variant>"))
+    series = F.coalesce(document["properties"]["timeseries"], F.array_repeat(F.lit(None), length))
     outcome = (
         F.when(document.isNull(), "malformed")
         .when(entries.isNull() | (F.size(entries) == 0), "empty")
@@ -49,8 +51,8 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         .otherwise(LOADED)
     )
     return (
-        responses.withColumn("document", evaluated_once(parse_document(F.col("payload"), RESPONSE_SCHEMA)))
-        .withColumn("entries", document["properties"]["timeseries"])
+        with_document(responses, RESPONSE_SCHEMA)
+        .withColumn("entries", F.when(document.isNotNull(), series))
         .withColumn("times", evaluated_once(F.transform(entries, lambda entry: parse_utc(entry["time"], (ISO_TIME,)))))
         .select("response_id", "latitude", "longitude", "fetched_at", "entries", "times", outcome.alias("outcome"))
     )

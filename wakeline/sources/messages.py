@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.documents import evaluated_once, json_number, parse_document
+from wakeline.functions.documents import evaluated_once, with_document
 from wakeline.functions.geo import Box, Point
 from wakeline.functions.numbers import whole_number
 from wakeline.functions.text import clean_text
@@ -16,12 +16,12 @@ from wakeline.functions.times import parse_utc, time_bucket
 from wakeline.operators.selection import latest_per_key
 from wakeline.schemas import RAW_POSITIONS
 
-# Numeric fields are variants so that text in their place can be told from a number. The report is a
-# map so that an empty one can be told from one whose fields are all null.
 MESSAGE_SCHEMA = """struct<
     MessageType: string,
-    MetaData: struct<MMSI: string, IMO: string, ShipName: string, ShipType: variant, Destination: string>,
-    Message: struct<PositionReport: map<string, variant>>
+    MetaData: struct<MMSI: string, IMO: string, ShipName: string, ShipType: double, Destination: string>,
+    Message: struct<PositionReport: struct<
+        Latitude: double, Longitude: double, Sog: double, Cog: double, TrueHeading: double, NavigationalStatus: double
+    >>
 >"""
 
 POSITION_COLUMNS = [name for name in RAW_POSITIONS.names if name != "loaded_at"]
@@ -49,36 +49,33 @@ def judge_messages(messages: DataFrame, subscription: Subscription = Subscriptio
 
     The text that arrived stays in `payload` and `received_text`.
     """
-    parsed = messages.select(
-        "seq",
-        "payload",
-        F.col("received_at").alias("received_text"),
-        time_bucket(parse_utc(F.col("received_at")), "second").alias("received_at"),
-    ).withColumn("message", evaluated_once(parse_document(F.col("payload"), MESSAGE_SCHEMA)))
-    message = F.col("message")
+    second = evaluated_once(time_bucket(parse_utc(F.col("received_text")), "second"))
+    timed = messages.withColumnRenamed("received_at", "received_text").withColumn("received_at", second)
+    message = F.col("document")
     vessel, report = message["MetaData"], message["Message"]["PositionReport"]
-    point = F.struct(json_number(report["Latitude"]), json_number(report["Longitude"]))
-    positions = parsed.withColumn("point", evaluated_once(point)).withColumns(
+    positions = with_document(timed, MESSAGE_SCHEMA).withColumns(
         {
             "mmsi": vessel["MMSI"],
             "imo_number": vessel["IMO"],
             "vessel_name": _label(vessel["ShipName"]),
-            "ship_type": whole_number(json_number(vessel["ShipType"])),
-            "latitude": F.col("point.col1"),
-            "longitude": F.col("point.col2"),
-            "speed_knots": json_number(report["Sog"]),
-            "course": json_number(report["Cog"]),
-            "heading": json_number(report["TrueHeading"]),
+            "ship_type": whole_number(vessel["ShipType"]),
+            "latitude": report["Latitude"],
+            "longitude": report["Longitude"],
+            "speed_knots": report["Sog"],
+            "course": report["Cog"],
+            "heading": report["TrueHeading"],
             "destination": _label(vessel["Destination"]),
-            "navigation_status": whole_number(json_number(report["NavigationalStatus"])),
+            "navigation_status": whole_number(report["NavigationalStatus"]),
             "message_type": message["MessageType"],
         }
     )
+    # An empty report and one of nulls parse alike, so without a latitude the text has to be consulted.
+    report_keys = F.json_object_keys(F.get_json_object("payload", "$.Message.PositionReport"))
     requirements = {
         "bad_time": F.col("received_at").isNotNull(),
         "malformed": message.isNotNull(),
         "other_type": _is_listed(F.col("message_type"), subscription.message_types),
-        "no_report": F.size(report) > 0,
+        "no_report": report.isNotNull() & (F.col("latitude").isNotNull() | (F.size(report_keys) > 0)),
         "outside_box": subscription.box.contains(Point.of()),
         "other_vessel": _is_listed(F.col("mmsi"), subscription.mmsis),
     }
@@ -93,4 +90,4 @@ def parse_messages(messages: DataFrame, subscription: Subscription = Subscriptio
 
 def last_per_second(positions: DataFrame) -> DataFrame:
     """The last arrival of each vessel and second. All rows without a radio id count as one vessel."""
-    return latest_per_key(positions, ["mmsi", "received_at"], ["seq"])
+    return latest_per_key(positions, ["received_at", "mmsi"], ["seq"])

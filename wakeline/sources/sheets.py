@@ -6,6 +6,7 @@ expressions. A file's header travels with each chunk of its rows, which spares a
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,8 @@ from wakeline.session import prepare
 from wakeline.sources.decoding import decode
 
 ROWS_PER_CHUNK = 1000
+# A file with more rows is read a second time rather than held in memory.
+ROWS_HELD = 20_000
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 CHUNK_SCHEMA = pa.schema(
@@ -45,24 +48,24 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _chunks(file: dict, with_rows: bool) -> Iterator[dict]:
+    """A file's chunks. None is given out before the whole file is known to be sound."""
     try:
         sheet = decode(file["file_format"], file["content"])
+        first_rows = list(islice(sheet.rows, ROWS_HELD))
+        row_count = len(first_rows) + sum(1 for _ in sheet.rows)
     except MemoryError:
         raise
     except Exception as error:
         # Damaged bytes surface as many kinds of error in the zip, XML and CSV readers.
         yield {"file_id": file["file_id"], "problem": f"{type(error).__name__}: {error}", "rows_before": 0, "rows": []}
         return
-    rows = sheet.rows if with_rows else []
-    for start in range(0, max(len(rows), 1), ROWS_PER_CHUNK):
-        yield {
-            "file_id": file["file_id"],
-            "header_row": sheet.header_row,
-            "header": sheet.header,
-            "row_count": len(sheet.rows),
-            "rows_before": start,
-            "rows": rows[start : start + ROWS_PER_CHUNK],
-        }
+    summary = {"file_id": file["file_id"], "header_row": sheet.header_row, "header": sheet.header, "row_count": row_count}
+    if not (with_rows and row_count):
+        yield summary | {"rows_before": 0, "rows": []}
+        return
+    rows = iter(first_rows) if row_count <= ROWS_HELD else decode(file["file_format"], file["content"]).rows
+    for start in range(0, row_count, ROWS_PER_CHUNK):
+        yield summary | {"rows_before": start, "rows": list(islice(rows, ROWS_PER_CHUNK))}
 
 
 def decode_files(files: DataFrame, file_format: Column, with_rows: bool = True) -> DataFrame:

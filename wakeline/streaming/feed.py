@@ -40,7 +40,7 @@ def keep_last_per_second(
     """Keep `positions_by_second` at the message with the highest seq of each vessel and second."""
     table = warehouse.table("positions_by_second", "position_date")
     positions = parse_messages(messages, subscription).withColumn("position_date", F.to_date("received_at"))
-    return maintain(table, positions, keep_latest(table, ["mmsi", "received_at"], ["seq"]), warehouse, pace)
+    return maintain(table, positions, keep_latest(table, ["received_at", "mmsi"], ["seq"]), warehouse, pace)
 
 
 def stream_capture(

@@ -30,7 +30,7 @@ def keep_latest_per_minute(positions: DataFrame, warehouse: Warehouse, pace: Pac
         "heading",
         F.to_date("received_at").alias("position_date"),
     )
-    apply_batch = keep_latest(table, ["mmsi", "minute_start"], ["received_at", "seq"])
+    apply_batch = keep_latest(table, ["minute_start", "mmsi"], ["received_at", "seq"])
     return maintain(table, reports, apply_batch, warehouse, pace).drop("position_date")
 
 
