@@ -1,22 +1,11 @@
--- needs: stg_emissions, stg_registry
--- Quotients are rounded in whole millionths, so that halves are exact.
-WITH reports AS (
-    SELECT e.*, r.imo_number IS NOT NULL AS listed, r.design_type, r.hull_type, r.has_x_bow, r.ship_category,
-           round(total_co2_emissions_mt * 1e6)::HUGEINT AS co2,
-           round(total_fuel_consumption_mt * 1e6)::HUGEINT AS fuel,
-           if(distance_travelled_nm > 0, round(distance_travelled_nm * 1e6)::HUGEINT, NULL) AS miles,
-           if(deadweight_tonnes > 0, round(deadweight_tonnes * 1e6)::HUGEINT, NULL) AS tonnes
-    FROM stg_emissions e LEFT JOIN stg_registry r ON e.imo_number = r.imo_number
-)
-SELECT imo_number, vessel_name, ship_type, reporting_period, listed AS is_registry_design,
+-- needs: report_intensities, stg_registry
+SELECT imo_number, e.vessel_name, ship_type, reporting_period, r.imo_number IS NOT NULL AS is_registry_design,
        ifnull(design_type, 'Unknown') AS design_type, ifnull(hull_type, 'Conventional') AS hull_type,
        has_x_bow IS TRUE AS has_x_bow, ship_category, total_co2_emissions_mt, total_fuel_consumption_mt,
        distance_travelled_nm, time_at_sea_hours, average_speed_knots, deadweight_tonnes, gross_tonnage, eeoi,
-       ((2 * co2 * 100000 + miles) // (2 * miles)) / 1e2 AS co2_kg_per_nm,
-       ((2 * co2 * 10000000000000000 + miles * tonnes) // (2 * miles * tonnes)) / 1e4 AS co2_g_per_dwt_nm,
-       sign(fuel) * ((2 * abs(fuel) * 100000 + miles) // (2 * miles)) / 1e2 AS fuel_kg_per_nm,
+       co2_kg_per_nm, co2_g_per_dwt_nm, fuel_kg_per_nm,
        percent_rank() OVER (
            PARTITION BY ship_type, reporting_period
-           ORDER BY if(miles IS NULL, NULL, total_co2_emissions_mt / distance_travelled_nm) NULLS LAST
+           ORDER BY if(co2_kg_per_nm IS NULL, NULL, total_co2_emissions_mt / distance_travelled_nm) NULLS LAST
        ) AS efficiency_rank_pct
-FROM reports
+FROM report_intensities e LEFT JOIN stg_registry r USING (imo_number)
