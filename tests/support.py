@@ -207,7 +207,7 @@ def stopped_before_note(table, skip=0):
     create_json, passed = Folder.create_json, []
 
     def dying(folder, name, content):
-        if folder.path.endswith(f"/{table}"):
+        if folder.path.endswith(f"/{table}") and name.endswith(".json"):
             if len(passed) >= skip:
                 raise RuntimeError("the job was stopped")
             passed.append(name)

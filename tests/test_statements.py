@@ -2,14 +2,24 @@
 
 import pytest
 
+from tests.awkward import awkward_dataset
 from tests.support import assert_matches_statement
 from wakeline import catalog
 from wakeline.statements import has_statement
 
+STATED_JOBS = [name for name in catalog.jobs() if has_statement(name)]
 
-@pytest.mark.parametrize("name", [name for name in catalog.jobs() if has_statement(name)])
-def test_job_matches_its_sql(spark, small_dir, name):
-    assert_matches_statement(catalog.jobs()[name](spark, small_dir), small_dir, name)
+
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory):
+    return awkward_dataset(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_sql(spark, request, name, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_statement(catalog.jobs()[name](spark, data_dir), data_dir, name)
 
 
 @pytest.mark.parametrize("name", [name for name in catalog.steps() if has_statement(name)])

@@ -2,11 +2,11 @@
 
 Evidence is used from the strongest down, and each kind only as far as the motion bears it out:
 
-1. `radio_id`: an id whose reports hardly ever jump is one craft.
-2. `name`: under a shared id, a broadcast name whose reports hardly ever jump is one craft.
+1. `radio_id`: an id whose reports jump no more often than stray fixes explain is one craft.
+2. `name`: under a shared id, the same holds for each broadcast name.
 3. `motion`: a report without a name, or with one that is shared too, continues the nearby track whose
-   course and speed foretold it best. Without one it starts a track, so a craft known only by its
-   motion gets a new track after a long silence.
+   course and speed foretold it. Without one it starts a track, so a craft known only by its motion
+   gets a new track after a long silence.
 """
 
 from collections.abc import Sequence
@@ -28,15 +28,16 @@ from wakeline.plans.staging import timed_positions
 from wakeline.session import materialize
 from wakeline.sources.tables import read_table
 
-# A stray fix makes two jumps, out and back. Reports of several craft jump more often than both limits.
-FEWEST_JUMPS_WHEN_SHARED = 5
-LEAST_JUMP_SHARE_WHEN_SHARED = 0.05
+# Up to this share of one craft's fixes are strays, each of which makes two jumps: out and back.
+STRAY_SHARE = 0.01
 
 # Reports are compared by where they put their craft at the ticks of a common clock.
 TICK = 5 * MINUTE
 # Reports that agree on that place to within a cube of this side are one sighting.
-SIGHTING_NM = 0.25
-# A sighting continues a track that foretold its place to within this distance.
+SIGHTING_NM = 0.05
+# Dead reckoning of a craft that holds its course is off by no more than this share of the way reckoned.
+RECKONING_ERROR = 0.15
+# A craft that turns, stops or sets off can be this far from where it was expected.
 LARGEST_MISS_NM = 1.5
 # A forecast that is one tick older must be this much closer to win.
 MISS_PER_TICK_NM = 0.1
@@ -52,8 +53,9 @@ def _single_craft(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(F.count_if(is_jump()).alias("jumps"), F.count("*").alias("reports"), F.min("seq").alias("track_id"))
     )
-    limit = F.greatest(F.col("reports") * LEAST_JUMP_SHARE_WHEN_SHARED, F.lit(FEWEST_JUMPS_WHEN_SHARED))
-    return tallies.where(F.col("jumps") < limit).select(*keys, "track_id")
+    # The square root of a Poisson count deviates by 0.5, so this is three deviations above the expected.
+    most_strays = F.pow(F.sqrt(F.col("reports") * STRAY_SHARE) + 1.5, 2)
+    return tallies.where(F.col("jumps") <= 2 * most_strays).select(*keys, "track_id")
 
 
 def _reckoned(motion: Column, tick: Column) -> Column:
@@ -70,6 +72,7 @@ def _with_sighting(reports: DataFrame) -> DataFrame:
         epoch_seconds(F.col("received_at")).alias("second"),
         cartesian_nm(Point.of()).alias("place"),
         cartesian_knots(Point.of(), course, knots).alias("velocity"),
+        knots.alias("knots"),
     )
     place = _reckoned(F.col("motion"), F.col("tick"))
     return (
@@ -79,12 +82,40 @@ def _with_sighting(reports: DataFrame) -> DataFrame:
     )
 
 
+def _continuations(seekers: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each `node` of the seekers with every `forerunner` that foretold it, its `cost` and whether it `is_sure`."""
+    tick, motion, earlier = F.col("tick"), F.col("motion"), F.col("earlier")
+    forecasts = sightings.select(
+        "mmsi",
+        F.struct("name", "tick", "motion", "is_known", "node").alias("earlier"),
+        F.explode(F.sequence(tick, tick + LONGEST_SILENCE // TICK)).alias("tick"),
+    ).withColumn("foretold", _reckoned(earlier["motion"], tick))
+    placed = seekers.withColumn("place", _reckoned(motion, tick))
+
+    miss = chord_nm(F.col("place"), F.col("foretold"))
+    miles_reckoned = sum(side["knots"] * (tick * TICK - side["second"]) / HOUR for side in (motion, earlier["motion"]))
+    came_first = F.array(earlier["motion"]["second"], earlier["node"]) < F.array(motion["second"], "node")
+    names_agree = (F.col("name") == NO_NAME) | (F.col("name") == earlier["name"])
+    return (
+        join_within(placed, "place", forecasts, "foretold", ["tick", "mmsi"], LARGEST_MISS_NM)
+        .where(names_agree & (earlier["is_known"] | came_first))
+        .select(
+            "node",
+            earlier["node"].alias("forerunner"),
+            (miss + MISS_PER_TICK_NM * (tick - earlier["tick"])).alias("cost"),
+            (miss <= SIGHTING_NM + RECKONING_ERROR * miles_reckoned).alias("is_sure"),
+        )
+    )
+
+
 def _follow_motion(shared: DataFrame) -> DataFrame:
     """Give a `track_id` to the reports of shared ids that have none yet.
 
     Reports are first folded into sightings, so a flood of repeats is one row, and a sighting is only
-    compared with those foretold within a few miles of it. Each picks one forerunner at most, which
-    means that two established tracks are never joined.
+    compared with those foretold within a few miles of it. Sure continuations form pieces of track. A
+    manoeuvre is then bridged only from the end of one piece to the start of one other, so a passing
+    craft cannot branch off a track that goes on. No sighting has two forerunners, which means that two
+    established tracks are never joined.
     """
     sightings = materialize(
         shared.groupBy(*_SIGHTING).agg(
@@ -94,27 +125,12 @@ def _follow_motion(shared: DataFrame) -> DataFrame:
         )
     )
     unknown = sightings.where(~F.col("is_known"))
-    seekers = unknown.withColumn("place", _reckoned(F.col("motion"), F.col("tick")))
-    forecasts = sightings.select(
-        "mmsi",
-        F.struct("name", "tick", "motion", "is_known", "node").alias("earlier"),
-        F.explode(F.sequence("tick", F.col("tick") + LONGEST_SILENCE // TICK)).alias("tick"),
-    ).withColumn("foretold", _reckoned(F.col("earlier.motion"), F.col("tick")))
+    sure = materialize(_continuations(unknown, sightings).where(F.col("is_sure")))
+    starts = unknown.join(sure, "node", "anti")
+    ends = unknown.join(sure.select(F.col("forerunner").alias("node")), "node", "anti")
+    bridges = best_per_key(_continuations(starts, ends), ["forerunner"], ["cost", "node"])
 
-    earlier = F.col("earlier")
-    miss = chord_nm(F.col("place"), F.col("foretold"))
-    came_first = F.array(earlier["motion"]["second"], earlier["node"]) < F.array("motion.second", "node")
-    names_agree = (F.col("name") == NO_NAME) | (F.col("name") == earlier["name"])
-    candidates = (
-        join_within(seekers, "place", forecasts, "foretold", ["tick", "mmsi"], LARGEST_MISS_NM)
-        .where(names_agree & (earlier["is_known"] | came_first))
-        .select(
-            "node",
-            earlier["node"].alias("forerunner"),
-            (miss + MISS_PER_TICK_NM * (F.col("tick") - earlier["tick"])).alias("cost"),
-        )
-    )
-    links = best_per_key(candidates, ["node"], ["cost", "forerunner"]).drop("cost")
+    links = best_per_key(sure.union(bridges), ["node"], ["cost", "forerunner"]).select("node", "forerunner")
     tracks = with_component(unknown, "node", links).select(*_SIGHTING, F.col("component").alias("track_id"))
     return shared.where(F.col("track_id").isNull()).drop("track_id").join(tracks, _SIGHTING)
 

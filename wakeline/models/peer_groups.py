@@ -55,7 +55,9 @@ def cluster_vessels(profiles: DataFrame, groups: int = PEER_GROUPS) -> DataFrame
         F.count("*").alias("vessels"), *(F.avg(axis).alias(axis) for axis in AXES)
     )
     summary = materialize(assembler.transform(cells).select("features", "vessels"))
-    if summary.isEmpty():
+    # Spark's k-means fails when it is asked for more groups than there are points.
+    groups = min(groups, summary.count())
+    if groups < 2:
         return profiles.withColumn("peer_group", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:

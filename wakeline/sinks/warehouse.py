@@ -21,6 +21,7 @@ from wakeline.sinks.folders import Folder
 # The name that Spark gives the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WRITE_NUMBER = "write_no"
+CLAIM = "claim"
 
 PartitionValue = str | None
 
@@ -76,7 +77,16 @@ class StoredTable:
         numbered = self.spark.read.schema(StructType([*schema]).add(WRITE_NUMBER, "long")).parquet(path)
         return numbered.where(F.col(WRITE_NUMBER) < self._writes).selectExpr(*schema.names)
 
+    def _claim(self) -> None:
+        """Mark the table's folder as the warehouse's own, so that nobody else's files get written over."""
+        if self.exists() or self._log.count(CLAIM):
+            return
+        if Folder(self.spark, self.path).count("*"):
+            raise FileExistsError(f"{self.path} holds files that this warehouse did not write")
+        self._log.create_json(CLAIM, {"table": self.name})
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        self._claim()
         if not self.partition_by:
             return rows.write.mode("overwrite")
         # Rebalancing gives files of even size: small partitions share a task and a hot one is split.
