@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import executed_plan, settings
 from wakeline import catalog
-from wakeline.operators.combining import join_groups
+from wakeline.operators.combining import broadcast_if_small, join_groups
 from wakeline.plans.marts import derive_efficiency, derive_voyages
 from wakeline.sources.forecasts import flatten_forecasts
 from wakeline.sources.messages import parse_messages
@@ -36,6 +36,15 @@ def test_a_document_is_parsed_once(spark, tiny_dir, table, parse):
     assert executed_plan(parse(read_table(spark, tiny_dir, table))).count("from_json(") == 1
 
 
+@pytest.mark.parametrize(("most_bytes", "is_broadcast"), [(10_000, True), (100, False)])
+def test_a_summary_is_broadcast_only_within_the_limit(spark, most_bytes, is_broadcast):
+    rows = spark.range(1000).withColumn("key", F.col("id") % 50)
+    with settings(spark, NO_BROADCAST):
+        joined = join_groups(rows, broadcast_if_small(rows.groupBy("key").count(), most_bytes), ["key"])
+        assert ("Broadcast" in executed_plan(joined)) == is_broadcast
+        assert joined.count() == 1000
+
+
 def test_a_hot_group_is_split_when_joined_to_its_summary(spark):
     rows = spark.range(300_000).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
     small_scale = {

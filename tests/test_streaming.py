@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_matches_statement, at, dataset, land, message, position, sample, stopped_before_note, tuples
 from wakeline import catalog
-from wakeline.streaming import feed, windows
+from wakeline.streaming import feed, positions, windows
 from wakeline.streaming.runner import Pace
 
 # Each stream with its input and the table whose write is cut short.
@@ -53,6 +53,13 @@ def test_captures_resume_and_split_at_the_deadline(spark, warehouse, tmp_path):
     assert spark.read.parquet(warehouse.path("captured_positions")).count() == 3
 
 
+def test_hourly_partitions_give_the_same_rows_and_cannot_be_mixed_with_days(spark, tiny_dir, warehouse):
+    hourly = positions.stream_latest_per_minute(spark, tiny_dir, warehouse.root, partition_unit="hour")
+    assert_matches_statement(hourly, tiny_dir, "stream_latest_per_minute")
+    with pytest.raises(ValueError, match="partitioned by hour_start"):
+        positions.stream_latest_per_minute(spark, tiny_dir, warehouse.root)
+
+
 def test_a_late_report_bridges_two_sessions_over_midnight(spark, warehouse, tmp_path):
     def sessions_after(*minutes):
         land(tmp_path, "raw_positions", [position(minute, received_at=at(minutes=minute)) for minute in minutes])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.marine import co2_per_dwt_nm, kg_per_nm
 from wakeline.operators.aggregates import distinct_vessels
-from wakeline.operators.combining import join_groups
+from wakeline.operators.combining import broadcast_if_small, join_groups
 from wakeline.operators.ranking import group_quantiles
 from wakeline.operators.selection import all_positive, all_present, top_per_key
 from wakeline.plans.marts import PEER_GROUP, derive_efficiency, sailed
@@ -86,7 +86,7 @@ def roll_up_emissions(emissions: DataFrame) -> DataFrame:
 def find_intensity_outliers(emissions: DataFrame, spreads: float = 3.0) -> DataFrame:
     """The reports more than `spreads` interquartile ranges outside their peers' exact quartiles."""
     reports = sailed(emissions).select("imo_number", *PEER_GROUP, report_intensity().alias("co2_kg_per_nm"))
-    quartiles = group_quantiles(reports, PEER_GROUP, "co2_kg_per_nm", {"q1": 0.25, "q3": 0.75})
+    quartiles = broadcast_if_small(group_quantiles(reports, PEER_GROUP, "co2_kg_per_nm", {"q1": 0.25, "q3": 0.75}))
     intensity, q1, q3 = map(F.col, ("co2_kg_per_nm", "q1", "q3"))
     side = F.when(intensity < q1 - spreads * (q3 - q1), "low").when(intensity > q3 + spreads * (q3 - q1), "high")
     return join_groups(reports, quartiles, PEER_GROUP).withColumn("side", side).where(all_present("side"))

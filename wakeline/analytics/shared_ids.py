@@ -20,7 +20,7 @@ from wakeline.functions.geo import AXES, Point, cartesian_knots, cartesian_nm, v
 from wakeline.functions.marine import is_known_course, is_under_way
 from wakeline.functions.text import clean_text
 from wakeline.functions.times import HOUR, MINUTE, epoch_seconds
-from wakeline.operators.combining import join_groups
+from wakeline.operators.combining import broadcast_if_small, join_groups
 from wakeline.operators.components import with_component
 from wakeline.operators.selection import best_per_key
 from wakeline.operators.spheres import chord_nm, join_within
@@ -146,7 +146,7 @@ def assign_tracks(raw_positions: DataFrame) -> DataFrame:
     reports = materialize(timed_positions(raw_positions).select(*columns, "speed_knots", "course", name).distinct())
     is_placed = F.col("track_id").isNotNull()
 
-    by_id = reports.join(materialize(_single_craft(reports, ["mmsi"])), "mmsi", "left")
+    by_id = reports.join(broadcast_if_small(_single_craft(reports, ["mmsi"])), "mmsi", "left")
     shared = by_id.where(~is_placed).drop("track_id")
     named_craft = _single_craft(shared.where(F.col("name") != NO_NAME), ["mmsi", "name"])
     by_name = materialize(_with_sighting(join_groups(shared, named_craft, ["mmsi", "name"], "left")))

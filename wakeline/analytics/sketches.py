@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.analytics.emissions import report_intensity
 from wakeline.functions.geo import Point, coastal_region
 from wakeline.functions.marine import is_under_way
-from wakeline.operators.combining import join_groups
+from wakeline.operators.combining import broadcast_if_small, join_groups
 from wakeline.operators.ranking import share_below
 from wakeline.operators.selection import all_present
 from wakeline.plans.marts import PEER_GROUP
@@ -65,7 +65,7 @@ def estimate_ranks(emissions: DataFrame) -> DataFrame:
     )
 
     # A binary search, one column step per bit, counts the quantiles strictly below the value.
-    placed = join_groups(reports, grids, PEER_GROUP).withColumn("passed", F.lit(0))
+    placed = join_groups(reports, broadcast_if_small(grids), PEER_GROUP).withColumn("passed", F.lit(0))
     for step in (2**bit for bit in reversed(range(RANK_GRID_BITS))):
         is_above = F.get("grid", passed + (step - 1)) < intensity
         placed = placed.withColumn("passed", passed + F.when(is_above, step).otherwise(0))

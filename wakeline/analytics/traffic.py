@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.analytics.emissions import pooled_intensity
-from wakeline.analytics.tracks import is_leg, with_steps
+from wakeline.analytics.tracks import find_stops, is_leg, with_steps
 from wakeline.functions.geo import Point, cartesian_nm, coastal_region, great_circle_nm, grid_cell
 from wakeline.functions.marine import is_known_speed, is_still, is_under_way
 from wakeline.functions.text import none_if_blank, upper_ascii
-from wakeline.functions.times import time_bucket
+from wakeline.functions.times import HOUR, seconds_between, time_bucket
 from wakeline.operators.combining import join_groups
 from wakeline.operators.components import with_grid_component
+from wakeline.operators.runs import with_previous
 from wakeline.operators.selection import all_present, top_per_key
 from wakeline.operators.spheres import join_within
 from wakeline.plans.marts import derive_conditions, sailed
@@ -134,6 +135,37 @@ def find_anchorages(
     return join_groups(cells, extents.join(users, "component"), ["component"]).drop("component", "cell_id")
 
 
+def count_passages(stops: DataFrame, cells_per_degree: int = DENSITY_CELLS_PER_DEGREE) -> DataFrame:
+    """Passages, vessels and hours between each two ports, a port being a patch of touching cells with stops.
+
+    A port is named by its lowest cell. A passage leads from a vessel's stop to its next one in another port.
+    """
+    cell = ["cell_lat", "cell_lon"]
+    placed = materialize(stops.select("mmsi", "arrived_at", "departed_at", *grid_cell(Point.of(), cells_per_degree)))
+    cells = with_grid_component(placed.select(*cell).distinct(), cell, largest_index=180 * cells_per_degree)
+    names = cells.where(F.col("cell_id") == F.col("component")).select("component", F.struct(*cell).alias("port"))
+    calls = placed.join(cells.join(names, "component"), cell)
+    hours = seconds_between(F.col("previous.departed_at"), F.col("arrived_at")) / HOUR
+    return (
+        with_previous(calls, ["mmsi"], "arrived_at", "departed_at", "port")
+        .where(F.col("port") != F.col("previous.port"))
+        .groupBy(
+            *(F.col(f"previous.port.{name}").alias(f"from_{name}") for name in cell),
+            *(F.col(f"port.{name}").alias(f"to_{name}") for name in cell),
+        )
+        .agg(
+            F.count("*").alias("passage_count"),
+            F.count_distinct("mmsi").alias("vessel_count"),
+            F.avg(hours).alias("avg_hours"),
+        )
+    )
+
+
+def port_to_port_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade routes: how many vessels sail from each discovered port to each other, and for how long."""
+    return count_passages(find_stops(read_fixes(spark, data_dir)))
+
+
 def traffic_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily traffic on a grid of one eighth of a degree."""
     return density_grid(read_fixes(spark, data_dir))

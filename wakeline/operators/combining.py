@@ -6,12 +6,27 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.session import materialize
+
+BROADCAST_BYTES = 32 << 20
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, repeats kept. A column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def broadcast_if_small(summary: DataFrame, most_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute a summary now, and mark it for broadcast if its measured size allows.
+
+    Spark estimates a summary of a large table to be large itself, and has shuffled the other side of the
+    join by the time it knows better. A summary beyond the limit is joined by shuffle as usual.
+    """
+    stored = materialize(summary)
+    (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(stored) if (size or 0) <= most_bytes else stored
+
+
 def join_groups(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join that matches null with null, as `groupBy` does, and that can split a hot group.
 

@@ -32,9 +32,8 @@ def value_ladder(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
     Null is a group value, and as a value it sorts last.
     """
     counts = rows.groupBy(*group, value).agg(F.count("*").alias("ties"))
-    # A struct key compares null fields as equal and, unlike `<=>`, lets the join reuse this shuffle.
+    # A struct key compares null fields as equal and, unlike `<=>`, lets the join reuse the window's shuffle.
     banded = counts.select(F.struct(*group).alias("_group"), _band(F.col(value)).alias("_band"), value, "ties")
-    banded = banded.repartition("_group", "_band")
 
     whole_group = Window.partitionBy("_group")
     bands = banded.groupBy("_group", "_band").agg(F.sum("ties").alias("_rows"))

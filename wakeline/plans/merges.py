@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import MINUTE, slot_index, time_bucket
+from wakeline.operators.combining import broadcast_if_small
 from wakeline.operators.selection import all_present, latest_per_key
 from wakeline.plans.loads import FILE_IDENTITY, MESSAGE_IDENTITY, as_stored, with_digest
 from wakeline.plans.marts import voyage_forecasts, with_weather
@@ -134,9 +135,7 @@ def merge_responses(table: Table, responses: DataFrame) -> None:
     """Merge forecast responses into a history of one row per point and time. The latest fetch wins."""
     pending = table.unseen(responses, RESPONSE_IDENTITY)
     new = flatten_forecasts(pending).withColumns({"version_count": F.lit(1), "forecast_day": F.to_date("forecast_time")})
-    table.merge(
-        materialize(new), partial(_newest_versions, versions=FORECAST_VERSION), pending.select(*RESPONSE_IDENTITY)
-    )
+    table.merge(new, partial(_newest_versions, versions=FORECAST_VERSION), pending.select(*RESPONSE_IDENTITY))
 
 
 def update_voyages(table: Table, raw_positions: DataFrame, weather: DataFrame) -> None:
@@ -155,7 +154,7 @@ def update_voyages(table: Table, raw_positions: DataFrame, weather: DataFrame) -
         return
 
     recent = filter_valid_positions(raw_positions.where(loaded_at >= F.lit(first_loads[0][1]).cast("timestamp_ntz")))
-    pending = recent.join(pending_loads, "loaded_at", "semi").select(
+    pending = recent.join(broadcast_if_small(pending_loads), "loaded_at", "semi").select(
         *raw_positions.columns, load_day, slot_index(F.col("received_at"), MINUTE).alias("minute")
     )
     thinned = latest_per_key(pending, ["minute", "mmsi", "load_day"], ["received_at", "seq"])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.text import is_digits
-from wakeline.functions.times import MINUTE, slot_index
+from wakeline.functions.times import MINUTE, hours_between, slot_index
 from wakeline.operators.combining import join_groups, union_all
 from wakeline.operators.selection import all_present
 from wakeline.plans.staging import (
@@ -133,6 +133,19 @@ def coverage_by_hull(raw_emissions: DataFrame, raw_positions: DataFrame, raw_reg
     )
 
 
+def tally_delays(raw_positions: DataFrame) -> DataFrame:
+    """Rows and vessels per day of loading and number of hour boundaries since reception, null if untimed."""
+    delay = hours_between(F.col("received_at"), F.col("loaded_at")).alias("delay_hours")
+    return raw_positions.groupBy(F.to_date("loaded_at").alias("load_date"), delay).agg(
+        F.count("*").alias("row_count"), F.count_distinct("mmsi").alias("vessel_count")
+    )
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late position reports are loaded, which tells when a day's figures can be trusted as final."""
+    return tally_delays(read_table(spark, data_dir, "raw_positions"))
+
+
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is stored: rows and distinct subjects per load, per source and in total."""
     return summarise_loads(read_raw_tables(spark, data_dir))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.session import fresh_folder, prepare
+from wakeline.session import cached, fresh_folder, prepare
 from wakeline.sinks.folders import Folder
 
 # The name that Spark gives the partition of null values.
@@ -94,7 +94,7 @@ class StoredTable:
 
     def _finish(self, schema: StructType, receipts: DataFrame | None = None, **facts: object) -> None:
         """Store the receipts and then the note, from which moment the write counts."""
-        note = {"schema": schema.jsonValue(), **facts}
+        note = {"schema": schema.jsonValue(), "partition_by": self.partition_by, **facts}
         if receipts is not None:
             receipts.write.mode("overwrite").parquet(f"{self._log.path}/receipts/{WRITE_NUMBER}={self._writes}")
             note["receipt_schema"] = receipts.schema.jsonValue()
@@ -126,6 +126,8 @@ class Table(StoredTable):
         super().__init__(spark, root, name, partition_by)
         if self._note.get("appended"):
             raise ValueError(f"{self.path} can only be appended to")
+        if self.exists() and self._note["partition_by"] != partition_by:
+            raise ValueError(f"{self.path} is partitioned by {self._note['partition_by']}, not by {partition_by}")
         if "staged" in self._note:
             self._copy_in()
 
@@ -164,15 +166,14 @@ class Table(StoredTable):
     def merge(
         self, new: DataFrame, resolve: Callable[[DataFrame], DataFrame], receipts: DataFrame | None = None
     ) -> list[PartitionValue]:
-        """Rewrite the partitions that `new` touches as `resolve(their rows and the new ones)`, and name them.
-
-        `new` is read twice, so it should be cheap or materialized.
-        """
-        touched = self.partitions_of(new)
+        """Rewrite the partitions that `new` touches as `resolve(their rows and the new ones)`, and name them."""
         if not self.exists():
-            self.replace_partitions(touched, resolve(new), receipts)
-        elif touched:
-            self.replace_partitions(touched, resolve(self.read_partitions(touched).unionByName(new)), receipts)
+            self.replace_partitions([], resolve(new), receipts)
+            return self.partitions()
+        with cached(new):
+            touched = self.partitions_of(new)
+            if touched:
+                self.replace_partitions(touched, resolve(self.read_partitions(touched).unionByName(new)), receipts)
         return touched
 
     def _partition_folders(self, path: str) -> dict[PartitionValue, str]:

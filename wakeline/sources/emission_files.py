@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wakeline import schemas
 from wakeline.functions.numbers import whole_number
 from wakeline.functions.text import parse_flag, parse_number
+from wakeline.operators.combining import broadcast_if_small
 from wakeline.operators.selection import best_per_key
 from wakeline.sources.sheets import conform_headers, decode_files
 
@@ -106,8 +107,8 @@ def chosen_file_ids(files: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> D
 
 
 def choose_files(files: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
-    """The rows of the files that `chosen_file_ids` names."""
-    return files.join(chosen_file_ids(files, years), "file_id", "semi")
+    """The rows of the files that `chosen_file_ids` names. Their contents need no shuffle while the ids are few."""
+    return files.join(broadcast_if_small(chosen_file_ids(files, years)), "file_id", "semi")
 
 
 def decode_reports(files: DataFrame, with_rows: bool = True) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.times import slot_start
 from wakeline.sinks.warehouse import Warehouse
 from wakeline.sources.messages import Subscription, parse_messages
-from wakeline.streaming.runner import Pace, keep_latest, maintain
+from wakeline.streaming.runner import Pace, keep_latest
 
 CAPTURE_SECONDS = 600
 
@@ -35,12 +35,10 @@ def summarise_captures(positions: DataFrame, capture_seconds: int = CAPTURE_SECO
 
 
 def keep_last_per_second(
-    messages: DataFrame, warehouse: Warehouse, subscription: Subscription = Subscription(), pace: Pace = Pace()
+    positions: DataFrame, warehouse: Warehouse, pace: Pace = Pace(), partition_unit: str = "day"
 ) -> DataFrame:
-    """Keep `positions_by_second` at the message with the highest seq of each vessel and second."""
-    table = warehouse.table("positions_by_second", "position_date")
-    positions = parse_messages(messages, subscription).withColumn("position_date", F.to_date("received_at"))
-    return maintain(table, positions, keep_latest(table, ["received_at", "mmsi"], ["seq"]), warehouse, pace)
+    """Keep `positions_by_second` at the parsed message with the highest seq of each vessel and second."""
+    return keep_latest("positions_by_second", positions, ["received_at", "mmsi"], warehouse, pace, partition_unit)
 
 
 def stream_capture(
@@ -65,9 +63,10 @@ def stream_last_per_second(
     warehouse_dir: str | None = None,
     subscription: Subscription = Subscription(),
     pace: Pace = Pace(),
+    partition_unit: str = "day",
 ) -> DataFrame:
     """The last message per vessel and second, kept while the feed runs."""
-    messages = pace.read(spark, data_dir, "ais_messages")
-    return keep_last_per_second(messages, Warehouse(spark, warehouse_dir), subscription, pace).select(
+    positions = parse_messages(pace.read(spark, data_dir, "ais_messages"), subscription)
+    return keep_last_per_second(positions, Warehouse(spark, warehouse_dir), pace, partition_unit).select(
         "mmsi", "received_at", "seq", "imo_number", "latitude", "longitude", "speed_knots", "course"
     )

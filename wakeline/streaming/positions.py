@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from wakeline.functions.marine import ROUGH_FROM_M
 from wakeline.functions.text import none_if_blank
 from wakeline.functions.times import time_bucket
+from wakeline.operators.selection import latest_per_key
 from wakeline.plans.loads import MESSAGE_IDENTITY
 from wakeline.plans.marts import voyage_forecasts
 from wakeline.plans.staging import stg_weather, timed_positions
-from wakeline.session import materialize
+from wakeline.session import cached, materialize
 from wakeline.sinks.warehouse import Warehouse
 from wakeline.streaming.runner import Pace, keep_latest, maintain
 
 
-def keep_latest_per_minute(positions: DataFrame, warehouse: Warehouse, pace: Pace = Pace()) -> DataFrame:
+def keep_latest_per_minute(
+    positions: DataFrame, warehouse: Warehouse, pace: Pace = Pace(), partition_unit: str = "day"
+) -> DataFrame:
     """Keep `positions_by_minute` at the newest valid report of each vessel and minute."""
-    table = warehouse.table("positions_by_minute", "position_date")
     reports = timed_positions(positions).select(
         "mmsi",
         time_bucket(F.col("received_at"), "minute").alias("minute_start"),
@@ -28,10 +30,8 @@ def keep_latest_per_minute(positions: DataFrame, warehouse: Warehouse, pace: Pac
         "speed_knots",
         "course",
         "heading",
-        F.to_date("received_at").alias("position_date"),
     )
-    apply_batch = keep_latest(table, ["minute_start", "mmsi"], ["received_at", "seq"])
-    return maintain(table, reports, apply_batch, warehouse, pace).drop("position_date")
+    return keep_latest("positions_by_minute", reports, ["minute_start", "mmsi"], warehouse, pace, partition_unit)
 
 
 def vessel_states(positions: DataFrame) -> DataFrame:
@@ -60,8 +60,8 @@ def keep_vessel_states(positions: DataFrame, warehouse: Warehouse, pace: Pace =
 
     def apply_batch(changed: DataFrame) -> None:
         if table.exists():
-            changed = materialize(changed)
-            changed = changed.unionByName(table.read().join(changed, "mmsi", "anti"))
+            versions = changed.withColumn("is_new", F.lit(True)).unionByName(table.read(), allowMissingColumns=True)
+            changed = latest_per_key(versions, ["mmsi"], ["is_new"]).drop("is_new")
         table.replace(changed)
 
     return maintain(table, vessel_states(positions), apply_batch, warehouse, pace)
@@ -80,10 +80,11 @@ def raise_weather_alerts(
     reports = timed_positions(positions).select("seq", "mmsi", "received_at", "latitude", "longitude")
 
     def apply_batch(batch: DataFrame) -> None:
-        matched = forecasts.join(materialize(batch)).select(
-            *batch.columns, "forecast.forecast_time", "forecast.wave_height_m", "forecast.sea_state"
-        )
-        alerts = materialize(matched.where(F.col("wave_height_m") >= rough_from_m).distinct())
+        with cached(batch):
+            matched = forecasts.join(batch).select(
+                *batch.columns, "forecast.forecast_time", "forecast.wave_height_m", "forecast.sea_state"
+            )
+            alerts = materialize(matched.where(F.col("wave_height_m") >= rough_from_m).distinct())
         alerts = table.unseen(alerts, MESSAGE_IDENTITY)
         table.append(alerts, alerts.select(*MESSAGE_IDENTITY))
 
@@ -91,10 +92,15 @@ def raise_weather_alerts(
 
 
 def stream_latest_per_minute(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    pace: Pace = Pace(),
+    partition_unit: str = "day",
 ) -> DataFrame:
     """The position stream thinned to the newest valid report per vessel and minute."""
-    return keep_latest_per_minute(pace.read(spark, data_dir, "raw_positions"), Warehouse(spark, warehouse_dir), pace)
+    positions = pace.read(spark, data_dir, "raw_positions")
+    return keep_latest_per_minute(positions, Warehouse(spark, warehouse_dir), pace, partition_unit)
 
 
 def stream_vessel_state(

@@ -8,14 +8,15 @@ partitioned by day, and a micro-batch reads and rewrites only the days that it t
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wakeline.functions.times import time_bucket
 from wakeline.operators.selection import latest_per_key
-from wakeline.session import materialize
-from wakeline.sinks.warehouse import StoredTable, Table, Warehouse
+from wakeline.sinks.warehouse import StoredTable, Warehouse
 from wakeline.sources.tables import read_stream
 
 
@@ -45,7 +46,7 @@ class Pace:
 
 
 def maintain(
-    table: StoredTable, stream: DataFrame, apply_batch: Callable[[DataFrame], None], warehouse: Warehouse, pace: Pace
+    table: StoredTable, stream: DataFrame, apply_batch: Callable[[DataFrame], object], warehouse: Warehouse, pace: Pace
 ) -> DataFrame:
     """Feed a stream to `apply_batch` and return the table that it keeps.
 
@@ -60,13 +61,17 @@ def maintain(
     return table.read()
 
 
-def keep_latest(table: Table, keys: Sequence[str], versions: Sequence[str]) -> Callable[[DataFrame], None]:
-    """A batch handler that keeps the highest version of each key, in whatever order versions arrive."""
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, keys, versions)
-
-    def apply_batch(batch: DataFrame) -> None:
-        table.merge(materialize(batch), latest)
+def keep_latest(
+    name: str, reports: DataFrame, keys: Sequence[str], warehouse: Warehouse, pace: Pace, partition_unit: str
+) -> DataFrame:
+    """Keep a table at the newest report of each key, in whatever order the reports arrive.
 
-    return apply_batch
+    A micro-batch rewrites each `day` or `hour` that it touches, so hours suit frequent batches of a
+    busy feed. A table must keep the unit that it was started with.
+    """
+    if partition_unit not in ("day", "hour"):
+        raise ValueError(f"partition_unit must be day or hour, not {partition_unit}")
+    table = warehouse.table(name, f"{partition_unit}_start")
+    placed = reports.withColumn(table.partition_by, time_bucket(F.col("received_at"), partition_unit))
+    newest = partial(latest_per_key, keys=keys, versions=["received_at", "seq"])
+    return maintain(table, placed, partial(table.merge, resolve=newest), warehouse, pace).drop(table.partition_by)
