@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import Point, manhattan_degrees
 from wakeline.functions.times import HOUR, hour_gap, slot_index
-from wakeline.operators.combining import join_groups
 from wakeline.operators.selection import all_present, ascending, best_per_key
 from wakeline.session import materialize
 
@@ -207,7 +206,11 @@ class NearestForecast:
             return F.when(self.reach.joins(here, there), score)
 
         nearest = F.array_min(F.transform("_shortlist", scored))["entry"]["forecast"]
-        matched = join_groups(positions.withColumns(cell), shortlists, _ANCHOR, "left")
+        # A leading hash key makes the sorts cheap. It also gives the shortlists a shuffle of their own,
+        # without which adaptive execution could not split a crowded cell.
+        key = F.xxhash64(*_ANCHOR)
+        keyed = positions.withColumns(cell).withColumn("_key", key)
+        matched = keyed.join(shortlists.withColumn("_key", key), ["_key", *_ANCHOR], "left")
         return matched.select(*positions.columns, nearest.alias("forecast"))
 
     def _shortlists(self, traffic: DataFrame) -> DataFrame:

@@ -164,9 +164,13 @@ def update_voyages(table: Table, raw_positions: DataFrame, weather: DataFrame) -
     with scratch.work_folder("voyage-batches") as name:
         matched.hint("rebalance", "load_day").write.partitionBy("load_day").parquet(f"{scratch.path}/{name}/rows")
         batches = spark.read.schema(matched.schema).parquet(f"{scratch.path}/{name}/rows")
+        targets = batches.select("load_day", "voyage_date").distinct().selectExpr("*", "string(voyage_date)").collect()
         for day, _ in first_loads:
-            batch = batches.where(F.col("load_day") == day).drop("load_day")
-            table.merge(batch, latest_per_minute, pending_loads.where(F.to_date(loaded_at) == day))
+            touched = [partition for target_day, _, partition in targets if target_day == day]
+            rows = batches.where(F.col("load_day") == day).drop("load_day")
+            if table.exists():
+                rows = latest_per_minute(table.read_partitions(touched).unionByName(rows))
+            table.replace_partitions(touched, rows, pending_loads.where(F.to_date(loaded_at) == day))
 
 
 def reload_emission_years(

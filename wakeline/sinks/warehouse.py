@@ -22,6 +22,8 @@ from wakeline.sinks.folders import Folder
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WRITE_NUMBER = "write_no"
 CLAIM = "claim"
+# Rows for no more partitions than this make few enough files without a shuffle by partition.
+FEW_PARTITIONS = 4
 
 PartitionValue = str | None
 
@@ -85,12 +87,13 @@ class StoredTable:
             raise FileExistsError(f"{self.path} holds files that this warehouse did not write")
         self._log.create_json(CLAIM, {"table": self.name})
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
         self._claim()
         if not self.partition_by:
             return rows.write.mode("overwrite")
         # Rebalancing gives files of even size: small partitions share a task and a hot one is split.
-        return rows.hint("rebalance", F.col(self.partition_by)).write.mode("overwrite").partitionBy(self.partition_by)
+        arranged = rows.hint("rebalance", F.col(self.partition_by)) if rebalance else rows
+        return arranged.write.mode("overwrite").partitionBy(self.partition_by)
 
     def _finish(self, schema: StructType, receipts: DataFrame | None = None, **facts: object) -> None:
         """Store the receipts and then the note, from which moment the write counts."""
@@ -147,21 +150,14 @@ class Table(StoredTable):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        self.replace_partitions(self.partitions(), rows)
+        self._write(self.partitions(), rows, receipts=None, rebalance=True)
         return self.read()
 
     def replace_partitions(
         self, values: Sequence[PartitionValue], rows: DataFrame, receipts: DataFrame | None = None
     ) -> None:
         """Put the rows in place of the named partitions and of their own. All others stay untouched."""
-        if not self.exists():
-            self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path)
-            self._finish(rows.schema, receipts)
-            return
-        with self._log.work_folder("staged") as staged:
-            self._writer(rows).parquet(f"{self._log.path}/{staged}")
-            self._finish(rows.schema, receipts, staged=staged, replaces=list(values))
-            self._copy_in()
+        self._write(values, rows, receipts, rebalance=not 0 < len(values) <= FEW_PARTITIONS)
 
     def merge(
         self, new: DataFrame, resolve: Callable[[DataFrame], DataFrame], receipts: DataFrame | None = None
@@ -176,6 +172,19 @@ class Table(StoredTable):
                 self.replace_partitions(touched, resolve(self.read_partitions(touched).unionByName(new)), receipts)
         return touched
 
+    def _write(
+        self, replaces: Sequence[PartitionValue], rows: DataFrame, receipts: DataFrame | None, rebalance: bool
+    ) -> None:
+        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "static")
+        if not self.exists():
+            writer.parquet(self.path)
+            self._finish(rows.schema, receipts)
+            return
+        with self._log.work_folder("staged") as staged:
+            writer.parquet(f"{self._log.path}/{staged}")
+            self._finish(rows.schema, receipts, staged=staged, replaces=list(replaces))
+            self._copy_in()
+
     def _partition_folders(self, path: str) -> dict[PartitionValue, str]:
         names = Folder(self.spark, path).names(f"{self.partition_by}=*") if self.partition_by else []
         values = (unquote(name.partition("=")[2]) for name in names)

@@ -15,6 +15,8 @@ Cells = list[str]
 # A workbook whose cell A1 lacks this text starts with two rows of group titles.
 HEADER_MARK = "IMO"
 HEADER_ROW_BELOW_TITLES = 3
+# The workbook format allows no more.
+MOST_COLUMNS = 16_384
 
 
 class Sheet(NamedTuple):
@@ -37,36 +39,42 @@ def decode_csv(content: bytes) -> Sheet:
 
 def _elements(xml: IO[bytes], name: str) -> Iterator[ElementTree.Element]:
     """Each element of this name in any namespace, released once the caller has seen it."""
+    ending = "}" + name
     for _, element in ElementTree.iterparse(xml):
-        if element.tag.rpartition("}")[2] == name:
+        if element.tag.endswith(ending):
             yield element
             element.clear()
 
 
-def _string_text(string: ElementTree.Element) -> str:
-    """The text of a plain or formatted string, without its phonetic guide."""
-    return "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in string.iterfind(path))
+def _stored_text(element: ElementTree.Element) -> str:
+    """The value of a cell or string, joined over its formatted runs, without formula or phonetic guide."""
+    text = ""
+    for child in element:
+        if child.tag.endswith(("}v", "}t")):
+            text += child.text or ""
+        elif child.tag.endswith(("}is", "}r")):
+            text += _stored_text(child)
+    return text
 
 
 def _column_index(address: str) -> int:
     """0 for A7, 26 for AA7."""
-    letters = address.rstrip("0123456789")
-    if not 1 <= len(letters) <= 3:
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("A") + 1
+    if not 1 <= number <= MOST_COLUMNS:
         raise ValueError(f"{address!r} is no cell address")
-    return sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(reversed(letters))) - 1
+    return number - 1
 
 
 def _row_cells(row: ElementTree.Element, shared_strings: list[str]) -> Cells:
-    texts: dict[int, str] = {}
-    column = -1
-    for cell in row.iterfind("{*}c"):
-        column = _column_index(cell.attrib["r"]) if "r" in cell.attrib else column + 1
-        if cell.get("t") == "inlineStr":
-            texts[column] = "".join(map(_string_text, cell))
-        else:
-            stored = cell.findtext("{*}v", "")
-            texts[column] = shared_strings[int(stored)] if stored and cell.get("t") == "s" else stored
-    return [texts.get(index, "") for index in range(max(texts, default=-1) + 1)]
+    cells: Cells = []
+    for cell in row:
+        address, text = cell.get("r"), _stored_text(cell)
+        column = _column_index(address) if address else len(cells)
+        cells += [""] * (column + 1 - len(cells))
+        cells[column] = shared_strings[int(text)] if text and cell.get("t") == "s" else text
+    return cells
 
 
 def _numbered_rows(content: bytes) -> Iterator[tuple[int, Cells]]:
