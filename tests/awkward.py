@@ -6,7 +6,19 @@ from tests.support import at, dataset, delivered_file, message, response
 
 HULLS = ["1234567", "1234567", "1234567", " 1234567", "-123456", "0", "", None, *(str(7000000 + n) for n in range(40))]
 RADIOS = ["188888888"] * 4 + ["257000010", "257000021", "257000032", "000000007", "12", "", None]
-NAMES = ["Anna", " Anna ", "anna", "Anna\t", "Åse", "\N{SAILBOAT}", "\N{SPEEDBOAT}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", " ", "", None]
+NAMES = [
+    "Anna",
+    " Anna ",
+    "anna",
+    "Anna\t",
+    "Åse",
+    "\N{SAILBOAT}",
+    "\N{SPEEDBOAT}",
+    "\N{FULLWIDTH LATIN CAPITAL LETTER A}",
+    " ",
+    "",
+    None,
+]
 SHIP_TYPES = ["Bulk carrier", "Bulk carrier", " Bulk carrier", "BULK CARRIER", "Oil tanker", "", None]
 PLACES = [
     *((latitude, longitude) for latitude in (58.0, 60.0, 60.004, 61.0, 62.0) for longitude in (4.0, 4.5, 5.0, 6.0)),
@@ -91,7 +103,12 @@ def awkward_dataset(data_dir, seed):
         )
         for _ in range(300)
     ]
-    clock_times = ["2025-10-24 00:10:00", "2025-10-24T00:09:59.999Z", "2025-10-24T01:10:00+01:00", "2025-13-01 00:00:00"]
+    clock_times = [
+        "2025-10-24 00:10:00",
+        "2025-10-24T00:09:59.999Z",
+        "2025-10-24T01:10:00+01:00",
+        "2025-13-01 00:00:00",
+    ]
     messages = [
         message(
             seq,
@@ -101,7 +118,9 @@ def awkward_dataset(data_dir, seed):
         )
         for seq in range(400)
     ]
-    hours = [f"2025-10-{day}T{hour:02}:00:00{zone}" for day, hour in ((23, 23), (24, 0), (24, 1)) for zone in ("Z", "+01:00")]
+    hours = [
+        f"2025-10-{day}T{hour:02}:00:00{zone}" for day, hour in ((23, 23), (24, 0), (24, 1)) for zone in ("Z", "+01:00")
+    ]
     responses = [
         response(
             number,

@@ -109,15 +109,17 @@ def workbook(rows):
         strings.append(f"<si><r><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r></si>")
         return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
 
-    body = "".join(
-        f'<row r="{number}">{"".join(cell(i, number, value) for i, value in enumerate(cells) if value is not None)}</row>'
-        for number, cells in rows.items()
-    )
+    def row(number):
+        cells = (cell(column, number, value) for column, value in enumerate(rows[number]) if value is not None)
+        return f'<row r="{number}">{"".join(cells)}</row>'
+
+    body = "".join(map(row, rows))
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         archive.writestr(
             "xl/workbook.xml",
-            '<workbook xmlns="urn:main" xmlns:r="urn:links"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
+            '<workbook xmlns="urn:main" xmlns:r="urn:links">'
+            '<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
         )
         archive.writestr(
             "xl/_rels/workbook.xml.rels",
@@ -126,7 +128,9 @@ def workbook(rows):
             '<Relationship Id="c" Type="x/sharedStrings" Target="sharedStrings.xml"/></Relationships>',
         )
         archive.writestr("xl/worksheets/sheet1.xml", '<worksheet xmlns="urn:main"><sheetData/></worksheet>')
-        archive.writestr("xl/worksheets/sheet2.xml", f'<worksheet xmlns="urn:main"><sheetData>{body}</sheetData></worksheet>')
+        archive.writestr(
+            "xl/worksheets/sheet2.xml", f'<worksheet xmlns="urn:main"><sheetData>{body}</sheetData></worksheet>'
+        )
         archive.writestr("xl/sharedStrings.xml", f'<sst xmlns="urn:main">{"".join(strings)}</sst>')
     return content.getvalue()
 
@@ -148,7 +152,9 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            close = (pytest.approx(value, rel=1e-10, abs=1e-9) if isinstance(value, float) else value for value in wanted)
+            close = (
+                pytest.approx(value, rel=1e-10, abs=1e-9) if isinstance(value, float) else value for value in wanted
+            )
             assert got == tuple(close)
 
 

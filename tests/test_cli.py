@@ -109,5 +109,7 @@ def test_report_files_load_straight_from_a_folder(warehouse, tmp_path):
     folder.mkdir(parents=True)
     (folder / "2019 final report.csv").write_text("IMO Number\n1\n2\n")
     (folder / "eu_mrv_2023.csv").write_text("IMO Number\n3\n")
-    assert main(["ingest_emissions", "--files", str(folder.parent), "--years", "2019", "--warehouse", warehouse.root]) == SUCCESS
+    assert main(
+        ["ingest_emissions", "--files", str(folder.parent), "--years", "2019", "--warehouse", warehouse.root]
+    ) == SUCCESS
     assert sorted(tuples(warehouse.read("raw_emissions"), "imo_number")) == [("1",), ("2",)]

@@ -21,17 +21,25 @@ def test_distinct_vessels(spark, medium_dir):
         )
         SELECT region, traffic_date, count(DISTINCT mmsi) FROM placed GROUP BY CUBE (region, traffic_date)
     """)
-    estimates = {(region, day): count for region, day, count in tuples(sketches.approx_distinct_vessels(spark, medium_dir))}
-    assert estimates == {(region, day): pytest.approx(count, rel=0.05, abs=2) for region, day, count in exact.fetchall()}
+    estimates = {
+        (region, day): count for region, day, count in tuples(sketches.approx_distinct_vessels(spark, medium_dir))
+    }
+    assert estimates == {
+        (region, day): pytest.approx(count, rel=0.05, abs=2) for region, day, count in exact.fetchall()
+    }
 
 
 def test_distinct_vessels_of_a_large_fleet(spark):
     positions = input_table(spark, "raw_positions", [position(seq, str(seq // 2)) for seq in range(200_000)])
-    assert tuples(sketches.estimate_distinct_vessels(positions), "vessel_estimate") == [(pytest.approx(100_000, rel=0.05),)] * 4
+    assert tuples(sketches.estimate_distinct_vessels(positions), "vessel_estimate") == [
+        (pytest.approx(100_000, rel=0.05),)
+    ] * 4
 
 
 def test_speed_quantiles(spark, medium_dir):
-    moving = sample(medium_dir, "raw_positions").to_pandas().query("0.5 <= speed_knots < 102.3").fillna({"ship_type": -1})
+    moving = (
+        sample(medium_dir, "raw_positions").to_pandas().query("0.5 <= speed_knots < 102.3").fillna({"ship_type": -1})
+    )
     profiles = tuples(sketches.approx_speed_quantiles(spark, medium_dir).fillna({"ship_type_code": -1}))
     assert {code: count for code, count, *_ in profiles} == moving["ship_type"].value_counts().to_dict()
     for code, count, *estimates in profiles:
@@ -44,7 +52,11 @@ def test_speed_quantiles(spark, medium_dir):
 def test_ranks_in_groups_of_every_size(spark):
     chance = np.random.default_rng(12)
     reports = [
-        report(ship_type=str(size), co2=50.0 if draw < 0.3 else float(chance.lognormal(4, 1)), distance=None if draw > 0.9 else 1.0)
+        report(
+            ship_type=str(size),
+            co2=50.0 if draw < 0.3 else float(chance.lognormal(4, 1)),
+            distance=None if draw > 0.9 else 1.0,
+        )
         for size in (*range(1, 12), 101, 102, 200, 254, 255, 256, 300, 511, 30_000)
         for draw in chance.random(size)
     ]
@@ -57,7 +69,11 @@ def test_ranks_in_groups_of_every_size(spark):
 
 
 def test_heavy_transmitters(spark, medium_dir):
-    rows = [row for row in sample(medium_dir, "raw_positions").select(["received_at", "mmsi", "imo_number"]).to_pylist() if row["received_at"]]
+    rows = [
+        row
+        for row in sample(medium_dir, "raw_positions").select(["received_at", "mmsi", "imo_number"]).to_pylist()
+        if row["received_at"]
+    ]
     day_rows = Counter(row["received_at"].date() for row in rows)
     exact = Counter((row["received_at"].date(), kind, row[kind]) for row in rows for kind in ("mmsi", "imo_number"))
     found = tuples(sketches.approx_heavy_transmitters(spark, medium_dir))
@@ -71,7 +87,11 @@ def test_heavy_transmitters(spark, medium_dir):
 def fleet(spark, vessels):
     """Staged reports and a registry from pairs of a bow flag and report fields."""
     reports = [report(str(number), **fields) for number, (_, fields) in enumerate(vessels)]
-    registry = [{"imo_number": str(number), "has_x_bow": flag} for number, (bow, _) in enumerate(vessels) for flag in (bow, False)]
+    registry = [
+        {"imo_number": str(number), "has_x_bow": flag}
+        for number, (bow, _) in enumerate(vessels)
+        for flag in (bow, False)
+    ]
     return stage_emissions(input_table(spark, "raw_emissions", reports)), input_table(spark, "raw_registry", registry)
 
 
@@ -124,7 +144,10 @@ def test_regression_equals_least_squares(spark, medium_dir):
 
 def test_regression_without_a_single_solution_or_any_variance(spark):
     def ships(kind, speed, bow):
-        return [(bow(i), {"ship_type": kind, "deadweight_tonnes": 100.0 * i, "average_speed_knots": speed(i)}) for i in range(1, 41)]
+        return [
+            (bow(i), {"ship_type": kind, "deadweight_tonnes": 100.0 * i, "average_speed_knots": speed(i)})
+            for i in range(1, 41)
+        ]
 
     vessels = ships("all bows", lambda i: 5.0 + i % 7, lambda i: True)
     vessels += ships("speed follows size", lambda i: i**0.5, lambda i: i % 2 == 0)

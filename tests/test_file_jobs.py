@@ -37,7 +37,10 @@ def workbook_sheet(content):
     def text(node):
         return node.data if node.nodeType == node.TEXT_NODE else "".join(map(text, node.childNodes))
 
-    parts = {link.getAttribute("Id"): link.getAttribute("Target") for link in elements("_rels/workbook.xml.rels", "Relationship")}
+    parts = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in elements("_rels/workbook.xml.rels", "Relationship")
+    }
     strings = [text(string) for string in elements("sharedStrings.xml", "si")]
     grid = defaultdict(dict)
     for cell in elements(parts[elements("workbook.xml", "sheet")[0].getAttribute("r:id")], "c"):
@@ -110,7 +113,8 @@ def registrations(small_dir):
         return (int(cell) if cell.isdigit() else None) if column == "build_year" else cell or None
 
     return [
-        {"file_id": file["file_id"], "row_no": row_no} | {name: value(name, cells.get(name, "")) for name in schemas.RAW_REGISTRY.names}
+        {"file_id": file["file_id"], "row_no": row_no}
+        | {name: value(name, cells.get(name, "")) for name in schemas.RAW_REGISTRY.names}
         for file in sample(small_dir, "registry_files").to_pylist()
         if read_sheet(file)
         for row_no, cells in enumerate(named_cells(read_sheet(file), str.lower), 1)
@@ -127,7 +131,9 @@ def test_registry_rows(spark, small_dir, registrations, job):
     assert_same_rows(job(spark, small_dir), (row.values() for row in registrations))
 
 
-@pytest.mark.parametrize(("ending", "step"), [(".csv", loading.scan_emissions_csv), (".xlsx", loading.scan_emissions_workbooks)])
+@pytest.mark.parametrize(
+    ("ending", "step"), [(".csv", loading.scan_emissions_csv), (".xlsx", loading.scan_emissions_workbooks)]
+)
 def test_scans_of_one_format(spark, small_dir, files, ending, step):
     expected = reports_of(file for file in files if file["file_name"].endswith(ending))
     assert_same_rows(step(spark, small_dir), (row.values() for row in expected))

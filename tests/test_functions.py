@@ -98,13 +98,24 @@ def test_sums_and_means_round_halves_as_decimals_do(spark):
 
 def test_values_beyond_decimals_are_not_skipped(spark):
     rows = frame(spark, "key int, x double", [(1, 4e30), (1, 2.0), (2, None), (3, math.inf)])
-    assert sorted(tuples(rows.groupBy("key").agg(numbers.rounded_mean(F.col("x"), 1)))) == [(1, 2e30), (2, None), (3, math.inf)]
+    assert sorted(tuples(rows.groupBy("key").agg(numbers.rounded_mean(F.col("x"), 1)))) == [
+        (1, 2e30),
+        (2, None),
+        (3, math.inf),
+    ]
     check(spark, marine.co2_per_nm, "double double", {(1e30, 1000.0): pytest.approx(1e30)})
 
 
 def test_wind_and_sea_state(spark):
     check(spark, marine.to_knots, "double", {10.0: 19.4, 312.5: 607.5, None: None})
-    states = {None: "Unknown", -1.0: "Calm (glassy)", 0.1: "Calm (rippled)", 2.5: "Moderate", 4.0: "Rough", 14.0: "Very high"}
+    states = {
+        None: "Unknown",
+        -1.0: "Calm (glassy)",
+        0.1: "Calm (rippled)",
+        2.5: "Moderate",
+        4.0: "Rough",
+        14.0: "Very high",
+    }
     check(spark, marine.sea_state, "double", states)
 
 

@@ -76,10 +76,18 @@ def data_dir(tmp_path):
     forecast = {"latitude": 60.5, "longitude": 5.0, "forecast_time": START, "wave_height_m": 9.0}
     return dataset(
         tmp_path / "data",
-        raw_emissions=[report("1", 2022, 1.0), report("1", 2023, 2.0), report("1", 2023, 3.0), report("2", 2023, 4.0), report("3", None)],
+        raw_emissions=[
+            report("1", 2022, 1.0),
+            report("1", 2023, 2.0),
+            report("1", 2023, 3.0),
+            report("2", 2023, 4.0),
+            report("3", None),
+        ],
         emission_files=[delivered_file(1, HEADER + "1,2023,10\n1,2023,20\n4,2024,30\n5,,40\n")],
         raw_positions=[position(1, received_at=at(seconds=30)), position(2, received_at=at(minutes=1, seconds=30))],
-        ais_messages=[message(seq, f"2025-10-24 00:{time}") for seq, time in enumerate(["00:29", "01:30", "02:00", "02:05"])],
+        ais_messages=[
+            message(seq, f"2025-10-24 00:{time}") for seq, time in enumerate(["00:29", "01:30", "02:00", "02:05"])
+        ],
         raw_weather=[forecast, forecast, forecast | {"forecast_time": at(days=-1)}],
         forecast_responses=[response(1, {MIDNIGHT: 1.0}, at(hours=2)), response(2, {MIDNIGHT: 2.0}, at(hours=1))],
     )
@@ -143,5 +151,7 @@ def test_incremental_voyages_take_late_rows_and_resume(spark, warehouse, tmp_pat
     assert sorted(tuples(warehouse.read("running_voyages"), "seq")) == [(5,), (6,), (7,)]
 
     land(data_dir, "raw_positions", [position(8, latitude=1.0, received_at=None)])
-    assert_same_rows(merges.incremental_voyages(spark, data_dir, warehouse.root), stated_rows(data_dir, "incremental_voyages"))
+    assert_same_rows(
+        merges.incremental_voyages(spark, data_dir, warehouse.root), stated_rows(data_dir, "incremental_voyages")
+    )
     assert sorted(tuples(warehouse.read("running_voyages"), "seq", "wave_height_m")) == [(1, 5.0), (6, 6.0), (8, None)]

@@ -5,7 +5,18 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, dataset, input_table, miles_between, position, report, sample, stated_rows, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    dataset,
+    input_table,
+    miles_between,
+    position,
+    report,
+    sample,
+    stated_rows,
+    tuples,
+)
 from wakeline.models import fuel, peer_groups, positions, ship_class, speed, unusual_tracks
 from wakeline.models.training import load_model
 from wakeline.plans.staging import read_fixes, stg_registry
@@ -15,7 +26,9 @@ from wakeline.sources.tables import read_table
 def test_fuel_halves_the_error_of_a_flat_rate_without_seeing_fuel(spark, small_dir, warehouse):
     reports = sample(small_dir, "raw_emissions").to_pandas().dropna(subset=["imo_number", "reporting_period"])
     reports = reports.query("a_total_fuel_consumption_mt > 0 and distance_travelled_nm > 0 and deadweight_tonnes > 0")
-    flat_rate = reports.query("reporting_period < 2023").eval("a_total_fuel_consumption_mt / distance_travelled_nm").median()
+    flat_rate = (
+        reports.query("reporting_period < 2023").eval("a_total_fuel_consumption_mt / distance_travelled_nm").median()
+    )
     scored = fuel.fuel_consumption_model(spark, small_dir, warehouse.root).toPandas()
 
     def error(predicted):
@@ -25,7 +38,9 @@ def test_fuel_halves_the_error_of_a_flat_rate_without_seeing_fuel(spark, small_d
     assert scored["predicted_fuel_mt"].between(0, np.inf, inclusive="neither").all()
     assert error(scored["predicted_fuel_mt"]) <= 0.5 * error(flat_rate * scored["distance_travelled_nm"])
 
-    blinded = read_table(spark, small_dir, "raw_emissions").where("reporting_period >= 2023 AND a_total_fuel_consumption_mt > 0")
+    blinded = read_table(spark, small_dir, "raw_emissions").where(
+        "reporting_period >= 2023 AND a_total_fuel_consumption_mt > 0"
+    )
     blinded = blinded.withColumns({"a_total_fuel_consumption_mt": F.lit(1.0), "total_co2_emissions_mt": F.lit(1.0)})
     again = fuel.score_fuel(load_model(warehouse, "fuel"), fuel.fuel_examples(blinded, stg_registry(spark, small_dir)))
     assert_same_rows(again.select("predicted_fuel_mt"), zip(scored["predicted_fuel_mt"]))
@@ -33,9 +48,14 @@ def test_fuel_halves_the_error_of_a_flat_rate_without_seeing_fuel(spark, small_d
 
 def test_fuel_from_one_report_for_an_unseen_type_and_from_none(spark, tmp_path):
     reports = [report(reporting_period=2020), report(ship_type=None), report(ship_type="Airship", gross_tonnage=0.0)]
-    data_dir = dataset(tmp_path, raw_emissions=[row | {"a_total_fuel_consumption_mt": 30.0, "deadweight_tonnes": 9.0} for row in reports])
+    data_dir = dataset(
+        tmp_path,
+        raw_emissions=[row | {"a_total_fuel_consumption_mt": 30.0, "deadweight_tonnes": 9.0} for row in reports],
+    )
     assert_same_rows(fuel.fuel_consumption_model(spark, data_dir).select("predicted_fuel_mt"), [(30.0,)] * 2)
-    assert tuples(fuel.fuel_consumption_model(spark, data_dir, first_scored_year=2020), "predicted_fuel_mt") == [(None,)] * 3
+    assert tuples(fuel.fuel_consumption_model(spark, data_dir, first_scored_year=2020), "predicted_fuel_mt") == [
+        (None,)
+    ] * 3
 
 
 def test_speed_beats_the_mean_speed(spark, medium_dir):
@@ -52,7 +72,12 @@ def test_classes_are_recalled_evenly(spark, medium_dir):
     classed = scored.dropna(subset=["reported_class"])
     assert len(scored) > len(classed) >= 100 and classed["mmsi"].str[-1].isin(["0", "1"]).all()
     assert scored["predicted_class"].isin(classed["reported_class"]).all()
-    assert (classed["predicted_class"] == classed["reported_class"]).groupby(classed["reported_class"]).mean().mean() >= 0.35
+    assert (
+        (classed["predicted_class"] == classed["reported_class"])
+        .groupby(classed["reported_class"])
+        .mean()
+        .mean() >= 0.35
+    )
 
 
 def test_one_training_vessel_gives_its_class_and_its_motion(spark, tmp_path):
@@ -70,8 +95,10 @@ def test_one_training_vessel_gives_its_class_and_its_motion(spark, tmp_path):
 
 def test_positions_beat_standing_still(spark, small_dir):
     query = """
-        SELECT now.mmsi, now.received_at, later.received_at, [now.latitude, now.longitude], [later.latitude, later.longitude]
-        FROM stated now ASOF JOIN stated later ON now.mmsi = later.mmsi AND later.received_at >= now.received_at + INTERVAL 20 MINUTE
+        SELECT now.mmsi, now.received_at, later.received_at,
+               [now.latitude, now.longitude], [later.latitude, later.longitude]
+        FROM stated now ASOF JOIN stated later
+          ON now.mmsi = later.mmsi AND later.received_at >= now.received_at + INTERVAL 20 MINUTE
         WHERE now.speed_knots >= 0.5 AND now.speed_knots < 102.3 AND now.course >= 0 AND now.course < 360
           AND later.received_at <= now.received_at + INTERVAL 40 MINUTE AND right(now.mmsi, 1) IN ('0', '1')
     """
@@ -86,8 +113,12 @@ def test_positions_beat_standing_still(spark, small_dir):
 def test_position_features_ignore_later_fixes(spark, tiny_dir):
     fixes, is_early = read_fixes(spark, tiny_dir), F.minute("received_at") + 60 * F.hour("received_at") < 720
     fixes = fixes.where(F.dayofmonth("received_at") == 26)
-    altered = fixes.withColumns({name: F.when(is_early, F.col(name)).otherwise(1.0) for name in ("latitude", "speed_knots", "course")})
-    before, after = (tuples(positions.forecast_examples(rows).where(is_early), *positions.NUMBERS) for rows in (fixes, altered))
+    altered = fixes.withColumns(
+        {name: F.when(is_early, F.col(name)).otherwise(1.0) for name in ("latitude", "speed_knots", "course")}
+    )
+    before, after = (
+        tuples(positions.forecast_examples(rows).where(is_early), *positions.NUMBERS) for rows in (fixes, altered)
+    )
     assert before
     assert_same_rows(after, before)
 
@@ -118,14 +149,21 @@ def test_peer_groups_are_close_to_the_best_clustering(spark, medium_dir):
 
 
 def test_equal_vessels_share_a_peer_group(spark):
-    sizes = [{"deadweight_tonnes": tonnes, "gross_tonnage": 0.7, "average_speed_knots": 12.1} for tonnes in (1.0, 1.0, 9.0)]
+    sizes = [
+        {"deadweight_tonnes": tonnes, "gross_tonnage": 0.7, "average_speed_knots": 12.1} for tonnes in (1.0, 1.0, 9.0)
+    ]
     reports = input_table(spark, "raw_emissions", [report(str(number), **size) for number, size in enumerate(sizes)])
-    one, twin, other = tuples(peer_groups.cluster_vessels(peer_groups.vessel_profiles(reports)).orderBy("imo_number"), "peer_group")
+    one, twin, other = tuples(
+        peer_groups.cluster_vessels(peer_groups.vessel_profiles(reports)).orderBy("imo_number"), "peer_group"
+    )
     assert one == twin != other
 
 
 def test_the_strayer_and_the_racer_are_the_most_unusual(spark, tmp_path):
-    habits = {f"usual {number}": (5.1, 10.0 + number % 3) for number in range(30)} | {"strayer": (8.0, 11.0), "racer": (5.1, 25.0)}
+    habits = (
+        {f"usual {number}": (5.1, 10.0 + number % 3) for number in range(30)}
+        | {"strayer": (8.0, 11.0), "racer": (5.1, 25.0)}
+    )
     rows = [
         position(0, mmsi, 60 + step / 50, longitude, at(minutes=5 * step), speed_knots=knots, course=0.0, ship_type=70)
         for mmsi, (longitude, knots) in habits.items()
@@ -133,4 +171,7 @@ def test_the_strayer_and_the_racer_are_the_most_unusual(spark, tmp_path):
     ]
     scores = unusual_tracks.unusual_track_scores(spark, dataset(tmp_path, raw_positions=rows))
     assert scores.count() == len(habits)
-    assert sorted(tuples(scores.where("unusual_score > 2"), "mmsi", "main_reason")) == [("racer", "speed"), ("strayer", "route")]
+    assert sorted(tuples(scores.where("unusual_score > 2"), "mmsi", "main_reason")) == [
+        ("racer", "speed"),
+        ("strayer", "route"),
+    ]

@@ -22,16 +22,29 @@ pytestmark = pytest.mark.usefixtures("many_tasks")
 
 
 def test_percent_rank_puts_nulls_last_and_counts_them(spark):
-    rows = frame(spark, "key string, x double", [("a", 1.0), ("a", 2.0), ("a", 2.0), ("a", None), ("a", None), ("b", None)])
+    rows = frame(
+        spark, "key string, x double", [("a", 1.0), ("a", 2.0), ("a", 2.0), ("a", None), ("a", None), ("b", None)]
+    )
     ranked = with_percent_rank(rows, ["key"], F.col("x"), "rank")
-    assert sorted(tuples(ranked, "key", "rank")) == [("a", 0), ("a", 0.25), ("a", 0.25), ("a", 0.75), ("a", 0.75), ("b", 0)]
+    assert sorted(tuples(ranked, "key", "rank")) == [
+        ("a", 0),
+        ("a", 0.25),
+        ("a", 0.25),
+        ("a", 0.75),
+        ("a", 0.75),
+        ("b", 0),
+    ]
 
 
 def test_percent_rank_equals_the_window_function(spark):
     chance = random.Random(3)
     odd = [None, 0.0, -0.0, 7.5, 7.5, 5e-324, -1e300, math.inf, -math.inf, math.nan, 1.0, math.nextafter(1.0, 0)]
     values = [chance.choice(odd) if chance.random() < 0.4 else chance.gauss(0, 1) ** 5 for _ in range(3000)]
-    rows = frame(spark, "id int, key string, x double", [(i, chance.choice(["a", "a", "", None]), x) for i, x in enumerate(values)])
+    rows = frame(
+        spark,
+        "id int, key string, x double",
+        [(i, chance.choice(["a", "a", "", None]), x) for i, x in enumerate(values)],
+    )
     plain = F.percent_rank().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("x")))
     ranked = with_percent_rank(rows, ["key"], F.col("x"), "rank")
     assert sorted(tuples(ranked, "id", "rank")) == sorted(tuples(rows, "id", plain))
@@ -39,10 +52,14 @@ def test_percent_rank_equals_the_window_function(spark):
 
 def test_quantiles_equal_numpy(spark):
     chance = random.Random(4)
-    groups = {size: [chance.choice([3.0, chance.uniform(-50, 50)]) for _ in range(size)] for size in (1, 2, 3, 4, 5, 400)}
+    groups = {
+        size: [chance.choice([3.0, chance.uniform(-50, 50)]) for _ in range(size)] for size in (1, 2, 3, 4, 5, 400)
+    }
     rows = frame(spark, "key int, x double", [(key, x) for key, values in groups.items() for x in (*values, None)])
     quantiles = group_quantiles(rows, ["key"], "x", {"low": 0.25, "middle": 0.5, "top": 1.0})
-    assert_same_rows(quantiles, [(key, *np.quantile(values, [0.25, 0.5, 1]).tolist()) for key, values in groups.items()])
+    assert_same_rows(
+        quantiles, [(key, *np.quantile(values, [0.25, 0.5, 1]).tolist()) for key, values in groups.items()]
+    )
 
 
 def test_median_and_mode(spark):
@@ -126,7 +143,9 @@ def test_close_pairs_at_the_pole_and_across_the_seam(spark):
 
 
 def test_optional_filters(spark):
-    rows = frame(spark, "kind string, bow boolean, year int", [("a", True, 2020), ("b", False, 2021), ("b", None, None)])
+    rows = frame(
+        spark, "kind string, bow boolean, year int", [("a", True, 2020), ("b", False, 2021), ("b", None, None)]
+    )
     assert filter_optional(rows, kind="", bow=None, year=(0, None)).count() == 3
     assert tuples(filter_optional(rows, bow=False), "year") == [(2021,)]
     assert tuples(filter_optional(rows, year=(0, 2020)), "year") == [(2020,)]

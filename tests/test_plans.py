@@ -31,7 +31,9 @@ def test_thinning_trims_ahead_of_the_shuffle_and_scans_only_what_it_needs(spark,
     assert "struct<seq:bigint,mmsi:string,latitude:double,longitude:double,received_at:timestamp_ntz>" in plan
 
 
-@pytest.mark.parametrize(("table", "parse"), [("ais_messages", parse_messages), ("forecast_responses", flatten_forecasts)])
+@pytest.mark.parametrize(
+    ("table", "parse"), [("ais_messages", parse_messages), ("forecast_responses", flatten_forecasts)]
+)
 def test_a_document_is_parsed_once(spark, tiny_dir, table, parse):
     assert executed_plan(parse(read_table(spark, tiny_dir, table))).count("from_json(") == 1
 

@@ -19,7 +19,15 @@ def candidates(place, forecasts, reach):
     """The forecasts in reach of a position, nearest first."""
     _, latitude, longitude, time = place
     ranked = [
-        (abs(latitude - north) + abs(longitude - east), abs(hour(time) - hour(when)), when, north, east, waves is None, waves)
+        (
+            abs(latitude - north) + abs(longitude - east),
+            abs(hour(time) - hour(when)),
+            when,
+            north,
+            east,
+            waves is None,
+            waves,
+        )
         for north, east, when, waves in forecasts
         if None not in (time, north, east, when)
         and max(abs(latitude - north), abs(longitude - east)) < reach.degrees
@@ -28,7 +36,9 @@ def candidates(place, forecasts, reach):
     return [(entry[2], entry[-1]) for entry in sorted(ranked)]
 
 
-@pytest.fixture(scope="module", params=[(Reach(), 0), (Reach(), 300), (Reach(0.7, 2), 300)], ids=["sparse", "dense", "short"])
+@pytest.fixture(
+    scope="module", params=[(Reach(), 0), (Reach(), 300), (Reach(0.7, 2), 300)], ids=["sparse", "dense", "short"]
+)
 def scene(request):
     """Coordinates in tenths make ties and exact band edges common; a harbour adds a far finer grid."""
     reach, in_harbour = request.param
@@ -44,7 +54,9 @@ def scene(request):
         return at(minutes=30 * chance.randint(0, 60))
 
     points = [coarse() for _ in range(25)] + [fine() for _ in range(in_harbour)]
-    forecasts = [(*point, time(), chance.choice([None, -1.0, 2.0, chance.random()])) for point in points for _ in range(4)]
+    forecasts = [
+        (*point, time(), chance.choice([None, -1.0, 2.0, chance.random()])) for point in points for _ in range(4)
+    ]
     forecasts += forecasts[:20] + [(*row[:3], 0.5) for row in forecasts[20:40]]
     forecasts += [(None, 0.0, START, 9.0), (0.0, 0.0, None, 9.0), (1e300, 0.0, START, 9.0), (91.0, 181.0, START, 9.0)]
     places = [(*chance.choice([coarse, coarse, fine])(), time()) for _ in range(900)]
@@ -65,7 +77,9 @@ def test_maxima_in_reach(spark, scene):
     reach, places, forecasts, expected = scene
     maxima = band_maxima(frame(spark, POSITIONS, places), ["id"], frame(spark, FORECASTS, forecasts), ["waves"], reach)
     heights = {number: [waves for _, waves in found if waves is not None] for number, found in expected.items()}
-    assert_same_rows(maxima, [(number, len(found), max(heights[number], default=None)) for number, found in expected.items()])
+    assert_same_rows(
+        maxima, [(number, len(found), max(heights[number], default=None)) for number, found in expected.items()]
+    )
 
 
 def test_all_pairs_in_reach(spark, scene):

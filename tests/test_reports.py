@@ -20,9 +20,15 @@ def efficiency(spark):
         report("1000004", 2023, 0.0),
         report(None),
     ]
-    registry = [{"imo_number": "1000002", "hull_type": "Inverted bow ", "has_x_bow": True}, {"imo_number": "1000003"}, {}]
+    registry = [
+        {"imo_number": "1000002", "hull_type": "Inverted bow ", "has_x_bow": True},
+        {"imo_number": "1000003"},
+        {},
+    ]
     emissions = staging.stage_emissions(input_table(spark, "raw_emissions", reports))
-    return materialize(marts.build_vessel_efficiency(emissions, staging.stage_registry(input_table(spark, "raw_registry", registry))))
+    return materialize(
+        marts.build_vessel_efficiency(emissions, staging.stage_registry(input_table(spark, "raw_registry", registry)))
+    )
 
 
 def test_defaults_and_ranks(efficiency):
@@ -64,8 +70,13 @@ def test_limits_are_checked(efficiency, function, options):
 def test_one_vessel(efficiency):
     assert tuples(vessels.vessel_particulars(efficiency, "1000001"), "ship_type") == [("Bulker",)]
     assert vessels.vessel_particulars(efficiency, "9999999").isEmpty()
-    assert tuples(vessels.emission_series(efficiency, "1000001", 0, 0), "reporting_period", "year_no") == [(2023, 1), (2024, 2)]
-    assert tuples(vessels.emission_series(efficiency, "1000001", 2024, 2024), "reporting_period", "year_no") == [(2024, 1)]
+    assert tuples(vessels.emission_series(efficiency, "1000001", 0, 0), "reporting_period", "year_no") == [
+        (2023, 1),
+        (2024, 2),
+    ]
+    assert tuples(vessels.emission_series(efficiency, "1000001", 2024, 2024), "reporting_period", "year_no") == [
+        (2024, 1)
+    ]
 
 
 def test_fleet_filters_leave_ranks_as_they_were(efficiency):
@@ -77,17 +88,27 @@ def test_fleet_filters_leave_ranks_as_they_were(efficiency):
 
 def test_an_invalid_position_never_displaces_a_valid_one(spark):
     rows = [position(1, received_at=at(seconds=5)), position(2, latitude=91.0, received_at=at(seconds=55))]
-    staged = staging.stage_positions(input_table(spark, "raw_positions", [*rows, position(3, received_at=at(seconds=60))]))
+    staged = staging.stage_positions(
+        input_table(spark, "raw_positions", [*rows, position(3, received_at=at(seconds=60))])
+    )
     assert sorted(tuples(staged, "received_at")) == [(at(seconds=5),), (at(seconds=60),)]
 
 
 def test_checks_catch_planted_faults(spark, tiny_dir):
     numbers = ["1234567", "-123456", "123456", "12345AB", "1234567\n", None]
-    reports = input_table(spark, "raw_emissions", [report(number, co2=index - 1.0) for index, number in enumerate(numbers)])
+    reports = input_table(
+        spark, "raw_emissions", [report(number, co2=index - 1.0) for index, number in enumerate(numbers)]
+    )
     failures = tuples(checks.check_relation("stg_emissions", reports).where("NOT passed"), "check_name", "failures")
     assert sorted(failures) == [("not_null", 1), ("positive_co2", 2), ("valid_imo", 3)]
 
-    states = frame(spark, "forecast_time timestamp_ntz, sea_state string", [(at(), name) for name in ("Wild", "Wild", "Rough", None)])
-    assert tuples(checks.check_relation("stg_weather", states).where("NOT passed"), "check_name", "failures") == [("accepted_values", 1)]
+    states = frame(
+        spark,
+        "forecast_time timestamp_ntz, sea_state string",
+        [(at(), name) for name in ("Wild", "Wild", "Rough", None)],
+    )
+    assert tuples(checks.check_relation("stg_weather", states).where("NOT passed"), "check_name", "failures") == [
+        ("accepted_values", 1)
+    ]
     assert steps.check_accepted_values(spark, tiny_dir).isEmpty()
     assert not steps.check_accepted_values(spark, tiny_dir, ["Rough"]).isEmpty()

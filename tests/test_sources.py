@@ -8,7 +8,7 @@ from wakeline.quality.deliveries import audit_headers, audit_report_files, audit
 from wakeline.sources import sheets
 from wakeline.sources.emission_files import choose_files, parse_emission_files
 from wakeline.sources.forecasts import flatten_forecasts
-from wakeline.sources.messages import Subscription, judge_messages, last_per_second, parse_messages
+from wakeline.sources.messages import Subscription, classify_messages, last_per_second, parse_messages
 from wakeline.sources.registry_files import parse_registry_files
 
 CO2 = "Total CO₂ emissions [m tonnes]"
@@ -85,7 +85,9 @@ def test_choice_of_files(spark):
 def test_an_unreadable_choice_has_no_fallback(spark):
     sound = workbook({1: ["IMO Number"], 2: [1]})
     contents = {"a 2023.csv": b"", "b 2023.xlsx": sound, "c 2024.xlsx": sound[:-40], "d 2024.xls": sound}
-    files = input_table(spark, "emission_files", [delivered_file(i, contents[name], name) for i, name in enumerate(contents)])
+    files = input_table(
+        spark, "emission_files", [delivered_file(i, contents[name], name) for i, name in enumerate(contents)]
+    )
     assert parse_emission_files(files).isEmpty()
     assert tuples(audit_report_files(files).orderBy("file_id"), "chosen", "readable", "row_count") == [
         (True, False, None),
@@ -105,13 +107,20 @@ def test_header_audit(spark):
 
 
 def test_unparsed_numbers(spark):
-    files = report_files(spark, 'Reporting Period,Gross tonnage,Gross tonnage\n2023.5,"1,234",x\n2023.0, 12.5 \nN/A, \n')
-    assert sorted(tuples(find_unparsed_numbers(files))) == [(0, 1, "gross_tonnage", "1,234"), (0, 1, "reporting_period", "2023.5")]
+    files = report_files(
+        spark, 'Reporting Period,Gross tonnage,Gross tonnage\n2023.5,"1,234",x\n2023.0, 12.5 \nN/A, \n'
+    )
+    assert sorted(tuples(find_unparsed_numbers(files))) == [
+        (0, 1, "gross_tonnage", "1,234"),
+        (0, 1, "reporting_period", "2023.5"),
+    ]
 
 
 def test_registry_columns_in_any_case_and_order(spark):
     content = "OWNER,Has_X_Bow,imo_number,build_year,owner\n Line ,TRUE,1,2010,other\n,yes,,about 2010\n"
-    rows = parse_registry_files(input_table(spark, "registry_files", [delivered_file(1, content), delivered_file(2, b"\xff")]))
+    rows = parse_registry_files(
+        input_table(spark, "registry_files", [delivered_file(1, content), delivered_file(2, b"\xff")])
+    )
     assert tuples(rows, "row_no", "imo_number", "owner", "has_x_bow", "build_year", "hull_type") == [
         (1, "1", " Line ", True, 2010, None),
         (2, None, None, None, None, None),
@@ -125,30 +134,58 @@ def test_every_kind_of_bad_message_gets_its_reason(spark):
         return json.dumps({"MessageType": "PositionReport", "Message": {"PositionReport": content}})
 
     payloads = {
-        "malformed": [None, "", "null", "5", f"[{sound}]", sound + " x", sound + sound, sound + "}", sound.replace('"', "'")],
+        "malformed": [
+            None,
+            "",
+            "null",
+            "5",
+            f"[{sound}]",
+            sound + " x",
+            sound + sound,
+            sound + "}",
+            sound.replace('"', "'"),
+        ],
         "other_type": ["{}", message(0, kind="positionreport")["payload"]],
         "no_report": [with_report({}), with_report(None), with_report([1]), with_report('{"Latitude": 60}')],
-        "outside_box": [with_report({"Other": 1}), *(message(0, Latitude=value)["payload"] for value in (None, "60", 65.01))],
+        "outside_box": [
+            with_report({"Other": 1}),
+            *(message(0, Latitude=value)["payload"] for value in (None, "60", 65.01)),
+        ],
         None: [sound, f" {sound}\n", message(0, Latitude=58, Longitude=10, vessel=[1])["payload"]],
     }
     payloads["malformed"] += [sound[:length] for length in range(1, len(sound))] + [sound.replace("5.0}", "5.0,}")]
     cases = [(reason, payload) for reason, texts in payloads.items() for payload in texts]
     rows = [message(seq) | {"payload": payload} for seq, (_, payload) in enumerate(cases)]
-    judged = judge_messages(input_table(spark, "ais_messages", [*rows, message(len(rows), "yesterday")]))
-    assert tuples(judged.orderBy("seq"), "rejection", "payload") == [*cases, ("bad_time", sound)]
+    classified = classify_messages(input_table(spark, "ais_messages", [*rows, message(len(rows), "yesterday")]))
+    assert tuples(classified.orderBy("seq"), "rejection", "payload") == [*cases, ("bad_time", sound)]
 
 
 def test_a_mistyped_field_costs_only_itself(spark):
-    vessel = {"ShipType": "cargo", "MMSI": "00257", "IMO": 1234567, "ShipName": "\tSEA\N{NO-BREAK SPACE}", "Destination": None}
+    vessel = {
+        "ShipType": "cargo",
+        "MMSI": "00257",
+        "IMO": 1234567,
+        "ShipName": "\tSEA\N{NO-BREAK SPACE}",
+        "Destination": None,
+    }
     fields = {"Sog": "12.5", "Cog": {"degrees": [1]}, "TrueHeading": 90, "NavigationalStatus": 5}
-    messages = input_table(spark, "ais_messages", [message(7, "2025-10-24T01:00:00.900+01:00", vessel=vessel, **fields)])
+    messages = input_table(
+        spark, "ais_messages", [message(7, "2025-10-24T01:00:00.900+01:00", vessel=vessel, **fields)]
+    )
     assert tuples(parse_messages(messages)) == [
         (7, "00257", "1234567", "SEA", None, 60.0, 5.0, None, None, 90.0, "", 5, "PositionReport", START)
     ]
 
 
 def test_subscription_parameters_and_last_arrival(spark):
-    rows = [message(1), message(2), message(2), message(3, vessel={}), message(4, vessel={}), message(5, kind="Other", Latitude=0)]
+    rows = [
+        message(1),
+        message(2),
+        message(2),
+        message(3, vessel={}),
+        message(4, vessel={}),
+        message(5, kind="Other", Latitude=0),
+    ]
     messages = input_table(spark, "ais_messages", rows)
 
     def kept(subscription):
@@ -163,10 +200,13 @@ def test_one_bad_time_loses_only_its_own_response(spark):
     sound = response(0, {"2025-10-24T03:00:00+02:00": 1.5, "2025-10-24T00:00:00Z": "high"})
     series = [[{"time": "2025-10-24T00:00:00Z"}, {}], [{"time": "2025-10-24T00:00:00Z"}, 5], [], {}, None]
     series.append([{"data": 5, "time": "2025-10-24T00:00:00Z"}])
-    payloads = [json.dumps({"properties": {"timeseries": entries}}) for entries in series] + [sound["payload"][:-1], "<html>"]
+    payloads = (
+        [json.dumps({"properties": {"timeseries": entries}}) for entries in series] + [sound["payload"][:-1], "<html>"]
+    )
     rows = [sound, *(sound | {"response_id": number, "payload": payload} for number, payload in enumerate(payloads, 1))]
     responses = input_table(spark, "forecast_responses", rows)
-    assert sorted(tuples(flatten_forecasts(responses), "response_id", "entry_no", "forecast_time", "wave_height_m")) == [
+    forecasts = flatten_forecasts(responses)
+    assert sorted(tuples(forecasts, "response_id", "entry_no", "forecast_time", "wave_height_m")) == [
         (0, 1, at(hours=1), 1.5),
         (0, 2, START, None),
         (6, 1, START, None),

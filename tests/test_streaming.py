@@ -4,7 +4,17 @@ import random
 
 import pytest
 
-from tests.support import assert_matches_statement, at, dataset, land, message, position, sample, stopped_before_note, tuples
+from tests.support import (
+    assert_matches_statement,
+    at,
+    dataset,
+    land,
+    message,
+    position,
+    sample,
+    stopped_before_note,
+    tuples,
+)
 from wakeline import catalog
 from wakeline.streaming import feed, positions, windows
 from wakeline.streaming.runner import Pace
@@ -43,7 +53,9 @@ def test_shuffled_repeated_and_interrupted_input(spark, small_dir, warehouse, tm
 
 
 def test_captures_resume_and_split_at_the_deadline(spark, warehouse, tmp_path):
-    data_dir = dataset(tmp_path / "data", ais_messages=[message(1, "2025-10-24 00:10:00"), message(2) | {"payload": "{"}])
+    data_dir = dataset(
+        tmp_path / "data", ais_messages=[message(1, "2025-10-24 00:10:00"), message(2) | {"payload": "{"}]
+    )
     assert tuples(feed.stream_capture(spark, data_dir, warehouse.root)) == [(at(minutes=10), 1, 1, 1)]
 
     land(data_dir, "ais_messages", [message(seq, "2025-10-24 00:09:59", vessel={}) for seq in (3, 4)])

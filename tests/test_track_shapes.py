@@ -30,7 +30,9 @@ def douglas_peucker(track):
 
 def test_simplified_sample_tracks(spark, medium_dir):
     tracks = defaultdict(list)
-    for mmsi, *fix in stated_rows(medium_dir, "fixes", "SELECT mmsi, received_at, latitude, longitude FROM stated ORDER BY 2"):
+    for mmsi, *fix in stated_rows(
+        medium_dir, "fixes", "SELECT mmsi, received_at, latitude, longitude FROM stated ORDER BY 2"
+    ):
         tracks[mmsi, fix[0].date()].append(tuple(fix))
     expected = [(mmsi, *fix, len(track)) for (mmsi, _), track in tracks.items() for fix in douglas_peucker(track)]
     assert_same_rows(simplification.simplify_tracks(spark, medium_dir), expected)
@@ -44,7 +46,11 @@ def test_simplification_of_odd_tracks(spark):
         "tie": ([(0, 0), (1, 1), (1, 1), (0, 2)], [0, 1, 3]),
         "at the limit": ([(0, 0), (0.002, 0.5), (0, 1)], [0, 2]),
     }
-    rows = [position(0, name, *point, at(minutes=i)) for name, (points, _) in shapes.items() for i, point in enumerate(points)]
+    rows = [
+        position(0, name, *point, at(minutes=i))
+        for name, (points, _) in shapes.items()
+        for i, point in enumerate(points)
+    ]
     kept = simplification.simplify(input_table(spark, "raw_positions", rows)).select("mmsi", "received_at")
     assert_same_rows(kept, [(name, at(minutes=i)) for name, (_, indexes) in shapes.items() for i in indexes])
 
@@ -72,7 +78,9 @@ def test_craft_are_told_apart_by_name_or_by_motion(spark):
         *sail(7, "own", 0.0, 0.0, 90, 12.0, lambda i: f"renamed {i // 20}"),
         position(7999, "own", 40.0, 40.0, at(hours=1)),
     ]
-    assigned = tuples(shared_ids.assign_tracks(input_table(spark, "raw_positions", rows + rows[:50])), "seq", "track_id")
+    assigned = tuples(
+        shared_ids.assign_tracks(input_table(spark, "raw_positions", rows + rows[:50])), "seq", "track_id"
+    )
     assert sorted(assigned) == sorted((row["seq"], row["seq"] // 1000 * 1000) for row in rows)
 
 
@@ -90,6 +98,8 @@ def test_real_vessels_are_recovered_from_one_id_without_their_names(spark, small
 
 def test_only_the_shared_id_of_the_sample_is_split(spark, small_dir):
     assigned = tuples(shared_ids.split_shared_mmsi(spark, small_dir), "seq", "mmsi", "track_id")
-    assert sorted(row[:1] for row in assigned) == stated_rows(small_dir, "timed_reports", "SELECT seq FROM stated ORDER BY 1")
+    assert sorted(row[:1] for row in assigned) == stated_rows(
+        small_dir, "timed_reports", "SELECT seq FROM stated ORDER BY 1"
+    )
     tracks = Counter(mmsi for mmsi, _ in {row[1:] for row in assigned})
     assert [mmsi for mmsi, count in tracks.items() if count > 1 and len(mmsi) == 9] == ["188888888"]

@@ -37,7 +37,9 @@ def test_a_failing_replacement_keeps_the_old_rows(spark, warehouse, partition_by
     rows = frame(spark, COLUMNS, [(MONDAY, 1)])
     warehouse.table("sums", partition_by).replace(rows)
     with pytest.raises(Exception, match="broken"):
-        warehouse.table("sums", partition_by).replace(rows.repartition(2).withColumn("hits", F.raise_error("broken").cast("long")))
+        warehouse.table("sums", partition_by).replace(
+            rows.repartition(2).withColumn("hits", F.raise_error("broken").cast("long"))
+        )
     assert tuples(warehouse.read("sums")) == [(MONDAY, 1)]
 
 

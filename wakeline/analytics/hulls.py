@@ -114,7 +114,9 @@ def bootstrap_hull_gap(emissions: DataFrame, registry: DataFrame, fewest_vessels
     reports = sailed(emissions).where(all_present("ship_type"))
     value = F.log(pooled_intensity()).try_cast("decimal(14,10)")
     vessels = materialize(_with_bow(reports.groupBy("ship_type", "imo_number").agg(value.alias("value")), registry))
-    fleets = vessels.groupBy("ship_type").agg(F.count_if("bow").alias("bows"), F.count_if(~F.col("bow")).alias("others"))
+    fleets = vessels.groupBy("ship_type").agg(
+        F.count_if("bow").alias("bows"), F.count_if(~F.col("bow")).alias("others")
+    )
 
     side_size, own_group = F.when(F.col("bow"), F.col("bows")).otherwise(F.col("others")), F.xxhash64("imo_number")
     group = F.when(side_size > RESAMPLED_GROUPS, F.pmod(own_group, F.lit(RESAMPLED_GROUPS))).otherwise(own_group)

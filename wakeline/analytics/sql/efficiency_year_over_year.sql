@@ -1,6 +1,7 @@
 -- needs: stg_emissions
 WITH years AS (
-    SELECT imo_number, reporting_period, 1000 * sum(total_co2_emissions_mt) / sum(distance_travelled_nm) AS co2_kg_per_nm
+    SELECT imo_number, reporting_period,
+           1000 * sum(total_co2_emissions_mt) / sum(distance_travelled_nm) AS co2_kg_per_nm
     FROM stg_emissions
     WHERE reporting_period IS NOT NULL AND distance_travelled_nm > 0
     GROUP BY ALL

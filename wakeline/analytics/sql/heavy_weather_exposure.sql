@@ -6,7 +6,8 @@ WITH timed AS (
     FROM vessel_voyages
     WHERE received_at IS NOT NULL
 )
-SELECT mmsi, sum(lasts)::BIGINT AS observed_seconds, sum(if(wave_height_m IS NULL, 0, lasts))::BIGINT AS covered_seconds,
+SELECT mmsi, sum(lasts)::BIGINT AS observed_seconds,
+       sum(if(wave_height_m IS NULL, 0, lasts))::BIGINT AS covered_seconds,
        sum(if(wave_height_m >= 4, lasts, 0))::BIGINT AS rough_seconds, max(wave_height_m) AS max_wave_height_m
 FROM timed
 GROUP BY mmsi

@@ -1,6 +1,7 @@
 -- needs: stg_emissions
 WITH reports AS (
-    SELECT imo_number, ship_type, reporting_period, total_co2_emissions_mt * 1000 / distance_travelled_nm AS co2_kg_per_nm
+    SELECT imo_number, ship_type, reporting_period,
+           total_co2_emissions_mt * 1000 / distance_travelled_nm AS co2_kg_per_nm
     FROM stg_emissions
     WHERE distance_travelled_nm > 0
 ),

@@ -11,6 +11,7 @@ SELECT DISTINCT ON (own.imo_number, own.ship_type, own.reporting_period)
        own.* EXCLUDE (bow), peer.imo_number AS peer_imo_number, peer.deadweight_tonnes AS peer_deadweight_tonnes,
        peer.co2_kg_per_nm AS peer_co2_kg_per_nm, own.co2_kg_per_nm / peer.co2_kg_per_nm AS intensity_ratio
 FROM entries own
-LEFT JOIN entries peer ON peer.ship_type = own.ship_type AND peer.reporting_period = own.reporting_period AND NOT peer.bow
+LEFT JOIN entries peer
+    ON peer.ship_type = own.ship_type AND peer.reporting_period = own.reporting_period AND NOT peer.bow
 WHERE own.bow
 ORDER BY abs(peer.deadweight_tonnes - own.deadweight_tonnes), peer.imo_number

@@ -5,6 +5,8 @@ WITH traffic AS (
     FROM regional_fixes
     GROUP BY ALL
 )
-SELECT region, traffic_date, ifnull(fix_total, 0) AS fix_count, ifnull(vessels, 0) AS vessel_count, avg_moving_speed_knots,
+SELECT region, traffic_date, ifnull(fix_total, 0) AS fix_count, ifnull(vessels, 0) AS vessel_count,
+       avg_moving_speed_knots,
        max_wave_height_m, max_wind_speed_ms, dominant_sea_state
-FROM traffic FULL JOIN (SELECT *, forecast_date::DATE AS traffic_date FROM weather_conditions) USING (region, traffic_date)
+FROM traffic
+FULL JOIN (SELECT *, forecast_date::DATE AS traffic_date FROM weather_conditions) USING (region, traffic_date)

@@ -1,6 +1,7 @@
 -- needs: track_steps
 WITH marks AS (
-    SELECT *, unnest(range(time_bucket(INTERVAL 10 MINUTE, was_at) + INTERVAL 10 MINUTE, received_at, INTERVAL 10 MINUTE))
+    SELECT *, unnest(range(time_bucket(INTERVAL 10 MINUTE, was_at) + INTERVAL 10 MINUTE, received_at,
+           INTERVAL 10 MINUTE))
                   AS mark_time
     FROM track_steps
     WHERE elapsed <= 1800

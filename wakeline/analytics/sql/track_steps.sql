@@ -1,6 +1,7 @@
 -- needs: fixes
 WITH paired AS (
-    SELECT *, lag(received_at) OVER track AS was_at, lag(latitude) OVER track AS was_lat, lag(longitude) OVER track AS was_lon
+    SELECT *, lag(received_at) OVER track AS was_at, lag(latitude) OVER track AS was_lat,
+           lag(longitude) OVER track AS was_lon
     FROM fixes
     WINDOW track AS (PARTITION BY mmsi ORDER BY received_at)
 )

@@ -1,4 +1,6 @@
-WITH RECURSIVE radios AS (SELECT DISTINCT mmsi, imo_number FROM raw_positions WHERE regexp_full_match(mmsi, '[0-9]{9}')),
+WITH RECURSIVE radios AS (
+    SELECT DISTINCT mmsi, imo_number FROM raw_positions WHERE regexp_full_match(mmsi, '[0-9]{9}')
+),
 links AS (SELECT * FROM radios WHERE regexp_full_match(imo_number, '[0-9]{7}')),
 reached(mmsi, other) AS (
     SELECT mmsi, mmsi FROM radios

@@ -6,8 +6,11 @@ marked AS (
     FROM steps
     WINDOW series AS (PARTITION BY latitude, longitude ORDER BY forecast_time)
 ),
-runs AS (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY latitude, longitude ORDER BY forecast_time) AS run FROM marked)
-SELECT latitude, longitude, min(forecast_time) AS window_start, max(forecast_time) AS window_end, count(*) AS step_count,
+runs AS (
+    SELECT *, sum(opens::INTEGER) OVER (PARTITION BY latitude, longitude ORDER BY forecast_time) AS run FROM marked
+)
+SELECT latitude, longitude, min(forecast_time) AS window_start, max(forecast_time) AS window_end,
+       count(*) AS step_count,
        max(height) AS max_wave_height_m
 FROM runs
 GROUP BY latitude, longitude, run

@@ -15,7 +15,8 @@ from wakeline.plans.build import publish_relations
 from wakeline.plans.loads import LOADS
 from wakeline.reports import fleet, vessels, weather
 from wakeline.schemas import RAW_TABLES
-from wakeline.session import build_session, materialize
+from wakeline.session import build_session, fit_shuffles, materialize
+from wakeline.sinks.folders import Folder
 from wakeline.sinks.warehouse import Warehouse
 from wakeline.sources.messages import Subscription
 from wakeline.sources.sheets import list_files
@@ -157,7 +158,9 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     for table, (delivery, load) in LOADS.items():
-        command = _add_command(commands, table.replace("raw_", "ingest_"), load, run=_run_load, delivery=delivery, files=None)
+        command = _add_command(
+            commands, table.replace("raw_", "ingest_"), load, run=_run_load, delivery=delivery, files=None
+        )
         command.add_argument("--warehouse", required=True)
         origin = command.add_mutually_exclusive_group(required=True)
         origin.add_argument("--data", help=f"the folder that holds {delivery}.parquet")
@@ -189,4 +192,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(level=logging.WARNING)
-    return arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    if data_dir := getattr(arguments, "data", None):
+        fit_shuffles(spark, Folder(spark, data_dir).size())
+    return arguments.run(spark, arguments)

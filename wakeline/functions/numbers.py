@@ -23,7 +23,7 @@ def whole_number(number: Column) -> Column:
 
 
 def round_to(number: Column, places: int) -> Column:
-    """Round one value. Spark rounds a double by its printed digits, which is the rule here."""
+    """A single value, rounded. Spark goes by a double's printed digits, which is the rule here."""
     return F.round(number, places).cast("double")
 
 
@@ -31,7 +31,7 @@ def rounded_ratio(numerator: Column, denominator: Column, power_of_ten: int, pla
     """`numerator * 10**power_of_ten / denominator`, rounded; null unless the denominator is positive.
 
     Doubles decide almost every row. Only a quotient next to a half is checked in decimals, by
-    cross-multiplying so that no division rounds on the way.
+    cross-multiplying so that no division loses digits on the way.
     """
     shift = power_of_ten + places
     size = F.abs(numerator)

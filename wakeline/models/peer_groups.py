@@ -64,7 +64,9 @@ def cluster_vessels(profiles: DataFrame, groups: int = PEER_GROUPS) -> DataFrame
         return KMeans(k=groups, weightCol="vessels", maxIter=100, tol=0.01, seed=seed).fit(summary)
 
     best = min(run_together(profiles.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)
-    return best.transform(assembler.transform(points)).select(*profiles.columns, F.col("prediction").alias("peer_group"))
+    return best.transform(assembler.transform(points)).select(
+        *profiles.columns, F.col("prediction").alias("peer_group")
+    )
 
 
 def vessel_peer_clusters(spark: SparkSession, data_dir: str, groups: int = PEER_GROUPS) -> DataFrame:

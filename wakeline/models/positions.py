@@ -41,10 +41,10 @@ def forecast_examples(fixes: DataFrame) -> DataFrame:
     speed, course = F.col("speed_knots"), F.radians("course")
     steered = is_under_way(speed) & is_known_course(F.col("course"))
     track = Window.partitionBy("mmsi").orderBy("second")
-    lately = track.rangeBetween(-MEMORY_SECONDS, 0)
+    lately, horizon = track.rangeBetween(-MEMORY_SECONDS, 0), track.rangeBetween(*HORIZON_SECONDS)
     surrounded = fixes.withColumn("second", epoch_seconds(F.col("received_at"))).withColumns(
         {
-            "target": F.first(F.struct("received_at", "second", *Point._fields)).over(track.rangeBetween(*HORIZON_SECONDS)),
+            "target": F.first(F.struct("received_at", "second", *Point._fields)).over(horizon),
             "recent_north": F.avg(F.when(steered, speed * F.cos(course))).over(lately),
             "recent_east": F.avg(F.when(steered, speed * F.sin(course))).over(lately),
         }
@@ -96,5 +96,6 @@ def score_positions(model: PipelineModel | None, examples: DataFrame) -> DataFra
 def position_forecast_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Learn short-term motion from most vessels, and predict positions for the held-out ones."""
     examples = materialize(forecast_examples(read_fixes(spark, data_dir)))
-    model = train_position_model(examples.where(~is_held_out()))
-    return score_positions(save_model(model, Warehouse(spark, warehouse_dir), "position"), examples.where(is_held_out()))
+    trained = train_position_model(examples.where(~is_held_out()))
+    model = save_model(trained, Warehouse(spark, warehouse_dir), "position")
+    return score_positions(model, examples.where(is_held_out()))

@@ -32,7 +32,9 @@ def _habits() -> dict[str, Column]:
     """Aggregates over a vessel's steps that use its motion alone."""
     speed, status = F.col("speed_knots"), F.col("navigation_status")
     cruising = F.when(is_under_way(speed), speed)
-    steered = is_leg() & is_under_way(speed) & is_known_course(F.col("course")) & is_known_course(F.col("previous.course"))
+    steered = (
+        is_leg() & is_under_way(speed) & is_known_course(F.col("course")) & is_known_course(F.col("previous.course"))
+    )
     return {
         "mean_knots": F.avg(cruising),
         "knots_spread": F.stddev_pop(cruising),
@@ -51,7 +53,11 @@ def vessel_habits(fixes: DataFrame) -> DataFrame:
     return (
         with_steps(fixes.withColumn("ship_class", ship_class(F.col("ship_type"))), "course")
         .groupBy("mmsi")
-        .agg(F.count("*").alias("fixes"), most_frequent(F.col("ship_class"), SHIP_CLASSES).alias("reported_class"), *habits)
+        .agg(
+            F.count("*").alias("fixes"),
+            most_frequent(F.col("ship_class"), SHIP_CLASSES).alias("reported_class"),
+            *habits,
+        )
         .where(F.col("fixes") >= FEWEST_FIXES)
     )
 

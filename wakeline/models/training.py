@@ -29,7 +29,9 @@ def clamp(number: Column, lowest: float, highest: float) -> Column:
 
 def categories(**values: Column) -> Column:
     """The column `categories`: one `name=value` token per argument, whatever its case and padding."""
-    tokens = (F.concat_ws("=", F.lit(name), F.lower(clean_text(value.cast("string")))) for name, value in values.items())
+    tokens = (
+        F.concat_ws("=", F.lit(name), F.lower(clean_text(value.cast("string")))) for name, value in values.items()
+    )
     return F.array(*tokens).alias("categories")
 
 

@@ -64,7 +64,7 @@ def observe(voyages: DataFrame) -> DataFrame:
 
 
 def learn_norm(observations: DataFrame, norm: Norm) -> DataFrame:
-    """Per setting and behaviour, the `surprise` of a vessel that showed it, judged by all the others."""
+    """Per setting and behaviour, the `surprise` of a vessel that showed it, as seen by all the others."""
     seen = observations.where(all_present(*norm.behaviour))
     alike = seen.groupBy(*norm.setting, *norm.behaviour).agg(F.count_distinct("mmsi").alias("vessels"))
     peers = seen.groupBy(*norm.setting).agg(F.count_distinct("mmsi").alias("vessels_in_setting"))

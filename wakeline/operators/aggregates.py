@@ -20,7 +20,9 @@ def most_frequent(value: Column, candidates: Iterable[str | int]) -> Column:
     One counter per candidate keeps the aggregation in generated code, which `mode` would leave.
     """
     tallies = (
-        F.struct(F.count_if(value == candidate).alias("rows"), F.lit(-place).alias("place"), F.lit(candidate).alias("value"))
+        F.struct(
+            F.count_if(value == candidate).alias("rows"), F.lit(-place).alias("place"), F.lit(candidate).alias("value")
+        )
         for place, candidate in enumerate(sorted(candidates))
     )
     winner = F.array_max(F.array(*tallies))

@@ -231,7 +231,8 @@ class NearestForecast:
         # a few of the pairs out of the shuffle.
         largest, *smaller = _footprints(traffic, reach, self.splits)
         points = _points_by_tile(self.points, reach)
-        at_home = _anchored_in_tile(largest, Point(F.col("_south"), F.col("_west")), reach).join(points, _ANCHOR, "left")
+        corner = Point(F.col("_south"), F.col("_west"))
+        at_home = _anchored_in_tile(largest, corner, reach).join(points, _ANCHOR, "left")
         capped = at_home.groupBy(*_ANCHOR, *_CELL[1:], *_EDGES).agg(cap.alias("_cap"))
         margin = F.least(F.col("_cap") + ROUNDING_MARGIN, F.lit(reach.degrees))
         points = narrowed(_anchored_in_tiles_around(capped, margin, reach).join(points, _ANCHOR).where(may_win))
@@ -269,7 +270,8 @@ def band_maxima(
     stays_apart = ~reach.spans(*_greatest_gaps())
     points = _points_by_tile(hourly, reach)
     largest, *smaller = _footprints(positions if traffic is None else traffic, reach, splits)
-    for footprints in (_anchored_in_tiles_around(largest, F.lit(reach.degrees), reach), *map(_anchored_in_parent, smaller)):
+    levels = [_anchored_in_tiles_around(largest, F.lit(reach.degrees), reach), *map(_anchored_in_parent, smaller)]
+    for footprints in levels:
         pairs = footprints.join(points, _ANCHOR).where(is_folded | reach.spans(*_least_gaps()))
         kept = [F.when(stays_apart, F.col(name)).alias(name) for name in ("_latitude", "_longitude")]
         points = _anchored_in_cells(pairs, *kept, "candidate_count", *maxima)

@@ -16,7 +16,7 @@ from wakeline.schemas import RAW_TABLES
 from wakeline.session import materialize
 from wakeline.sinks.warehouse import Warehouse
 from wakeline.sources.emission_files import DEFAULT_YEARS, choose_files, decode_reports, report_rows
-from wakeline.sources.forecasts import LOADED, forecast_rows, judge_responses
+from wakeline.sources.forecasts import LOADED, forecast_rows, classify_responses
 from wakeline.sources.messages import Subscription, last_per_second, parse_messages
 from wakeline.sources.registry_files import decode_registry, registry_rows
 from wakeline.sources.sheets import file_summaries
@@ -106,9 +106,11 @@ def load_positions(messages: DataFrame, warehouse: Warehouse, subscription: Subs
 
 def load_weather(responses: DataFrame, warehouse: Warehouse) -> Load:
     """Replace `raw_weather` with the entries of the usable responses."""
-    judged = materialize(judge_responses(responses))
-    written, failed = _take_stock(judged, "response_id", F.nullif(F.col("outcome"), F.lit(LOADED)), F.size("entries"))
-    rows = forecast_rows(judged).drop("fetched_at")
+    classified = materialize(classify_responses(responses))
+    written, failed = _take_stock(
+        classified, "response_id", F.nullif(F.col("outcome"), F.lit(LOADED)), F.size("entries")
+    )
+    rows = forecast_rows(classified).drop("fetched_at")
     if written:
         warehouse.table("raw_weather").replace(as_stored(rows, "raw_weather"))
     return Load(rows, written, failed_inputs=failed)

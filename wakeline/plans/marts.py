@@ -81,7 +81,9 @@ def with_design(rows: DataFrame, registry: DataFrame) -> DataFrame:
             F.min("ship_category").alias("ship_category"),
         )
     )
-    return join_groups(rows, designs, ["imo_number"], "left").fillna({"hull_type": CONVENTIONAL_HULL, "has_x_bow": False})
+    return join_groups(rows, designs, ["imo_number"], "left").fillna(
+        {"hull_type": CONVENTIONAL_HULL, "has_x_bow": False}
+    )
 
 
 def with_intensities(reports: DataFrame) -> DataFrame:

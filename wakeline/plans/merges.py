@@ -134,7 +134,9 @@ def history_rows(raw_weather: DataFrame) -> DataFrame:
 def merge_responses(table: Table, responses: DataFrame) -> None:
     """Merge forecast responses into a history of one row per point and time. The latest fetch wins."""
     pending = table.unseen(responses, RESPONSE_IDENTITY)
-    new = flatten_forecasts(pending).withColumns({"version_count": F.lit(1), "forecast_day": F.to_date("forecast_time")})
+    new = flatten_forecasts(pending).withColumns(
+        {"version_count": F.lit(1), "forecast_day": F.to_date("forecast_time")}
+    )
     table.merge(new, partial(_newest_versions, versions=FORECAST_VERSION), pending.select(*RESPONSE_IDENTITY))
 
 

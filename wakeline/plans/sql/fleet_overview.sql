@@ -10,7 +10,8 @@ WITH figures AS (
            favg(total_co2_emissions_mt)::DECIMAL(38, 8) AS mean_co2,
            [favg(co2_kg_per_nm), median(co2_kg_per_nm), favg(fuel_kg_per_nm), favg(average_speed_knots),
             favg(eeoi)]::DECIMAL(38, 11)[] AS means,
-           (floor(2000 * sum(efficiency_rank_pct::VARCHAR::DECIMAL(38, 20)))::HUGEINT + count(*)) // (2 * count(*)) / 1e3
+           (floor(2000 * sum(efficiency_rank_pct::VARCHAR::DECIMAL(38, 20)))::HUGEINT + count(*))
+               // (2 * count(*)) / 1e3
                AS mean_rank
     FROM vessel_efficiency
     WHERE distance_travelled_nm > 0

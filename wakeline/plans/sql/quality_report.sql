@@ -31,7 +31,8 @@ FROM (
     UNION ALL
     SELECT 'vessel_efficiency', 'not_null', 'imo_number', count(*) - count(imo_number) FROM vessel_efficiency
     UNION ALL
-    SELECT 'vessel_efficiency', 'not_null', 'reporting_period', count(*) - count(reporting_period) FROM vessel_efficiency
+    SELECT 'vessel_efficiency', 'not_null', 'reporting_period', count(*) - count(reporting_period)
+    FROM vessel_efficiency
     UNION ALL
     SELECT 'fleet_overview', 'not_null', 'ship_type', count(*) - count(ship_type) FROM fleet_overview
     UNION ALL

@@ -1,7 +1,8 @@
 -- needs: stg_emissions
 -- Quotients are rounded in whole millionths, so that halves are exact.
 WITH reports AS (
-    SELECT *, round(total_co2_emissions_mt * 1e6)::HUGEINT AS co2, round(total_fuel_consumption_mt * 1e6)::HUGEINT AS fuel,
+    SELECT *, round(total_co2_emissions_mt * 1e6)::HUGEINT AS co2,
+           round(total_fuel_consumption_mt * 1e6)::HUGEINT AS fuel,
            if(distance_travelled_nm > 0, round(distance_travelled_nm * 1e6)::HUGEINT, NULL) AS miles,
            if(deadweight_tonnes > 0, round(deadweight_tonnes * 1e6)::HUGEINT, NULL) AS tonnes
     FROM stg_emissions

@@ -4,7 +4,8 @@ SELECT latitude, longitude, forecast_time, forecast_time::DATE::TIMESTAMP AS for
        wind_direction_deg, water_temperature_c, current_speed_ms, current_direction_deg,
        -- The sea states in rising order, indexed by how many of their height limits the waves reach.
        if(wave_height_m IS NULL, 'Unknown',
-          ['Calm (glassy)', 'Calm (rippled)', 'Smooth', 'Slight', 'Moderate', 'Rough', 'Very rough', 'High', 'Very high']
+          ['Calm (glassy)', 'Calm (rippled)', 'Smooth', 'Slight', 'Moderate', 'Rough', 'Very rough', 'High',
+              'Very high']
           [1 + len([x FOR x IN [0.1, 0.5, 1.25, 2.5, 4, 6, 9, 14]::DOUBLE[] IF wave_height_m >= x])]) AS sea_state,
        loaded_at
 FROM raw_weather

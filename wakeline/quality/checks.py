@@ -80,7 +80,9 @@ def check_relation(name: str, rows: DataFrame) -> DataFrame:
     """One line per check of a relation. The lines of row-level checks also carry its `row_count`."""
 
     def line(check: str, column: str, failures: Column) -> Column:
-        return F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), failures.alias("failures"))
+        return F.struct(
+            F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), failures.alias("failures")
+        )
 
     row_lines = [
         line(check, column, F.count_if(_ROW_CHECKS[check](F.col(column))))

@@ -24,8 +24,8 @@ from wakeline.sources.emission_files import (
     file_format,
     report_cells,
 )
-from wakeline.sources.forecasts import LOADED, entry_measure, judge_responses
-from wakeline.sources.messages import Subscription, judge_messages
+from wakeline.sources.forecasts import LOADED, entry_measure, classify_responses
+from wakeline.sources.messages import Subscription, classify_messages
 from wakeline.sources.registry_files import parse_registry_files
 from wakeline.sources.sheets import clean_header, file_summaries, header_target
 from wakeline.sources.tables import read_delivery, read_table
@@ -83,15 +83,15 @@ def find_unparsed_numbers(files: DataFrame, years: Sequence[int] = DEFAULT_YEARS
     )
 
 
-def count_message_outcomes(judged: DataFrame) -> DataFrame:
-    """Messages and rows per hour and outcome, from the result of `judge_messages`.
+def count_message_outcomes(classified: DataFrame) -> DataFrame:
+    """Messages and rows per hour and outcome, from the result of `classify_messages`.
 
     Copies are counted per message and messages per vessel and second, so no row has to be joined to
     the message that supersedes it.
     """
     rejection = F.col("rejection")
     second = ["rejection", "received_at", "mmsi"]
-    messages = judged.groupBy(*second, "seq").agg(F.count("*").alias("copies"))
+    messages = classified.groupBy(*second, "seq").agg(F.count("*").alias("copies"))
     seconds = messages.groupBy(*second).agg(
         F.count("*").alias("messages"), F.sum("copies").alias("rows"), F.max_by("copies", "seq").alias("rows_of_last")
     )
@@ -116,7 +116,7 @@ def audit_responses(responses: DataFrame) -> DataFrame:
     """Per forecast response: its outcome and, if it loads, the times it covers and its gaps in waves."""
     loads = F.col("outcome") == LOADED
     without_waves = F.filter("entries", lambda entry: entry_measure(entry, "wave_height_m").isNull())
-    return judge_responses(responses).select(
+    return classify_responses(responses).select(
         "response_id",
         "latitude",
         "longitude",
@@ -182,11 +182,13 @@ def message_outcomes(
     """Account for every feed message per hour, and quarantine the rejected ones with the reason."""
     is_rejected = F.col("rejection").isNotNull()
     evidence = [F.when(is_rejected, F.col(name)).alias(name) for name in ("received_text", "payload")]
-    judged = judge_messages(read_delivery(spark, data_dir, "ais_messages"), subscription)
-    judged = materialize(judged.select("seq", "mmsi", "received_at", "rejection", *evidence))
-    rejected = judged.where(is_rejected).selectExpr("seq", "received_text AS received_at", "payload", "rejection AS reason")
+    classified = classify_messages(read_delivery(spark, data_dir, "ais_messages"), subscription)
+    classified = materialize(classified.select("seq", "mmsi", "received_at", "rejection", *evidence))
+    rejected = classified.where(is_rejected).selectExpr(
+        "seq", "received_text AS received_at", "payload", "rejection AS reason"
+    )
     Warehouse(spark, warehouse_dir).table("quarantined_messages").replace(rejected)
-    return count_message_outcomes(judged)
+    return count_message_outcomes(classified)
 
 
 def forecast_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:

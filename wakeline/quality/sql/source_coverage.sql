@@ -1,4 +1,5 @@
-SELECT imo_number, count(*) FILTER (source = 'report') AS report_rows, count(*) FILTER (source = 'position') AS position_rows,
+SELECT imo_number, count(*) FILTER (source = 'report') AS report_rows,
+       count(*) FILTER (source = 'position') AS position_rows,
        count(*) FILTER (source = 'registry') AS registry_rows, count(DISTINCT mmsi) AS mmsi_count,
        max(reporting_period) AS last_reporting_period, max(received_at) AS last_received_at
 FROM (

@@ -14,7 +14,8 @@ outcomes AS (
     FROM raw_weather
     UNION ALL
     SELECT 'raw_positions', ifnull(
-        reason, if(row_number() OVER (PARTITION BY reason, mmsi, date_trunc('minute', received_at)) = 1, 'kept', 'thinned')
+        reason, if(row_number() OVER (PARTITION BY reason, mmsi, date_trunc('minute', received_at)) = 1, 'kept',
+            'thinned')
     )
     FROM positions
 )

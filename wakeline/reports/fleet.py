@@ -24,7 +24,9 @@ def fleet_table(overview: DataFrame, ship_type: str | None = None, reporting_per
     return number_rows(lines, descending("reporting_period") + ascending("ship_type", "hull_type"), "list_no")
 
 
-def compare_hulls(efficiency: DataFrame, ship_type: str | None = None, reporting_period: int | None = None) -> DataFrame:
+def compare_hulls(
+    efficiency: DataFrame, ship_type: str | None = None, reporting_period: int | None = None
+) -> DataFrame:
     """Mean intensities and peer rank per hull type, cleanest first.
 
     Means are over reports, and every vessel outside the registry counts as conventional. Hull types

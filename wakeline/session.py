@@ -16,6 +16,12 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Rows take several times their Parquet size in a shuffle, so this much input fills a task.
+INPUT_BYTES_PER_PARTITION = 128 << 20
+# Beyond this many partitions, keeping track of shuffle blocks costs more than spilling does.
+MOST_PARTITIONS = 100_000
 
 # Settings that the jobs rely on; they are also applied to sessions made elsewhere.
 REQUIRED_SETTINGS = {
@@ -51,6 +57,17 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for the input, unless the user has chosen that number.
+
+    Adaptive execution merges the partitions of a small shuffle, but it adds none to a large one.
+    """
+    needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MOST_PARTITIONS)
+    is_chosen = spark.conf.get(INITIAL_PARTITIONS_SETTING, None)
+    if not is_chosen and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(INITIAL_PARTITIONS_SETTING, needed)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in `spark.checkpoint.dir`.
 

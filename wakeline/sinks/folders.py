@@ -30,6 +30,10 @@ class Folder:
         """The names of the children that fit a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._files.getContentSummary(self._path_type(self.path)).getLength()
+
     def read_json(self, name: str) -> dict:
         """The content of a small JSON file."""
         stream = self._files.open(self._child(name))

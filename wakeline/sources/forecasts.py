@@ -35,7 +35,7 @@ def entry_measure(entry: Column, column: str) -> Column:
     return entry["data"]["instant"]["details"][MEASURE_KEYS[column]]
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
+def classify_responses(responses: DataFrame) -> DataFrame:
     """Every response with its `entries`, their `times` in UTC and its `outcome`.
 
     One entry without a valid time discredits its whole response, and no other.
@@ -58,9 +58,9 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def forecast_rows(judged: DataFrame) -> DataFrame:
+def forecast_rows(classified: DataFrame) -> DataFrame:
     """One row per entry of the usable responses, at the point that was asked for."""
-    entries = judged.where(F.col("outcome") == LOADED).select(
+    entries = classified.where(F.col("outcome") == LOADED).select(
         "response_id",
         "latitude",
         "longitude",
@@ -80,4 +80,4 @@ def forecast_rows(judged: DataFrame) -> DataFrame:
 
 def flatten_forecasts(responses: DataFrame) -> DataFrame:
     """Response documents as forecast rows. It works row by row, so also on a stream."""
-    return forecast_rows(judge_responses(responses))
+    return forecast_rows(classify_responses(responses))

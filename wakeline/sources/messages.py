@@ -44,7 +44,7 @@ def _label(text: Column) -> Column:
     return F.coalesce(clean_text(text), F.lit(""))
 
 
-def judge_messages(messages: DataFrame, subscription: Subscription = Subscription()) -> DataFrame:
+def classify_messages(messages: DataFrame, subscription: Subscription = Subscription()) -> DataFrame:
     """Every message with its position columns and `rejection`, the first test it fails or null.
 
     The text that arrived stays in `payload` and `received_text`.
@@ -85,7 +85,7 @@ def judge_messages(messages: DataFrame, subscription: Subscription = Subscriptio
 
 def parse_messages(messages: DataFrame, subscription: Subscription = Subscription()) -> DataFrame:
     """The position in every message that is sound and subscribed to; a bad one is left out."""
-    return judge_messages(messages, subscription).where(F.col("rejection").isNull()).select(*POSITION_COLUMNS)
+    return classify_messages(messages, subscription).where(F.col("rejection").isNull()).select(*POSITION_COLUMNS)
 
 
 def last_per_second(positions: DataFrame) -> DataFrame:

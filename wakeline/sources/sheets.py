@@ -59,7 +59,12 @@ def _chunks(file: dict, with_rows: bool) -> Iterator[dict]:
         # Damaged bytes surface as many kinds of error in the zip, XML and CSV readers.
         yield {"file_id": file["file_id"], "problem": f"{type(error).__name__}: {error}", "rows_before": 0, "rows": []}
         return
-    summary = {"file_id": file["file_id"], "header_row": sheet.header_row, "header": sheet.header, "row_count": row_count}
+    summary = {
+        "file_id": file["file_id"],
+        "header_row": sheet.header_row,
+        "header": sheet.header,
+        "row_count": row_count,
+    }
     if not (with_rows and row_count):
         yield summary | {"rows_before": 0, "rows": []}
         return
@@ -88,7 +93,9 @@ def decode_files(files: DataFrame, file_format: Column, with_rows: bool = True)
 
     prepare(files.sparkSession)
     contents = files.select("file_id", file_format.alias("file_format"), "content")
-    return contents.mapInArrow(decode_partition, from_arrow_schema(CHUNK_SCHEMA))
+    chunks = contents.mapInArrow(decode_partition, from_arrow_schema(CHUNK_SCHEMA))
+    # Typing cells costs more than splitting them, so the chunks of a large file are dealt out first.
+    return chunks.hint("rebalance") if with_rows else chunks
 
 
 def file_summaries(chunks: DataFrame) -> DataFrame:
@@ -129,4 +136,6 @@ def conform_headers(chunks: DataFrame, spellings: Mapping[str, Sequence[str]], a
         (F.col("rows_before") + F.col("index") + 1).alias("row_no"),
         evaluated_once(F.transform("places", cell)).alias("picked"),
     )
-    return picked.selectExpr("file_id", "row_no", *(f"picked[{index}] AS {name}" for index, name in enumerate(spellings)))
+    return picked.selectExpr(
+        "file_id", "row_no", *(f"picked[{index}] AS {name}" for index, name in enumerate(spellings))
+    )

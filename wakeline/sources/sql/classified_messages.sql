@@ -1,7 +1,8 @@
 WITH documents AS (
     SELECT seq, if(json_valid(payload), payload, NULL)::JSON AS doc,
            date_trunc('second', CASE
-               WHEN regexp_full_match(received_at, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') THEN try_cast(received_at AS TIMESTAMP)
+               WHEN regexp_full_match(received_at, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+               THEN try_cast(received_at AS TIMESTAMP)
                WHEN regexp_full_match(received_at, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
                THEN make_timestamp(epoch_us(try_cast(received_at AS TIMESTAMPTZ)))
            END) AS received_at

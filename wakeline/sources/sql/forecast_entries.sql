@@ -3,7 +3,9 @@ WITH series AS (
            json_extract(if(json_valid(payload), payload, NULL), '$.properties.timeseries[*]') AS entries
     FROM forecast_responses
 ),
-steps AS (SELECT * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) AS entry_no FROM series),
+steps AS (
+    SELECT * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) AS entry_no FROM series
+),
 opened AS (SELECT *, entry ->> 'time' AS time_text, entry -> '$.data.instant.details' AS details FROM steps)
 SELECT response_id, entry_no::INTEGER AS entry_no, latitude, longitude,
        if(regexp_full_match(time_text, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)'),

@@ -53,7 +53,10 @@ def filter_optional(
 ) -> DataFrame:
     """The reports, with their designs, that pass the optional filters of the vessel and fleet reports."""
     return selection.filter_optional(
-        marts.derive_designs(spark, data_dir), ship_type=ship_type, has_x_bow=has_x_bow, reporting_period=(year_from, year_to)
+        marts.derive_designs(spark, data_dir),
+        ship_type=ship_type,
+        has_x_bow=has_x_bow,
+        reporting_period=(year_from, year_to),
     )
 
 

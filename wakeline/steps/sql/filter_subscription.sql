@@ -1,2 +1,2 @@
--- needs: judged_messages
-SELECT * EXCLUDE (rejection) FROM judged_messages WHERE rejection IS NULL
+-- needs: classified_messages
+SELECT * EXCLUDE (rejection) FROM classified_messages WHERE rejection IS NULL

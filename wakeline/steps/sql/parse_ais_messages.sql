@@ -1,3 +1,3 @@
--- needs: judged_messages
-SELECT * EXCLUDE (rejection) FROM judged_messages
+-- needs: classified_messages
+SELECT * EXCLUDE (rejection) FROM classified_messages
 WHERE received_at IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180

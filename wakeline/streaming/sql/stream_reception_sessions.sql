@@ -1,6 +1,7 @@
 -- needs: timed_reports
 WITH marked AS (
-    SELECT *, (date_diff('second', lag(received_at) OVER (PARTITION BY mmsi ORDER BY received_at, seq), received_at) <= 1800)
+    SELECT *, (date_diff('second', lag(received_at) OVER (PARTITION BY mmsi ORDER BY received_at, seq),
+           received_at) <= 1800)
               IS NOT TRUE AS opens
     FROM timed_reports
 ),

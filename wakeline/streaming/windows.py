@@ -32,7 +32,9 @@ def _sliding_counts(presence: DataFrame) -> DataFrame:
         F.sum("reports").alias("report_count"), F.count_distinct("mmsi").alias("vessel_count")
     )
     start = F.col("window.start")
-    return counts.select("region", start.alias("window_start"), "report_count", "vessel_count", F.to_date(start).alias("day"))
+    return counts.select(
+        "region", start.alias("window_start"), "report_count", "vessel_count", F.to_date(start).alias("day")
+    )
 
 
 def keep_region_traffic(positions: DataFrame, warehouse: Warehouse, pace: Pace = Pace()) -> DataFrame:
