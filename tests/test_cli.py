@@ -96,6 +96,13 @@ def test_a_refresh_outlives_a_broken_source_and_appends_nothing_twice(run, data_
     ]
 
 
+def test_a_warehouse_can_start_from_deliveries_alone_and_then_feed_other_jobs(run, warehouse, tmp_path):
+    landing = land(tmp_path / "landing", "ais_messages", [message(1), message(2, "2025-10-24 03:00:00")])
+    assert run("full_refresh", "--data", landing)[0] == SUCCESS
+    assert tuples(run("vessel_identity_history", "--data", warehouse.root)[1], "report_count") == [(2,)]
+    assert run("stream_reception_sessions", "--data", warehouse.root)[1].count() == 2
+
+
 def test_a_load_reports_its_rows_and_fails_on_none(data_dir, warehouse, capsys):
     land(data_dir, "ais_messages", [message(1, Latitude=10), message(2, Latitude=10, vessel={"MMSI": 2})])
     command = ["ingest_positions", "--data", data_dir, "--warehouse", warehouse.root]

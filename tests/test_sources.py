@@ -1,11 +1,13 @@
 """Parsing of the deliveries. All files and payloads here, the damaged ones too, are made up for the tests."""
 
 import json
+import random
+from contextlib import suppress
 
-from tests.support import START, at, delivered_file, input_table, message, response, tuples, workbook
+from tests.support import START, at, delivered_file, input_table, message, response, sample, tuples, workbook
 from wakeline.functions.geo import GLOBE
 from wakeline.quality.deliveries import audit_headers, audit_report_files, audit_responses, find_unparsed_numbers
-from wakeline.sources import sheets
+from wakeline.sources import decoding, sheets
 from wakeline.sources.emission_files import choose_files, parse_emission_files
 from wakeline.sources.forecasts import flatten_forecasts
 from wakeline.sources.messages import Subscription, classify_messages, last_per_second, parse_messages
@@ -69,6 +71,17 @@ def test_a_long_file_is_whole_and_a_late_bad_byte_loses_all_of_it(spark):
     assert rows == [(0, number, str(number)) for number in range(1, count + 1)]
 
 
+def test_any_damage_to_a_workbook_is_recognised_as_such(small_dir):
+    chance = random.Random(14)
+    files = sample(small_dir, "emission_files").to_pylist()
+    originals = [workbook({1: ["IMO Number"], 2: [1]}), *(f["content"] for f in files if ".xlsx" in f["file_name"])]
+    for content in (bytearray(chance.choice(originals)) for _ in range(2000)):
+        for _ in range(3):
+            content[chance.randrange(-500, 200)] = chance.choice([0, 12, 14, 255, chance.randrange(256)])
+        with suppress(*decoding.DAMAGE):
+            next(decoding.decode("xlsx", bytes(content)).rows, None)
+
+
 def test_choice_of_files(spark):
     folders = {
         "format first": (["z 2023.csv"], ["eu_mrv_2023.xlsx", "EU_MRV_2023.CSV", "eu_mrv_2022.csv"]),

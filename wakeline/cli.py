@@ -20,7 +20,7 @@ from wakeline.sinks.folders import Folder
 from wakeline.sinks.warehouse import Warehouse
 from wakeline.sources.messages import Subscription
 from wakeline.sources.sheets import list_files
-from wakeline.sources.tables import read_delivery, read_raw_tables
+from wakeline.sources.tables import has_table, read_delivery, read_table
 from wakeline.streaming.runner import Pace
 
 SUCCESS, FAILURE = 0, 1
@@ -120,12 +120,9 @@ def _run_report(spark: SparkSession, arguments: Namespace) -> int:
 
 
 def _run_sql(spark: SparkSession, arguments: Namespace) -> int:
-    warehouse = Warehouse(spark, arguments.warehouse)
-    if arguments.data:
-        raw = read_raw_tables(spark, arguments.data)
-    else:
-        raw = {name: warehouse.read(name) for name in RAW_TABLES if warehouse.has(name)}
-    publish_relations(raw, warehouse)
+    data_dir = arguments.data or arguments.warehouse
+    raw = {name: read_table(spark, data_dir, name) for name in RAW_TABLES if has_table(spark, data_dir, name)}
+    publish_relations(raw, Warehouse(spark, arguments.warehouse))
     _deliver(spark.sql(arguments.query, dict(binding.split("=", 1) for binding in arguments.bind)), arguments)
     return SUCCESS
 

@@ -13,9 +13,10 @@ from pyspark.sql.types import StructType
 from wakeline.plans import marts, staging
 from wakeline.plans.loads import LOADS
 from wakeline.quality.checks import check_relation, check_relations
+from wakeline.schemas import RAW_TABLES
 from wakeline.session import run_together
 from wakeline.sinks.warehouse import Warehouse
-from wakeline.sources.tables import read_delivery, read_raw_tables, read_table
+from wakeline.sources.tables import has_table, no_rows, read_delivery, read_raw_tables, read_table
 
 log = logging.getLogger(__name__)
 
@@ -164,8 +165,11 @@ def _refresh_raw_table(warehouse: Warehouse, data_dir: str, name: str) -> int:
     """Load one delivery into the warehouse's copy of a raw table; a source that fails counts 0 rows."""
     spark = warehouse.spark
     delivery, load = LOADS[name]
+    earlier = (
+        read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else no_rows(spark, RAW_TABLES[name])
+    )
     if name in APPENDED_RAW_TABLES and not warehouse.has(name):
-        warehouse.append_table(name).append(read_table(spark, data_dir, name))
+        warehouse.append_table(name).append(earlier)
     try:
         row_count = load(read_delivery(spark, data_dir, delivery), warehouse).row_count
     except Exception:
@@ -173,15 +177,15 @@ def _refresh_raw_table(warehouse: Warehouse, data_dir: str, name: str) -> int:
         row_count = 0
     # A table that its delivery replaces is copied only when that did not happen.
     if not warehouse.has(name):
-        warehouse.table(name).replace(read_table(spark, data_dir, name))
+        warehouse.table(name).replace(earlier)
     return row_count
 
 
 def full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load all four deliveries, rebuild staging and marts, check them and report on every table.
 
-    The warehouse starts from copies of the raw tables in `data_dir`, which itself is only read. When no
-    source gives a row, nothing is built.
+    The warehouse starts from copies of the raw tables that `data_dir` has, and that folder is only read.
+    When no source gives a row, nothing is built.
     """
     warehouse = Warehouse(spark, warehouse_dir)
 

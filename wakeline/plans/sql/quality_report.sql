@@ -19,8 +19,7 @@ FROM (
     SELECT 'stg_weather', 'not_null', 'forecast_time', count(*) - count(forecast_time) FROM stg_weather
     UNION ALL
     SELECT 'stg_weather', 'accepted_values', 'sea_state', count(DISTINCT sea_state) FROM stg_weather
-    WHERE sea_state NOT IN ('Calm (glassy)', 'Calm (rippled)', 'Smooth', 'Slight', 'Moderate', 'Rough', 'Very rough',
-                            'High', 'Very high', 'Unknown')
+    WHERE sea_state <> 'Unknown' AND sea_state NOT IN (SELECT label FROM sea_states)
     UNION ALL
     SELECT 'stg_registry', 'not_null', 'imo_number', count(*) - count(imo_number) FROM stg_registry
     UNION ALL

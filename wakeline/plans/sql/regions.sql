@@ -5,6 +5,6 @@ FROM (VALUES
     (2, 'Bergen / Hordaland', 60, 61, 4.5, 6),
     (3, 'Trondheim / Trondelag', 63, 64, 9.5, 11),
     (4, 'Stavanger / Rogaland', 58.5, 59.5, 5, 6.5),
-    (5, 'Other Norwegian Coast', -1e308, 1e308, 5, 1e308),
-    (6, 'Offshore Norwegian Sea', -1e308, 1e308, -1e308, 1e308)
+    (5, 'Offshore Norwegian Sea', -1e308, 1e308, -1e308, nextafter(5::DOUBLE, 0)),
+    (6, 'Other Norwegian Coast', -1e308, 1e308, -1e308, 1e308)
 ) AS boxes(precedence, region, south, north, west, east)

@@ -12,9 +12,9 @@ class Folder:
     """A folder on a Hadoop file system, such as local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self.path = str(path)
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path_type(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = self._path_type(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _child(self, name: str):
         return self._path_type(f"{self.path}/{name}")

@@ -5,6 +5,7 @@ import io
 import posixpath
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from itertools import chain, islice
 from typing import IO, NamedTuple
@@ -18,6 +19,19 @@ HEADER_ROW_BELOW_TITLES = 3
 # The workbook format allows no more.
 MOST_COLUMNS = 16_384
 
+# How damaged bytes surface in the text, CSV, zip and XML readers.
+DAMAGE = (
+    ValueError,
+    LookupError,
+    EOFError,
+    OSError,
+    RuntimeError,
+    csv.Error,
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+)
+
 
 class Sheet(NamedTuple):
     """A header, the row it was found in, and the data rows below it, which are read on demand."""
@@ -86,7 +100,7 @@ def _numbered_rows(content: bytes) -> Iterator[tuple[int, Cells]]:
             return archive.open(posixpath.normpath(posixpath.join("/xl", link["Target"])).lstrip("/"))
 
         shared_strings = [
-            _string_text(string)
+            _stored_text(string)
             for link in links
             if link["Type"].endswith("/sharedStrings")
             for string in _elements(part(link), "si")
@@ -112,7 +126,7 @@ def decode_workbook(content: bytes) -> Sheet:
 
 
 def decode(file_format: str, content: bytes) -> Sheet:
-    """Read a file of the format `csv` or `xlsx`; any exception, also from its rows, means it is unreadable."""
+    """Read a file of the format `csv` or `xlsx`; a `DAMAGE` error, also from its rows, means it is unreadable."""
     if file_format == "csv":
         return decode_csv(content)
     if file_format == "xlsx":

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wakeline.functions.documents import evaluated_once
 from wakeline.functions.text import WHITE_SPACE, clean_text
 from wakeline.session import prepare
-from wakeline.sources.decoding import decode
+from wakeline.sources.decoding import DAMAGE, decode
 
 ROWS_PER_CHUNK = 1000
 # A file with more rows is read a second time rather than held in memory.
@@ -53,10 +53,7 @@ def _chunks(file: dict, with_rows: bool) -> Iterator[dict]:
         sheet = decode(file["file_format"], file["content"])
         first_rows = list(islice(sheet.rows, ROWS_HELD))
         row_count = len(first_rows) + sum(1 for _ in sheet.rows)
-    except MemoryError:
-        raise
-    except Exception as error:
-        # Damaged bytes surface as many kinds of error in the zip, XML and CSV readers.
+    except DAMAGE as error:
         yield {"file_id": file["file_id"], "problem": f"{type(error).__name__}: {error}", "rows_before": 0, "rows": []}
         return
     summary = {

@@ -1,14 +1,33 @@
-"""The input tables: `<data_dir>/<name>.parquet`, each a Parquet file or a folder of them."""
+"""The input tables.
+
+A data folder holds each as `<name>.parquet`, a Parquet file or a folder of them. A warehouse that the
+loads have filled serves as a data folder too.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wakeline.schemas import INPUT_TABLES, RAW_TABLES
-from wakeline.session import prepare
+from wakeline.sinks.folders import Folder
+from wakeline.sinks.warehouse import Warehouse
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table with the given columns."""
+    return spark.range(0).drop("id").to(schema.toNullable())
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds an input table."""
+    return Warehouse(spark, data_dir).has(name) or Folder(spark, data_dir).count(f"{name}.parquet") > 0
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return prepare(spark).read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.has(name):
+        return warehouse.read(name)
+    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -29,8 +48,10 @@ def read_delivery(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream, which also picks up the files that land in it later."""
-    reader = prepare(spark).readStream.schema(INPUT_TABLES[name])
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if Warehouse(spark, data_dir).has(name):
+        return reader.parquet(f"{data_dir}/{name}")
     # A file stream takes a folder or a pattern; the braces make a pattern that fits a single file too.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

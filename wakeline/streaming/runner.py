@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wakeline.functions.times import time_bucket
 from wakeline.operators.selection import latest_per_key
 from wakeline.sinks.warehouse import StoredTable, Warehouse
-from wakeline.sources.tables import read_stream
+from wakeline.sources.tables import no_rows, read_stream
 
 
 @dataclass(frozen=True)
@@ -56,8 +56,7 @@ def maintain(
     pace.run(writer, warehouse, table.name)
     if not table.exists():
         # Nothing has landed yet; an empty batch gives readers a table with the right columns.
-        nothing = (F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)
-        apply_batch(warehouse.spark.range(0).select(*nothing))
+        apply_batch(no_rows(warehouse.spark, stream.schema))
     return table.read()
 
 
