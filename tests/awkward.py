@@ -1,4 +1,7 @@
-"""Made-up tables drawn from few values that sit on the rules' edges, so ties and limits are common."""
+"""Made-up tables drawn from few values that sit on the rules' edges, so ties and limits are common.
+
+Their arrival numbers and ids are negative, so they can be mixed with the sample tables.
+"""
 
 import random
 
@@ -90,7 +93,7 @@ def awkward_dataset(data_dir, seed):
             navigation_status=[1, 1, 5, None],
             loaded_at=loads,
         )
-        for seq in chance.sample(range(-5000, 5000), 2000)
+        for seq in chance.sample(range(-10_000, 0), 2000)
     ]
     weather = [
         {"forecast_time": time(30, 16), **place()}
@@ -116,7 +119,7 @@ def awkward_dataset(data_dir, seed):
             vessel=draw(MMSI=[*RADIOS, 188888888], IMO=HULLS, ShipName=NAMES, ShipType=[70, "70", None]),
             **draw(Latitude=[58, 65.0, 65.1, "60", None], Longitude=[0, 10.0, 5.5, -0.1], Sog=[1.5, "n/a", True, None]),
         )
-        for seq in range(400)
+        for seq in range(-400, 0)
     ]
     hours = [
         f"2025-10-{day}T{hour:02}:00:00{zone}" for day, hour in ((23, 23), (24, 0), (24, 1)) for zone in ("Z", "+01:00")
@@ -128,7 +131,7 @@ def awkward_dataset(data_dir, seed):
             chance.choice(loads),
             *chance.choice(PLACES[:8]),
         )
-        for number in range(60)
+        for number in range(-60, 0)
     ]
     return dataset(
         data_dir,
@@ -138,6 +141,6 @@ def awkward_dataset(data_dir, seed):
         raw_weather=with_copies(weather),
         ais_messages=with_copies(messages),
         forecast_responses=responses,
-        emission_files=[delivered_file(1, "IMO Number,Reporting Period\n1234567,2023\n,\n")],
-        registry_files=[delivered_file(1, "imo_number\n1234567\n")],
+        emission_files=[delivered_file(-1, "IMO Number,Reporting Period\n1234567,2023\n,\n")],
+        registry_files=[delivered_file(-1, "imo_number\n1234567\n")],
     )

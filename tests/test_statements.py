@@ -3,22 +3,23 @@
 import pytest
 
 from tests.awkward import awkward_dataset
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, land, sample
 from wakeline import catalog
+from wakeline.schemas import INPUT_TABLES
 from wakeline.statements import has_statement
 
-STATED_JOBS = [name for name in catalog.jobs() if has_statement(name)]
-
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return awkward_dataset(tmp_path_factory.mktemp("awkward"), seed=1)
+def data_dir(small_dir, tmp_path_factory):
+    """The sample tables together with the made-up awkward rows."""
+    folder = awkward_dataset(tmp_path_factory.mktemp("tables"), seed=1)
+    for name in INPUT_TABLES:
+        land(folder, name, sample(small_dir, name))
+    return folder
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("name", [name for name in catalog.jobs() if has_statement(name)])
+def test_job_matches_its_sql(spark, data_dir, name):
     assert_matches_statement(catalog.jobs()[name](spark, data_dir), data_dir, name)
 
 

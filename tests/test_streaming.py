@@ -18,6 +18,7 @@ from tests.support import (
 from wakeline import catalog
 from wakeline.streaming import feed, positions, windows
 from wakeline.streaming.runner import Pace
+from wakeline.streaming.watermarked import thin_behind_watermark
 
 # Each stream with its input and the table whose write is cut short.
 STREAMS = {
@@ -72,6 +73,15 @@ def test_hourly_partitions_give_the_same_rows_and_cannot_be_mixed_with_days(spar
         positions.stream_latest_per_minute(spark, tiny_dir, warehouse.root)
 
 
+@pytest.mark.parametrize(("window", "winners"), [("1 minute", [3]), ("1 second", [3, 4])])
+def test_a_watermark_emits_each_closed_window_once(spark, warehouse, tmp_path, window, winners):
+    land(tmp_path, "raw_positions", [position(3, received_at=at(seconds=50)), position(4, received_at=at(seconds=5))])
+    land(tmp_path, "raw_positions", [position(2, received_at=at(seconds=50)), position(5, received_at=at(hours=3))])
+    thinned = thin_behind_watermark(FILE_BY_FILE.read(spark, str(tmp_path), "raw_positions"), window)
+    FILE_BY_FILE.run(thinned.writeStream.option("path", warehouse.path("thinned")), warehouse, "thinned")
+    assert sorted(row.seq for row in spark.read.parquet(warehouse.path("thinned")).collect()) == winners
+
+
 def test_a_late_report_bridges_two_sessions_over_midnight(spark, warehouse, tmp_path):
     def sessions_after(*minutes):
         land(tmp_path, "raw_positions", [position(minute, received_at=at(minutes=minute)) for minute in minutes])

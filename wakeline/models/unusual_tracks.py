@@ -33,6 +33,8 @@ UNKNOWN_CLASS = 0
 NO_SECTOR = -1
 # Added to the count of other vessels, so that doing what none did is very surprising but not infinitely.
 PRIOR_VESSELS = 0.5
+# A day with this many fixes counts half, so that one stray fix does not top the list.
+HALF_WEIGHT_FIXES = 5
 
 
 class Norm(NamedTuple):
@@ -97,7 +99,7 @@ def score_days(observations: DataFrame, learned: Mapping[str, DataFrame]) -> Dat
     )
     return join_groups(days, typical, ["ship_class"]).select(
         *days.columns,
-        (route + speed).alias("unusual_score"),
+        ((route + speed) * F.col("fix_count") / (F.col("fix_count") + HALF_WEIGHT_FIXES)).alias("unusual_score"),
         F.when(speed > route, "speed").when(route > 0, "route").alias("main_reason"),
     )
 

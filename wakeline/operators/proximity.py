@@ -35,6 +35,7 @@ POINTS_PER_CELL = 6
 # Degrees added when a rounded distance decides which tiles to look in.
 ROUNDING_MARGIN = 1e-9
 
+# A footprint's own cell; the tile or cell that it is joined on at the moment; and its bounding box.
 _CELL = ["_hour", "_row", "_column"]
 _ANCHOR = ["_hour", "_anchor_row", "_anchor_column"]
 _EDGES = ["_south", "_north", "_west", "_east"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wakeline import schemas
 from wakeline.functions.geo import GLOBE
 from wakeline.operators.combining import union_all
+from wakeline.plans.build import build_marts
 from wakeline.plans.loads import as_stored
 from wakeline.sinks.warehouse import Warehouse
 from wakeline.sources import emission_files, forecasts, messages, registry_files, sheets
@@ -118,3 +119,11 @@ def replace_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     table = Warehouse(spark, warehouse_dir).table("raw_registry")
     rows = as_stored(read_table(spark, data_dir, table.name), table.name)
     return table.read() if table.exists() and rows.isEmpty() else table.replace(rows)
+
+
+def materialize_layers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, relation: str = "fleet_overview"
+) -> DataFrame:
+    """Build and publish all relations, and return one of them as SQL finds it by name."""
+    build_marts(spark, data_dir, warehouse_dir)
+    return spark.sql("SELECT * FROM IDENTIFIER(:relation)", {"relation": relation})

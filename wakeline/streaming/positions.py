@@ -74,7 +74,10 @@ def raise_weather_alerts(
     pace: Pace = Pace(),
     rough_from_m: float = ROUGH_FROM_M,
 ) -> DataFrame:
-    """Append to `weather_alerts`, once, each report whose nearest staged forecast shows rough seas."""
+    """Append to `weather_alerts`, once, each report whose nearest staged forecast shows rough seas.
+
+    The forecast is the one at the start of the run; restart the stream to pick up a new edition.
+    """
     table = warehouse.append_table("weather_alerts")
     forecasts = voyage_forecasts(weather)
     reports = timed_positions(positions).select("seq", "mmsi", "received_at", "latitude", "longitude")

@@ -1,6 +1,6 @@
 """How the streams are paced, checkpointed and run.
 
-Position reports arrive hours or days late and must still count, so no job here drops rows behind a
+Position reports arrive hours or days late and must still count, so no job drops rows behind a
 watermark. Spark's state store would then never let go of a key, which is fine for one row per vessel
 but not for one per minute or message. Those jobs keep their state in the table that they publish,
 partitioned by day, and a micro-batch reads and rewrites only the days that it touches.
