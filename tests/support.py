@@ -16,8 +16,8 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wakeline.folders import Folder
 from wakeline.schemas import INPUT_TABLES
-from wakeline.sinks.folders import Folder
 from wakeline.statements import statement
 
 START = datetime(2025, 10, 24)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, miles_between, tuples
 from wakeline.functions.geo import Point, cartesian_nm
+from wakeline.operators import components
 from wakeline.operators.aggregates import group_median, most_frequent
 from wakeline.operators.components import with_component, with_grid_component
 from wakeline.operators.ranking import group_quantiles, with_percent_rank
@@ -111,7 +112,13 @@ def lowest_connected(nodes, links):
     return lowest
 
 
-def test_components_of_a_long_chain_a_hub_and_loners(spark):
+def test_components_of_a_long_chain_a_hub_and_loners(spark, monkeypatch):
+    def is_settled(edges, check=components._is_settled):
+        estimates.append(int(str(edges._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())))
+        return check(edges)
+
+    estimates = []
+    monkeypatch.setattr(components, "_is_settled", is_settled)
     chance = random.Random(7)
     nodes = chance.sample(range(-5000, 5000), 1500)
     chain, spokes, rest = nodes[:600], nodes[600:1100], nodes[1100:]
@@ -119,6 +126,8 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     links += [tuple(chance.sample(rest, 2)) for _ in range(150)]
     found = with_component(frame(spark, "id bigint", zip(nodes)), "id", frame(spark, "a bigint, b bigint", links))
     assert dict(tuples(found)) == lowest_connected(nodes, links)
+    # Estimates that compound from pass to pass would stall the planner on a larger graph.
+    assert len(estimates) > 4 and max(estimates) < 10**20
 
 
 def test_grid_cells_touch_at_corners_but_not_across_the_edge(spark):

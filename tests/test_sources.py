@@ -4,6 +4,8 @@ import json
 import random
 from contextlib import suppress
 
+from pyspark.sql import functions as F
+
 from tests.support import START, at, delivered_file, input_table, message, response, sample, tuples, workbook
 from wakeline.functions.geo import GLOBE
 from wakeline.quality.deliveries import audit_headers, audit_report_files, audit_responses, find_unparsed_numbers
@@ -71,6 +73,11 @@ def test_a_long_file_is_whole_and_a_late_bad_byte_loses_all_of_it(spark):
     assert rows == [(0, number, str(number)) for number in range(1, count + 1)]
 
 
+def test_a_long_file_is_typed_by_several_tasks(spark, many_tasks):
+    rows = parse_emission_files(report_files(spark, "IMO Number\n" + "1\n" * 30_000))
+    assert max(count for _, count in tuples(rows.groupBy(F.spark_partition_id()).count())) < 10_000
+
+
 def test_any_damage_to_a_workbook_is_recognised_as_such(small_dir):
     chance = random.Random(14)
     files = sample(small_dir, "emission_files").to_pylist()

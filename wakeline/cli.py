@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline import catalog
+from wakeline.folders import Folder
 from wakeline.functions.geo import Box
 from wakeline.plans.build import publish_relations
 from wakeline.plans.loads import LOADS
 from wakeline.reports import fleet, vessels, weather
 from wakeline.schemas import RAW_TABLES
 from wakeline.session import build_session, fit_shuffles, materialize
-from wakeline.sinks.folders import Folder
 from wakeline.sinks.warehouse import Warehouse
 from wakeline.sources.messages import Subscription
 from wakeline.sources.sheets import list_files

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.combining import join_groups
-from wakeline.session import materialize, prepare
+from wakeline.session import materialize, prepare, scratch_table
 
 # A task collapses at most about this many edges at a time, which bounds its memory.
 EDGES_AT_A_TIME = 2_000_000
@@ -81,7 +81,10 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     prepare(nodes.sparkSession)
     edges = _collapse(links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")))
     while not _is_settled(edges):
-        edges = _collapse(_large_star(materialize(_small_star(edges))))
+        # A checkpoint inherits its size estimate, which every self-join squares until planning stalls
+        # on the digits. A written table starts the estimate afresh.
+        with scratch_table(_small_star(edges)) as stars:
+            edges = _collapse(_large_star(stars))
     labelled = nodes.join(edges.toDF(node, "component"), node, "left")
     return labelled.withColumn("component", F.coalesce("component", node))
 

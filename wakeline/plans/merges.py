@@ -24,8 +24,7 @@ from wakeline.plans.staging import (
     stg_weather,
     tidy_positions,
 )
-from wakeline.session import materialize, shared_folder
-from wakeline.sinks.folders import Folder
+from wakeline.session import materialize, scratch_table
 from wakeline.sinks.warehouse import AppendTable, Table, Warehouse
 from wakeline.sources.emission_files import DEFAULT_YEARS, choose_files, decode_reports, report_rows
 from wakeline.sources.forecasts import FORECAST_KEY, FORECAST_VERSION, MEASURE_KEYS, flatten_forecasts
@@ -147,7 +146,7 @@ def update_voyages(table: Table, raw_positions: DataFrame, weather: DataFrame) -
     day is then merged and recorded on its own, so a stopped run resumes at the next. A load is known by
     its time and size, so rows that join it later are not missed.
     """
-    spark, loaded_at = raw_positions.sparkSession, F.col("loaded_at")
+    loaded_at = F.col("loaded_at")
     load_day = F.to_date(loaded_at).alias("load_day")
     loads = raw_positions.groupBy("loaded_at").agg(F.count("*").alias("row_count"))
     pending_loads = materialize(table.unseen(loads, loads.columns))
@@ -162,10 +161,7 @@ def update_voyages(table: Table, raw_positions: DataFrame, weather: DataFrame) -
     thinned = latest_per_key(pending, ["minute", "mmsi", "load_day"], ["received_at", "seq"])
     matched = with_weather(tidy_positions(thinned).drop("loaded_at", "minute"), voyage_forecasts(weather), recent)
 
-    scratch = Folder(spark, shared_folder(spark))
-    with scratch.work_folder("voyage-batches") as name:
-        matched.hint("rebalance", "load_day").write.partitionBy("load_day").parquet(f"{scratch.path}/{name}/rows")
-        batches = spark.read.schema(matched.schema).parquet(f"{scratch.path}/{name}/rows")
+    with scratch_table(matched, "load_day") as batches:
         targets = batches.select("load_day", "voyage_date").distinct().selectExpr("*", "string(voyage_date)").collect()
         for day, _ in first_loads:
             touched = [partition for target_day, _, partition in targets if target_day == day]

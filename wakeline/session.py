@@ -11,6 +11,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 import wakeline
+from wakeline.folders import Folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -95,6 +96,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_table(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """Hold rows as Parquet in the shared folder for the length of the block.
+
+    Unlike a checkpoint, such a table can be read by partition, and Spark knows its true size.
+    """
+    spark = rows.sparkSession
+    scratch = Folder(spark, shared_folder(spark))
+    with scratch.work_folder("scratch") as name:
+        path = f"{scratch.path}/{name}/rows"
+        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+        arranged.write.parquet(path, partitionBy=list(partition_by))
+        yield spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for the actions in the block. What a lost executor held is computed again."""

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakeline.folders import Folder
 from wakeline.session import cached, fresh_folder, prepare
-from wakeline.sinks.folders import Folder
 
 # The name that Spark gives the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

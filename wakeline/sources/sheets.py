@@ -92,7 +92,7 @@ def decode_files(files: DataFrame, file_format: Column, with_rows: bool = True)
     contents = files.select("file_id", file_format.alias("file_format"), "content")
     chunks = contents.mapInArrow(decode_partition, from_arrow_schema(CHUNK_SCHEMA))
     # Typing cells costs more than splitting them, so the chunks of a large file are dealt out first.
-    return chunks.hint("rebalance") if with_rows else chunks
+    return chunks.repartition("file_id", "rows_before") if with_rows else chunks
 
 
 def file_summaries(chunks: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ loads have filled serves as a data folder too.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wakeline.folders import Folder
 from wakeline.schemas import INPUT_TABLES, RAW_TABLES
-from wakeline.sinks.folders import Folder
 from wakeline.sinks.warehouse import Warehouse
 
 
