@@ -14,9 +14,9 @@ from wakeline.plans import marts, staging
 from wakeline.plans.loads import LOADS
 from wakeline.quality.checks import check_relation, check_relations
 from wakeline.schemas import RAW_TABLES
-from wakeline.session import run_together
+from wakeline.session import no_rows, run_together
 from wakeline.sinks.warehouse import Warehouse
-from wakeline.sources.tables import has_table, no_rows, read_delivery, read_raw_tables, read_table
+from wakeline.sources.tables import has_table, read_delivery, read_raw_tables, read_table
 
 log = logging.getLogger(__name__)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.folders import Folder
-from wakeline.session import cached, fresh_folder, prepare
+from wakeline.session import cached, fresh_folder, no_rows, prepare
 
 # The name that Spark gives the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -144,9 +144,13 @@ class Table(StoredTable):
         return [value for (value,) in values.collect()]
 
     def read_partitions(self, values: Sequence[PartitionValue]) -> DataFrame:
-        """The stored rows of some partitions; the files of the others are not opened."""
-        as_text = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
-        return self.read().where(as_text.isin([value or NULL_PARTITION for value in values]))
+        """The stored rows of some partitions; the files of the others are not even listed."""
+        folders = self._partition_folders(self.path)
+        paths = [f"{self.path}/{folders[value]}" for value in set(values) if value in folders]
+        if not paths:
+            return no_rows(self.spark, self._schema())
+        reader = self.spark.read.schema(self._schema()).option("basePath", self.path)
+        return reader.parquet(*paths).selectExpr(*self._schema().names)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""

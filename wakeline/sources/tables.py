@@ -5,18 +5,12 @@ loads have filled serves as a data folder too.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from wakeline.folders import Folder
 from wakeline.schemas import INPUT_TABLES, RAW_TABLES
 from wakeline.sinks.warehouse import Warehouse
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table with the given columns."""
-    return spark.range(0).drop("id").to(schema.toNullable())
-
-
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds an input table."""
     return Warehouse(spark, data_dir).has(name) or Folder(spark, data_dir).count(f"{name}.parquet") > 0

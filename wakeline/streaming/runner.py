@@ -16,8 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wakeline.functions.times import time_bucket
 from wakeline.operators.selection import latest_per_key
+from wakeline.session import no_rows
 from wakeline.sinks.warehouse import StoredTable, Warehouse
-from wakeline.sources.tables import no_rows, read_stream
+from wakeline.sources.tables import read_stream
 
 
 @dataclass(frozen=True)
