@@ -65,7 +65,7 @@ def test_only_new_and_corrected_files_are_appended(spark, warehouse, caplog):
         return outcome.written, outcome.already_stored, outcome.failed_inputs
 
     assert load(first, *UNUSABLE["raw_emissions"]) == (1, 0, 1)
-    assert "file_id 9: UnicodeDecodeError" in caplog.text
+    assert "file_id 9: UnicodeDecodeError in eu_mrv_2024.csv" in caplog.text
     assert load(first, other) == (1, 1, 0)
     assert load(corrected, other) == (1, 1, 0)
     assert sorted(tuples(warehouse.read("raw_emissions"), "total_co2_emissions_mt")) == [(5,), (6,), (7,)]

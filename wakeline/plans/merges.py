@@ -110,7 +110,7 @@ def merge_messages(table: Table, messages: DataFrame, subscription: Subscription
     table.merge(
         _as_new(minute_rows(as_stored(pending, "raw_positions"))),
         partial(_resolve_upsert, keys=MINUTE_KEY, versions=["received_at"]),
-        pending.select(*MESSAGE_IDENTITY),
+        pending.select(*MESSAGE_IDENTITY).distinct(),
     )
 
 

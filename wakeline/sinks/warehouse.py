@@ -202,10 +202,11 @@ class Table(StoredTable):
             writer = writer.partitionBy(self.partition_by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
 
+        # A dynamic overwrite passes over a partition that gets no new rows, so that one is emptied here.
         emptied = set(self._note["replaces"]) - set(self._partition_folders(staged_path))
-        for value, name in self._partition_folders(self.path).items() if emptied else ():
-            if value in emptied:
-                staged.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(f"{self.path}/{name}")
+        stored = self._partition_folders(self.path) if emptied else {}
+        for value in emptied & stored.keys():
+            staged.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(f"{self.path}/{stored[value]}")
         self._finish(schema)
 
 

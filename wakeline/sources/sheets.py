@@ -54,7 +54,8 @@ def _chunks(file: dict, with_rows: bool) -> Iterator[dict]:
         first_rows = list(islice(sheet.rows, ROWS_HELD))
         row_count = len(first_rows) + sum(1 for _ in sheet.rows)
     except DAMAGE as error:
-        yield {"file_id": file["file_id"], "problem": f"{type(error).__name__}: {error}", "rows_before": 0, "rows": []}
+        problem = f"{type(error).__name__} in {file['file_name']}: {error}"
+        yield {"file_id": file["file_id"], "problem": problem, "rows_before": 0, "rows": []}
         return
     summary = {
         "file_id": file["file_id"],
@@ -89,7 +90,7 @@ def decode_files(files: DataFrame, file_format: Column, with_rows: bool = True)
             yield pa.RecordBatch.from_pylist(held, CHUNK_SCHEMA)
 
     prepare(files.sparkSession)
-    contents = files.select("file_id", file_format.alias("file_format"), "content")
+    contents = files.select("file_id", "file_name", file_format.alias("file_format"), "content")
     chunks = contents.mapInArrow(decode_partition, from_arrow_schema(CHUNK_SCHEMA))
     # Typing cells costs more than splitting them, so the chunks of a large file are dealt out first.
     return chunks.repartition("file_id", "rows_before") if with_rows else chunks
