@@ -21,16 +21,21 @@ from wakeline.session import materialize, prepare, scratch_table
 EDGES_AT_A_TIME = 2_000_000
 
 
-def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Replace edges by ones that lead from each node straight to the lowest node connected with it."""
-    ends = np.concatenate([batch.column(side).to_numpy() for side in (0, 1) for batch in batches])
-    nodes, indexes = np.unique(ends, return_inverse=True)
-    one, other = np.split(indexes, 2)
-    lowest = np.arange(len(nodes))
+def lowest_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to `count - 1` in one task's hands, the lowest that the edges connect with it."""
+    lowest = np.arange(count)
     while (lowest[one] != lowest[other]).any():
         np.minimum.at(lowest, np.maximum(lowest[one], lowest[other]), np.minimum(lowest[one], lowest[other]))
         while (lowest[lowest] != lowest).any():
             lowest = lowest[lowest]
+    return lowest
+
+
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Replace edges by ones that lead from each node straight to the lowest node connected with it."""
+    ends = np.concatenate([batch.column(side).to_numpy() for side in (0, 1) for batch in batches])
+    nodes, indexes = np.unique(ends, return_inverse=True)
+    lowest = lowest_connected(len(nodes), *np.split(indexes, 2))
     leaves = nodes[lowest] != nodes
     return pa.record_batch({"node": nodes[leaves], "root": nodes[lowest[leaves]]})
 
