@@ -194,8 +194,9 @@ def _requests(shared_tree: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
 
 def _answer(requests: pa.Table, is_root: bool, least_count: int) -> pa.Table:
     """Sum a shard's counts. Also tally the followers of each context, and the keys that are frequent."""
+    local_keys = [unpack(packed, np.uint64) for packed in requests["keys"].to_pylist()]
     local_counts = [unpack(packed) for packed in requests["counts"].to_pylist()]
-    keys, key_of_entry = factorize(np.concatenate([unpack(packed, np.uint64) for packed in requests["keys"].to_pylist()]))
+    keys, key_of_entry = factorize(np.concatenate(local_keys))
     counts = np.bincount(key_of_entry, np.concatenate(local_counts)).astype(np.int64)
     borders = borders_of([len(part) for part in local_counts])
     replies = [pack(counts[key_of_entry[start:end]]) for start, end in zip(borders, borders[1:])]

@@ -58,8 +58,8 @@ def hash_spans(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
 
 
 def split_words(texts: pa.Array, word_bytes: bytes = NOT_SPACE) -> Words:
-    """The longest runs of word bytes in non-null texts."""
-    content, text_borders = text_bytes(terminated(texts, " "))
+    """The longest runs of word bytes in non-null texts. A line feed must not be a word byte."""
+    content, text_borders = text_bytes(terminated(texts, "\n"))
     edges = np.flatnonzero(np.diff(translate(content, word_bytes).view(bool), prepend=False))
     starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
     return Words(hash_spans(content, starts, lengths), np.searchsorted(starts, text_borders), lengths)
