@@ -6,8 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.folders import Folder
-from wakeline.llm import language, packing, suffix_tree, token_store
+from wakeline.llm import (
+    decontamination,
+    language,
+    main_text,
+    packing,
+    personal_data,
+    quality,
+    suffix_tree,
+    token_store,
+    vector_search,
+)
 from wakeline.llm.encoding import Encoder
+from wakeline.llm.jaccard_join import JaccardJoin
+from wakeline.llm.practice_pages import practice_pages
 from wakeline.session import fresh_folder, prepare
 
 # Spark makes no file split smaller than this, though that much text is seconds of work.
@@ -45,6 +57,14 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_held_out(suffix_tree.score_documents(read_texts(spark, data_dir), ~held_out), held_out)
 
 
+def quality_scores(spark: SparkSession, data_dir: str, least_score: float = 0.3) -> DataFrame:
+    """The quality of every document, learned from the labels of four fifths of them."""
+    held_out = in_fold(5, 0)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scores = quality.score_quality(read_texts(spark, data_dir), labels)
+    return _with_held_out(scores, held_out).withColumn("predicted", (F.col("score") >= least_score).cast("int"))
+
+
 def stored_tokens(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -56,6 +76,11 @@ def stored_tokens(
     return token_store.read_token_store(spark, store_dir).select("doc_id", "start", "n_tokens", checksum)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, for five-word shingles and a similarity of 0.8 or more."""
+    return JaccardJoin(read_texts(spark, data_dir)).classes().drop("leader")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the labels of three quarters of them."""
     documents, held_out = read_texts(spark, data_dir), in_fold(4, 2)
@@ -72,3 +97,42 @@ def plan_packing(documents: DataFrame, tokenizer_dir: str | None = None) -> Data
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into as few training sequences as minimum bin slack finds."""
     return plan_packing(read_texts(spark, data_dir), tokenizer_dir)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of the four base kinds, and all spans."""
+    found = personal_data.find_personal_data(read_texts(spark, data_dir))
+
+    def spans_of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(spans_of(kind)).cast("bigint").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS),
+        F.sha2(personal_data.describe_spans(spans_of(*personal_data.BASE_KINDS)), 256).alias("base_sha256"),
+        personal_data.describe_spans(F.col("spans")).alias("spans"),
+    )
+
+
+def read_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark as questions and answers."""
+    return decontamination.split_items(read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, and which."""
+    return decontamination.flag_contaminated(read_texts(spark, data_dir), read_items(spark, data_dir))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+    """The `k` highest inner products, in 64ths, of each embedding whose id is a multiple of `query_every`."""
+    vector = vector_search.quantize(F.col("embedding"), 64)
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", vector.alias("vector"))
+    return vector_search.top_inner_products(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, by an extractor trained on practice pages."""
+    pages = read_texts(spark, data_dir, "pages").select("page_id", "url", "html")
+    texts = main_text.extract_main_text(pages, main_text.learn_extractor(practice_pages(spark)))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
