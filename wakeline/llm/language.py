@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import borders_of, row_sums
-from wakeline.llm.tasks import describe_texts, id_and_text, share, slabs, whole_text
+from wakeline.llm.tasks import describe_texts, id_and_text, share, slabs, whole_text, with_plain_names
 from wakeline.llm.words import terminated, text_bytes, translate
 from wakeline.operators.selection import top_per_key
 
@@ -183,4 +183,4 @@ def keep_identified(documents: DataFrame, model: LanguageModel, score_above: flo
             yield slab.filter(scores > score_above)
 
     readable = documents.withColumn("text", whole_text())
-    return readable.mapInArrow(keep, readable.schema)
+    return with_plain_names(readable).mapInArrow(keep, readable.schema)

@@ -162,11 +162,9 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     from one that is already named `text`.
     """
     shared_model = share(pages.sparkSession, model)
-    others = [f"`{name.replace('`', '``')}`" for name in pages.drop("html", "text").columns]
-    places = [f"column_{place}" for place in range(len(others))]
-    rows = pages.select(*others, whole_text("html")).toDF(*places, "text")
+    rows = pages.drop("text").withColumn("text", whole_text("html")).drop("html")
 
     def extract(html: pa.Array) -> list[pa.Array]:
         return [pa.array(extract_pages(shared_model.value, html.to_pylist()), pa.string())]
 
-    return describe_texts(rows, extract, "text string").toDF(*pages.drop("html", "text").columns, "text")
+    return describe_texts(rows, extract, "text string")

@@ -35,6 +35,11 @@ def slabs(batches: Iterable[pa.RecordBatch], most_bytes: int = SLAB_BYTES) -> It
             yield batch[rows]
 
 
+def with_plain_names(rows: DataFrame) -> DataFrame:
+    """Name every column but `text` by its place, since `mapInArrow` fails on names that need quoting."""
+    return rows.toDF(*(name if name == "text" else f"column_{place}" for place, name in enumerate(rows.columns)))
+
+
 def describe_texts(
     rows: DataFrame, describe: Callable[[pa.Array], Sequence], added: str, slab_bytes: int = SLAB_BYTES
 ) -> DataFrame:
@@ -46,7 +51,7 @@ def describe_texts(
             yield pa.record_batch([*slab.drop_columns("text").columns, *describe(slab["text"])], schema.names)
 
     prepare(rows.sparkSession)
-    return rows.mapInArrow(describe_slabs, schema)
+    return with_plain_names(rows).mapInArrow(describe_slabs, schema)
 
 
 class _ByValue:
