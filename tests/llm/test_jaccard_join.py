@@ -36,7 +36,8 @@ def test_every_link_is_found_once_in_tiled_buckets(spark, many_tasks):
     texts += [" ".join(long_words[start : start + 100]) for start in range(0, 200, 8)]
     texts += [passage + " " + prose(seed, 40) for seed in range(100, 130)]
     # These two have four of five shingles in common, right on the threshold.
-    texts += ["a b c d e f g h", "a b c d e f g h i", base.upper(), texts[1].replace(" ", "\n"), "so short", "So  short"]
+    texts += ["a b c d e f g h", "a b c d e f g h i"]
+    texts += [base.upper(), texts[1].replace(" ", "\n"), "so short", "So  short"]
     rows = [(number * 37 % 211, text) for number, text in enumerate(texts)]
 
     join = JaccardJoin(documents(spark, rows), JoinSettings(part_leaders=8))

@@ -13,7 +13,8 @@ from wakeline.llm.dom import Forest
 from wakeline.llm.main_text import decode, extract_main_text, extract_pages, learn_extractor
 from wakeline.llm.practice_pages import PracticePage, practice_pages
 
-TITLE, FIRST, SECOND, THIRD = "Harbour reopens after the storm", *(f"{prose(n, 25)}, {prose(-n, 20)}." for n in (1, 2, 3))
+TITLE = "Harbour reopens after the storm"
+FIRST, SECOND, THIRD = (f"{prose(n, 25)}, {prose(-n, 20)}." for n in (1, 2, 3))
 STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p>{{}}<p>{THIRD}</p>"
 LINKS = "<ul><li><a href='/a'>Home</a><li><a href='/b'>World news</a><li><a href='/c'>Contact</a></ul>"
 CHATTER = "".join(f"<div><b>reader{n}</b><p>{prose(n, 70)}.</p><a href='#'>Reply</a></div>" for n in range(10, 15))
