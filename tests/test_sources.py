@@ -163,6 +163,9 @@ def test_every_kind_of_bad_message_gets_its_reason(spark):
             sound + " x",
             sound + sound,
             sound + "}",
+            sound + ',"x":1',
+            sound + ',"closed":true} trailing junk',
+            sound + '},"members":{"x":' + sound,
             sound.replace('"', "'"),
         ],
         "other_type": ["{}", message(0, kind="positionreport")["payload"]],
@@ -223,6 +226,7 @@ def test_one_bad_time_loses_only_its_own_response(spark):
     payloads = (
         [json.dumps({"properties": {"timeseries": entries}}) for entries in series] + [sound["payload"][:-1], "<html>"]
     )
+    payloads += [sound["payload"] + tail for tail in (',"x":1', ',"closed":true} trailing junk')]
     rows = [sound, *(sound | {"response_id": number, "payload": payload} for number, payload in enumerate(payloads, 1))]
     responses = input_table(spark, "forecast_responses", rows)
     forecasts = flatten_forecasts(responses)
@@ -236,5 +240,13 @@ def test_one_bad_time_loses_only_its_own_response(spark):
         *[("bad_time", 2)] * 2,
         *[("empty", 0)] * 3,
         ("loaded", 1),
-        *[("malformed", 0)] * 2,
+        *[("malformed", 0)] * 4,
     ]
+
+
+def test_iso_times_may_leave_out_the_seconds(spark):
+    responses = [response(1, {"2025-10-24T00:00Z": 1.0, "2025-10-24T03:30+02:00": 2.0})]
+    forecasts = flatten_forecasts(input_table(spark, "forecast_responses", responses))
+    assert tuples(forecasts, "forecast_time") == [(START,), (at(minutes=90),)]
+    messages = input_table(spark, "ais_messages", [message(1, "2025-10-24T00:01Z"), message(2, "2025-10-24 00:01")])
+    assert tuples(parse_messages(messages), "seq", "received_at") == [(1, at(minutes=1))]

@@ -1,5 +1,7 @@
 """Strict reading of JSON documents under a declared schema."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +22,16 @@ def with_document(rows: DataFrame, schema: str) -> DataFrame:
 
     A field of the wrong type, such as text in the place of a number, is null on its own.
 
-    `from_json` alone ignores text after the object, which the envelope's closing field shows up. It also
-    flags a mistyped document and a broken one alike, so the few flagged ones are parsed once more to
-    tell which they are.
+    `from_json` alone ignores text after the object. So the payload is put between two members of an
+    envelope whose names it cannot know, and it is one value exactly if these two turn out to be neighbours.
+    `from_json` also flags a mistyped document and a broken one alike, so the few flagged ones are parsed
+    once more to tell which they are.
     """
-    enveloped = F.concat(F.lit('{"body":'), F.col("payload"), F.lit(',"closed":true}'))
-    parsed = F.from_json(enveloped, f"body {schema}, closed boolean, doubtful string", STRICT_JSON)
-    envelope = F.col("document")
-    well_formed = envelope["doubtful"].isNull() | F.try_parse_json(envelope["doubtful"]).isNotNull()
-    opened = F.when(envelope["closed"] & well_formed, envelope["body"])
+    opening, closing = uuid.uuid4().hex, uuid.uuid4().hex
+    enveloped = F.concat(F.lit(f'{{"members":{{"{opening}":'), F.col("payload"), F.lit(f',"{closing}":null}}}}'))
+    parsed = F.from_json(enveloped, f"members map<string, {schema}>, doubtful string", STRICT_JSON)
+    members, doubtful = F.col("document.members"), F.col("document.doubtful")
+    is_one_value = F.map_keys(members) == F.lit([opening, closing])
+    well_formed = doubtful.isNull() | F.try_parse_json(doubtful).isNotNull()
+    opened = F.when(is_one_value & well_formed, members[opening])
     return rows.withColumn("document", evaluated_once(parsed)).withColumn("document", evaluated_once(opened))

@@ -1,5 +1,8 @@
 """Arithmetic on zone-less UTC timestamps. It needs the session zone that `session.prepare` sets."""
 
+from collections.abc import Iterable, Sequence
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,9 +10,11 @@ MINUTE = 60
 HOUR = 3600
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
-ISO_TIME = rf"{_DATE}T{_CLOCK}(\.[0-9]+)?(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)"
-PLAIN_TIME = rf"{_DATE} {_CLOCK}"
+_MINUTE = r"[0-9]{2}:[0-9]{2}"
+# ISO-8601 lets the seconds be left out.
+ISO_TIME = rf"{_DATE}T{_MINUTE}(:[0-9]{{2}}(\.[0-9]+)?)?(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)"
+PLAIN_TIME = rf"{_DATE} {_MINUTE}:[0-9]{{2}}"
+_SECONDS_AT = len("yyyy-MM-dd HH:mm") + 1
 
 TIME_FORMATS = {"second": "yyyy-MM-dd HH:mm:ss", "day": "yyyy-MM-dd"}
 
@@ -17,7 +22,8 @@ TIME_FORMATS = {"second": "yyyy-MM-dd HH:mm:ss", "day": "yyyy-MM-dd"}
 def parse_utc(text: Column, patterns: tuple[str, ...] = (ISO_TIME, PLAIN_TIME)) -> Column:
     """Text in one of `patterns` as UTC; null for other text and for times that do not exist."""
     well_formed = text.rlike(rf"^({'|'.join(patterns)})\z")
-    return F.when(well_formed, text.try_cast("timestamp").cast("timestamp_ntz"))
+    in_full = F.when(text.substr(_SECONDS_AT, 1) == ":", text).otherwise(F.overlay(text, F.lit(":00"), _SECONDS_AT, 0))
+    return F.when(well_formed, in_full.try_cast("timestamp").cast("timestamp_ntz"))
 
 
 def format_time(time: Column, grain: str) -> Column:
@@ -60,6 +66,12 @@ def hours_between(start: Column, end: Column) -> Column:
     return slot_index(end, HOUR) - slot_index(start, HOUR)
 
 
+def shifted_hours(hours: Iterable[str], shifts: Sequence[int]) -> list[str]:
+    """The distinct times that lie some numbers of hours from the given ones, all as Spark prints them."""
+    moved = {np.datetime64(hour) + np.timedelta64(shift, "h") for hour in hours for shift in shifts}
+    return [str(hour).replace("T", " ") for hour in sorted(moved)]
+
+
 def hour_gap(one: Column, other: Column) -> Column:
     """Hour boundaries between two times, whichever comes first."""
     return F.abs(hours_between(one, other))

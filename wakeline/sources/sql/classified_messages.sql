@@ -3,8 +3,9 @@ WITH documents AS (
            date_trunc('second', CASE
                WHEN regexp_full_match(received_at, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
                THEN try_cast(received_at AS TIMESTAMP)
-               WHEN regexp_full_match(received_at, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
-               THEN make_timestamp(epoch_us(try_cast(received_at AS TIMESTAMPTZ)))
+               WHEN regexp_full_match(received_at, '\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)')
+               THEN make_timestamp(epoch_us(
+                   try_cast(regexp_replace(received_at, '(T\d\d:\d\d)([Z+-])', '\1:00\2') AS TIMESTAMPTZ)))
            END) AS received_at
     FROM ais_messages
 ),

@@ -6,7 +6,11 @@ WITH series AS (
 steps AS (
     SELECT * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) AS entry_no FROM series
 ),
-opened AS (SELECT *, entry ->> 'time' AS time_text, entry -> '$.data.instant.details' AS details FROM steps)
+opened AS (
+    SELECT *, regexp_replace(entry ->> 'time', '(T\d\d:\d\d)([Z+-])', '\1:00\2') AS time_text,
+           entry -> '$.data.instant.details' AS details
+    FROM steps
+)
 SELECT response_id, entry_no::INTEGER AS entry_no, latitude, longitude,
        if(regexp_full_match(time_text, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)'),
           make_timestamp(epoch_us(try_cast(time_text AS TIMESTAMPTZ))), NULL) AS forecast_time,
