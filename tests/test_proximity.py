@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tests.support import START, assert_same_rows, at, frame, tuples
+from wakeline.operators import proximity
 from wakeline.operators.proximity import NearestForecast, Reach, band_join, band_maxima
 
 POSITIONS = "id int, latitude double, longitude double, received_at timestamp_ntz"
@@ -65,15 +66,39 @@ def scene(request):
     return reach, places, forecasts, {place[0]: candidates(place, forecasts, reach) for place in places}
 
 
-def test_nearest_forecast(spark, scene):
+@pytest.fixture
+def split_footprints(monkeypatch):
+    """Lower the bar for a crowded cell to suit small scenes, and collect the footprints of split cells."""
+    monkeypatch.setattr(proximity, "LONGEST_SHORTLIST", 6)
+    monkeypatch.setattr(proximity, "FEW_PLACES", 2)
+    made, footprints = [], proximity._footprints
+
+    def recorded(places, reach, splits):
+        made.extend([footprints(places, reach, splits)] if splits else [])
+        return footprints(places, reach, splits)
+
+    monkeypatch.setattr(proximity, "_footprints", recorded)
+    return made
+
+
+def test_nearest_forecast(spark, scene, split_footprints):
     reach, places, forecasts, expected = scene
     nearest = NearestForecast(frame(spark, FORECASTS, forecasts), ["waves"], reach)
-    assert (nearest.splits > 0) == (len(forecasts) > 500)
     matched = nearest.join(frame(spark, POSITIONS, places)).select("id", "forecast.*")
     assert_same_rows(matched, [(number, *(found or [(None, None)])[0]) for number, found in expected.items()])
+    assert bool(split_footprints) == (len(forecasts) > 500)
+    assert all(level.where("abs(_south - 1) + abs(_west) > 0.5").isEmpty() for level in split_footprints)
+
+
+def test_a_crowd_of_points_far_from_the_traffic_splits_nothing(spark, split_footprints):
+    forecasts = [(60.1, 5.0, START, 1.0), *((-70 + number / 1e9, 0.0, START, 2.0) for number in range(50))]
+    places = [(number, 60 + number / 1e4, 5.0, START) for number in range(50)]
+    matched = NearestForecast(frame(spark, FORECASTS, forecasts)).join(frame(spark, POSITIONS, places))
+    assert tuples(matched, "forecast.waves") == [(1.0,)] * 50
+    assert not split_footprints
 
 
-def test_maxima_in_reach(spark, scene):
+def test_maxima_in_reach(spark, scene, split_footprints):
     reach, places, forecasts, expected = scene
     maxima = band_maxima(frame(spark, POSITIONS, places), ["id"], frame(spark, FORECASTS, forecasts), ["waves"], reach)
     heights = {number: [waves for _, waves in found if waves is not None] for number, found in expected.items()}

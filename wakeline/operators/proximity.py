@@ -4,9 +4,9 @@ A forecast is in reach of a position when latitude, longitude and hour each diff
 than the reach. That condition has no equality, and pairing every position with all forecasts in reach
 grows with the product of both densities. So the forecasts are first matched with the *footprints* of
 the traffic: the bounding boxes of the positions of one hour in one small cell. A footprint settles
-most forecasts for all its positions at once, and hands the few undecided ones down to the smaller
-footprints inside it, and finally to the positions. How often cells are split depends on how dense the
-forecast points are.
+most forecasts for all its positions at once, and hands the few undecided ones down to the positions.
+Only a *crowded* cell, where many stay undecided, is split into smaller footprints first, and only as
+often as that cell itself needs.
 
 Floating-point subtraction and addition are monotonic, so a bound taken at the edge of a footprint
 holds exactly for every position inside, and no match is lost.
@@ -15,7 +15,7 @@ Positions have the columns latitude, longitude and received_at; forecasts have l
 and forecast_time. Longitudes do not wrap at 180.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import Point, manhattan_degrees
 from wakeline.functions.times import HOUR, hour_gap, slot_index
+from wakeline.operators.combining import broadcast_if_small, union_all
 from wakeline.operators.selection import all_present, ascending, best_per_key
 from wakeline.session import materialize
 
@@ -30,8 +31,9 @@ from wakeline.session import materialize
 FIRST_SPLIT_BITS = 4
 SPLIT_BITS = 2
 MOST_SPLITS = 8
-# Cells are split until none holds more forecast points than this.
-POINTS_PER_CELL = 6
+# A cell with more undecided points than this is crowded. Splitting pays if it has more than a few places.
+LONGEST_SHORTLIST = 32
+FEW_PLACES = 16
 # Degrees added when a rounded distance decides which tiles to look in.
 ROUNDING_MARGIN = 1e-9
 
@@ -39,6 +41,8 @@ ROUNDING_MARGIN = 1e-9
 _CELL = ["_hour", "_row", "_column"]
 _ANCHOR = ["_hour", "_anchor_row", "_anchor_column"]
 _EDGES = ["_south", "_north", "_west", "_east"]
+# A place is where some positions are in one hour. In a crowded cell, `_spot` holds its coordinates.
+_PLACE = ["_hour", "latitude", "longitude"]
 
 
 @dataclass(frozen=True)
@@ -71,23 +75,16 @@ def _usable(forecasts: DataFrame, reach: Reach) -> DataFrame:
     return forecasts.where(all_present("forecast_time") & on_globe)
 
 
-def _splits_needed(forecasts: DataFrame, reach: Reach) -> int:
-    """The fewest splits after which no cell is crowded with forecast points."""
-    sides = F.lit([reach.cell_degrees(splits) for splits in range(MOST_SPLITS)])
-    points = forecasts.select("latitude", "longitude").distinct()
-    cells = points.select("*", F.posexplode(sides).alias("splits", "side")).groupBy(
-        "splits", F.floor(F.col("latitude") / F.col("side")), F.floor(F.col("longitude") / F.col("side"))
-    )
-    crowded = cells.count().where(F.col("count") > POINTS_PER_CELL)
-    return crowded.agg(F.coalesce(F.max("splits") + 1, F.lit(0))).first()[0]
+def _cell_of_place(reach: Reach, splits: int, names: Sequence[str] = _ANCHOR) -> dict[str, Column]:
+    return {name: F.floor(degrees / reach.cell_degrees(splits)) for name, degrees in zip(names[1:], Point.of())}
 
 
-def _cell_of_position(side: float) -> list[Column]:
-    return [
-        slot_index(F.col("received_at"), HOUR),
-        F.floor(F.col("latitude") / side),
-        F.floor(F.col("longitude") / side),
-    ]
+def _with_hour(positions: DataFrame) -> DataFrame:
+    return positions.withColumn("_hour", slot_index(F.col("received_at"), HOUR))
+
+
+def _places(traffic: DataFrame) -> DataFrame:
+    return _with_hour(traffic.where(all_present("received_at", *Point._fields))).select(*_PLACE)
 
 
 def _tiles_between(low: Column, high: Column, reach: Reach) -> Column:
@@ -117,22 +114,49 @@ def _anchored_in_cells(pairs: DataFrame, *columns: str | Column) -> DataFrame:
     return pairs.select(*(F.col(cell).alias(anchor) for cell, anchor in zip(_CELL, _ANCHOR)), *columns)
 
 
-def _footprints(positions: DataFrame, reach: Reach, splits: int) -> list[DataFrame]:
-    """The footprints in cells of each size, from the largest cells to the smallest."""
-    cell = [index.alias(name) for index, name in zip(_cell_of_position(reach.cell_degrees(splits)), _CELL)]
-    extremes = (F.min, F.max, F.min, F.max)
+def _footprints(places: DataFrame, reach: Reach, splits: int) -> DataFrame:
+    extremes = F.min("latitude"), F.max("latitude"), F.min("longitude"), F.max("longitude")
+    cells = places.withColumns(_cell_of_place(reach, splits, _CELL)).groupBy(*_CELL)
+    return cells.agg(*(extreme.alias(edge) for extreme, edge in zip(extremes, _EDGES)))
 
-    def edges(*sources: str) -> list[Column]:
-        return [extreme(source).alias(edge) for extreme, source, edge in zip(extremes, sources, _EDGES)]
 
-    placed = positions.where(all_present("received_at", "latitude", "longitude"))
-    levels = [placed.groupBy(*cell).agg(*edges("latitude", "latitude", "longitude", "longitude"))]
-    if splits:
-        levels = [materialize(levels[0])]
-    for _ in range(splits):
-        parent = [F.shiftright(name, SPLIT_BITS).alias(name) for name in ("_row", "_column")]
-        levels.insert(0, levels[0].groupBy("_hour", *parent).agg(*edges(*_EDGES)))
-    return levels
+def _undecided_pairs(
+    places: DataFrame, crowded: DataFrame, points: DataFrame, reach: Reach, narrow: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Each distinct place in the crowded first cells, with the points that its footprints leave undecided.
+
+    `narrow` takes pairs of a footprint and a point, and gives the points that the footprint hands down.
+    """
+    places = materialize(places.withColumns(_cell_of_place(reach, 0)).join(crowded, _ANCHOR, "semi").distinct())
+    finished = []
+    for splits in range(1, MOST_SPLITS + 1):
+        busy, undecided = (rows.groupBy(*_ANCHOR).count() for rows in (places, points))
+        undecided = undecided.where(F.col("count") > LONGEST_SHORTLIST)
+        to_split = broadcast_if_small(busy.where(F.col("count") > FEW_PLACES).join(undecided, _ANCHOR, "semi"))
+        if to_split.isEmpty():
+            break
+        finished.append(places.join(to_split, _ANCHOR, "anti").join(points, _ANCHOR))
+        places = materialize(places.join(to_split, _ANCHOR, "semi").withColumns(_cell_of_place(reach, splits)))
+        points = materialize(narrow(_anchored_in_parent(_footprints(places, reach, splits)).join(points, _ANCHOR)))
+    return union_all([*finished, places.join(points, _ANCHOR)])
+
+
+def _join_by_cell_or_place(
+    positions: DataFrame, reach: Reach, by_cell: DataFrame, crowded: DataFrame, by_place: DataFrame | None
+) -> DataFrame:
+    """A left join of positions to the rows of their first cell or, where that is crowded, of their own place."""
+    placed, keys = _with_hour(positions).withColumns(_cell_of_place(reach, 0)), _ANCHOR
+    if by_place is not None:
+        spot, whole_cell = F.array(*Point.of()), F.array().cast("array<double>")
+        placed = placed.join(crowded.withColumn("_is_crowded", F.lit(True)), _ANCHOR, "left")
+        placed = placed.withColumn("_spot", F.when(F.col("_is_crowded"), spot).otherwise(whole_cell))
+        by_place = by_place.withColumns({**_cell_of_place(reach, 0), "_spot": spot}).drop(*Point._fields)
+        by_cell = by_cell.join(crowded, _ANCHOR, "anti").withColumn("_spot", whole_cell).unionByName(by_place)
+        keys = [*_ANCHOR, "_spot"]
+    # A leading hash key makes the sorts cheap. It also gives the right side a shuffle of its own,
+    # without which adaptive execution could not split a cell with very many positions.
+    key = F.xxhash64(*_ANCHOR)
+    return placed.withColumn("_key", key).join(by_cell.withColumn("_key", key), ["_key", *keys], "left")
 
 
 def _least_gaps() -> tuple[Column, Column]:
@@ -186,10 +210,8 @@ class NearestForecast:
     _PREFERENCE = ["_hour_gap", "_forecast_time", "_latitude", "_longitude", "forecast"]
 
     def __init__(self, forecasts: DataFrame, tie_break: Sequence[str] = (), reach: Reach = Reach()):
-        usable = _usable(forecasts, reach)
         self.reach = reach
-        self.splits = _splits_needed(usable, reach)
-        self.points = materialize(_best_per_point_and_hour(usable, tie_break, reach))
+        self.points = materialize(_best_per_point_and_hour(_usable(forecasts, reach), tie_break, reach))
 
     def join(self, positions: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
         """Add the struct `forecast` to every position; it is null when none is in reach.
@@ -197,49 +219,56 @@ class NearestForecast:
         Each position meets one shortlist, so rows are never multiplied and need no second shuffle.
         `traffic` may be any superset of the positions that is cheaper to read than they are.
         """
-        cell = dict(zip(_ANCHOR, _cell_of_position(self.reach.cell_degrees(self.splits))))
-        shortlists = self._shortlists(positions if traffic is None else traffic)
-        here = Point.of()
-
-        def scored(entry: Column) -> Column:
-            there = Point(entry["_latitude"], entry["_longitude"])
-            score = F.struct(manhattan_degrees(here, there).alias("distance"), entry.alias("entry"))
-            return F.when(self.reach.joins(here, there), score)
-
-        nearest = F.array_min(F.transform("_shortlist", scored))["entry"]["forecast"]
-        # A leading hash key makes the sorts cheap. It also gives the shortlists a shuffle of their own,
-        # without which adaptive execution could not split a crowded cell.
-        key = F.xxhash64(*_ANCHOR)
-        keyed = positions.withColumns(cell).withColumn("_key", key)
-        matched = keyed.join(shortlists.withColumn("_key", key), ["_key", *_ANCHOR], "left")
+        places = _places(positions if traffic is None else traffic)
+        shortlists = materialize(self._shortlists(places))
+        crowded, winners = shortlists.where(F.col("_overflow").isNotNull()), None
+        if not crowded.isEmpty():
+            points = crowded.select(*_ANCHOR, F.inline("_shortlist"))
+            crowded = broadcast_if_small(crowded.select(*_ANCHOR).distinct())
+            pairs = _undecided_pairs(places, crowded, points, self.reach, self._narrowed)
+            winner = F.min(self._scored(F.struct(*self._PREFERENCE)))["entry"]
+            winners = pairs.groupBy(*_PLACE).agg(F.array(winner).alias("_shortlist"))
+
+        matched = _join_by_cell_or_place(positions, self.reach, shortlists.drop("_overflow"), crowded, winners)
+        nearest = F.array_min(F.transform("_shortlist", self._scored))["entry"]["forecast"]
         return matched.select(*positions.columns, nearest.alias("forecast"))
 
-    def _shortlists(self, traffic: DataFrame) -> DataFrame:
-        """Per smallest cell and hour, the points that may be nearest to one of its positions.
+    def _scored(self, entry: Column) -> Column:
+        here, there = Point.of(), Point(entry["_latitude"], entry["_longitude"])
+        score = F.struct(manhattan_degrees(here, there).alias("distance"), entry.alias("entry"))
+        return F.when(self.reach.joins(here, there), score)
 
-        A point that reaches the whole footprint caps the distance that any of its positions needs to
-        look. Points that are farther than that cap from all of the footprint are dropped.
-        """
-        reach, least, greatest = self.reach, _least_gaps(), _greatest_gaps()
-        cap = F.min(F.when(reach.spans(*greatest), greatest[0] + greatest[1]))
-        may_win = reach.spans(*least) & (F.col("_cap").isNull() | (least[0] + least[1] <= F.col("_cap")))
+    def _cap(self) -> Column:
+        """Aggregate: a point that reaches the whole footprint caps how far any of its positions must look."""
+        greatest = _greatest_gaps()
+        return F.min(F.when(self.reach.spans(*greatest), greatest[0] + greatest[1]))
+
+    def _may_win(self) -> Column:
+        least = _least_gaps()
+        return self.reach.spans(*least) & (F.col("_cap").isNull() | (least[0] + least[1] <= F.col("_cap")))
 
-        def narrowed(pairs: DataFrame) -> DataFrame:
-            contenders = pairs.withColumn("_cap", cap.over(Window.partitionBy(*_CELL))).where(may_win)
-            return _anchored_in_cells(contenders, *self._PREFERENCE)
+    def _narrowed(self, pairs: DataFrame) -> DataFrame:
+        contenders = pairs.withColumn("_cap", self._cap().over(Window.partitionBy(*_CELL))).where(self._may_win())
+        return _anchored_in_cells(contenders, *self._PREFERENCE)
 
+    def _shortlists(self, places: DataFrame) -> DataFrame:
+        """Per first cell and hour, the points that may be nearest to one of its positions.
+
+        No list is longer than `LONGEST_SHORTLIST`: a crowded cell gets one `_overflow` row for each point.
+        """
         # A first cap from a footprint's own tile spares it most of the tiles around, and keeps all but
         # a few of the pairs out of the shuffle.
-        largest, *smaller = _footprints(traffic, reach, self.splits)
+        reach, corner = self.reach, Point(F.col("_south"), F.col("_west"))
         points = _points_by_tile(self.points, reach)
-        corner = Point(F.col("_south"), F.col("_west"))
-        at_home = _anchored_in_tile(largest, corner, reach).join(points, _ANCHOR, "left")
-        capped = at_home.groupBy(*_ANCHOR, *_CELL[1:], *_EDGES).agg(cap.alias("_cap"))
+        at_home = _anchored_in_tile(_footprints(places, reach, 0), corner, reach).join(points, _ANCHOR, "left")
+        capped = at_home.groupBy(*_ANCHOR, *_CELL[1:], *_EDGES).agg(self._cap().alias("_cap"))
         margin = F.least(F.col("_cap") + ROUNDING_MARGIN, F.lit(reach.degrees))
-        points = narrowed(_anchored_in_tiles_around(capped, margin, reach).join(points, _ANCHOR).where(may_win))
-        for footprints in smaller:
-            points = narrowed(_anchored_in_parent(footprints).join(points, _ANCHOR))
-        return points.groupBy(*_ANCHOR).agg(F.collect_list(F.struct(*self._PREFERENCE)).alias("_shortlist"))
+        pairs = _anchored_in_tiles_around(capped, margin, reach).join(points, _ANCHOR).where(self._may_win())
+
+        is_crowded = F.count("*").over(Window.partitionBy(*_ANCHOR)) > LONGEST_SHORTLIST
+        listed = self._narrowed(pairs).withColumn("_overflow", F.when(is_crowded, F.xxhash64(*Point.of("_"))))
+        shortlist = F.collect_list(F.struct(*self._PREFERENCE)).alias("_shortlist")
+        return listed.groupBy(*_ANCHOR, "_overflow").agg(shortlist)
 
 
 def band_maxima(
@@ -256,7 +285,6 @@ def band_maxima(
     for every position inside. Only points whose reach ends within the footprint stay apart.
     """
     usable = _usable(forecasts, reach)
-    splits = _splits_needed(usable, reach)
     maxima = [f"max_{name}" for name in measures]
     folded = [F.sum("candidate_count").alias("candidate_count"), *(F.max(name).alias(name) for name in maxima)]
 
@@ -269,18 +297,26 @@ def band_maxima(
 
     is_folded = F.col("_latitude").isNull()
     stays_apart = ~reach.spans(*_greatest_gaps())
-    points = _points_by_tile(hourly, reach)
-    largest, *smaller = _footprints(positions if traffic is None else traffic, reach, splits)
-    levels = [_anchored_in_tiles_around(largest, F.lit(reach.degrees), reach), *map(_anchored_in_parent, smaller)]
-    for footprints in levels:
-        pairs = footprints.join(points, _ANCHOR).where(is_folded | reach.spans(*_least_gaps()))
-        kept = [F.when(stays_apart, F.col(name)).alias(name) for name in ("_latitude", "_longitude")]
-        points = _anchored_in_cells(pairs, *kept, "candidate_count", *maxima)
-        points = points.groupBy(*_ANCHOR, "_latitude", "_longitude").agg(*folded)
 
-    same_cell = [index == F.col(name) for index, name in zip(_cell_of_position(reach.cell_degrees(splits)), _ANCHOR)]
-    matched = positions.join(points, [*same_cell, is_folded | reach.joins(Point.of(), Point.of("_"))], "left")
-    return matched.groupBy(*keys).agg(*folded).fillna(0, ["candidate_count"])
+    def narrowed(pairs: DataFrame) -> DataFrame:
+        kept = [F.when(stays_apart, F.col(name)).alias(name) for name in ("_latitude", "_longitude")]
+        in_reach = pairs.where(is_folded | reach.spans(*_least_gaps()))
+        points = _anchored_in_cells(in_reach, *kept, "candidate_count", *maxima)
+        return points.groupBy(*_ANCHOR, "_latitude", "_longitude").agg(*folded)
+
+    def summed(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+        counts = is_folded | reach.joins(Point.of(), Point.of("_"))
+        counting = pairs.withColumns({name: F.when(counts, F.col(name)) for name in ("candidate_count", *maxima)})
+        return counting.groupBy(*by).agg(*folded)
+
+    places = _places(positions if traffic is None else traffic)
+    footprints = _anchored_in_tiles_around(_footprints(places, reach, 0), F.lit(reach.degrees), reach)
+    points = materialize(narrowed(footprints.join(_points_by_tile(hourly, reach), _ANCHOR)))
+    sizes = points.groupBy(*_ANCHOR).count()
+    crowded = broadcast_if_small(sizes.where(F.col("count") > LONGEST_SHORTLIST).drop("count"))
+    by_place = None if crowded.isEmpty() else summed(_undecided_pairs(places, crowded, points, reach, narrowed), _PLACE)
+    matched = _join_by_cell_or_place(positions, reach, points, crowded, by_place)
+    return summed(matched, keys).fillna(0, ["candidate_count"])
 
 
 def band_join(positions: DataFrame, forecasts: DataFrame, reach: Reach = Reach()) -> DataFrame:
