@@ -195,6 +195,11 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def stored_files(warehouse, table):
+    """The files that a table is now made of."""
+    return set(warehouse.read(table).inputFiles())
+
+
 @contextmanager
 def settings(spark, changes):
     before = {key: spark.conf.get(key, None) for key in changes}

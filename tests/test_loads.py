@@ -20,6 +20,7 @@ from tests.support import (
 )
 from wakeline.plans import loads, merges
 from wakeline.schemas import RAW_TABLES
+from wakeline.steps.loading import append_table
 
 HEADER = "IMO Number,Reporting Period,Total CO₂ emissions [m tonnes]\n"
 MIDNIGHT = "2025-10-24T00:00:00Z"
@@ -49,6 +50,7 @@ def test_a_load_can_be_stopped_repeated_and_fed_nothing(spark, warehouse, table)
     with stopped_before_note(table):
         load(mixed, warehouse)
     assert [load(rows, warehouse).row_count for rows in (mixed, mixed, unusable)] == [2, 2, 0]
+    assert load(mixed, warehouse).rows.count() == 2
 
     stored = warehouse.read(table)
     assert stored.schema == RAW_TABLES[table]
@@ -56,7 +58,7 @@ def test_a_load_can_be_stopped_repeated_and_fed_nothing(spark, warehouse, table)
     assert table == "raw_registry" or stored.where("loaded_at IS NULL").isEmpty()
 
 
-def test_only_new_and_corrected_files_are_appended(spark, warehouse, caplog):
+def test_only_new_and_corrected_files_are_appended(spark, warehouse):
     first, corrected = delivered_file(1, HEADER + "1,2023,5"), delivered_file(1, HEADER + "1,2023,6")
     other = delivered_file(2, HEADER + "2,2022,7", "eu_mrv_2022.csv")
 
@@ -65,12 +67,49 @@ def test_only_new_and_corrected_files_are_appended(spark, warehouse, caplog):
         return outcome.written, outcome.already_stored, outcome.failed_inputs
 
     assert load(first, *UNUSABLE["raw_emissions"]) == (1, 0, 1)
-    assert "file_id 9: UnicodeDecodeError in eu_mrv_2024.csv" in caplog.text
+    ((file_id, reason),) = tuples(warehouse.read("raw_emissions_failures"))
+    assert file_id == 9 and reason.startswith("UnicodeDecodeError in eu_mrv_2024.csv")
     assert load(first, other) == (1, 1, 0)
     assert load(corrected, other) == (1, 1, 0)
     assert sorted(tuples(warehouse.read("raw_emissions"), "total_co2_emissions_mt")) == [(5,), (6,), (7,)]
 
 
+def test_every_failed_input_is_listed_once(spark, warehouse):
+    responses = input_table(spark, "forecast_responses", [response(number, {"never": 1.0}) for number in range(25)])
+    assert [loads.load_weather(responses, warehouse).failed_inputs for _ in range(2)] == [25, 25]
+    assert sorted(tuples(warehouse.read("raw_weather_failures"))) == [(number, "bad_time") for number in range(25)]
+
+
+def test_appending_takes_a_second_delivery_and_skips_an_empty_one(spark, warehouse, tmp_path):
+    data_dir = dataset(tmp_path / "data")
+    assert append_table(spark, data_dir, warehouse.root).isEmpty() and not warehouse.has("raw_emissions")
+    for new, expected in (([report("1")] * 2, "11"), ([report("2")], "112"), ([], "112")):
+        land(data_dir, "raw_emissions", new)
+        assert sorted(tuples(append_table(spark, data_dir, warehouse.root), "imo_number")) == list(zip(expected))
+    assert warehouse.append_table("raw_emissions").writes == 2
+    assert START not in {time for (time,) in tuples(warehouse.read("raw_emissions"), "loaded_at")}
+
+
+def test_a_reload_of_fewer_files_drops_the_rows_of_the_others(spark, warehouse, tmp_path):
+    one, other = delivered_file(1, HEADER + "1,2023,10"), delivered_file(2, HEADER + "2,2023,20", folder="autumn")
+    for number, (files, expected) in enumerate([([one, other], (2, 30)), ([one], (1, 10)), ([one, other], (2, 30))]):
+        data_dir = dataset(tmp_path / str(number), emission_files=files)
+        years = merges.reload_emission_years(spark, data_dir, warehouse.root)
+        assert tuples(years, "row_count", "total_co2_mt") == [expected]
+
+
+def test_the_highest_file_wins_and_actions_speak_of_the_latest_delivery(spark, warehouse, tmp_path):
+    def after(*files):
+        data_dir = dataset(tmp_path / "-".join(str(file["file_id"]) for file in files), emission_files=files)
+        merged = merges.upsert_emissions(spark, data_dir, warehouse.root)
+        return sorted(tuples(merged, "total_co2_emissions_mt", "merge_action"))
+
+    low, high = delivered_file(2, HEADER + "1,2023,2", folder="autumn"), delivered_file(5, HEADER + "1,2023,5")
+    assert after(high) == [(5, "inserted")]
+    assert after(low, high) == [(5, "updated")]
+    assert after(delivered_file(7, HEADER + "1,2024,7")) == [(5, "kept"), (7, "inserted")]
+
+
 @pytest.fixture
 def data_dir(tmp_path):
     forecast = {"latitude": 60.5, "longitude": 5.0, "forecast_time": START, "wave_height_m": 9.0}
@@ -120,8 +159,8 @@ MERGES = {
 @pytest.mark.parametrize("table", MERGES)
 def test_a_merge_can_be_stopped_and_repeated(spark, data_dir, warehouse, table):
     job, columns, expected = MERGES[table]
-    for _ in ("before the merge counts", "before it is known to be copied in"):
-        with stopped_before_note(table, skip=1):
+    for notes_written in (0, 1):
+        with stopped_before_note(table, skip=notes_written):
             job(spark, data_dir, warehouse.root)
     assert_same_rows(job(spark, data_dir, warehouse.root).select(*columns), expected)
     stored = tuples(warehouse.read(table))

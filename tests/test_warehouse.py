@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, frame, stopped_before_note, tuples
-from wakeline.sinks.warehouse import Table
+from tests.support import assert_same_rows, at, frame, stopped_before_note, stored_files, tuples
+from wakeline.sinks import warehouse as warehouse_module
 
 COLUMNS = "day timestamp_ntz, hits bigint"
 MONDAY, TUESDAY = at(days=3), at(days=4)
@@ -27,7 +27,7 @@ def test_replacing_drops_partitions_that_are_gone(spark, warehouse):
     table = warehouse.table("sums", "day")
     table.replace(frame(spark, COLUMNS, [(MONDAY, 1), (TUESDAY, 2), (None, 3)]))
     assert tuples(table.replace(frame(spark, COLUMNS, [(TUESDAY, 5)]))) == [(TUESDAY, 5)]
-    assert spark.read.parquet(table.path).count() == 1
+    assert len(warehouse.superseded_folders()) == 3
     emptied = table.replace(frame(spark, COLUMNS, []))
     assert emptied.isEmpty() and emptied.dtypes == [("day", "timestamp_ntz"), ("hits", "bigint")]
 
@@ -45,17 +45,16 @@ def test_a_failing_replacement_keeps_the_old_rows(spark, warehouse, partition_by
 
 def test_a_merge_leaves_the_files_of_other_partitions_alone(warehouse):
     def files(day):
-        return set(Path(warehouse.path("sums")).glob(f"day={day:%Y-%m-%d}*/*.parquet"))
+        return {file for file in stored_files(warehouse, "sums") if f"day={day:%Y-%m-%d}" in file}
 
     deliver(warehouse, 1, [(MONDAY, 1), (TUESDAY, 1), (None, 1)])
     monday, tuesday = files(MONDAY), files(TUESDAY)
     deliver(warehouse, 2, [(TUESDAY, 1), (None, 4)])
-    assert files(MONDAY) == monday and files(TUESDAY) != tuesday
+    assert monday and files(MONDAY) == monday and files(TUESDAY) != tuesday
     assert_same_rows(warehouse.read("sums"), [(MONDAY, 1), (TUESDAY, 2), (None, 5)])
-    assert not list(Path(warehouse.root).glob("_log/sums/staged-*"))
 
 
-@pytest.mark.parametrize("notes_written", [0, 1, 2])
+@pytest.mark.parametrize("notes_written", [0, 1])
 def test_a_stop_at_any_point_loses_and_doubles_nothing(warehouse, notes_written):
     def deliver_both():
         deliver(warehouse, 1, [(MONDAY, 1)])
@@ -67,23 +66,54 @@ def test_a_stop_at_any_point_loses_and_doubles_nothing(warehouse, notes_written)
     assert_same_rows(warehouse.read("sums"), [(MONDAY, 11), (TUESDAY, 20)])
 
 
-def test_a_partition_lost_halfway_through_its_replacement_comes_back(spark, warehouse, monkeypatch):
-    def drop_and_die(table):
-        frame(spark, COLUMNS, []).write.mode("overwrite").partitionBy("day").parquet(table.path)
-        raise RuntimeError("stopped")
+def test_readers_see_all_old_or_all_new_rows(spark, warehouse):
+    old, new = [(MONDAY, 1), (None, 2)], [(MONDAY, 10), (TUESDAY, 20)]
+    began_earlier = warehouse.table("sums", "day").replace(frame(spark, COLUMNS, old))
+    with stopped_before_note("sums"):
+        warehouse.table("sums", "day").replace(frame(spark, COLUMNS, [(at(days=9), 0), *new]))
+    assert_same_rows(warehouse.read("sums"), old)
+    assert warehouse.superseded_folders() == []
 
-    deliver(warehouse, 1, [(MONDAY, 1)])
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(Table, "_copy_in", drop_and_die)
-        deliver(warehouse, 2, [(MONDAY, 10)])
-    assert tuples(warehouse.table("sums", "day").read()) == [(MONDAY, 11)]
+    warehouse.table("sums", "day").replace(frame(spark, COLUMNS, new))
+    assert_same_rows(warehouse.read("sums"), new)
+    assert_same_rows(began_earlier, old)
+    assert spark.read.parquet(warehouse.path("sums")).count() == len(old + new)
+
+
+def test_a_long_run_removes_only_what_it_wrote_and_replaced_itself(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "GRACE_SECONDS", 0)
+    warehouse.table("sums").replace(frame(spark, COLUMNS, [(MONDAY, 0)]))
+    table = warehouse.table("sums")
+    for hits in range(1, 6):
+        table.replace(frame(spark, COLUMNS, [(MONDAY, hits)]))
+        assert warehouse.table("sums").writes == hits + 1
+    assert sorted(tuples(spark.read.parquet(table.path), "hits")) == [(0,), (4,), (5,)]
+
+
+def test_receipts_are_compacted_and_read_by_the_hour(spark, warehouse):
+    table = warehouse.append_table("log")
+    for row in [(MONDAY, 1), (MONDAY, 2), (at(days=3, hours=5), 3), (TUESDAY, 4)]:
+        table.append(frame(spark, COLUMNS, [row]), frame(spark, COLUMNS, [row]))
+    receipts = table.receipts(frame(spark, COLUMNS, [(MONDAY, 9), (TUESDAY, 9)]))
+    assert sorted(tuples(receipts, "hits")) == [(1,), (2,), (4,)]
+    assert len(receipts.inputFiles()) == 2
+
+
+def test_an_append_counts_once_its_note_is_written(spark, warehouse, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse_module.AppendTable, "_publish", lambda table: None)
+        warehouse.append_table("log").append(frame(spark, COLUMNS, [(MONDAY, 1)]))
+    assert tuples(warehouse.read("log")) == [(MONDAY, 1)]
+    assert tuples(warehouse.append_table("log").read()) == [(MONDAY, 1)]
+    assert spark.read.parquet(warehouse.path("log")).count() == 1
 
 
 def test_an_unfinished_append_is_invisible_and_written_over(spark, warehouse):
     warehouse.append_table("log").append(frame(spark, COLUMNS, [(MONDAY, 1)]))
     with stopped_before_note("log"):
         warehouse.append_table("log").append(frame(spark, COLUMNS, [(MONDAY, 2)]))
-    assert tuples(warehouse.read("log")) == [(MONDAY, 1)]
+    as_a_stream_lists_it = spark.read.option("recursiveFileLookup", True).parquet(warehouse.path("log"))
+    assert tuples(warehouse.read("log")) == tuples(as_a_stream_lists_it) == [(MONDAY, 1)]
     warehouse.append_table("log").append(frame(spark, COLUMNS, [(MONDAY, 3)]))
     assert_same_rows(warehouse.read("log"), [(MONDAY, 1), (MONDAY, 3)])
 

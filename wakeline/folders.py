@@ -22,6 +22,10 @@ class Folder:
     def _matches(self, pattern: str):
         return self._files.globStatus(self._child(pattern)) or []
 
+    def has(self, name: str) -> bool:
+        """Whether a child exists."""
+        return self._files.exists(self._child(name))
+
     def count(self, pattern: str) -> int:
         """The number of children whose names fit a glob pattern."""
         return len(self._matches(pattern))
@@ -42,16 +46,29 @@ class Folder:
         finally:
             stream.close()
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._files.mkdirs(self._path_type(self.path))
+
+    def move(self, name: str, path: str) -> None:
+        """Give a child a new path, which must not exist yet."""
+        target = self._path_type(path)
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(f"another writer has created {path}")
+
+    def remove(self, name: str) -> None:
+        """Remove a child that the caller has made itself."""
+        self._files.delete(self._child(name), True)
+
     def create_json(self, name: str, content: dict) -> None:
         """Create a small JSON file, which appears whole or not at all. It must not exist yet."""
-        draft, target = self._child(f"{uuid.uuid4().hex}.draft"), self._child(name)
-        stream = self._files.create(draft)
+        draft = f"{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft))
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"another writer has created {self.path}/{name}")
+        self.move(draft, f"{self.path}/{name}")
 
     @contextmanager
     def work_folder(self, purpose: str) -> Iterator[str]:
@@ -59,4 +76,4 @@ class Folder:
         name = f"{purpose}-{uuid.uuid4().hex}"
         self._files.mkdirs(self._child(name))
         yield name
-        self._files.delete(self._child(name), True)
+        self.remove(name)

@@ -1,7 +1,8 @@
 """Loads: the four deliveries into the four raw tables.
 
 Reports and positions accumulate; the forecast and the registry are replaced by each new edition. A
-delivery is parsed in full before a table is touched, and one without rows changes nothing.
+delivery is parsed in full before a table is touched, and one without rows changes nothing. Every file or
+response that cannot be used is listed, with the reason, in the table `<raw table>_failures`.
 """
 
 import logging
@@ -28,16 +29,13 @@ log = logging.getLogger(__name__)
 FILE_IDENTITY = ["folder", "file_name", "digest"]
 MESSAGE_IDENTITY = ["received_at", "seq"]
 
-# The log names this many failed inputs of a load; the audits list them all.
-FAILURES_LOGGED = 20
-
 
 @dataclass(frozen=True)
 class Load:
     """The outcome of loading one delivery."""
 
     rows: DataFrame
-    """The rows that this run wrote, with their origin in the delivery."""
+    """The rows of the delivery with their origin in it, whether this run or an earlier one wrote them."""
     written: int
     already_stored: int = 0
     """Rows of the delivery that an earlier run had written."""
@@ -61,13 +59,16 @@ def with_digest(files: DataFrame) -> DataFrame:
     return files.withColumn("digest", F.sha2("content", 256))
 
 
-def _take_stock(inputs: DataFrame, name: str, problem: Column, row_count: Column) -> tuple[int, int]:
-    """Count the rows of the sound inputs and the inputs with a problem, and log the latter."""
+def _take_stock(
+    warehouse: Warehouse, raw_table: str, inputs: DataFrame, name: str, problem: Column, row_count: Column
+) -> tuple[int, int]:
+    """Count the rows of the sound inputs and the inputs with a problem, and list the latter."""
     sound_rows = F.coalesce(F.sum(F.when(problem.isNull(), row_count)), F.lit(0))
     rows, failed = inputs.agg(sound_rows, F.count(problem)).first()
     if failed:
-        examples = inputs.where(problem.isNotNull()).select(name, problem).orderBy(name).take(FAILURES_LOGGED)
-        log.warning("Skipped %d inputs: %s", failed, "; ".join(f"{name} {key}: {reason}" for key, reason in examples))
+        failures = warehouse.append_table(f"{raw_table}_failures")
+        failures.append_missing(inputs.where(problem.isNotNull()).select(name, problem.alias("reason")))
+        log.warning("Skipped %d inputs, which are listed in %s", failed, failures.path)
     return rows, failed
 
 
@@ -76,18 +77,18 @@ def load_emissions(files: DataFrame, warehouse: Warehouse, years: Sequence[int]
     table = warehouse.append_table("raw_emissions")
     chosen = with_digest(choose_files(files, years))
     already_stored = 0
-    if (receipts := table.receipts()) is not None:
+    if (receipts := table.receipts(chosen.select(*FILE_IDENTITY))) is not None:
         already_stored = receipts.join(chosen, FILE_IDENTITY, "semi").agg(F.sum("row_count")).first()[0] or 0
 
     pending = table.unseen(chosen, FILE_IDENTITY)
     chunks = materialize(decode_reports(pending))
     summaries = file_summaries(chunks)
-    written, failed = _take_stock(summaries, "file_id", F.col("problem"), F.col("row_count"))
+    written, failed = _take_stock(warehouse, table.name, summaries, "file_id", F.col("problem"), F.col("row_count"))
     rows = report_rows(chunks)
     if written:
         receipts = pending.join(summaries, "file_id").select(*FILE_IDENTITY, "row_count", "problem")
         table.append(as_stored(rows, table.name), receipts)
-    return Load(rows, written, already_stored, failed)
+    return Load(report_rows(decode_reports(chosen)) if already_stored else rows, written, already_stored, failed)
 
 
 def load_positions(messages: DataFrame, warehouse: Warehouse, subscription: Subscription = Subscription()) -> Load:
@@ -95,21 +96,20 @@ def load_positions(messages: DataFrame, warehouse: Warehouse, subscription: Subs
     table = warehouse.append_table("raw_positions")
     rows = materialize(last_per_second(parse_messages(messages, subscription)))
     delivered, vessel_count = rows.agg(F.count("*"), F.count_distinct("mmsi")).first()
-    written = delivered
-    if table.receipts() is not None:
-        rows = materialize(table.unseen(rows, MESSAGE_IDENTITY))
-        written = rows.count()
+    new, written = rows, delivered
+    if table.exists():
+        new = materialize(table.unseen(rows, MESSAGE_IDENTITY))
+        written = new.count()
     if written:
-        table.append(as_stored(rows, table.name), rows.select(*MESSAGE_IDENTITY))
+        table.append(as_stored(new, table.name), new.select(*MESSAGE_IDENTITY))
     return Load(rows, written, delivered - written, vessel_count=vessel_count)
 
 
 def load_weather(responses: DataFrame, warehouse: Warehouse) -> Load:
     """Replace `raw_weather` with the entries of the usable responses."""
     classified = materialize(classify_responses(responses))
-    written, failed = _take_stock(
-        classified, "response_id", F.nullif(F.col("outcome"), F.lit(LOADED)), F.size("entries")
-    )
+    problem = F.nullif(F.col("outcome"), F.lit(LOADED))
+    written, failed = _take_stock(warehouse, "raw_weather", classified, "response_id", problem, F.size("entries"))
     rows = forecast_rows(classified).drop("fetched_at")
     if written:
         warehouse.table("raw_weather").replace(as_stored(rows, "raw_weather"))
@@ -119,7 +119,8 @@ def load_weather(responses: DataFrame, warehouse: Warehouse) -> Load:
 def load_registry(files: DataFrame, warehouse: Warehouse) -> Load:
     """Replace `raw_registry` with the rows of all readable files."""
     chunks = materialize(decode_registry(files))
-    written, failed = _take_stock(file_summaries(chunks), "file_id", F.col("problem"), F.col("row_count"))
+    summaries = file_summaries(chunks)
+    written, failed = _take_stock(warehouse, "raw_registry", summaries, "file_id", F.col("problem"), F.col("row_count"))
     rows = registry_rows(chunks)
     if written:
         warehouse.table("raw_registry").replace(as_stored(rows, "raw_registry"))
@@ -138,7 +139,7 @@ LOADS = {
 def ingest_emissions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, years: Sequence[int] = DEFAULT_YEARS
 ) -> DataFrame:
-    """Load the delivered report files, CSV or workbook, and return the rows appended."""
+    """Load the delivered report files, CSV or workbook, and return their rows."""
     files = read_delivery(spark, data_dir, "emission_files")
     return load_emissions(files, Warehouse(spark, warehouse_dir), years).rows
 
@@ -146,7 +147,7 @@ def ingest_emissions(
 def ingest_positions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, subscription: Subscription = Subscription()
 ) -> DataFrame:
-    """Load the landed feed messages and return the positions appended."""
+    """Load the landed feed messages and return their positions."""
     messages = read_delivery(spark, data_dir, "ais_messages")
     return load_positions(messages, Warehouse(spark, warehouse_dir), subscription).rows
 

@@ -1,5 +1,7 @@
 """The four marts that the reports are served from."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,12 @@ VOYAGE_WEATHER = ["wave_height_m", "wind_speed_ms", "wind_speed_knots", "sea_sta
 # Of conflicting forecasts for one point and time, the one that is lowest in these counts.
 FORECAST_TIE_BREAK = ["wave_height_m", "wind_speed_ms", "water_temperature_c"]
 
-# The large marts are laid out by the column that reports filter them on.
-MART_PARTITIONS = {"vessel_efficiency": "reporting_period", "vessel_voyages": "voyage_date"}
+# The large marts are partitioned by time and sorted by vessel, which is what reports filter them on.
+MART_LAYOUTS = {
+    "vessel_efficiency": {"partition_by": "reporting_period", "sort_by": ["imo_number"]},
+    "vessel_voyages": {"partition_by": "voyage_date", "sort_by": ["imo_number"]},
+}
+FLEET_MEDIAN = "median_co2_kg_per_nm"
 
 
 def enrich_with_registry(emissions: DataFrame, registry: DataFrame) -> DataFrame:
@@ -115,32 +121,39 @@ def sailed(efficiency: DataFrame) -> DataFrame:
     return efficiency.where(F.col("distance_travelled_nm") > 0)
 
 
-def build_fleet_overview(efficiency: DataFrame) -> DataFrame:
-    """Vessel counts, totals and unweighted mean intensities per ship type, hull type and year."""
-    reports = sailed(efficiency)
-    co2, median = F.col("total_co2_emissions_mt"), "median_co2_kg_per_nm"
+def build_fleet_overview(efficiency: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+    """Vessel counts, totals and unweighted mean intensities per ship type, hull type and year.
+
+    `only` restricts the measures; it must name `vessel_count` and `avg_co2_kg_per_nm`.
+    """
+    reports, co2 = sailed(efficiency), F.col("total_co2_emissions_mt")
     # Distinct counts repeat each row once per count, so they are kept apart from the many other measures.
-    counts = reports.groupBy(*FLEET_GROUP).agg(
-        distinct_vessels().alias("vessel_count"),
-        distinct_vessels(where="is_registry_design").alias("registry_vessel_count"),
-        distinct_vessels(where="has_x_bow").alias("x_bow_vessel_count"),
-    )
-    totals = reports.groupBy(*FLEET_GROUP).agg(
-        rounded_sum(co2, 0).alias("total_co2_mt"),
-        rounded_mean(co2, 1).alias("avg_co2_per_vessel_mt"),
-        rounded_mean(F.col("co2_kg_per_nm"), 2).alias("avg_co2_kg_per_nm"),
-        rounded_sum(F.col("total_fuel_consumption_mt"), 0).alias("total_fuel_mt"),
-        rounded_mean(F.col("fuel_kg_per_nm"), 2).alias("avg_fuel_kg_per_nm"),
-        rounded_sum(F.col("distance_travelled_nm"), 0).alias("total_distance_nm"),
-        rounded_mean(F.col("average_speed_knots"), 1).alias("avg_speed_knots"),
-        rounded_sum(F.col("time_at_sea_hours"), 0).alias("total_time_at_sea_hours"),
-        rounded_mean(F.col("eeoi"), 6).alias("avg_eeoi"),
-        rounded_mean(F.col("efficiency_rank_pct"), 3).alias("avg_efficiency_rank"),
-    )
-    overview = join_groups(counts, totals, FLEET_GROUP)
+    counts = {
+        "vessel_count": distinct_vessels(),
+        "registry_vessel_count": distinct_vessels(where="is_registry_design"),
+        "x_bow_vessel_count": distinct_vessels(where="has_x_bow"),
+    }
+    totals = {
+        "total_co2_mt": rounded_sum(co2, 0),
+        "avg_co2_per_vessel_mt": rounded_mean(co2, 1),
+        "avg_co2_kg_per_nm": rounded_mean(F.col("co2_kg_per_nm"), 2),
+        "total_fuel_mt": rounded_sum(F.col("total_fuel_consumption_mt"), 0),
+        "avg_fuel_kg_per_nm": rounded_mean(F.col("fuel_kg_per_nm"), 2),
+        "total_distance_nm": rounded_sum(F.col("distance_travelled_nm"), 0),
+        "avg_speed_knots": rounded_mean(F.col("average_speed_knots"), 1),
+        "total_time_at_sea_hours": rounded_sum(F.col("time_at_sea_hours"), 0),
+        "avg_eeoi": rounded_mean(F.col("eeoi"), 6),
+        "avg_efficiency_rank": rounded_mean(F.col("efficiency_rank_pct"), 3),
+    }
+
+    def aggregated(measures: dict) -> DataFrame:
+        wanted = (measure.alias(name) for name, measure in measures.items() if only is None or name in only)
+        return reports.groupBy(*FLEET_GROUP).agg(*wanted)
+
+    overview = join_groups(aggregated(counts), aggregated(totals), FLEET_GROUP)
     columns = overview.columns
-    columns.insert(columns.index("avg_co2_kg_per_nm") + 1, median)
-    medians = group_median(reports, FLEET_GROUP, "co2_kg_per_nm", 2, median)
+    columns.insert(columns.index("avg_co2_kg_per_nm") + 1, FLEET_MEDIAN)
+    medians = group_median(reports, FLEET_GROUP, "co2_kg_per_nm", 2, FLEET_MEDIAN)
     return join_groups(overview, medians, FLEET_GROUP, "left").select(*columns)
 
 
@@ -187,7 +200,7 @@ def build_weather_conditions(weather: DataFrame) -> DataFrame:
 
 def store_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Replace a mart table in full and return it as stored."""
-    return warehouse.table(name, MART_PARTITIONS.get(name)).replace(rows)
+    return warehouse.table(name, **MART_LAYOUTS.get(name, {})).replace(rows)
 
 
 def derive_designs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +226,8 @@ def derive_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_fleet_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the fleet mart, straight from the raw tables."""
-    return build_fleet_overview(materialize(sailed(derive_efficiency(spark, data_dir))))
+    unused = "vessel_name", "design_type", "ship_category", "deadweight_tonnes", "gross_tonnage", "co2_g_per_dwt_nm"
+    return build_fleet_overview(materialize(sailed(derive_efficiency(spark, data_dir)).drop(*unused)))
 
 
 def vessel_efficiency(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,17 @@
 """Incremental upkeep: deliveries merged into stored tables without rebuilding them.
 
 Each table is partitioned by year or day, and a merge rewrites only the partitions that its delivery
-touches. The delivery's receipts are committed together with the rows, so one that has been applied
-is recognised and changes nothing. On its first run, each job starts its table from the raw one.
+touches. What identifies the delivery is committed together with the rows, so repeating it changes
+nothing. On its first run, each job starts its table from the raw one.
+
+`merge_action` speaks of the latest delivery that was merged: a row is `inserted` or `updated` only if
+that delivery brought it, and `kept` otherwise.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import MINUTE, slot_index, time_bucket
@@ -45,16 +48,21 @@ STORED_REPORT_VERSION = [
     "ship_type",
 ]
 
-# How a row got into a merged table: from the start, under a new key, or in place of another row.
+# What a delivery did to a row: nothing, add it under a new key, or put it in place of another.
 KEPT, INSERTED, UPDATED = "kept", "inserted", "updated"
 
 
 def _as_kept(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("merge_action", F.lit(KEPT))
+    return rows.withColumns({"merge_action": F.lit(KEPT), "merged_in": F.lit(0)})
+
 
+def _as_new(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.withColumns({"merge_action": F.lit(None).cast("string"), "merged_in": F.lit(table.writes)})
 
-def _as_new(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("merge_action", F.lit(None).cast("string"))
+
+def _latest_action(table: Table) -> Column:
+    is_latest = F.col("merged_in") == table.writes - 1
+    return F.when(is_latest, F.col("merge_action")).otherwise(KEPT).alias("merge_action")
 
 
 def _resolve_upsert(rows: DataFrame, keys: Sequence[str], versions: Sequence[str] = ()) -> DataFrame:
@@ -65,36 +73,33 @@ def _resolve_upsert(rows: DataFrame, keys: Sequence[str], versions: Sequence[str
     return rows.withColumns({"merge_action": outcome, "_place": place}).where(F.col("_place") == 1).drop("_place")
 
 
-def _set_aside(table: AppendTable, rows: DataFrame) -> None:
-    """Add rows that cannot be merged to a table for people to look at, unless it holds them already."""
-    unlisted = rows.exceptAll(table.read()) if table.exists() else rows
-    if not unlisted.isEmpty():
-        table.append(unlisted)
+def _delivery_name(files: DataFrame) -> str:
+    """A checksum that changes when any file is added, left out, renumbered or corrected."""
+    checksum = F.xxhash64("file_id", "folder", "file_name", "content").cast("decimal(38,0)")
+    return str(files.agg(F.sum(checksum)).first()[0])
 
 
 def replace_years(table: Table, rejects: AppendTable, files: DataFrame) -> list[int]:
     """Put the reports in the files in place of all stored ones of their years, and name those years."""
     delivered = report_rows(materialize(decode_reports(files)))
     dated = as_stored(delivered.where(all_present("reporting_period")), "raw_emissions")
-    years = table.partitions_of(dated)
-    _set_aside(rejects, delivered.where(~all_present("reporting_period")))
-    receipts = table.unseen(with_digest(files).select(*FILE_IDENTITY), FILE_IDENTITY)
-    if years and not receipts.isEmpty():
-        table.replace_partitions(years, dated, receipts)
+    years, delivery = table.partitions_of(dated), _delivery_name(files)
+    rejects.append_missing(delivered.where(~all_present("reporting_period")))
+    if years and delivery != table.delivery:
+        table.replace_partitions(years, dated, delivery=delivery)
     return sorted(map(int, years))
 
 
 def merge_reports(table: Table, rejects: AppendTable, files: DataFrame) -> None:
-    """Merge report files into a table of one row per vessel and year. The last delivered row wins."""
-    pending = table.unseen(with_digest(files), FILE_IDENTITY)
-    delivered = report_rows(materialize(decode_reports(pending)))
-    _set_aside(rejects, delivered.where(~all_present(*REPORT_KEY)))
+    """Merge report files into a table of one row per vessel and year. The delivery's last row wins."""
+    delivery = _delivery_name(files)
+    if delivery == table.delivery:
+        return
+    delivered = report_rows(materialize(decode_reports(files)))
+    rejects.append_missing(delivered.where(~all_present(*REPORT_KEY)))
     newest = latest_per_key(delivered.where(all_present(*REPORT_KEY)), REPORT_KEY, ["file_id", "row_no"])
-    table.merge(
-        _as_new(as_stored(newest, "raw_emissions")),
-        partial(_resolve_upsert, keys=REPORT_KEY),
-        pending.select(*FILE_IDENTITY),
-    )
+    new = _as_new(as_stored(newest, "raw_emissions"), table)
+    table.merge(new, partial(_resolve_upsert, keys=REPORT_KEY), delivery=delivery)
 
 
 def minute_rows(raw_positions: DataFrame) -> DataFrame:
@@ -108,7 +113,7 @@ def merge_messages(table: Table, messages: DataFrame, subscription: Subscription
     """Merge feed messages into a table of one row per vessel and minute. The newest position wins."""
     pending = materialize(table.unseen(parse_messages(messages, subscription), MESSAGE_IDENTITY))
     table.merge(
-        _as_new(minute_rows(as_stored(pending, "raw_positions"))),
+        _as_new(minute_rows(as_stored(pending, "raw_positions")), table),
         partial(_resolve_upsert, keys=MINUTE_KEY, versions=["received_at"]),
         pending.select(*MESSAGE_IDENTITY).distinct(),
     )
@@ -200,7 +205,7 @@ def upsert_emissions(
     table = warehouse.table("current_emissions", "reporting_period")
     if not table.exists():
         stored = read_table(spark, data_dir, "raw_emissions")
-        _set_aside(warehouse.append_table("stored_reports_without_key"), stored.where(~all_present(*REPORT_KEY)))
+        warehouse.append_table("stored_reports_without_key").append_missing(stored.where(~all_present(*REPORT_KEY)))
         keyed = stored.where(all_present(*REPORT_KEY))
         table.replace(_as_kept(latest_per_key(keyed, REPORT_KEY, STORED_REPORT_VERSION)))
     files = choose_files(read_delivery(spark, data_dir, "emission_files"), years)
@@ -212,7 +217,7 @@ def upsert_emissions(
         "total_co2_emissions_mt",
         "a_total_fuel_consumption_mt",
         "distance_travelled_nm",
-        "merge_action",
+        _latest_action(table),
     )
 
 
@@ -233,7 +238,7 @@ def merge_new_positions(
         "longitude",
         "speed_knots",
         "destination",
-        "merge_action",
+        _latest_action(table),
     )
 
 

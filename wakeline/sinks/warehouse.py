@@ -1,21 +1,24 @@
-"""A folder of Parquet tables whose writes can be stopped and repeated.
+"""A folder of Parquet tables whose writes can be stopped and repeated, and that stay readable meanwhile.
 
-`<root>/<table>` is an ordinary Parquet folder, written by Spark's own writer and readable by any tool.
-That writer alone cannot say whether a stopped job got through, and it may stop between dropping a
-partition and filling it. So `<root>/_log/<table>` keeps a numbered note for each finished write, and
-the *receipts* of that write: the identities of the files, messages or documents that it took in.
+Spark's writer alone cannot say whether a stopped job got through, and it drops old rows before the new
+ones are in. So every write goes to a folder of its own, `<root>/<table>/write_no=<n>`, and counts from the
+moment that its note `<root>/_log/<table>/<n>.json` appears. The note names the folders that now make up
+the table, and those of its *receipts*: the identities of the files, messages or documents taken in.
 
 One job at a time may write a table.
 """
 
-from collections.abc import Callable, Sequence
+import time
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from wakeline.folders import Folder
+from wakeline.functions.times import HOUR, slot_index
 from wakeline.session import cached, fresh_folder, no_rows, prepare
 
 # The name that Spark gives the partition of null values.
@@ -24,191 +27,253 @@ WRITE_NUMBER = "write_no"
 CLAIM = "claim"
 # Rows for no more partitions than this make few enough files without a shuffle by partition.
 FEW_PARTITIONS = 4
+# Receipts are shelved by the hour of their first column or, if that is no time, by its hash.
+SHELF, HASHED_SHELVES = "shelf", 8
+# How long a running job keeps what it has written and since replaced, for readers that began earlier.
+GRACE_SECONDS = 6 * HOUR
 
 PartitionValue = str | None
 
 
+def _value_of(folder: str) -> PartitionValue:
+    value = unquote(folder.rpartition("=")[2])
+    return None if value == NULL_PARTITION else value
+
+
+def _holding(folders: Iterable[str], values: Iterable[PartitionValue]) -> list[str]:
+    wanted = set(values)
+    return [folder for folder in folders if _value_of(folder) in wanted]
+
+
+def _distinct_values(rows: DataFrame, value: Column) -> list[PartitionValue]:
+    return [text for (text,) in rows.select(value.alias("value")).distinct().selectExpr("string(value)").collect()]
+
+
+def _shelf(receipts: DataFrame) -> Column:
+    first = receipts.schema[0]
+    if first.dataType == TimestampNTZType():
+        return slot_index(F.col(first.name), HOUR)
+    return F.pmod(F.xxhash64(first.name), F.lit(HASHED_SHELVES))
+
+
 class StoredTable:
-    """What all tables share: a Parquet folder, the notes of finished writes and their receipts."""
+    """What all tables share: the note of the last finished write, and the receipts."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
         self.name = name
         self.path = f"{root}/{name}"
-        self.partition_by = partition_by
-        self._log = Folder(spark, f"{root}/_log/{name}")
-        self._writes = self._log.count("*.json")
-        self._note = self._log.read_json(f"{self._writes - 1}.json") if self._writes else {}
+        self._rows, self._log = Folder(spark, self.path), Folder(spark, f"{root}/_log/{name}")
+        self.writes = self._count_notes()
+        self._note = self._log.read_json(f"{self.writes - 1}.json") if self.writes else {}
+        self._own_folders: dict[tuple[Folder, str], float] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._writes > 0
+        return self.writes > 0
 
     def read(self) -> DataFrame:
-        """The stored rows, with the columns in the order and types in which they were written."""
+        """The rows of the last finished write, with the columns in the order and types it gave them."""
         if not self.exists():
             raise FileNotFoundError(f"the table {self.path} has not been written yet")
-        if self._note.get("appended"):
-            return self._read_finished(self.path, self._schema())
-        return self.spark.read.schema(self._schema()).parquet(self.path).selectExpr(*self._schema().names)
-
-    def receipts(self) -> DataFrame | None:
-        """The receipts of all finished writes, or None if there are none."""
-        if "receipt_schema" not in self._note:
+        if "folders" in self._note:
+            return self._read(self._rows, self._note["folders"])
+        rows, incoming = self._read(self._rows, [""]), self._incoming(self.writes - 1)
+        if self._log.has(incoming):
+            return rows.union(self._read(Folder(self.spark, f"{self._log.path}/{incoming}"), [""]))
+        return rows
+
+    def receipts(self, like: DataFrame) -> DataFrame | None:
+        """The receipts on the shelves where those of `like` belong, or None if the table has none at all."""
+        if "receipts" not in self._note:
             return None
-        return self._read_finished(f"{self._log.path}/receipts", self._schema("receipt_schema"))
+        folders = _holding(self._note["receipts"], _distinct_values(like, _shelf(like)))
+        return self._read(self._log, folders, "receipt_schema")
 
     def unseen(self, inputs: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """The inputs for which the table holds no receipt.
-
-        Only receipts within the inputs' range of the first identity column are read, so put a time or
-        an arrival number first. Identities must not be null.
-        """
-        receipts = self.receipts()
-        if receipts is None:
-            return inputs
-        leading, data_type = F.col(identity[0]), inputs.schema[identity[0]].dataType
-        bounds = inputs.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
-        in_range = receipts.where(leading.between(*(F.lit(bound).cast(data_type) for bound in bounds)))
-        return inputs.join(in_range, list(identity), "anti").select(*inputs.columns)
-
-    def _schema(self, key: str = "schema") -> StructType:
-        return StructType.fromJson(self._note[key])
-
-    def _read_finished(self, path: str, schema: StructType) -> DataFrame:
-        numbered = self.spark.read.schema(StructType([*schema]).add(WRITE_NUMBER, "long")).parquet(path)
-        return numbered.where(F.col(WRITE_NUMBER) < self._writes).selectExpr(*schema.names)
+        """The inputs for which the table holds no receipt. Identities must not be null."""
+        receipts = self.receipts(inputs.select(*identity))
+        return inputs if receipts is None else inputs.join(receipts, list(identity), "anti").select(*inputs.columns)
+
+    def _count_notes(self) -> int:
+        """Notes are numbered without gaps, so a few probes find the last one and the log is never listed."""
+
+        def is_missing(number: int) -> bool:
+            return not self._log.has(f"{number}.json")
+
+        beyond = 0
+        while not is_missing(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, beyond // 2, key=is_missing)
+
+    def _incoming(self, write: int) -> str:
+        return f"incoming-{write}"
+
+    def _read(self, base: Folder, folders: Sequence[str], schema_key: str = "schema") -> DataFrame:
+        schema = StructType.fromJson(self._note[schema_key])
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", base.path)
+        return reader.parquet(*(f"{base.path}/{folder}" for folder in folders)).selectExpr(*schema.names)
 
     def _claim(self) -> None:
         """Mark the table's folder as the warehouse's own, so that nobody else's files get written over."""
-        if self.exists() or self._log.count(CLAIM):
+        if self.exists() or self._log.has(CLAIM):
             return
-        if Folder(self.spark, self.path).count("*"):
+        if self._rows.count("*"):
             raise FileExistsError(f"{self.path} holds files that this warehouse did not write")
+        self._rows.create()
         self._log.create_json(CLAIM, {"table": self.name})
 
-    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
-        self._claim()
-        if not self.partition_by:
-            return rows.write.mode("overwrite")
-        # Rebalancing gives files of even size: small partitions share a task and a hot one is split.
-        arranged = rows.hint("rebalance", F.col(self.partition_by)) if rebalance else rows
-        return arranged.write.mode("overwrite").partitionBy(self.partition_by)
-
-    def _finish(self, schema: StructType, receipts: DataFrame | None = None, **facts: object) -> None:
-        """Store the receipts and then the note, from which moment the write counts."""
-        note = {"schema": schema.jsonValue(), "partition_by": self.partition_by, **facts}
+    def _write_folders(self, base: Folder, rows: DataFrame, partition_by: str | None, kept: Sequence[str]) -> list[str]:
+        """Write rows over whatever a stopped attempt left. Name their folders and the kept ones they leave."""
+        name = f"{WRITE_NUMBER}={self.writes}"
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(f"{base.path}/{name}", partitionBy=partition_by)
+        written = [f"{name}/{part}" for part in base.names(f"{name}/{partition_by}=*")] if partition_by else [name]
+        self._own_folders.update({(base, folder): time.monotonic() for folder in written})
+        return sorted({*kept, *written} - set(_holding(kept, map(_value_of, written))))
+
+    def _finish(self, schema: StructType, receipts: DataFrame | None, **facts: object) -> None:
+        """Add the receipts to their shelves and store the note, from which moment the write counts."""
+        note = {**self._note, "schema": schema.jsonValue(), **facts}
         if receipts is not None:
-            receipts.write.mode("overwrite").parquet(f"{self._log.path}/receipts/{WRITE_NUMBER}={self._writes}")
+            earlier = self.receipts(receipts)
+            shelved = (receipts if earlier is None else receipts.union(earlier)).withColumn(SHELF, _shelf(receipts))
+            shelved = shelved.hint("rebalance", F.col(SHELF))
+            note["receipts"] = self._write_folders(self._log, shelved, SHELF, note.get("receipts", []))
             note["receipt_schema"] = receipts.schema.jsonValue()
-        elif "receipt_schema" in self._note:
-            note["receipt_schema"] = self._note["receipt_schema"]
-        self._log.create_json(f"{self._writes}.json", note)
-        self._writes, self._note = self._writes + 1, note
+        self._log.create_json(f"{self.writes}.json", note)
+        self._remove_own_leftovers(self._note, note)
+        self.writes, self._note = self.writes + 1, note
+
+    def _remove_own_leftovers(self, *notes: dict) -> None:
+        """Remove the folders that this very object wrote and that have long been out of use."""
+        now, parts = time.monotonic(), ((self._rows, "folders"), (self._log, "receipts"))
+        in_use = {(base, folder) for note in notes for base, key in parts for folder in note.get(key, [])}
+        for (base, folder), last_used in list(self._own_folders.items()):
+            if (base, folder) in in_use:
+                self._own_folders[base, folder] = now
+            elif now - last_used > GRACE_SECONDS:
+                base.remove(folder)
+                del self._own_folders[base, folder]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of finished writes that the table no longer needs, for its keeper to remove."""
+        kinds = (self._rows, "folders", self._note.get("partition_by")), (self._log, "receipts", SHELF)
+        found = []
+        for base, key, partition_by in (kind for kind in kinds if kind[1] in self._note):
+            folders = set(base.names(f"{WRITE_NUMBER}=*")) & {f"{WRITE_NUMBER}={n}" for n in range(self.writes)}
+            if partition_by:
+                folders = {f"{name}/{part}" for name in folders for part in base.names(f"{name}/{partition_by}=*")}
+            found += [f"{base.path}/{folder}" for folder in sorted(folders - set(self._note[key]))]
+        return found
 
 
 class AppendTable(StoredTable):
-    """A table that only grows, by one `write_no=<n>` folder for each write."""
+    """A table that only grows. Its folder holds finished writes only, so any tool or stream can read it."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        super().__init__(spark, root, name)
+        if "folders" in self._note:
+            raise ValueError(f"{self.path} is not a table that can be appended to")
+        self._publish()
 
     def append(self, rows: DataFrame, receipts: DataFrame | None = None) -> None:
         """Add rows. What a stopped write left behind has the same number, and is written over."""
-        if self.exists() and not self._note.get("appended"):
-            raise ValueError(f"{self.path} is not a table that can be appended to")
-        self._writer(rows).parquet(f"{self.path}/{WRITE_NUMBER}={self._writes}")
-        self._finish(rows.schema, receipts, appended=True)
+        self._claim()
+        rows.write.mode("overwrite").parquet(f"{self._log.path}/{self._incoming(self.writes)}")
+        self._finish(rows.schema, receipts)
+        self._publish()
+
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add those of the rows that the table does not hold yet, if there are any."""
+        missing = rows.exceptAll(self.read()) if self.exists() else rows
+        if not missing.isEmpty():
+            self.append(missing)
+
+    def _publish(self) -> None:
+        last = self.writes - 1
+        if self._log.has(self._incoming(last)):
+            self._log.move(self._incoming(last), f"{self.path}/{WRITE_NUMBER}={last}")
 
 
 class Table(StoredTable):
-    """A table that is replaced whole or partition by partition.
+    """A table that is replaced whole or partition by partition. A reader sees all of a write or none of it.
 
-    New rows are first written aside, so the old ones stay readable while they are computed and survive
-    a failure. If a job stops while copying them in, the next one to open the table finishes the copy.
+    `sort_by` orders the rows in each file, so that a filter on those columns skips most of a partition.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, partition_by: str | None = None):
-        super().__init__(spark, root, name, partition_by)
-        if self._note.get("appended"):
+    def __init__(
+        self, spark: SparkSession, root: str, name: str, partition_by: str | None = None, sort_by: Sequence[str] = ()
+    ):
+        super().__init__(spark, root, name)
+        self.partition_by, self.sort_by = partition_by, sort_by
+        if self.exists() and "folders" not in self._note:
             raise ValueError(f"{self.path} can only be appended to")
         if self.exists() and self._note["partition_by"] != partition_by:
             raise ValueError(f"{self.path} is partitioned by {self._note['partition_by']}, not by {partition_by}")
-        if "staged" in self._note:
-            self._copy_in()
+
+    @property
+    def delivery(self) -> str | None:
+        """The name that the last write gave its input, if any."""
+        return self._note.get("delivery")
 
     def partitions(self) -> list[PartitionValue]:
         """The stored values of the partition column, as text."""
-        return list(self._partition_folders(self.path)) if self.exists() else []
+        return [_value_of(folder) for folder in self._note.get("folders", [])]
 
     def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
-        """The partitions, such as days or years, that the rows belong in."""
-        values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
-        return [value for (value,) in values.collect()]
+        """The partitions, such as hours or years, that the rows belong in."""
+        return _distinct_values(rows, F.col(self.partition_by))
 
-    def read_partitions(self, values: Sequence[PartitionValue]) -> DataFrame:
+    def read_partitions(self, values: Iterable[PartitionValue]) -> DataFrame:
         """The stored rows of some partitions; the files of the others are not even listed."""
-        folders = self._partition_folders(self.path)
-        paths = [f"{self.path}/{folders[value]}" for value in set(values) if value in folders]
-        if not paths:
-            return no_rows(self.spark, self._schema())
-        reader = self.spark.read.schema(self._schema()).option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr(*self._schema().names)
+        return self._read(self._rows, _holding(self._note["folders"], values))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        self._write(self.partitions(), rows, receipts=None, rebalance=True)
+        self.replace_partitions(self.partitions(), rows)
         return self.read()
 
     def replace_partitions(
-        self, values: Sequence[PartitionValue], rows: DataFrame, receipts: DataFrame | None = None
+        self,
+        values: Sequence[PartitionValue],
+        rows: DataFrame,
+        receipts: DataFrame | None = None,
+        delivery: str | None = None,
     ) -> None:
         """Put the rows in place of the named partitions and of their own. All others stay untouched."""
-        self._write(values, rows, receipts, rebalance=not 0 < len(values) <= FEW_PARTITIONS)
+        self._claim()
+        if self.partition_by and not 0 < len(values) <= FEW_PARTITIONS:
+            # Rebalancing gives files of even size: small partitions share a task and a hot one is split.
+            rows = rows.hint("rebalance", F.col(self.partition_by))
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [self.partition_by, *self.sort_by]))
+        stored = self._note.get("folders", [])
+        kept = list(set(stored) - set(_holding(stored, values)))
+        folders = self._write_folders(self._rows, rows, self.partition_by, kept)
+        self._finish(rows.schema, receipts, folders=folders, partition_by=self.partition_by, delivery=delivery)
 
     def merge(
-        self, new: DataFrame, resolve: Callable[[DataFrame], DataFrame], receipts: DataFrame | None = None
+        self,
+        new: DataFrame,
+        resolve: Callable[[DataFrame], DataFrame],
+        receipts: DataFrame | None = None,
+        delivery: str | None = None,
     ) -> list[PartitionValue]:
         """Rewrite the partitions that `new` touches as `resolve(their rows and the new ones)`, and name them."""
         if not self.exists():
-            self.replace_partitions([], resolve(new), receipts)
+            self.replace_partitions([], resolve(new), receipts, delivery)
             return self.partitions()
         with cached(new):
             touched = self.partitions_of(new)
             if touched:
-                self.replace_partitions(touched, resolve(self.read_partitions(touched).unionByName(new)), receipts)
+                both = new.unionByName(self.read_partitions(touched), allowMissingColumns=True)
+                stored_columns = StructType.fromJson(self._note["schema"]).names
+                self.replace_partitions(touched, resolve(both).select(*stored_columns), receipts, delivery)
         return touched
 
-    def _write(
-        self, replaces: Sequence[PartitionValue], rows: DataFrame, receipts: DataFrame | None, rebalance: bool
-    ) -> None:
-        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "static")
-        if not self.exists():
-            writer.parquet(self.path)
-            self._finish(rows.schema, receipts)
-            return
-        with self._log.work_folder("staged") as staged:
-            writer.parquet(f"{self._log.path}/{staged}")
-            self._finish(rows.schema, receipts, staged=staged, replaces=list(replaces))
-            self._copy_in()
-
-    def _partition_folders(self, path: str) -> dict[PartitionValue, str]:
-        names = Folder(self.spark, path).names(f"{self.partition_by}=*") if self.partition_by else []
-        values = (unquote(name.partition("=")[2]) for name in names)
-        return {None if value == NULL_PARTITION else value: name for value, name in zip(values, names)}
-
-    def _copy_in(self) -> None:
-        schema, staged_path = self._schema(), f"{self._log.path}/{self._note['staged']}"
-        staged = self.spark.read.schema(schema).parquet(staged_path)
-        writer = staged.write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.partitionBy(self.partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
-
-        # A dynamic overwrite passes over a partition that gets no new rows, so that one is emptied here.
-        emptied = set(self._note["replaces"]) - set(self._partition_folders(staged_path))
-        stored = self._partition_folders(self.path) if emptied else {}
-        for value in emptied & stored.keys():
-            staged.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(f"{self.path}/{stored[value]}")
-        self._finish(schema)
-
 
 class Warehouse:
     """The tables below one root. Without a root, a new folder in the shared scratch space is used."""
@@ -217,22 +282,27 @@ class Warehouse:
         self.spark = prepare(spark)
         self.root = str(root).rstrip("/") if root else fresh_folder(spark, "warehouse")
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
+    def table(self, name: str, partition_by: str | None = None, sort_by: Sequence[str] = ()) -> Table:
         """Open a table for replacing and merging."""
-        return Table(self.spark, self.root, name, partition_by)
+        return Table(self.spark, self.root, name, partition_by, sort_by)
 
-    def append_table(self, name: str, partition_by: str | None = None) -> AppendTable:
+    def append_table(self, name: str) -> AppendTable:
         """Open a table for appending."""
-        return AppendTable(self.spark, self.root, name, partition_by)
+        return AppendTable(self.spark, self.root, name)
 
     def has(self, name: str) -> bool:
         """Whether a table has been written."""
-        return StoredTable(self.spark, self.root, name).exists()
+        return Folder(self.spark, f"{self.root}/_log/{name}").has("0.json")
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table. This never writes."""
         return StoredTable(self.spark, self.root, name).read()
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table needs any more. They can go once the readers that began earlier are done."""
+        names = Folder(self.spark, self.path("_log")).names("*")
+        return [folder for name in names for folder in StoredTable(self.spark, self.root, name).superseded_folders()]
+
     def path(self, *parts: str) -> str:
         """A place below the root, for stream checkpoints and saved models."""
         return "/".join((self.root, *parts))

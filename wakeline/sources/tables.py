@@ -13,7 +13,7 @@ from wakeline.sinks.warehouse import Warehouse
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds an input table."""
-    return Warehouse(spark, data_dir).has(name) or Folder(spark, data_dir).count(f"{name}.parquet") > 0
+    return Warehouse(spark, data_dir).has(name) or Folder(spark, data_dir).has(f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

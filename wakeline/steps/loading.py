@@ -107,11 +107,17 @@ def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Start a warehouse's `raw_emissions` from the stored reports, unless it has one, and return it."""
+    """Append the folder's reports to a warehouse's `raw_emissions`, and return all that it then holds.
+
+    Columns are matched by name and `loaded_at` is set anew. Reports that an earlier call appended are
+    not appended again, and without new reports nothing is written.
+    """
     table = Warehouse(spark, warehouse_dir).append_table("raw_emissions")
-    if not table.exists():
-        table.append(read_table(spark, data_dir, table.name))
-    return table.read()
+    reports, identity = read_table(spark, data_dir, table.name), ["loaded_at", "digest"]
+    new = table.unseen(reports.withColumn("digest", F.sha2(F.to_json(F.struct("*")), 256)), identity)
+    if not new.isEmpty():
+        table.append(as_stored(new, table.name), new.select(*identity).distinct())
+    return (table.read() if table.exists() else reports).drop("loaded_at")
 
 
 def replace_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -1 +1 @@
-SELECT * FROM raw_emissions
+SELECT * EXCLUDE (loaded_at) FROM raw_emissions
