@@ -11,8 +11,10 @@ from tests.support import (
     land,
     message,
     position,
+    response,
     sample,
     stopped_before_note,
+    stored_files,
     tuples,
 )
 from wakeline import catalog
@@ -66,13 +68,44 @@ def test_captures_resume_and_split_at_the_deadline(spark, warehouse, tmp_path):
     assert spark.read.parquet(warehouse.path("captured_positions")).count() == 3
 
 
-def test_hourly_partitions_give_the_same_rows_and_cannot_be_mixed_with_days(spark, tiny_dir, warehouse):
-    hourly = positions.stream_latest_per_minute(spark, tiny_dir, warehouse.root, partition_unit="hour")
-    assert_matches_statement(hourly, tiny_dir, "stream_latest_per_minute")
-    with pytest.raises(ValueError, match="partitioned by hour_start"):
+def test_daily_partitions_give_the_same_rows_and_cannot_be_mixed_with_hours(spark, tiny_dir, warehouse):
+    daily = positions.stream_latest_per_minute(spark, tiny_dir, warehouse.root, partition_unit="day")
+    assert_matches_statement(daily, tiny_dir, "stream_latest_per_minute")
+    with pytest.raises(ValueError, match="partitioned by day_start"):
         positions.stream_latest_per_minute(spark, tiny_dir, warehouse.root)
 
 
+@pytest.mark.parametrize(
+    ("name", "most_partitions"),
+    [
+        ("stream_last_per_second", {"positions_by_second": 1}),
+        ("stream_latest_per_minute", {"positions_by_minute": 1}),
+        ("stream_vessel_state", {"vessel_states": 1}),
+        ("stream_region_traffic", {"region_presence": 1, "region_traffic": 2}),
+        ("stream_reception_sessions", {"reception_sessions": 1}),
+        ("stream_weather_conditions", {"newest_forecasts": 1, "daily_conditions": 1}),
+    ],
+)
+def test_one_late_row_rewrites_only_its_hour_or_bucket(spark, warehouse, tmp_path, name, most_partitions):
+    source = STREAMS[name][0]
+
+    def row(seq, mmsi, time):
+        return {
+            "ais_messages": message(seq, str(time), vessel={"MMSI": mmsi}),
+            "raw_positions": position(seq, mmsi, received_at=time),
+            "forecast_responses": response(seq, {f"{time.isoformat()}Z": 1.0}),
+        }[source]
+
+    def files_after(rows):
+        catalog.jobs()[name](spark, land(tmp_path, source, rows), warehouse.root)
+        return {table: stored_files(warehouse, table) for table in most_partitions}
+
+    before = files_after([row(hour, str(hour % 7), at(hours=hour)) for hour in range(20, 30)])
+    after = files_after([row(99, "1", at(hours=22, minutes=10))])
+    for table, most in most_partitions.items():
+        assert 0 < len({file.split("/")[-2] for file in before[table] ^ after[table]}) <= most
+
+
 @pytest.mark.parametrize(("window", "winners"), [("1 minute", [3]), ("1 second", [3, 4])])
 def test_a_watermark_emits_each_closed_window_once(spark, warehouse, tmp_path, window, winners):
     land(tmp_path, "raw_positions", [position(3, received_at=at(seconds=50)), position(4, received_at=at(seconds=5))])

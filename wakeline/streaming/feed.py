@@ -35,7 +35,7 @@ def summarise_captures(positions: DataFrame, capture_seconds: int = CAPTURE_SECO
 
 
 def keep_last_per_second(
-    positions: DataFrame, warehouse: Warehouse, pace: Pace = Pace(), partition_unit: str = "day"
+    positions: DataFrame, warehouse: Warehouse, pace: Pace = Pace(), partition_unit: str = "hour"
 ) -> DataFrame:
     """Keep `positions_by_second` at the parsed message with the highest seq of each vessel and second."""
     return keep_latest("positions_by_second", positions, ["received_at", "mmsi"], warehouse, pace, partition_unit)
@@ -63,7 +63,7 @@ def stream_last_per_second(
     warehouse_dir: str | None = None,
     subscription: Subscription = Subscription(),
     pace: Pace = Pace(),
-    partition_unit: str = "day",
+    partition_unit: str = "hour",
 ) -> DataFrame:
     """The last message per vessel and second, kept while the feed runs."""
     positions = parse_messages(pace.read(spark, data_dir, "ais_messages"), subscription)

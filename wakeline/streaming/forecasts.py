@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import Point, coastal_region
+from wakeline.functions.times import shifted_hours, time_bucket
 from wakeline.operators.selection import latest_per_key
 from wakeline.session import materialize
 from wakeline.sinks.warehouse import Warehouse
@@ -16,8 +17,8 @@ def _newest(forecasts: DataFrame) -> DataFrame:
 
 
 def _daily_conditions(forecasts: DataFrame) -> DataFrame:
-    midnight = F.col("day").cast("timestamp_ntz").alias("forecast_date")
-    return forecasts.groupBy(coastal_region(Point.of()).alias("region"), midnight, "day").agg(
+    midnight = time_bucket(F.col("hour"), "day").alias("forecast_date")
+    return forecasts.groupBy(coastal_region(Point.of()).alias("region"), midnight).agg(
         F.count("*").alias("observation_count"),
         F.avg("wave_height_m").alias("avg_wave_height_m"),
         F.max("wave_height_m").alias("max_wave_height_m"),
@@ -31,16 +32,18 @@ def keep_daily_conditions(responses: DataFrame, warehouse: Warehouse, pace: Pace
     A maximum cannot be taken back, so `newest_forecasts` holds the winner of each point and time, and
     the days that a batch touches are summarised again from there.
     """
-    newest, conditions = warehouse.table("newest_forecasts", "day"), warehouse.table("daily_conditions", "day")
+    newest = warehouse.table("newest_forecasts", "hour")
+    conditions = warehouse.table("daily_conditions", "forecast_date")
+    hour = time_bucket(F.col("forecast_time"), "hour").alias("hour")
     forecasts = flatten_forecasts(responses).select(
-        *FORECAST_KEY, *FORECAST_VERSION, "wave_height_m", "wind_speed_ms", F.to_date("forecast_time").alias("day")
+        *FORECAST_KEY, *FORECAST_VERSION, "wave_height_m", "wind_speed_ms", hour
     )
 
     def apply_batch(batch: DataFrame) -> None:
-        days = newest.merge(materialize(batch), _newest)
-        conditions.replace_partitions(days, _daily_conditions(newest.read_partitions(days)))
+        days = sorted({f"{touched.split()[0]} 00:00:00" for touched in newest.merge(materialize(batch), _newest)})
+        conditions.replace_partitions(days, _daily_conditions(newest.read_partitions(shifted_hours(days, range(24)))))
 
-    return maintain(conditions, forecasts, apply_batch, warehouse, pace).drop("day")
+    return maintain(conditions, forecasts, apply_batch, warehouse, pace)
 
 
 def stream_weather_conditions(

@@ -16,7 +16,7 @@ from wakeline.streaming.runner import Pace, keep_latest, maintain
 
 
 def keep_latest_per_minute(
-    positions: DataFrame, warehouse: Warehouse, pace: Pace = Pace(), partition_unit: str = "day"
+    positions: DataFrame, warehouse: Warehouse, pace: Pace = Pace(), partition_unit: str = "hour"
 ) -> DataFrame:
     """Keep `positions_by_minute` at the newest valid report of each vessel and minute."""
     reports = timed_positions(positions).select(
@@ -54,17 +54,21 @@ def vessel_states(positions: DataFrame) -> DataFrame:
     return states.select("mmsi", "first_seen_at", "last_seen_at", "newest.*", "destination")
 
 
-def keep_vessel_states(positions: DataFrame, warehouse: Warehouse, pace: Pace = Pace()) -> DataFrame:
-    """Keep `vessel_states` current. Spark holds one state per vessel and emits those that a batch changes."""
-    table = warehouse.table("vessel_states")
+def keep_vessel_states(positions: DataFrame, warehouse: Warehouse, pace: Pace = Pace(), buckets: int = 64) -> DataFrame:
+    """Keep `vessel_states` current. Spark holds one state per vessel and emits those that a batch changes.
+
+    Vessels are stored in `buckets` by hash, and a batch rewrites the buckets of the vessels that it changes.
+    """
+    table = warehouse.table("vessel_states", f"bucket_of_{buckets}")
+    bucket = F.pmod(F.xxhash64("mmsi"), F.lit(buckets))
+
+    def prefer_new(versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, ["mmsi"], ["is_new"]).drop("is_new")
 
     def apply_batch(changed: DataFrame) -> None:
-        if table.exists():
-            versions = changed.withColumn("is_new", F.lit(True)).unionByName(table.read(), allowMissingColumns=True)
-            changed = latest_per_key(versions, ["mmsi"], ["is_new"]).drop("is_new")
-        table.replace(changed)
+        table.merge(changed.withColumns({table.partition_by: bucket, "is_new": F.lit(True)}), prefer_new)
 
-    return maintain(table, vessel_states(positions), apply_batch, warehouse, pace)
+    return maintain(table, vessel_states(positions), apply_batch, warehouse, pace).drop(table.partition_by)
 
 
 def raise_weather_alerts(
@@ -99,7 +103,7 @@ def stream_latest_per_minute(
     data_dir: str,
     warehouse_dir: str | None = None,
     pace: Pace = Pace(),
-    partition_unit: str = "day",
+    partition_unit: str = "hour",
 ) -> DataFrame:
     """The position stream thinned to the newest valid report per vessel and minute."""
     positions = pace.read(spark, data_dir, "raw_positions")

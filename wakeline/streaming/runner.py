@@ -3,7 +3,7 @@
 Position reports arrive hours or days late and must still count, so no job drops rows behind a
 watermark. Spark's state store would then never let go of a key, which is fine for one row per vessel
 but not for one per minute or message. Those jobs keep their state in the table that they publish,
-partitioned by day, and a micro-batch reads and rewrites only the days that it touches.
+partitioned by hour, and a micro-batch reads and rewrites only the hours that it touches.
 """
 
 from collections.abc import Callable, Sequence
@@ -66,8 +66,8 @@ def keep_latest(
 ) -> DataFrame:
     """Keep a table at the newest report of each key, in whatever order the reports arrive.
 
-    A micro-batch rewrites each `day` or `hour` that it touches, so hours suit frequent batches of a
-    busy feed. A table must keep the unit that it was started with.
+    A micro-batch rewrites each `day` or `hour` that it touches, so days suit only a thin feed or rare
+    batches. A table must keep the unit that it was started with.
     """
     if partition_unit not in ("day", "hour"):
         raise ValueError(f"partition_unit must be day or hour, not {partition_unit}")

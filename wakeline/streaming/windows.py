@@ -4,14 +4,12 @@ Both count reports, so a report must enter once only: each micro-batch is reduce
 the table has no receipt for.
 """
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.analytics.tracks import LONGEST_SILENCE
 from wakeline.functions.geo import Point, coastal_region
-from wakeline.functions.times import HOUR, MINUTE, seconds_between, slot_index, slot_start
+from wakeline.functions.times import HOUR, MINUTE, seconds_between, shifted_hours, slot_index, slot_start, time_bucket
 from wakeline.plans.loads import MESSAGE_IDENTITY
 from wakeline.plans.staging import timed_positions
 from wakeline.session import materialize
@@ -23,7 +21,7 @@ SLIDE_SECONDS = 15 * MINUTE
 
 
 def _add_up_presence(presence: DataFrame) -> DataFrame:
-    return presence.groupBy("region", "slide_start", "mmsi", "day").agg(F.sum("reports").alias("reports"))
+    return presence.groupBy("region", "slide_start", "mmsi", "hour").agg(F.sum("reports").alias("reports"))
 
 
 def _sliding_counts(presence: DataFrame) -> DataFrame:
@@ -33,7 +31,7 @@ def _sliding_counts(presence: DataFrame) -> DataFrame:
     )
     start = F.col("window.start")
     return counts.select(
-        "region", start.alias("window_start"), "report_count", "vessel_count", F.to_date(start).alias("day")
+        "region", start.alias("window_start"), "report_count", "vessel_count", time_bucket(start, "hour").alias("hour")
     )
 
 
@@ -41,30 +39,26 @@ def keep_region_traffic(positions: DataFrame, warehouse: Warehouse, pace: Pace =
     """Keep `region_traffic` at the exact reports and vessels per region and sliding hour.
 
     Distinct vessels cannot be added up, so `region_presence` remembers each vessel's reports per
-    quarter hour, and the windows of the days that a batch touches are counted again from that.
+    quarter hour, and the windows around the hours that a batch touches are counted again from that.
     """
-    presence, traffic = warehouse.table("region_presence", "day"), warehouse.table("region_traffic", "day")
-    reports = timed_positions(positions).select(
-        *MESSAGE_IDENTITY, "mmsi", coastal_region(Point.of()).alias("region"), F.to_date("received_at").alias("day")
-    )
-
-    def days_around(days: list[str], *shifts: int) -> list[str]:
-        return sorted({str(date.fromisoformat(day) + timedelta(shift)) for day in days for shift in shifts})
+    presence, traffic = warehouse.table("region_presence", "hour"), warehouse.table("region_traffic", "hour")
+    region, hour = coastal_region(Point.of()).alias("region"), time_bucket(F.col("received_at"), "hour").alias("hour")
+    reports = timed_positions(positions).select(*MESSAGE_IDENTITY, "mmsi", region, hour)
 
     def apply_batch(batch: DataFrame) -> None:
         delivered = materialize(batch.distinct())
         new = presence.unseen(delivered, MESSAGE_IDENTITY)
         slide = slot_start(F.col("received_at"), SLIDE_SECONDS).alias("slide_start")
-        sightings = new.select("region", slide, "mmsi", "day", F.lit(1).alias("reports"))
+        sightings = new.select("region", slide, "mmsi", "hour", F.lit(1).alias("reports"))
         presence.merge(sightings, _add_up_presence, new.select(*MESSAGE_IDENTITY))
 
-        # The days come from the whole batch, since a repeated one may have stopped right here. A
-        # window can start on the day before a report and end on the day after its own start.
-        days = days_around(presence.partitions_of(delivered), -1, 0)
-        windows = _sliding_counts(presence.read_partitions(days_around(days, 0, 1)))
-        traffic.replace_partitions(days, windows.where(F.col("day").cast("string").isin(days)))
+        # The hours come from the whole batch, since a repeated one may have stopped right here. A
+        # window can start in the hour before a report and end in the hour after its own start.
+        hours = shifted_hours(presence.partitions_of(delivered), (-1, 0))
+        windows = _sliding_counts(presence.read_partitions(shifted_hours(hours, (0, 1))))
+        traffic.replace_partitions(hours, windows.where(F.col("hour").cast("string").isin(hours)))
 
-    return maintain(traffic, reports, apply_batch, warehouse, pace).drop("day")
+    return maintain(traffic, reports, apply_batch, warehouse, pace).drop("hour")
 
 
 def join_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
@@ -87,11 +81,14 @@ def keep_reception_sessions(
 ) -> DataFrame:
     """Keep `reception_sessions` at each vessel's runs of reports without a longer gap than given.
 
-    The table is partitioned by the day on which a session ends, because a batch can only change the
-    sessions that end no more than a gap before its oldest report.
+    The table is partitioned by the hour in which a session ends. A batch looks up its vessels' sessions
+    that overlap its own stretch of time, and rewrites only the hours that lose or gain a session.
     """
-    table = warehouse.table("reception_sessions", "end_day")
-    time = F.col("received_at")
+    table = warehouse.table("reception_sessions", "end_hour")
+    time, gap = F.col("received_at"), F.make_dt_interval(secs=F.lit(gap_seconds))
+
+    def sessions_of(spans: DataFrame) -> DataFrame:
+        return join_spans(spans, gap_seconds).withColumn("end_hour", time_bucket(F.col("ended_at"), "hour"))
 
     def apply_batch(batch: DataFrame) -> None:
         new = table.unseen(materialize(batch.distinct()), MESSAGE_IDENTITY)
@@ -99,19 +96,26 @@ def keep_reception_sessions(
         spans = new.groupBy("mmsi", slot_index(time, gap_seconds).alias("slot")).agg(
             F.min(time).alias("started_at"), F.max(time).alias("ended_at"), F.count("*").alias("report_count")
         )
-        spans, open_days = spans.drop("slot"), []
-        if table.exists():
-            reach_back = F.min(time) - F.make_dt_interval(secs=F.lit(gap_seconds))
-            (first_day,) = new.agg(F.to_date(reach_back).cast("string")).first()
-            if first_day is None:
-                return
-            open_days = [day for day in table.partitions() if day >= first_day]
-            spans = spans.unionByName(table.read_partitions(open_days).drop("end_day"))
-        sessions = join_spans(spans, gap_seconds).withColumn("end_day", F.to_date("ended_at"))
-        table.replace_partitions(open_days, sessions, new.select(*MESSAGE_IDENTITY))
+        spans, receipts = spans.drop("slot"), new.select(*MESSAGE_IDENTITY)
+        if not table.exists():
+            table.replace_partitions([], sessions_of(spans), receipts)
+            return
+        reach = time_bucket(F.min(time) - gap, "hour"), F.max(time) + gap
+        first_hour, last_start = new.agg(*(bound.cast("string") for bound in reach)).first()
+        if first_hour is None:
+            return
+
+        stored = table.read_partitions(hour for hour in table.partitions() if hour >= first_hour)
+        near = stored.where(F.col("started_at") <= F.lit(last_start).cast("timestamp_ntz")).join(spans, "mmsi", "semi")
+        joined = sessions_of(spans.unionByName(near.drop("end_hour")))
+        signed = joined.withColumn("sign", F.lit(1)).unionByName(near.withColumn("sign", F.lit(-1)))
+        changes = materialize(signed.groupBy(*stored.columns).agg(F.sum("sign").alias("sign")).where("sign != 0"))
+        hours = table.partitions_of(changes)
+        staying = table.read_partitions(hours).join(changes, ["mmsi", "started_at"], "anti")
+        table.replace_partitions(hours, staying.unionByName(changes.where("sign > 0").drop("sign")), receipts)
 
     reports = timed_positions(positions).select(*MESSAGE_IDENTITY, "mmsi")
-    return maintain(table, reports, apply_batch, warehouse, pace).drop("end_day")
+    return maintain(table, reports, apply_batch, warehouse, pace).drop("end_hour")
 
 
 def stream_region_traffic(
