@@ -1,11 +1,11 @@
 """Does the inverted bow save carbon? Four comparisons that set like against like."""
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +18,10 @@ from wakeline.plans.marts import CONVENTIONAL_HULL, PEER_GROUP, derive_designs,
 from wakeline.plans.staging import stg_emissions, stg_registry
 from wakeline.session import materialize, prepare
 
-# A side with more vessels than this is resampled as this many random groups of vessels.
-RESAMPLED_GROUPS = 2048
+# The vessels of a side are dealt by hash into blocks of about this many.
+BLOCK_VESSELS = 2048
 # The half-width of the interval is then within about 3% of what endless resamples would give.
 RESAMPLES = 2000
-RESAMPLES_AT_A_TIME = 250
 
 # Below this determinant of their correlation matrix, predictors count as linearly dependent.
 SINGULAR_BELOW = 1e-12
@@ -84,52 +83,66 @@ def match_by_size(emissions: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def _resampled_means(groups: pd.DataFrame, random: np.random.Generator) -> np.ndarray:
-    sums, counts = groups["log_sum"].to_numpy(), groups["vessels"].to_numpy()
-    draws = (
-        random.integers(len(groups), size=(RESAMPLES_AT_A_TIME, len(groups)))
-        for _ in range(RESAMPLES // RESAMPLES_AT_A_TIME)
-    )
-    return np.concatenate([sums[drawn].sum(axis=1) / counts[drawn].sum(axis=1) for drawn in draws])
+def _draws_per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split the draws of every resample of a side over its blocks: a multinomial, one block at a time."""
+    for side in (side for batch in batches for side in batch.to_pylist()):
+        random = np.random.default_rng([zlib.crc32(side["ship_type"].encode()), side["bow"]])
+        vessels_left = sum(block["size"] for block in side["blocks"])
+        draws_left = np.full(RESAMPLES, vessels_left)
+        for block in side.pop("blocks"):
+            draws = random.binomial(draws_left, block["size"] / vessels_left)
+            draws_left, vessels_left = draws_left - draws, vessels_left - block["size"]
+            share = {"block": block["block"], "seed": random.integers(2**63), "draws": draws}
+            yield pa.RecordBatch.from_pylist([side | share])
 
 
-def _bootstrap_gap(groups: pd.DataFrame) -> pd.DataFrame:
-    ship_type = groups["ship_type"].iloc[0]
-    ordered = groups.sort_values("group")
-    bow, other = ordered[ordered["bow"]], ordered[~ordered["bow"]]
-    random = np.random.default_rng(zlib.crc32(ship_type.encode()))
-    low, high = np.quantile(_resampled_means(bow, random) - _resampled_means(other, random), [0.025, 0.975])
-    gap = bow["log_sum"].sum() / bow["vessels"].sum() - other["log_sum"].sum() / other["vessels"].sum()
-    return pd.DataFrame([(ship_type, bow["vessels"].sum(), other["vessels"].sum(), *np.exp([gap, low, high]))])
+def _resampled_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Draw vessels inside each block, and give what they add to the gap between the sides' means."""
+    for block in (block for batch in batches for block in batch.to_struct_array()):
+        random, values = np.random.default_rng(block["seed"].as_py()), block["values"].values.to_numpy()
+        sums = [values[random.integers(len(values), size=draws)].sum() for draws in block["draws"].as_py()]
+        weight = (1 if block["bow"].as_py() else -1) / block["side_size"].as_py()
+        yield pa.record_batch({"ship_type": [block["ship_type"]], "parts": [weight * np.array(sums)]})
 
 
 def bootstrap_hull_gap(emissions: DataFrame, registry: DataFrame, fewest_vessels: int = 5) -> DataFrame:
     """Per ship type, the ratio of geometric mean intensities of bow and other vessels, with a 95% interval.
 
-    A small side is resampled vessel by vessel. A large one is first summed into random groups, whose
-    resampled mean has the same spread, so a task never sees more than a few thousand rows. Sums are
-    decimal and the draws are seeded by the ship type, so reruns agree.
+    Each side's vessels are resampled with replacement to their own count. That is done in two steps, first
+    how many draws fall in each block and then which of its vessels they hit, so no task holds a whole
+    side. Sums are decimal and the draws are seeded by the ship type, so reruns agree.
     """
     prepare(emissions.sparkSession)
     reports = sailed(emissions).where(all_present("ship_type"))
-    value = F.log(pooled_intensity()).try_cast("decimal(14,10)")
+    value, is_bow = F.log(pooled_intensity()).try_cast("decimal(14,10)"), F.col("bow")
     vessels = materialize(_with_bow(reports.groupBy("ship_type", "imo_number").agg(value.alias("value")), registry))
     fleets = vessels.groupBy("ship_type").agg(
-        F.count_if("bow").alias("bows"), F.count_if(~F.col("bow")).alias("others")
+        F.count_if(is_bow).alias("bow_vessel_count"),
+        F.count_if(~is_bow).alias("other_vessel_count"),
+        F.exp(F.avg(F.when(is_bow, F.col("value"))) - F.avg(F.when(~is_bow, F.col("value")))).alias("intensity_ratio"),
     )
-
-    side_size, own_group = F.when(F.col("bow"), F.col("bows")).otherwise(F.col("others")), F.xxhash64("imo_number")
-    group = F.when(side_size > RESAMPLED_GROUPS, F.pmod(own_group, F.lit(RESAMPLED_GROUPS))).otherwise(own_group)
-    groups = (
-        join_groups(vessels, fleets.where(F.least("bows", "others") >= fewest_vessels), ["ship_type"])
-        .groupBy("ship_type", "bow", group.alias("group"))
-        .agg(F.sum("value").cast("double").alias("log_sum"), F.count("*").alias("vessels"))
+    fleets = fleets.where(F.least("bow_vessel_count", "other_vessel_count") >= fewest_vessels)
+
+    side, side_size = ["ship_type", "bow"], F.expr("if(bow, bow_vessel_count, other_vessel_count)")
+    block = F.pmod(F.xxhash64("imo_number"), F.ceil(side_size / BLOCK_VESSELS))
+    dealt = join_groups(vessels, fleets, ["ship_type"]).withColumns({"side_size": side_size, "block": block})
+    values = F.sort_array(F.collect_list(F.col("value").cast("double"))).alias("values")
+    blocks = materialize(dealt.where(all_present("value")).groupBy(*side, "side_size", "block").agg(values))
+
+    sizes = F.sort_array(F.collect_list(F.struct("block", F.size("values").alias("size")))).alias("blocks")
+    draw_schema = "ship_type string, bow boolean, block bigint, seed bigint, draws array<bigint>"
+    draws = blocks.groupBy(*side).agg(sizes).mapInArrow(_draws_per_block, draw_schema)
+    drawn = blocks.join(draws.hint("merge"), [*side, "block"])
+    parts = drawn.mapInArrow(_resampled_parts, "ship_type string, parts array<double>")
+    gaps = (
+        parts.select("ship_type", F.posexplode("parts").alias("resample", "part"))
+        .groupBy("ship_type", "resample")
+        .agg(F.sum(F.col("part").cast("decimal(24,16)")).cast("double").alias("gap"))
     )
-    return groups.groupBy("ship_type").applyInPandas(
-        _bootstrap_gap,
-        "ship_type string, bow_vessel_count bigint, other_vessel_count bigint, "
-        "intensity_ratio double, ratio_low double, ratio_high double",
+    intervals = gaps.groupBy("ship_type").agg(
+        F.exp(F.percentile("gap", 0.025)).alias("ratio_low"), F.exp(F.percentile("gap", 0.975)).alias("ratio_high")
     )
+    return fleets.join(intervals, "ship_type")
 
 
 def _determinant(matrix: Sequence[Sequence[Column]]) -> Column:
