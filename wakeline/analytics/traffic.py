@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.analytics.emissions import pooled_intensity
 from wakeline.analytics.tracks import find_stops, is_leg, with_steps
 from wakeline.functions.geo import Point, cartesian_nm, coastal_region, great_circle_nm, grid_cell
-from wakeline.functions.marine import is_known_speed, is_still, is_under_way
+from wakeline.functions.marine import FASTEST_PLAUSIBLE_KNOTS, is_known_speed, is_still, is_under_way
 from wakeline.functions.text import none_if_blank, upper_ascii
 from wakeline.functions.times import HOUR, seconds_between, time_bucket
 from wakeline.operators.combining import join_groups
@@ -138,17 +138,20 @@ def find_anchorages(
 def count_passages(stops: DataFrame, cells_per_degree: int = DENSITY_CELLS_PER_DEGREE) -> DataFrame:
     """Passages, vessels and hours between each two ports, a port being a patch of touching cells with stops.
 
-    A port is named by its lowest cell. A passage leads from a vessel's stop to its next one in another port.
+    A port is named by its lowest cell. A passage leads from a vessel's stop to its next one in another port,
+    unless no vessel could have sailed that fast, as happens where craft share a radio id.
     """
     cell = ["cell_lat", "cell_lon"]
-    placed = materialize(stops.select("mmsi", "arrived_at", "departed_at", *grid_cell(Point.of(), cells_per_degree)))
+    calls = stops.select("mmsi", "arrived_at", "departed_at", *Point._fields)
+    placed = materialize(calls.select("*", *grid_cell(Point.of(), cells_per_degree)))
     cells = with_grid_component(placed.select(*cell).distinct(), cell, largest_index=180 * cells_per_degree)
     names = cells.where(F.col("cell_id") == F.col("component")).select("component", F.struct(*cell).alias("port"))
     calls = placed.join(cells.join(names, "component"), cell)
     hours = seconds_between(F.col("previous.departed_at"), F.col("arrived_at")) / HOUR
     return (
-        with_previous(calls, ["mmsi"], "arrived_at", "departed_at", "port")
+        with_previous(calls, ["mmsi"], "arrived_at", "departed_at", "port", *Point._fields)
         .where(F.col("port") != F.col("previous.port"))
+        .where(great_circle_nm(Point.of("previous."), Point.of()) <= FASTEST_PLAUSIBLE_KNOTS * hours)
         .groupBy(
             *(F.col(f"previous.port.{name}").alias(f"from_{name}") for name in cell),
             *(F.col(f"port.{name}").alias(f"to_{name}") for name in cell),

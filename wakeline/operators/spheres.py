@@ -11,11 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import AXES
+from wakeline.operators.combining import broadcast_if_small
+from wakeline.session import MOST_PARTITIONS, shuffle_partitions
 
 # With cubes six radii wide, a point looks into 2.4 cubes on average.
 RADII_PER_CUBE = 6
 # Covers the rounding error of the trigonometry.
 MARGIN_NM = 1e-6
+# A cube with more points than this is dealt into shares of about that size, each with a join key of its own.
+POINTS_PER_SHARE = 256
+PAIRS_PER_TASK = 4_000_000
 
 
 def chord_nm(one: Column, other: Column) -> Column:
@@ -24,6 +29,16 @@ def chord_nm(one: Column, other: Column) -> Column:
     return F.sqrt(x * x + y * y + z * z)
 
 
+def _cube_of(place: str, radius_nm: float) -> dict[str, Column]:
+    return {f"_cube_{axis}": F.floor(F.col(place)[axis] / (RADII_PER_CUBE * radius_nm)) for axis in AXES}
+
+
+def cube_counts(rows: DataFrame, place: str, keys: Sequence[str], radius_nm: float) -> DataFrame:
+    """The `count` of rows per key and cube, in the grid that a join within this radius uses."""
+    cube = _cube_of(place, radius_nm)
+    return rows.withColumns(cube).groupBy(*keys, *cube).count()
+
+
 def join_within(
     left: DataFrame, left_place: str, right: DataFrame, right_place: str, keys: Sequence[str], radius_nm: float
 ) -> DataFrame:
@@ -31,13 +46,32 @@ def join_within(
 
     A left row is repeated for the cubes that it can reach into and a right row stays in its own, so a
     pair meets once. The work follows the number of close pairs and not the size of a key's group.
+    The right side is counted first, so it should be cheap to read.
     """
     side, reach = RADII_PER_CUBE * radius_nm, radius_nm + MARGIN_NM
-    one, other, cube = F.col(left_place), F.col(right_place), {axis: f"_cube_{axis}" for axis in AXES}
-    for axis, name in cube.items():
+    one, other, cube = F.col(left_place), F.col(right_place), _cube_of(right_place, radius_nm)
+    crowded = cube_counts(right, right_place, keys, radius_nm).where(F.col("count") > POINTS_PER_SHARE)
+    for axis, name in zip(AXES, cube):
         indexes = F.sequence(F.floor((one[axis] - reach) / side), F.floor((one[axis] + reach) / side))
         left = left.withColumn(name, F.explode(indexes))
-    right = right.withColumns({name: F.floor(other[axis] / side) for axis, name in cube.items()})
+    left, right, on = _spread(left, right.withColumns(cube), [*keys, *cube], crowded)
     # Size estimates ignore the repeats, so they must not be trusted to choose a broadcast.
-    pairs = left.hint("merge").join(right, [*keys, *cube.values()])
-    return pairs.where(chord_nm(one, other) <= reach).drop(*cube.values())
+    return left.hint("merge").join(right, on).where(chord_nm(one, other) <= reach).drop(*cube, "_share")
+
+
+def _spread(left: DataFrame, right: DataFrame, on: list[str], crowded: DataFrame) -> tuple[DataFrame, DataFrame, list]:
+    """Deal the right rows of crowded cubes into shares, and repeat their left rows for each share.
+
+    Adaptive execution sizes tasks by the bytes that go in and cannot see how many pairs come out, so the
+    number of tasks is set here from the pairs to expect.
+    """
+    (pairs,) = crowded.agg(F.sum(F.pow("count", 2))).first()
+    if not pairs:
+        return left, right, on
+    sizes = broadcast_if_small(crowded.select(*on, F.ceil(F.col("count") / POINTS_PER_SHARE).alias("_shares")))
+    shares = F.coalesce("_shares", F.lit(1))
+    right = right.join(sizes, on, "left").withColumn("_share", F.pmod(F.xxhash64(*right.columns), shares))
+    left = left.join(sizes, on, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    tasks = min(shuffle_partitions(left.sparkSession) + int(pairs // PAIRS_PER_TASK), MOST_PARTITIONS)
+    on = [*on, "_share"]
+    return left.drop("_shares").repartition(tasks, *on), right.drop("_shares").repartition(tasks, *on), on

@@ -59,6 +59,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get(INITIAL_PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Start shuffles with enough partitions for the input, unless the user has chosen that number.
 
