@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, unordered
 from tests.support import sample
+from wakeline.llm import jaccard_join
 from wakeline.llm.jaccard_join import JaccardJoin, JoinSettings
 from wakeline.llm.queries import near_duplicate_classes
 
@@ -49,6 +50,20 @@ def test_every_link_is_found_once_in_tiled_buckets(spark, many_tasks):
     assert 0.8 in {similarity for *_, similarity in expected}
 
 
+def test_a_passage_that_all_share_makes_no_pairs(spark, monkeypatch):
+    tiled, tile_members = [], jaccard_join._tile_members
+
+    def recorded(*arguments):
+        tiled.append(tile_members(*arguments))
+        return tiled[-1]
+
+    monkeypatch.setattr(jaccard_join, "_tile_members", recorded)
+    rows = [(number, f"{prose('notice', 150)} {number} {prose(number, 50)}") for number in range(1000)]
+    join = JaccardJoin(documents(spark, [*rows, (1000, rows[7][1] + " more")]), JoinSettings(part_leaders=8))
+    assert [row[:2] for row in join.pairs().collect()] == [(7, 1000)]
+    assert tiled[0].count() < 100
+
+
 @pytest.mark.parametrize("compared", [32, 160])
 def test_pairs_are_pruned_where_the_posterior_falls_below_the_tolerance(compared):
     settings, grid = JoinSettings(), np.linspace(0, 1, 200_001)

@@ -1,8 +1,9 @@
 """The n-gram Jaccard self-join, with Bayesian pruning of candidates (Satuluri and Parthasarathy 2012).
 
 1. Documents with the same set of shingles collapse into one *leader*, the lowest id among them.
-2. Leaders that agree in a band of their MinHash signatures share a bucket. A crowded bucket is cut into
-   parts, and each pair of parts is a *tile* of bounded size, so no group has to fit in one task.
+2. Leaders that agree in a band of their MinHash signatures share a bucket. A much-copied passage can
+   crowd a bucket with unlike documents; those with too many shingles of their own to match any other leave
+   it. A large bucket is then cut into parts, and each pair of parts is a *tile* of bounded size.
 3. A pair belongs to the first band in which it agrees, so it is met once. Its signatures are compared a
    few values at a time, until the posterior probability of reaching the threshold is below the tolerance.
 4. The pairs that are left are verified on their whole shingle sets.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from wakeline.llm.arrays import borders_of, factorize, mix, owners_of, portions, ranges, row_sums, run_borders
 from wakeline.llm.tasks import describe_texts, id_and_text, slabs, whole_text
 from wakeline.llm.words import GOLDEN, shingles, split_words
-from wakeline.operators.combining import broadcast_if_small
+from wakeline.operators.combining import broadcast_if_small, join_groups
 from wakeline.operators.components import lowest_connected, with_component
 from wakeline.operators.selection import best_per_key
 from wakeline.session import materialize
@@ -51,7 +52,7 @@ class JoinSettings:
     miss_chance: float = 1e-5
     # A pair is dropped once its posterior probability of reaching the threshold is lower than this.
     tolerance: float = 1e-6
-    # The expected size of one part of a crowded bucket. It bounds memory and changes no result.
+    # The expected size of one part of a large bucket. It bounds memory and changes no result.
     part_leaders: int = 512
     part_shingles: int = 400_000
 
@@ -106,17 +107,61 @@ def _sketch(settings: JoinSettings, texts: pa.Array) -> tuple[np.ndarray, pa.Arr
     return sizes, _binary_rows(fingerprints), _binary_rows(signatures)
 
 
-def _tile_members(leaders: DataFrame, settings: JoinSettings) -> DataFrame:
+def _one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Of rows that share a `doc_id`, the one whose text has the lowest hash."""
+    whole = documents.select("doc_id", F.xxhash64(whole_text()).alias("digest"), F.struct("*").alias("content"))
+    return best_per_key(whole, ["doc_id"], ["digest"]).select("content.*")
+
+
+def _texts_of(leaders: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = broadcast_if_small(leaders.select(F.col("leader").alias("doc_id")).distinct())
+    return _one_row_per_id(texts.join(wanted, "doc_id", "semi")).withColumnRenamed("doc_id", "leader")
+
+
+def _shingle_holders(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each slab, with how many of its leaders hold them and one of those."""
+    for rows in slabs(batches):
+        hashes, borders = shingle_sets(rows["text"], size)
+        distinct, first, holders = np.unique(hashes.view(np.int64), return_index=True, return_counts=True)
+        leaders = rows["leader"].take(owners_of(np.diff(borders))[first])
+        yield pa.record_batch({"shingle": distinct, "holders": holders, "leader": leaders})
+
+
+def _without_loners(crowd: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Drop the members who would miss the threshold even with all that they share with anyone in the crowd."""
+    list_holders = partial(_shingle_holders, settings.shingle_words)
+    held = _texts_of(crowd, texts).mapInArrow(list_holders, "shingle bigint, holders bigint, leader bigint")
+    held = held.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("leader").alias("leader"))
+    own = held.where(F.col("holders") == 1).groupBy("leader").agg(F.count("*").alias("own"))
+    shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    return crowd.join(own, "leader", "left").where(shared / F.col("n_shingles") >= settings.threshold).drop("own")
+
+
+def _shared_buckets(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The buckets with two or more members, each with its number of `parts` and whether it `is_crowded`."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("leaders"), F.sum("n_shingles").alias("shingles"))
+    leaders = F.col("leaders")
+    load = F.greatest(leaders / settings.part_leaders, F.col("shingles") / settings.part_shingles)
+    return sizes.where(leaders > 1).select(
+        "bucket", F.least(F.ceil(load), leaders).alias("parts"), (leaders > settings.part_leaders).alias("is_crowded")
+    )
+
+
+def _tile_members(leaders: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """One row per leader and tile. A tile pairs two parts of a bucket, or one part with itself."""
     bands, width = settings.banding()
     values = (F.substring("signature", 2 * width * band + 1, 2 * width) for band in range(bands))
     buckets = F.array(*(F.shiftleft(F.xxhash64(value), BAND_BITS) + band for band, value in enumerate(values)))
     members = leaders.select("leader", "n_shingles", F.explode(buckets).alias("bucket"))
 
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("leaders"), F.sum("n_shingles").alias("shingles"))
-    load = F.greatest(F.col("leaders") / settings.part_leaders, F.col("shingles") / settings.part_shingles)
-    shared = sizes.where(F.col("leaders") > 1).select("bucket", F.least(F.ceil(load), "leaders").alias("parts"))
-    candidates = members.drop("n_shingles").join(broadcast_if_small(shared), "bucket").join(leaders, "leader")
+    shared = broadcast_if_small(_shared_buckets(members, settings))
+    candidates = members.join(shared, "bucket")
+    if not shared.where("is_crowded").isEmpty():
+        crowd = materialize(candidates.where("is_crowded").select(*members.columns))
+        crowd = materialize(_without_loners(crowd, texts, settings))
+        thinned = join_groups(crowd, _shared_buckets(crowd, settings), ["bucket"])
+        candidates = candidates.where("NOT is_crowded").unionByName(thinned)
+    candidates = candidates.select("bucket", "parts", "leader").join(leaders, "leader")
 
     placed = candidates.withColumn("part", F.pmod(F.xxhash64("leader"), "parts"))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -225,12 +270,6 @@ def _verify(settings: JoinSettings, batches: Iterator[pa.RecordBatch]) -> Iterat
         ).filter(n_links > 0)
 
 
-def _one_row_per_id(documents: DataFrame) -> DataFrame:
-    """Of rows that share a `doc_id`, the one whose text has the lowest hash."""
-    whole = documents.select("doc_id", F.xxhash64(whole_text()).alias("digest"), F.struct("*").alias("content"))
-    return best_per_key(whole, ["doc_id"], ["digest"]).select("content.*")
-
-
 class JaccardJoin:
     """The links between documents whose sets of word shingles are at least `threshold` alike.
 
@@ -250,12 +289,11 @@ class JaccardJoin:
         same_set = self._sketches.where(F.col("n_shingles") > 0).groupBy("fingerprint", "n_shingles", "signature")
         self._leaders = materialize(same_set.agg(F.min("doc_id").alias("leader"), F.count("*").alias("copies")))
 
-        tiles = _tile_members(self._leaders, settings).repartition(*TILE).sortWithinPartitions(*TILE, "side")
+        tiles = _tile_members(self._leaders, texts, settings).repartition(*TILE).sortWithinPartitions(*TILE, "side")
         survivors = materialize(tiles.mapInArrow(partial(_prune, settings), SURVIVOR_SCHEMA))
 
-        wanted = broadcast_if_small(survivors.select(F.col("leader").alias("doc_id")).distinct())
-        wanted_texts = _one_row_per_id(texts.join(wanted, "doc_id", "semi")).withColumnRenamed("doc_id", "leader")
-        tiles = survivors.join(wanted_texts, "leader").repartition(*TILE).sortWithinPartitions(*TILE, "leader")
+        with_texts = survivors.join(_texts_of(survivors, texts), "leader")
+        tiles = with_texts.repartition(*TILE).sortWithinPartitions(*TILE, "leader")
         self._links = materialize(tiles.mapInArrow(partial(_verify, settings), LINK_SCHEMA))
 
     def pairs(self) -> DataFrame:
