@@ -20,22 +20,26 @@ from wakeline.llm import (
 from wakeline.llm.encoding import Encoder
 from wakeline.llm.jaccard_join import JaccardJoin
 from wakeline.llm.practice_pages import practice_pages
-from wakeline.session import fresh_folder, prepare
+from wakeline.session import fit_shuffles, fresh_folder, prepare
 
 # Spark makes no file split smaller than this, though that much text is seconds of work.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
 
+def _stored_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    return Folder(spark, f"{data_dir}/{name}.parquet").size()
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the corpus, with all its columns."""
-    return prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    """A table of the corpus, with all its columns. Shuffles get enough partitions for its size."""
+    fit_shuffles(prepare(spark), _stored_bytes(spark, data_dir, name))
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of texts, spread over all cores if it is too small to occupy them as it is stored."""
     rows, cores = read_corpus_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = Folder(spark, f"{data_dir}/{name}.parquet").size() < cores * SMALLEST_SPLIT_BYTES
-    return rows.repartition(cores) if is_small else rows
+    return rows.repartition(cores) if _stored_bytes(spark, data_dir, name) < cores * SMALLEST_SPLIT_BYTES else rows
 
 
 def in_fold(folds: int, fold: int) -> Column:

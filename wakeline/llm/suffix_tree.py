@@ -29,7 +29,7 @@ from wakeline.llm.arrays import borders_of, factorize, mix, pack, places_in, row
 from wakeline.llm.tasks import id_and_text, share, slabs
 from wakeline.llm.words import split_words
 from wakeline.operators.combining import union_all
-from wakeline.session import cached, materialize
+from wakeline.session import MOST_PARTITIONS, cached, materialize
 
 END = np.uint64(0)
 # Below the root, a key is the context's number followed by the leading bits of the word's hash.
@@ -314,9 +314,10 @@ def score_documents(documents: DataFrame, is_training: Column, settings: TreeSet
 
     shards = max(math.ceil(sum(sizes.values()) / settings.block_tokens), spark.sparkContext.defaultParallelism)
     tree = Tree([Level(np.zeros(1, np.uint64), np.array([train_tokens]))], shards, settings)
-    answers = _grow(blocks, tree).repartition(shards, "block")
+    tasks = min(shards, MOST_PARTITIONS)
+    answers = _grow(blocks, tree).repartition(tasks, "block")
     answers = answers.groupBy("block").agg(F.collect_list("answer").alias("answers"))
-    with cached(blocks.repartition(shards, "block").join(answers.hint("shuffle_hash"), "block")) as counted:
+    with cached(blocks.repartition(tasks, "block").join(answers.hint("shuffle_hash"), "block")) as counted:
         _prune(counted, tree)
         scores = materialize(counted.mapInArrow(partial(_scores, share(spark, tree)), SCORE_SCHEMA))
     trained_on = F.lit(train_tokens).cast("bigint").alias("train_tokens")
