@@ -18,7 +18,7 @@ from tests.support import (
     tuples,
 )
 from wakeline.models import fuel, peer_groups, positions, ship_class, speed, unusual_tracks
-from wakeline.models.training import load_model
+from wakeline.models.categories import CategoryRegression
 from wakeline.plans.staging import read_fixes, stg_registry
 from wakeline.sources.tables import read_table
 
@@ -42,7 +42,8 @@ def test_fuel_halves_the_error_of_a_flat_rate_without_seeing_fuel(spark, small_d
         "reporting_period >= 2023 AND a_total_fuel_consumption_mt > 0"
     )
     blinded = blinded.withColumns({"a_total_fuel_consumption_mt": F.lit(1.0), "total_co2_emissions_mt": F.lit(1.0)})
-    again = fuel.score_fuel(load_model(warehouse, "fuel"), fuel.fuel_examples(blinded, stg_registry(spark, small_dir)))
+    saved = CategoryRegression.load(warehouse, "fuel")
+    again = fuel.score_fuel(saved, fuel.fuel_examples(blinded, stg_registry(spark, small_dir)))
     assert_same_rows(again.select("predicted_fuel_mt"), zip(scored["predicted_fuel_mt"]))
 
 
@@ -58,6 +59,18 @@ def test_fuel_from_one_report_for_an_unseen_type_and_from_none(spark, tmp_path):
     ] * 3
 
 
+def test_each_of_a_thousand_ship_types_gets_its_own_rate(spark, tmp_path):
+    chance = np.random.default_rng(3)
+    reports = [
+        report(str(kind), year, ship_type=f"type {kind}", deadweight_tonnes=size, a_total_fuel_consumption_mt=used)
+        for kind, rate in enumerate(chance.lognormal(0, 1, 1000))
+        for year, size in enumerate(chance.lognormal(9 + np.log(rate), 0.3, 4), 2020)
+        for used in [rate * size**0.6]
+    ]
+    scored = fuel.fuel_consumption_model(spark, dataset(tmp_path, raw_emissions=reports)).toPandas()
+    assert (scored["predicted_fuel_mt"] / scored["actual_fuel_mt"] - 1).abs().max() < 0.02
+
+
 def test_speed_beats_the_mean_speed(spark, medium_dir):
     scored = speed.speed_in_weather_model(spark, medium_dir).toPandas()
     assert scored["mmsi"].str[-1].isin(["0", "1"]).all() and scored["mmsi"].nunique() >= 100
@@ -137,8 +150,18 @@ def converged_cost(points, chance):
     return squared_distances(points, centres).min(axis=1).sum()
 
 
-def test_peer_groups_are_close_to_the_best_clustering(spark, medium_dir):
-    vessels = peer_groups.vessel_peer_clusters(spark, medium_dir).toPandas()
+@pytest.fixture
+def tight_classes_dir(tmp_path):
+    """Three size classes whose vessels differ by a hundredth of a percent."""
+    names = ("deadweight_tonnes", "gross_tonnage", "average_speed_knots")
+    classes = np.repeat([[1e3, 8e2, 9], [3e4, 2e4, 14], [2e5, 1e5, 12]], 50, axis=0)
+    sizes = classes * np.random.default_rng(4).normal(1, 1e-4, classes.shape)
+    return dataset(tmp_path, raw_emissions=[report(str(n), **dict(zip(names, size))) for n, size in enumerate(sizes)])
+
+
+@pytest.mark.parametrize("fleet", ["medium_dir", "tight_classes_dir"])
+def test_peer_groups_are_close_to_the_best_clustering(spark, request, fleet):
+    vessels = peer_groups.vessel_peer_clusters(spark, request.getfixturevalue(fleet)).toPandas()
     points = np.column_stack([np.log(vessels[["deadweight_tonnes", "gross_tonnage"]]), vessels["average_speed_knots"]])
     points, groups = (points - points.mean(axis=0)) / points.std(axis=0), vessels["peer_group"].to_numpy()
     distances = squared_distances(points, np.array([points[groups == group].mean(axis=0) for group in range(8)]))

@@ -3,11 +3,11 @@
 Fuel per mile follows power laws in size and speed, so its logarithm is fitted as a linear function of theirs.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.models.training import apply_model, categories, clamp, feature_encoder, least_squares, save_model
+from wakeline.models.categories import CategoryRegression, categories
+from wakeline.models.training import apply_model, clamp
 from wakeline.operators.selection import all_positive, all_present
 from wakeline.plans.marts import with_design
 from wakeline.plans.staging import stg_registry
@@ -24,7 +24,7 @@ USUAL_KNOTS = 12.0
 TRUSTED_RESIDUAL = 0.3
 LARGEST_LOG_RATE = 30
 
-NUMBERS = ["log_deadweight", "log_volume_ratio", "log_speed", "year"]
+NUMBERS = ["log_deadweight", "log_volume_ratio", "log_speed", "speed_known", "year"]
 
 
 def fuel_examples(raw_emissions: DataFrame, registry: DataFrame) -> DataFrame:
@@ -41,28 +41,26 @@ def fuel_examples(raw_emissions: DataFrame, registry: DataFrame) -> DataFrame:
         "reporting_period",
         distance,
         fuel.alias("actual_fuel_mt"),
-        categories(type=F.col("ship_type"), hull=F.col("hull_type"), speed_known=speed.isNotNull()),
+        categories(type=F.col("ship_type"), hull=F.col("hull_type")),
         F.log("deadweight_tonnes").alias("log_deadweight"),
         F.coalesce(clamp(volume_ratio, -3.0, 3.0), F.lit(0.0)).alias("log_volume_ratio"),
         F.log(F.coalesce(speed, F.lit(USUAL_KNOTS))).alias("log_speed"),
+        speed.isNotNull().cast("double").alias("speed_known"),
         F.col("reporting_period").cast("double").alias("year"),
         (F.log(fuel) - F.log(distance)).alias("label"),
     )
 
 
-def train_fuel_model(examples: DataFrame) -> PipelineModel | None:
+def train_fuel_model(examples: DataFrame) -> CategoryRegression | None:
     """Fit twice, the second time with little weight on unit slips and other far-off reports."""
     if examples.isEmpty():
         return None
-    encoder = feature_encoder(NUMBERS).fit(examples)
-    encoded = encoder.transform(examples)
-    first_fit = least_squares(predictionCol="first_guess").fit(encoded)
-    residual = (F.col("label") - F.col("first_guess")) / TRUSTED_RESIDUAL
-    weighted = first_fit.transform(encoded).withColumn("weight", 1 / (1 + residual * residual))
-    return PipelineModel([*encoder.stages, least_squares(weightCol="weight").fit(weighted)])
+    guessed = materialize(CategoryRegression.fit(examples, NUMBERS).transform(examples))
+    residual = (F.col("label") - F.col("prediction")) / TRUSTED_RESIDUAL
+    return CategoryRegression.fit(guessed, NUMBERS, weight=1 / (1 + residual * residual))
 
 
-def score_fuel(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
+def score_fuel(model: CategoryRegression | None, examples: DataFrame) -> DataFrame:
     """Each report's actual fuel beside the fuel expected for its miles."""
     per_mile = F.exp(clamp(F.col("prediction"), -LARGEST_LOG_RATE, LARGEST_LOG_RATE))
     return apply_model(model, examples).select(
@@ -80,5 +78,5 @@ def fuel_consumption_model(
     """Learn fuel use from the earlier years, and score the reports of the latest against it."""
     examples = materialize(fuel_examples(read_table(spark, data_dir, "raw_emissions"), stg_registry(spark, data_dir)))
     is_scored = F.col("reporting_period") >= first_scored_year
-    model = save_model(train_fuel_model(examples.where(~is_scored)), Warehouse(spark, warehouse_dir), "fuel")
-    return score_fuel(model, examples.where(is_scored))
+    model = train_fuel_model(examples.where(~is_scored))
+    return score_fuel(model and model.save(Warehouse(spark, warehouse_dir), "fuel"), examples.where(is_scored))

@@ -1,5 +1,7 @@
 """Peer groups by size and speed, for when the declared ship type says too little."""
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +14,8 @@ from wakeline.sources.tables import read_table
 PEER_GROUPS = 8
 # One run of k-means can end in a poor local optimum, so the best of several is taken.
 SEEDS = (1, 2, 3, 4)
-# Vessels within one cell of this many to a standard deviation train as one weighted point.
-CELLS_PER_DEVIATION = 64
+# A run ends when no centre moves by more than this share of a vessel's typical distance to its centre.
+SETTLED_SHARE = 0.015
 
 AXES = ["size", "volume", "pace"]
 
@@ -47,23 +49,23 @@ def _standardised(profiles: DataFrame) -> DataFrame:
 def cluster_vessels(profiles: DataFrame, groups: int = PEER_GROUPS) -> DataFrame:
     """Add `peer_group`, from k-means on standardised log deadweight, log gross tonnage and speed.
 
-    The iterations run on a fine grid's weighted means, whose number stops growing with the fleet; each
-    vessel is then assigned by its own point.
+    The iterations run on the distinct points, each weighted by its number of vessels.
     """
     points, assembler = _standardised(materialize(profiles)), VectorAssembler(inputCols=AXES, outputCol="features")
-    cells = points.groupBy(*(F.floor(F.col(axis) * CELLS_PER_DEVIATION) for axis in AXES)).agg(
-        F.count("*").alias("vessels"), *(F.avg(axis).alias(axis) for axis in AXES)
-    )
-    summary = materialize(assembler.transform(cells).select("features", "vessels"))
+    distinct = points.groupBy(*AXES).agg(F.count("*").alias("vessels"))
+    weighted = materialize(assembler.transform(distinct).select("features", "vessels"))
+    point_count, vessel_count = weighted.agg(F.count("*"), F.sum("vessels")).first()
     # Spark's k-means fails when it is asked for more groups than there are points.
-    groups = min(groups, summary.count())
+    groups = min(groups, point_count)
     if groups < 2:
         return profiles.withColumn("peer_group", F.lit(0))
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=groups, weightCol="vessels", maxIter=100, tol=0.01, seed=seed).fit(summary)
+    def fit(seed: int, rounds: int, tolerance: float) -> KMeansModel:
+        return KMeans(k=groups, weightCol="vessels", maxIter=rounds, tol=tolerance, seed=seed).fit(weighted)
 
-    best = min(run_together(profiles.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)
+    tolerance = SETTLED_SHARE * math.sqrt(fit(0, 2, 0.0).summary.trainingCost / vessel_count)
+    runs = run_together(profiles.sparkSession, lambda seed: fit(seed, 100, tolerance), SEEDS)
+    best = min(runs, key=lambda model: model.summary.trainingCost)
     return best.transform(assembler.transform(points)).select(
         *profiles.columns, F.col("prediction").alias("peer_group")
     )

@@ -5,20 +5,12 @@ Weather takes a share off a vessel's calm-water speed, so the logarithm of speed
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.marine import FASTEST_PLAUSIBLE_KNOTS, UNDER_WAY_FROM_KNOTS, is_under_way, ship_class
-from wakeline.models.training import (
-    apply_model,
-    categories,
-    clamp,
-    feature_encoder,
-    is_held_out,
-    least_squares,
-    save_model,
-)
+from wakeline.models.categories import CategoryRegression, categories
+from wakeline.models.training import apply_model, clamp, is_held_out
 from wakeline.plans.marts import derive_voyages, with_design
 from wakeline.plans.staging import stg_registry
 from wakeline.session import materialize
@@ -28,7 +20,7 @@ from wakeline.sinks.warehouse import Warehouse
 HIGHEST_WAVES_M = 15.0
 STRONGEST_WIND_MS = 50.0
 
-NUMBERS = ["waves", "waves_squared", "waves_on_bow", "wind"]
+NUMBERS = ["waves", "waves_squared", "waves_on_bow", "wind", "wind_known"]
 
 
 def speed_examples(voyages: DataFrame, registry: DataFrame) -> DataFrame:
@@ -45,24 +37,22 @@ def speed_examples(voyages: DataFrame, registry: DataFrame) -> DataFrame:
             code=code,
             kind=F.coalesce(ship_class(code).cast("string"), F.col("ship_category")),
             hull=F.col("hull_type"),
-            wind_known=wind.isNotNull(),
         ),
         waves.alias("waves"),
         (waves * waves).alias("waves_squared"),
         F.when(F.col("has_x_bow"), waves).otherwise(0.0).alias("waves_on_bow"),
         F.coalesce(clamp(wind, 0.0, STRONGEST_WIND_MS), F.lit(0.0)).alias("wind"),
+        wind.isNotNull().cast("double").alias("wind_known"),
         F.log("speed_knots").alias("label"),
     )
 
 
-def train_speed_model(examples: DataFrame) -> PipelineModel | None:
+def train_speed_model(examples: DataFrame) -> CategoryRegression | None:
     """The fitted model, or None without examples."""
-    if examples.isEmpty():
-        return None
-    return Pipeline(stages=[*feature_encoder(NUMBERS).getStages(), least_squares()]).fit(examples)
+    return None if examples.isEmpty() else CategoryRegression.fit(examples, NUMBERS)
 
 
-def score_speed(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
+def score_speed(model: CategoryRegression | None, examples: DataFrame) -> DataFrame:
     """Each position's speed beside the speed expected there."""
     knots = F.exp(clamp(F.col("prediction"), math.log(UNDER_WAY_FROM_KNOTS), math.log(FASTEST_PLAUSIBLE_KNOTS)))
     return apply_model(model, examples).select(
@@ -73,5 +63,5 @@ def score_speed(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
 def speed_in_weather_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Learn speed in weather from most vessels, and predict it for the held-out ones."""
     examples = materialize(speed_examples(derive_voyages(spark, data_dir), stg_registry(spark, data_dir)))
-    model = save_model(train_speed_model(examples.where(~is_held_out())), Warehouse(spark, warehouse_dir), "speed")
-    return score_speed(model, examples.where(is_held_out()))
+    model = train_speed_model(examples.where(~is_held_out()))
+    return score_speed(model and model.save(Warehouse(spark, warehouse_dir), "speed"), examples.where(is_held_out()))

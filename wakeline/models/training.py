@@ -1,22 +1,26 @@
-"""What the models share: the held-out vessels, feature encoding, and saving and loading."""
+"""What the models share: the held-out vessels, least squares, and saving and loading."""
 
 from collections.abc import Sequence
+from typing import Protocol
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.text import clean_text
 from wakeline.sinks.warehouse import Warehouse
 
-# Only the most common category values get a coefficient, which bounds a model however untidy the text is.
-MOST_CATEGORY_VALUES = 256
 # Enough of a ridge to keep rare or redundant features from making the normal equations singular.
 RIDGE = 1e-4
 
 
+class Model(Protocol):
+    """Anything that has been fitted."""
+
+    def transform(self, rows: DataFrame, /) -> DataFrame:
+        """Add the model's outputs."""
+
+
 def is_held_out() -> Column:
     """Whether a vessel is kept out of training. The split is by vessel, so no track is on both sides."""
     return F.substring("mmsi", -1, 1).isin("0", "1")
@@ -27,20 +31,6 @@ def clamp(number: Column, lowest: float, highest: float) -> Column:
     return F.when(number < lowest, lowest).when(number > highest, highest).otherwise(number)
 
 
-def categories(**values: Column) -> Column:
-    """The column `categories`: one `name=value` token per argument, whatever its case and padding."""
-    tokens = (
-        F.concat_ws("=", F.lit(name), F.lower(clean_text(value.cast("string")))) for name, value in values.items()
-    )
-    return F.array(*tokens).alias("categories")
-
-
-def feature_encoder(numbers: Sequence[str]) -> Pipeline:
-    """Encodes `categories` and the numeric columns as `features`. An unseen category adds nothing."""
-    indicators = CountVectorizer(inputCol="categories", outputCol="indicators", vocabSize=MOST_CATEGORY_VALUES)
-    return Pipeline(stages=[indicators, VectorAssembler(inputCols=["indicators", *numbers], outputCol="features")])
-
-
 def least_squares(**columns: str) -> LinearRegression:
     """A linear regression that is solved from one pass over the data."""
     return LinearRegression(solver="normal", regParam=RIDGE, **columns)
@@ -59,7 +49,7 @@ def save_model(model: PipelineModel | None, warehouse: Warehouse, name: str) ->
     return load_model(warehouse, name)
 
 
-def apply_model(model: PipelineModel | None, rows: DataFrame, outputs: Sequence[str] = ("prediction",)) -> DataFrame:
+def apply_model(model: Model | None, rows: DataFrame, outputs: Sequence[str] = ("prediction",)) -> DataFrame:
     """Add the model's outputs, which are null where there was nothing to train a model on."""
     if model is None:
         return rows.withColumns({name: F.lit(None).cast("double") for name in outputs})
