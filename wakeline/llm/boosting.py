@@ -142,10 +142,10 @@ class BoostedTrees:
         self,
         features: np.ndarray,
         labels: np.ndarray,
-        trees: int = 60,
+        trees: int = 90,
         depth: int = 6,
-        learning_rate: float = 0.3,
-        rows_per_tree: int = 5000,
+        learning_rate: float = 0.25,
+        rows_per_tree: int = 6000,
     ):
         self.depth, self.intercept, self.trees = depth, _prior_log_odds(labels), []
         bins, draws = Bins(features, 48), np.random.default_rng(0)

@@ -191,6 +191,13 @@ class Forest:
         sums = np.concatenate([[0], np.cumsum(values)])
         return sums[self.ends] - sums[:-1]
 
+    def nearest(self, flags: np.ndarray) -> np.ndarray:
+        """For each node, the closest one with the flag among itself and its ancestors, or else its page."""
+        found = np.where(flags, np.arange(len(flags)), self.parents)
+        while (found[found] != found).any():
+            found = found[found]
+        return found
+
     def above(self, flags: np.ndarray) -> np.ndarray:
         """How many nodes on the way from the page down to each node, itself included, have the flag."""
         return np.cumsum(flags - np.bincount(self.ends[flags], minlength=len(flags) + 1)[:-1])

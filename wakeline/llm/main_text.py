@@ -21,8 +21,10 @@ from wakeline.llm.words import text_bytes, translate
 from wakeline.session import prepare
 
 IS_PUNCTUATION = bytes(byte in b".,;?!" for byte in range(256))
-# The marks of page furniture, and the marks that are counted within a subtree.
+# The marks of content, of page furniture and of lesser signs of it, and those that are counted in a subtree.
+CONTENT = MARKS["article"] | MARKS["main"] | MARKS["content_cue"]
 FURNITURE = sum(MARKS[name] for name in {"nav", "footer", "aside", *CUE_WORDS} - {"content_cue"})
+FITTINGS = MARKS["header"] | MARKS["form"] | MARKS["control"] | MARKS["hidden"]
 COUNTED_MARKS = ("article", "main", "title", "heading", "paragraph", "item", "control", "content_cue")
 
 
@@ -95,9 +97,18 @@ def node_features(forest: Forest) -> np.ndarray:
     # A wrapper around the whole page may well be named after a sidebar or a header.
     is_furniture = (forest.marks & FURNITURE > 0) & (forest.below(forest.marks & MARKS["title"] > 0) == 0)
     features.append(forest.above(is_furniture & (densities["page_share"] < 0.9)))
+    # The closest enclosing element that declares any purpose says more than the farther ones.
+    closest = forest.nearest(forest.marks & (CONTENT | FURNITURE | FITTINGS) > 0)
+    in_content, in_other = (forest.marks[closest] & marks > 0 for marks in (CONTENT, FURNITURE | FITTINGS))
+    features += [in_content, in_content & ~in_other, in_other & ~in_content]
+    features.append(forest.above(forest.marks & CONTENT > 0))
+    features += [densities["page_share"][closest], densities["runs"][page]]
     counts = {name: forest.below(forest.marks & MARKS[name] > 0) for name in COUNTED_MARKS}
     features += [*counts.values(), counts["title"][parent]]
     features += [counts[name][page] for name in ("article", "main", "title")]
+    for name in ("article", "main"):
+        is_apart = (counts[name] == 0) & (forest.above(forest.marks & MARKS[name] > 0) == 0)
+        features.append(is_apart & (counts[name][page] > 0))
     siblings = _sibling_features(forest, densities)
     features += [*siblings, *(values[parent] for values in siblings[:4]), *_landmark_features(forest, page, element)]
     return np.array([is_run, *features], np.float32).T[element].copy()
@@ -139,7 +150,7 @@ def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"features": features, "holds_main_text": forest.below(np.array(is_main)) > 0})
 
 
-def learn_extractor(examples: DataFrame, sample_nodes: int = 80_000) -> BoostedTrees:
+def learn_extractor(examples: DataFrame, sample_nodes: int = 100_000) -> BoostedTrees:
     """Fit the trees to at most `sample_nodes` nodes, chosen by hash, of pages whose main text is known.
 
     `examples` has `html`, and `text` with one block per line. Without examples, nothing is ever kept.

@@ -16,6 +16,18 @@ from wakeline.session import prepare
 
 PAGES_PER_TASK = 250
 WRAPPER_NAMES = ("wrap", "container", "row", "page", "content", "main", "layout has-sidebar", "page fixed-header")
+# Publishing systems name an article after its features and topics too.
+MISLEADING_NAMES = ("has-comments", "tag-social", "category-legal", "top", "no-ads", "with-sidebar")
+PARAGRAPH_FORMS = (
+    '<p class="x3">{}</p>',
+    '<p class="text">{}</p>',
+    "<div>{}</div>",
+    '<div class="x3">{}</div>',
+    '<div class="x3"><p>{}</p></div>',
+    "<div><p>{}</p></div>",
+    "<li>{}</li>",
+    "{}<br>",
+)
 
 
 class PracticePage:
@@ -24,8 +36,8 @@ class PracticePage:
     def __init__(self, seed: int):
         self.draw = random.Random(seed)
         self.semantic_rate, self.naming_rate = self.draw.choice([0, 0.6, 1, 1]), self.draw.choice([0, 0, 0.7, 1, 1])
-        self.paragraph_tag = self.draw.choice(["p"] * 8 + ["div", "br"])
-        self.paragraph_words = self.draw.choice([8, 20, 30, 50, 80])
+        self.paragraph_form = self.draw.choice(PARAGRAPH_FORMS) if self.chance(0.45) else "<p>{}</p>"
+        self.paragraph_words = self.draw.choice([2, 8, 20, 30, 50, 80])
         self.blocks = []
         self.html = self.page()
 
@@ -46,7 +58,8 @@ class PracticePage:
     def prose(self, typical_words: int) -> str:
         count = max(1, round(typical_words * self.draw.lognormvariate(0, 0.8)))
         endings = self.draw.choices(["", ",", "."], [self.draw.choice([8, 14, 30]), 1, 1], k=count - 1)
-        return " ".join(word + ending for word, ending in zip(self.words(count, count).split(), [*endings, "."]))
+        endings.append("." * self.chance(0.5 if count < 12 else 0.9))
+        return " ".join(word + ending for word, ending in zip(self.words(count, count).split(), endings))
 
     def link(self, most_words: int = 3) -> str:
         return f'<a href="/">{self.words(1, most_words)}</a>'
@@ -57,6 +70,8 @@ class PracticePage:
         name = "x1" if self.chance(0.7 if tag == "div" else 0.2) else ""
         if cue and self.chance(self.naming_rate):
             name = self.draw.choice(CUE_WORDS[f"{cue}_cue"].split()) + self.draw.choice([""] * 7 + ["-content"])
+            if cue == "content" and self.chance(0.2):
+                name = " ".join([name, *self.draw.sample(MISLEADING_NAMES, self.draw.randint(1, 2))])
         return f'<{tag} class="{name}">{content}</{tag}>' if name else f"<{tag}>{content}</{tag}>"
 
     def wrapped(self, content: str) -> str:
@@ -84,8 +99,8 @@ class PracticePage:
         return self.box(self.links(), "nav", "menu")
 
     def masthead(self) -> str:
-        name = self.draw.choice([self.link(), self.words(1, 3)])
-        name = f"<h1>{name}</h1>" if self.chance(0.3) else self.box(name)
+        name = self.draw.choice([self.link(), self.prose(2)])
+        name = f"<h1>{name}</h1>" if self.chance(0.45) else self.box(name)
         return self.box(name + self.maybe(0.4, self.remark, self.menu, self.form), "header", "header")
 
     def footer(self) -> str:
@@ -121,7 +136,7 @@ class PracticePage:
         return self.box(about + widgets, "aside", "aside")
 
     def comments(self) -> str:
-        tag, length = self.draw.choice(["div", "div", "article", "li"]), self.draw.choice([10, 25, 60])
+        tag, length = self.draw.choice(["div", "div", "article", "li"]), self.draw.choice([10, 25, 60, 150])
         is_signed, can_reply, cue = self.chance(0.8), self.chance(0.5), self.draw.choice(["comment", None])
 
         def comment() -> str:
@@ -130,22 +145,21 @@ class PracticePage:
             said = self.box(said) if self.chance(0.3) else said
             return self.box(author + said + self.link(1) * can_reply, tag, cue)
 
-        thread = self.some(comment, 1, 6)
+        thread = self.some(comment if self.chance(0.7) else lambda: self.remark(length), 1, 6)
         thread = f"<ol>{thread}</ol>" if tag == "li" else thread
         return self.box(self.maybe(0.7, self.label) + thread + self.maybe(0.3, self.form), "section", "comment")
 
-    def block(self, tag: str, text: str) -> str:
-        """A block of the main text, which may hold a link."""
+    def block(self, form: str, text: str) -> str:
+        """A block of the main text, which may hold a link, in a tag or in a form with a gap for it."""
         self.blocks.append(text)
         words = text.split()
         if len(words) > 3 and self.chance(0.25):
             linked = self.draw.randint(1, min(8, len(words) // 2))
             text = f'<a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}'
-        name = ' class="x3"' * self.chance(0.05)
-        return f"{text}<br>" if tag == "br" else f"<{tag}{name}>{text}</{tag}>"
+        return form.format(text) if "{}" in form else f"<{form}>{text}</{form}>"
 
     def paragraph(self) -> str:
-        return self.block(self.paragraph_tag, self.prose(2 if self.chance(0.1) else self.paragraph_words))
+        return self.block(self.paragraph_form, self.prose(2 if self.chance(0.1) else self.paragraph_words))
 
     def inset(self) -> str:
         def row() -> str:
@@ -170,22 +184,31 @@ class PracticePage:
         def step() -> str:
             return self.paragraph() + self.maybe(inset_rate, self.inset) + self.maybe(interruption_rate, *interruptions)
 
-        return self.some(step, 1, most_paragraphs)
+        steps = self.some(step, 1, most_paragraphs)
+        return f"<ul>{steps}</ul>" if self.paragraph_form.startswith("<li>") else steps
 
     def article(self) -> str:
-        title = self.maybe(0.9, lambda: self.block(self.draw.choice(["h1"] * 6 + ["h2"]), self.prose(6)))
-        title = self.box(title, "header", "header") if self.chance(0.15) else title
-        if self.chance(0.2):
+        title = self.maybe(0.8, lambda: self.block(self.draw.choice(["h1"] * 3 + ["h2"]), self.prose(6)))
+        title = self.box(title, "header", "header") if self.chance(0.3) else title
+        if self.chance(0.12):
             body = self.some(lambda: self.box(self.section(5), "section") + self.maybe(0.15, self.advert), 2, 4)
         else:
-            body = self.section(self.draw.choice([2, 6, 12, 25]))
+            body = self.section(self.draw.choice([1, 2, 6, 12, 25]))
         body = self.box(body, cue="content") if self.chance(0.3) else body
         body += self.maybe(0.08, self.sharing, self.related, self.comments, self.footer)
+        if self.chance(0.15):
+            return title + body
         outside, inside = (title, body) if self.chance(0.1) else ("", title + body)
         return outside + self.box(inside, "article", "content")
 
     def page(self) -> str:
-        story = self.maybe(0.15, self.menu) + self.maybe(0.95, self.article)
+        if self.chance(0.12):
+            return self.wrapped(self.article())
+        if self.chance(0.08) and max(self.semantic_rate, self.naming_rate) == 1:
+            return self.maybe(0.3, self.masthead, self.menu, self.sidebar, self.footer)
+        if self.chance(0.04):
+            return self.block(self.draw.choice(["h1", "p", "div", "article", "{}"]), self.prose(4))
+        story = self.maybe(0.15, self.menu) + self.maybe(0.92, self.article)
         story += self.maybe(0.2, self.comments, self.comments, self.related, self.sharing, self.form)
         story = self.box(story, "main", "content") if self.chance(0.4) else story
         columns = [self.maybe(0.2, self.sidebar), self.wrapped(story), self.maybe(0.4, self.sidebar)]
@@ -197,7 +220,7 @@ class PracticePage:
         return f"<body><form>{body}</form></body>" if self.chance(0.03) else f"<body>{body}</body>"
 
 
-def practice_pages(spark: SparkSession, count: int = 1500, first_seed: int = 0) -> DataFrame:
+def practice_pages(spark: SparkSession, count: int = 2500, first_seed: int = 0) -> DataFrame:
     """So many pages as `html` and main `text`, the same on every run."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
