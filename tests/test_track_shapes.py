@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, input_table, position, stated_rows, tuples
@@ -84,6 +85,37 @@ def test_craft_are_told_apart_by_name_or_by_motion(spark):
     assert sorted(assigned) == sorted((row["seq"], row["seq"] // 1000 * 1000) for row in rows)
 
 
+@pytest.mark.parametrize("names", [("ANNA", "BERIT"), (None, None)])
+def test_a_craft_that_seldom_reports_is_no_run_of_strays(spark, names):
+    busy = [position(n, received_at=at(seconds=10 * n), vessel_name=names[0]) for n in range(8640)]
+    rare = [
+        position(9000 + n, latitude=10.0, longitude=100.0, received_at=at(seconds=900 * n + 5), vessel_name=names[1])
+        for n in range(96)
+    ]
+    tracks = shared_ids.assign_tracks(input_table(spark, "raw_positions", busy + rare)).groupBy("track_id").count()
+    assert sorted(tuples(tracks)) == [(0, 8640), (9000, 96)]
+
+
+def test_a_widening_search_in_a_full_harbour_finds_the_same_tracks_from_few_pairs(spark, monkeypatch):
+    rows = [
+        position(100 * craft + tick, "shared", craft // 12 / 400, craft % 12 / 400, at(seconds=300 * tick + craft + 1))
+        for craft in range(144)
+        for tick in range(12)
+    ]
+    pair_counts, continuations = [], shared_ids._continuations
+
+    def counted(*arguments):
+        pairs = continuations(*arguments)
+        pair_counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(shared_ids, "_continuations", counted)
+    assigned = tuples(shared_ids.assign_tracks(input_table(spark, "raw_positions", rows)), "seq", "track_id")
+    assert sorted(assigned) == [(row["seq"], row["seq"] // 100 * 100) for row in rows]
+    # About 500 earlier sightings lie within the widest limit of each one.
+    assert sum(pair_counts) < 25 * len(rows)
+
+
 def test_real_vessels_are_recovered_from_one_id_without_their_names(spark, small_dir):
     own_ids = read_table(spark, small_dir, "raw_positions").where("mmsi LIKE '19%'")
     merged = own_ids.withColumns({"mmsi": F.lit("shared"), "vessel_name": F.lit("")})

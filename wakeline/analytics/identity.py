@@ -31,10 +31,10 @@ MMSI_DIGITS = 9
 IMO_DIGITS = 7
 
 
-def with_moves(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the key's `previous` report and the `elapsed_seconds` and `distance_nm` from there."""
-    blocks = cut_into_blocks(reports, keys, REPORT_ORDER)
-    moves = look_around(blocks, keys, REPORT_ORDER, before={"previous": F.struct(*REPORT_ORDER, *Point._fields)})
+def with_moves(reports: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
+    """Add the key's `previous` report, with the `carried` columns, and the `elapsed_seconds` and `distance_nm`."""
+    blocks, previous = cut_into_blocks(reports, keys, REPORT_ORDER), F.struct(*REPORT_ORDER, *Point._fields, *carried)
+    moves = look_around(blocks, keys, REPORT_ORDER, before={"previous": previous})
     return moves.withColumns(
         {
             "elapsed_seconds": seconds_between(F.col("previous.received_at"), F.col("received_at")),

@@ -2,13 +2,15 @@
 
 Evidence is used from the strongest down, and each kind only as far as the motion bears it out:
 
-1. `radio_id`: an id whose reports jump no more often than stray fixes explain is one craft.
+1. `radio_id`: an id whose reports jump no more often than stray fixes explain is one craft, unless
+   the supposed strays agree with each other in name or in place.
 2. `name`: under a shared id, the same holds for each broadcast name.
 3. `motion`: a report without a name, or with one that is shared too, continues the nearby track whose
    course and speed foretold it. Without one it starts a track, so a craft known only by its motion
    gets a new track after a long silence.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,20 +18,24 @@ from pyspark.sql import functions as F
 
 from wakeline.analytics.identity import REPORT_ORDER, is_jump, with_moves
 from wakeline.analytics.tracks import LONGEST_SILENCE
-from wakeline.functions.geo import AXES, Point, cartesian_knots, cartesian_nm, vector
+from wakeline.functions.geo import AXES, Point, cartesian_knots, cartesian_nm, grid_cell, vector
 from wakeline.functions.marine import is_known_course, is_under_way
 from wakeline.functions.text import clean_text
 from wakeline.functions.times import HOUR, MINUTE, epoch_seconds
-from wakeline.operators.combining import broadcast_if_small, join_groups
+from wakeline.operators.combining import broadcast_if_small, join_groups, union_all
 from wakeline.operators.components import with_component
 from wakeline.operators.selection import best_per_key
-from wakeline.operators.spheres import chord_nm, join_within
+from wakeline.operators.spheres import POINTS_PER_SHARE, chord_nm, cube_counts, join_within
 from wakeline.plans.staging import timed_positions
 from wakeline.session import materialize
 from wakeline.sources.tables import read_table
 
 # Up to this share of one craft's fixes are strays, each of which makes two jumps: out and back.
 STRAY_SHARE = 0.01
+# Strays scatter. This many far jumps between the same two whole-degree cells, or two names, mean a second
+# craft, provided that they are half of all far jumps. Rounded coordinates are never off by so many miles.
+AGREEING_JUMPS = 4
+FAR_NM = 90
 
 # Reports are compared by where they put their craft at the ticks of a common clock.
 TICK = 5 * MINUTE
@@ -41,6 +47,8 @@ RECKONING_ERROR = 0.15
 LARGEST_MISS_NM = 1.5
 # A forecast that is one tick older must be this much closer to win.
 MISS_PER_TICK_NM = 0.1
+# In crowded water the search for a forerunner starts narrow, and widens by this factor for those who find none.
+WIDENING = 4
 
 NO_NAME = ""
 _SIGHTING = ["mmsi", "name", "tick", "spot"]
@@ -48,14 +56,26 @@ _SIGHTING = ["mmsi", "name", "tick", "spot"]
 
 def _single_craft(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose reports move like one craft, each with its lowest seq as `track_id`."""
-    tallies = (
-        with_moves(reports.select(*keys, *REPORT_ORDER, *Point._fields), keys)
-        .groupBy(*keys)
-        .agg(F.count_if(is_jump()).alias("jumps"), F.count("*").alias("reports"), F.min("seq").alias("track_id"))
+    columns = dict.fromkeys([*keys, "name", *REPORT_ORDER, *Point._fields])
+    moves = with_moves(reports.select(*columns), keys, "name")
+    ends, names = (Point.of("previous."), Point.of()), (F.col("previous.name"), F.col("name"))
+    # A receiver without a fix reports (0, 0) or a pole, and all of those agree with each other.
+    is_fix = [(F.abs(end.latitude) < 90) & ((end.latitude != 0) | (end.longitude != 0)) for end in ends]
+    is_far = is_jump() & (F.col("distance_nm") > FAR_NM) & is_fix[0] & is_fix[1]
+    is_renamed = is_jump() & (names[0] != names[1]) & (F.least(*names) != NO_NAME)
+    cells = (index for end in ends for index in grid_cell(end, 1))
+    route = F.when(is_renamed, F.xxhash64(*names)).when(is_far, F.xxhash64(*cells)).alias("route")
+
+    routes = moves.groupBy(*keys, route).agg(
+        F.count_if(is_jump()).alias("jumps"), F.count("*").alias("reports"), F.min("seq").alias("track_id")
     )
+    far_jumps = F.when(F.col("route").isNotNull(), F.col("jumps")).otherwise(0)
+    agreeing = F.sum(F.when(far_jumps >= AGREEING_JUMPS, far_jumps).otherwise(0))
     # The square root of a Poisson count deviates by 0.5, so this is three deviations above the expected.
-    most_strays = F.pow(F.sqrt(F.col("reports") * STRAY_SHARE) + 1.5, 2)
-    return tallies.where(F.col("jumps") <= 2 * most_strays).select(*keys, "track_id")
+    most_strays = F.pow(F.sqrt(F.sum("reports") * STRAY_SHARE) + 1.5, 2)
+    is_single = (F.sum("jumps") <= 2 * most_strays) & (2 * agreeing <= F.sum(far_jumps))
+    tallies = routes.groupBy(*keys).agg(F.min("track_id").alias("track_id"), is_single.alias("is_single"))
+    return tallies.where("is_single").select(*keys, "track_id")
 
 
 def _reckoned(motion: Column, tick: Column) -> Column:
@@ -82,32 +102,67 @@ def _with_sighting(reports: DataFrame) -> DataFrame:
     )
 
 
-def _continuations(seekers: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Each `node` of the seekers with every `forerunner` that foretold it, its `cost` and whether it `is_sure`."""
-    tick, motion, earlier = F.col("tick"), F.col("motion"), F.col("earlier")
-    forecasts = sightings.select(
+def _forecasts(sightings: DataFrame) -> DataFrame:
+    """Each sighting as `earlier`, with the place that it `foretold` for its own tick and the next ones."""
+    tick = F.col("tick")
+    return sightings.select(
         "mmsi",
         F.struct("name", "tick", "motion", "is_known", "node").alias("earlier"),
         F.explode(F.sequence(tick, tick + LONGEST_SILENCE // TICK)).alias("tick"),
-    ).withColumn("foretold", _reckoned(earlier["motion"], tick))
+    ).withColumn("foretold", _reckoned(F.col("earlier.motion"), tick))
+
+
+def _continuations(seekers: DataFrame, sightings: DataFrame, most_cost: float | None) -> DataFrame:
+    """Each `node` of the seekers with every `forerunner` that foretold it, its `cost` and whether it `is_sure`."""
+    tick, motion, earlier = F.col("tick"), F.col("motion"), F.col("earlier")
     placed = seekers.withColumn("place", _reckoned(motion, tick))
+    ageing = MISS_PER_TICK_NM * (tick - earlier["tick"])
+    forecasts = _forecasts(sightings).where(ageing <= (most_cost or math.inf))
 
     miss = chord_nm(F.col("place"), F.col("foretold"))
     miles_reckoned = sum(side["knots"] * (tick * TICK - side["second"]) / HOUR for side in (motion, earlier["motion"]))
     came_first = F.array(earlier["motion"]["second"], earlier["node"]) < F.array(motion["second"], "node")
     names_agree = (F.col("name") == NO_NAME) | (F.col("name") == earlier["name"])
     return (
-        join_within(placed, "place", forecasts, "foretold", ["tick", "mmsi"], LARGEST_MISS_NM)
-        .where(names_agree & (earlier["is_known"] | came_first))
+        join_within(placed, "place", forecasts, "foretold", ["tick", "mmsi"], most_cost or LARGEST_MISS_NM)
+        .where(names_agree & (earlier["is_known"] | came_first) & (miss + ageing <= (most_cost or math.inf)))
         .select(
             "node",
             earlier["node"].alias("forerunner"),
-            (miss + MISS_PER_TICK_NM * (tick - earlier["tick"])).alias("cost"),
+            (miss + ageing).alias("cost"),
             (miss <= SIGHTING_NM + RECKONING_ERROR * miles_reckoned).alias("is_sure"),
         )
     )
 
 
+def _cost_limits(sightings: DataFrame) -> list[float | None]:
+    """The rounds of a search, from one narrow enough for the most crowded water to one without a limit.
+
+    Even the narrowest reaches back one tick, which is where most forerunners are.
+    """
+    counts = cube_counts(_forecasts(sightings), "foretold", ["tick", "mmsi"], LARGEST_MISS_NM)
+    crowding = (counts.agg(F.max("count")).first()[0] or 0) / POINTS_PER_SHARE
+    # Craft lie on a surface, so narrowing the search thins it by the square of the factor.
+    narrowings = math.ceil(math.log(crowding, WIDENING**2)) + 1 if crowding > 1 else 0
+    return [*(MISS_PER_TICK_NM + LARGEST_MISS_NM / WIDENING**power for power in range(narrowings, 0, -1)), None]
+
+
+def _cheapest(
+    seekers: DataFrame, sightings: DataFrame, per: str, wanted: Column, limits: Sequence[float | None]
+) -> DataFrame:
+    """The cheapest wanted continuation per `node` or per `forerunner`.
+
+    Whoever finds one within a round's limit has found their cheapest, and takes no part in wider rounds.
+    """
+    sides, found = {"node": seekers, "forerunner": sightings}, []
+    for limit in limits:
+        pairs = _continuations(*sides.values(), limit).where(wanted)
+        found.append(materialize(best_per_key(pairs, [per], ["cost", "node", "forerunner"])))
+        if limit:
+            sides[per] = materialize(sides[per].join(found[-1].select(F.col(per).alias("node")), "node", "anti"))
+    return union_all(found)
+
+
 def _follow_motion(shared: DataFrame) -> DataFrame:
     """Give a `track_id` to the reports of shared ids that have none yet.
 
@@ -125,10 +180,11 @@ def _follow_motion(shared: DataFrame) -> DataFrame:
         )
     )
     unknown = sightings.where(~F.col("is_known"))
-    sure = materialize(_continuations(unknown, sightings).where(F.col("is_sure")))
+    limits = _cost_limits(sightings)
+    sure, followed = (_cheapest(unknown, sightings, per, F.col("is_sure"), limits) for per in ("node", "forerunner"))
     starts = unknown.join(sure, "node", "anti")
-    ends = unknown.join(sure.select(F.col("forerunner").alias("node")), "node", "anti")
-    bridges = best_per_key(_continuations(starts, ends), ["forerunner"], ["cost", "node"])
+    ends = unknown.join(followed.select(F.col("forerunner").alias("node")), "node", "anti")
+    bridges = _cheapest(starts, ends, "forerunner", F.lit(True), limits)
 
     links = best_per_key(sure.union(bridges), ["node"], ["cost", "forerunner"]).select("node", "forerunner")
     tracks = with_component(unknown, "node", links).select(*_SIGHTING, F.col("component").alias("track_id"))
