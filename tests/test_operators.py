@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, miles_between, tuples
 from wakeline.functions.geo import Point, cartesian_nm
 from wakeline.operators import components
-from wakeline.operators.aggregates import group_median, most_frequent
+from wakeline.operators.aggregates import group_median, group_mode, most_frequent
 from wakeline.operators.components import with_component, with_grid_component
 from wakeline.operators.ranking import group_quantiles, with_percent_rank
 from wakeline.operators.selection import ascending, filter_contains, filter_optional
@@ -166,3 +166,9 @@ def test_optional_filters(spark):
 def test_search_text_is_only_a_pattern(spark, search, matches):
     rows = frame(spark, "region string", [("Norwegian Sea",), ("back\\slash",)])
     assert filter_contains(rows, "region", search).count() == matches
+
+
+def test_the_mode_of_any_column(spark):
+    rows = [("a", 2.5), ("a", 2.5), ("a", 1.0), ("a", None), ("a", None), ("a", None), (None, 9.0), (None, 8.0)]
+    modes = group_mode(frame(spark, "key string, value double", [*rows, ("b", None)]), ["key"], "value", "mode")
+    assert_same_rows(modes, [("a", 2.5), (None, 8.0), ("b", None)])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.numbers import rounded_midpoint
 from wakeline.operators.ranking import quantile_brackets
+from wakeline.operators.selection import all_present, best_per_key
 
 
 def distinct_vessels(where: str | None = None, vessel: str = "imo_number") -> Column:
@@ -29,6 +30,12 @@ def most_frequent(value: Column, candidates: Iterable[str | int]) -> Column:
     return F.when(winner["rows"] > 0, winner["value"])
 
 
+def group_mode(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """The most frequent value of any column in each group, the lowest on a tie; null if all are null."""
+    counts = rows.groupBy(*group, F.col(value).alias(name)).agg(F.count("*").alias("_rows"))
+    return best_per_key(counts, group, [all_present(name).desc(), F.desc("_rows"), name]).drop("_rows")
+
+
 def group_median(rows: DataFrame, group: Sequence[str], value: str, places: int, name: str) -> DataFrame:
     """The exact, rounded median of each group that has a value; an even group takes the middle two."""
     middle = quantile_brackets(rows, group, value, {name: 0.5})

@@ -135,8 +135,8 @@ def group_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent sea state of each region over the whole forecast."""
-    dominant = aggregates.most_frequent(F.col("sea_state"), SEA_STATES).alias("dominant_sea_state")
-    return staging.stg_weather(spark, data_dir).groupBy(coastal_region(Point.of()).alias("region")).agg(dominant)
+    regional = staging.stg_weather(spark, data_dir).withColumn("region", coastal_region(Point.of()))
+    return aggregates.group_mode(regional, ["region"], "sea_state", "dominant_sea_state")
 
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
