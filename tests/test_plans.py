@@ -1,13 +1,18 @@
 """The shapes of plan that the jobs' scale depends on."""
 
 import re
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, settings
+from tests.support import executed_plan, input_table, position, settings, stored_files
 from wakeline import catalog
+from wakeline.functions.geo import Point, cartesian_nm
 from wakeline.operators.combining import broadcast_if_small, join_groups
+from wakeline.operators.spheres import join_within
+from wakeline.plans import marts
 from wakeline.plans.marts import derive_efficiency, derive_voyages
 from wakeline.sources.forecasts import flatten_forecasts
 from wakeline.sources.messages import parse_messages
@@ -47,6 +52,29 @@ def test_a_summary_is_broadcast_only_within_the_limit(spark, most_bytes, is_broa
         assert joined.count() == 1000
 
 
+@pytest.mark.parametrize("name", ["quality_report", "fleet_efficiency"])
+def test_no_forecast_or_rank_is_computed_where_none_is_shown(spark, tiny_dir, monkeypatch, name):
+    for costly in ("NearestForecast", "with_percent_rank"):
+        monkeypatch.delattr(marts, costly)
+    assert not catalog.jobs()[name](spark, tiny_dir).isEmpty()
+
+
+@pytest.mark.parametrize("name", marts.MART_LAYOUTS)
+def test_large_marts_are_sorted_by_vessel_within_each_file(spark, tiny_dir, warehouse, name):
+    catalog.jobs()[name](spark, tiny_dir, warehouse.root)
+    for file in stored_files(warehouse, name):
+        numbers = pq.ParquetFile(unquote(urlparse(file).path)).read()["imo_number"].drop_null().to_pylist()
+        assert numbers == sorted(numbers)
+
+
+def test_one_harbour_is_spread_over_several_tasks(spark):
+    moored = input_table(spark, "raw_positions", [position(seq, latitude=60 + seq / 1e7) for seq in range(1500)])
+    one, other = (moored.select("mmsi", cartesian_nm(Point.of()).alias(side)) for side in ("one", "other"))
+    pairs = join_within(one, "one", other, "other", ["mmsi"], 0.5)
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1500**2 and max(per_task) <= 0.6 * 1500**2
+
+
 def test_a_hot_group_is_split_when_joined_to_its_summary(spark):
     rows = spark.range(300_000).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
     small_scale = {

@@ -147,6 +147,17 @@ def checked_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return _summary(spark, lines, "relation string, status string, row_count bigint, failed_checks int")
 
 
+def _mart_outlines(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows that each mart would have, without the costly ranks, measures and weather that no check reads."""
+    designs = marts.enrich_with_registry(staged["stg_emissions"], staged["stg_registry"])
+    return {
+        "vessel_efficiency": designs,
+        "fleet_overview": marts.sailed(designs).select(*marts.FLEET_GROUP).distinct(),
+        "vessel_voyages": staged["stg_positions"],
+        "weather_conditions": marts.build_weather_conditions(staged["stg_weather"]),
+    }
+
+
 def quality_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run every data check on staging and marts, without changing any table.
 
@@ -154,10 +165,12 @@ def quality_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """
     available = read_raw_tables(spark, data_dir)
     for relation in RELATIONS:
-        if warehouse_dir and relation.layer == MARTS:
-            available[relation.name] = Warehouse(spark, warehouse_dir).read(relation.name)
-        else:
+        if relation.layer == STAGING:
             available[relation.name] = relation.rows(available)
+        elif warehouse_dir:
+            available[relation.name] = Warehouse(spark, warehouse_dir).read(relation.name)
+    if not warehouse_dir:
+        available |= _mart_outlines(available)
     return check_relations(available)
 
 

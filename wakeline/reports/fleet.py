@@ -1,26 +1,30 @@
 """Fleet reports, among them the headline comparison of hull types."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.numbers import rounded_mean
 from wakeline.operators.aggregates import distinct_vessels
 from wakeline.operators.selection import ascending, descending, filter_optional
 from wakeline.operators.sequences import number_rows
-from wakeline.plans.marts import FLEET_GROUP, derive_efficiency, derive_fleet_overview, sailed
+from wakeline.plans.marts import (
+    FLEET_GROUP,
+    FLEET_MEDIAN,
+    build_fleet_overview,
+    derive_designs,
+    derive_efficiency,
+    sailed,
+    with_intensities,
+)
+from wakeline.session import materialize
+
+MAIN_FIGURES = ["vessel_count", "avg_co2_kg_per_nm", FLEET_MEDIAN, "total_co2_mt", "avg_speed_knots", "avg_eeoi"]
 
 
 def fleet_table(overview: DataFrame, ship_type: str | None = None, reporting_period: int | None = None) -> DataFrame:
     """The main figures of the fleet mart, newest year first."""
-    lines = filter_optional(overview, ship_type=ship_type, reporting_period=reporting_period).select(
-        *FLEET_GROUP,
-        "vessel_count",
-        "avg_co2_kg_per_nm",
-        "median_co2_kg_per_nm",
-        "total_co2_mt",
-        "avg_speed_knots",
-        "avg_eeoi",
-    )
+    wanted = filter_optional(overview, ship_type=ship_type, reporting_period=reporting_period)
+    lines = wanted.select(*FLEET_GROUP, *MAIN_FIGURES)
     return number_rows(lines, descending("reporting_period") + ascending("ship_type", "hull_type"), "list_no")
 
 
@@ -39,15 +43,19 @@ def compare_hulls(
         rounded_mean(F.col("fuel_kg_per_nm"), 2).alias("avg_fuel_kg_per_nm"),
         rounded_mean(F.col("efficiency_rank_pct"), 3).alias("avg_efficiency_rank"),
     )
-    numbered = number_rows(hulls, ascending("avg_co2_kg_per_nm", "hull_type"), "list_no")
-    return numbered.withColumn("list_no", F.col("list_no").cast("int"))
+    # Hull types are the registry's few kinds of bow, so one task can number them.
+    cleanest_first = Window.orderBy(*ascending("avg_co2_kg_per_nm", "hull_type"))
+    return hulls.select(F.row_number().over(cleanest_first).alias("list_no"), "*")
 
 
 def fleet_efficiency(
     spark: SparkSession, data_dir: str, ship_type: str | None = None, reporting_period: int | None = None
 ) -> DataFrame:
     """Fleet efficiency by ship type, hull type and year."""
-    return fleet_table(derive_fleet_overview(spark, data_dir), ship_type, reporting_period)
+    designs = filter_optional(derive_designs(spark, data_dir), ship_type=ship_type, reporting_period=reporting_period)
+    figures = "total_co2_emissions_mt", "distance_travelled_nm", "co2_kg_per_nm", "average_speed_knots", "eeoi"
+    reports = materialize(with_intensities(sailed(designs)).select(*FLEET_GROUP, "imo_number", *figures))
+    return fleet_table(build_fleet_overview(reports, only=MAIN_FIGURES))
 
 
 def hull_comparison(

@@ -1,6 +1,6 @@
 """Vessel reports. Filters never change a rank, which the mart has fixed among all peers."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import format_time
@@ -15,14 +15,25 @@ from wakeline.operators.selection import (
     top_per_key,
 )
 from wakeline.operators.sequences import number_rows, paginate
-from wakeline.plans.marts import derive_designs, derive_efficiency
+from wakeline.plans.marts import PEER_GROUP, derive_designs, derive_efficiency, with_efficiency_rank, with_intensities
 from wakeline.plans.staging import stg_positions
+from wakeline.session import materialize
 
 PAGE_SIZE = 50
 LARGEST_PAGE = 500
 POSITIONS_PER_VESSEL = 100
 
 _IDENTITY = ["imo_number", "vessel_name", "ship_type", "is_registry_design", "has_x_bow", "design_type"]
+_YEARLY_FIGURES = [
+    "total_co2_emissions_mt",
+    "total_fuel_consumption_mt",
+    "distance_travelled_nm",
+    "time_at_sea_hours",
+    "average_speed_knots",
+    "co2_kg_per_nm",
+    "fuel_kg_per_nm",
+    "eeoi",
+]
 
 
 def _only_vessel(rows: DataFrame, imo_number: str | None) -> DataFrame:
@@ -75,21 +86,14 @@ def emission_series(
 ) -> DataFrame:
     """The yearly figures of one vessel, or of all; `year_no` orders each vessel's distinct years."""
     reports = filter_optional(_only_vessel(efficiency, imo_number), reporting_period=(year_from, year_to))
-    vessel_year = ["imo_number", "reporting_period"]
-    # Numbering the distinct years keeps the reports of a much-used hull number out of the window.
-    in_order = Window.partitionBy("imo_number").orderBy(*ascending("reporting_period"))
-    years = reports.select(*vessel_year).distinct().withColumn("year_no", F.row_number().over(in_order))
-    series = join_groups(reports, years, vessel_year, "left").select(
-        *vessel_year,
-        "year_no",
-        "total_co2_emissions_mt",
-        "total_fuel_consumption_mt",
-        "distance_travelled_nm",
-        "time_at_sea_hours",
-        "average_speed_knots",
-        "co2_kg_per_nm",
-        "fuel_kg_per_nm",
-        "eeoi",
+    # Looking each year up in its vessel's few keeps the reports of a much-used hull number out of a window.
+    year = F.col("reporting_period")
+    years = reports.groupBy("imo_number").agg(F.sort_array(F.collect_set(year)).alias("years"))
+    series = join_groups(reports, years, ["imo_number"], "left").select(
+        "imo_number",
+        year,
+        F.coalesce(F.array_position("years", year), F.size("years") + 1).cast("int").alias("year_no"),
+        *_YEARLY_FIGURES,
         "efficiency_rank_pct",
     )
     return series if imo_number is None else series.orderBy("year_no")
@@ -124,16 +128,21 @@ def list_vessels(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE)
 def search_vessels(
     spark: SparkSession,
     data_dir: str,
-    ship_type: str | None = "Bulk carrier",
-    has_x_bow: bool | None = False,
+    ship_type: str | None = None,
+    has_x_bow: bool | None = None,
     registry_only: bool = False,
     limit: int = PAGE_SIZE,
-    offset: int = 5,
+    offset: int = 0,
 ) -> DataFrame:
-    """One page of the vessel list; by default, of bulk carriers without the inverted bow."""
+    """One page of the vessel list under optional filters."""
     return vessel_page(derive_efficiency(spark, data_dir), ship_type, has_x_bow, registry_only, limit, offset)
 
 
+def plain_bow_bulk_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved search: places 6 to 55 among the bulk carriers without the inverted bow."""
+    return search_vessels(spark, data_dir, ship_type="Bulk carrier", has_x_bow=False, offset=5)
+
+
 def vessel_detail(spark: SparkSession, data_dir: str, imo_number: str | None = None) -> DataFrame:
     """The current particulars of every vessel, or of one."""
     return vessel_particulars(derive_designs(spark, data_dir), imo_number)
@@ -143,11 +152,19 @@ def vessel_emissions(
     spark: SparkSession,
     data_dir: str,
     imo_number: str | None = None,
-    year_from: int | None = 2019,
+    year_from: int | None = None,
     year_to: int | None = None,
 ) -> DataFrame:
     """Yearly emissions and efficiency of every vessel, or of one, within a range of years."""
-    return emission_series(derive_efficiency(spark, data_dir), imo_number, year_from, year_to)
+    # Peers are of one year, so the other years can be left out before ranking.
+    designs = filter_optional(derive_designs(spark, data_dir), reporting_period=(year_from, year_to))
+    reports = materialize(with_intensities(designs).select("imo_number", *PEER_GROUP, *_YEARLY_FIGURES))
+    return emission_series(with_efficiency_rank(reports), imo_number)
+
+
+def emissions_since_2019(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved search: every vessel's yearly series from 2019 on."""
+    return vessel_emissions(spark, data_dir, year_from=2019)
 
 
 def vessel_positions(

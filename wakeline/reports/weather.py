@@ -28,7 +28,12 @@ def regional_outlook(conditions: DataFrame, region: str | None = None, limit: in
 
 
 def weather_forecast(
-    spark: SparkSession, data_dir: str, region: str | None = "NORWEGIAN", limit: int = DEFAULT_LINES
+    spark: SparkSession, data_dir: str, region: str | None = None, limit: int = DEFAULT_LINES
 ) -> DataFrame:
     """Daily sea conditions for the regions that match a search text."""
     return regional_outlook(derive_conditions(spark, data_dir), region, limit)
+
+
+def norwegian_waters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved search: the daily sea conditions of the regions with "Norwegian" in their name."""
+    return weather_forecast(spark, data_dir, region="NORWEGIAN")
