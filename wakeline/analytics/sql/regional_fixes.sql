@@ -1,4 +1,3 @@
--- needs: fixes, regions
-SELECT *, (SELECT arg_min(region, precedence) FROM regions
-           WHERE latitude BETWEEN south AND north AND longitude BETWEEN west AND east) AS region
+-- needs: fixes
+SELECT *, {regions} AS region
 FROM fixes

@@ -1,10 +1,7 @@
--- The coastal regions in order of precedence; the last two take all remaining water.
-SELECT precedence, region, south::DOUBLE AS south, north::DOUBLE AS north, west::DOUBLE AS west, east::DOUBLE AS east
-FROM (VALUES
-    (1, 'Sunnmore', 62, 63, 4, 6),
-    (2, 'Bergen / Hordaland', 60, 61, 4.5, 6),
-    (3, 'Trondheim / Trondelag', 63, 64, 9.5, 11),
-    (4, 'Stavanger / Rogaland', 58.5, 59.5, 5, 6.5),
-    (5, 'Offshore Norwegian Sea', -1e308, 1e308, -1e308, nextafter(5::DOUBLE, 0)),
-    (6, 'Other Norwegian Coast', -1e308, 1e308, -1e308, 1e308)
-) AS boxes(precedence, region, south, north, west, east)
+CASE WHEN latitude BETWEEN 62 AND 63 AND longitude BETWEEN 4 AND 6 THEN 'Sunnmore'
+     WHEN latitude BETWEEN 60 AND 61 AND longitude BETWEEN 4.5 AND 6 THEN 'Bergen / Hordaland'
+     WHEN latitude BETWEEN 63 AND 64 AND longitude BETWEEN 9.5 AND 11 THEN 'Trondheim / Trondelag'
+     WHEN latitude BETWEEN 58.5 AND 59.5 AND longitude BETWEEN 5 AND 6.5 THEN 'Stavanger / Rogaland'
+     WHEN longitude < 5 THEN 'Offshore Norwegian Sea'
+     ELSE 'Other Norwegian Coast'
+END

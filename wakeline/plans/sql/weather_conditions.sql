@@ -1,7 +1,6 @@
--- needs: stg_weather, regions
+-- needs: stg_weather
 WITH placed AS (
-    SELECT *, (SELECT arg_min(region, precedence) FROM regions
-               WHERE latitude BETWEEN south AND north AND longitude BETWEEN west AND east) AS region
+    SELECT *, {regions} AS region
     FROM stg_weather
 ),
 tallied AS (SELECT *, count(*) OVER (PARTITION BY region, forecast_date, sea_state) AS alike FROM placed)

@@ -1,7 +1,7 @@
 """The DuckDB statements that say in plain SQL what the jobs return; the tests hold the jobs to them.
 
 Each lies in the `sql` folder beside its job's code. A first line such as `-- needs: fixes, stg_weather`
-names other statements that it reads like tables.
+names other statements that it reads like tables. `{regions}` stands for the expression in `regions.sql`.
 """
 
 from functools import cache
@@ -30,4 +30,4 @@ def has_statement(name: str) -> bool:
 def statement(name: str) -> str:
     """A self-contained query over the input tables."""
     parts = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in (*_needs(name), name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    return f"WITH {parts}\nSELECT * FROM {name}".replace("{regions}", _texts()["regions"])

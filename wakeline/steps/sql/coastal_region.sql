@@ -1,4 +1,2 @@
--- needs: stg_weather, regions
-SELECT latitude, longitude, arg_min(region, precedence) AS region
-FROM stg_weather JOIN regions ON latitude BETWEEN south AND north AND longitude BETWEEN west AND east
-GROUP BY ALL
+-- needs: stg_weather
+SELECT DISTINCT latitude, longitude, {regions} AS region FROM stg_weather

@@ -1,7 +1,6 @@
--- needs: timed_reports, regions
+-- needs: timed_reports
 WITH placed AS (
-    SELECT *, (SELECT arg_min(region, precedence) FROM regions
-               WHERE latitude BETWEEN south AND north AND longitude BETWEEN west AND east) AS region
+    SELECT *, {regions} AS region
     FROM timed_reports
 )
 SELECT region, time_bucket(INTERVAL 15 MINUTE, received_at) - to_minutes(15 * back) AS window_start,

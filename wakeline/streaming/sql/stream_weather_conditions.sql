@@ -1,11 +1,10 @@
--- needs: fetched_forecasts, regions
+-- needs: fetched_forecasts
 WITH newest AS (
     SELECT DISTINCT ON (latitude, longitude, forecast_time) * FROM fetched_forecasts
     ORDER BY fetched_at DESC, response_id DESC, entry_no DESC
 ),
 placed AS (
-    SELECT *, (SELECT arg_min(region, precedence) FROM regions
-               WHERE latitude BETWEEN south AND north AND longitude BETWEEN west AND east) AS region
+    SELECT *, {regions} AS region
     FROM newest
 )
 SELECT region, forecast_time::DATE::TIMESTAMP AS forecast_date, count(*) AS observation_count,
