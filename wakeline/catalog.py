@@ -14,7 +14,8 @@ JOB_PACKAGES = ("plans", "reports", "quality", "analytics", "streaming", "models
 INPUT_PREFIXES = ("_", "read_", "derive_")
 
 
-def _jobs_in(packages: Iterable[str]) -> dict[str, Job]:
+def jobs_in(packages: Iterable[str]) -> dict[str, Job]:
+    """The jobs of the named subpackages."""
     modules = (
         importlib.import_module(f"{package.__name__}.{found.name}")
         for package in (importlib.import_module(f"wakeline.{name}") for name in packages)
@@ -33,9 +34,9 @@ def _jobs_in(packages: Iterable[str]) -> dict[str, Job]:
 
 def jobs() -> dict[str, Job]:
     """All loads, builds, reports, audits, analyses, streams and models."""
-    return _jobs_in(JOB_PACKAGES)
+    return jobs_in(JOB_PACKAGES)
 
 
 def steps() -> dict[str, Job]:
     """The single steps of the jobs that can be run on their own."""
-    return _jobs_in(["steps"])
+    return jobs_in(["steps"])

@@ -127,6 +127,12 @@ def _run_sql(spark: SparkSession, arguments: Namespace) -> int:
     return SUCCESS
 
 
+def _list_superseded(spark: SparkSession, arguments: Namespace) -> int:
+    for folder in Warehouse(spark, arguments.warehouse).superseded_folders():
+        print(folder)
+    return SUCCESS
+
+
 def _add_command(commands, name: str, function: Callable, **defaults: object) -> ArgumentParser:
     description = inspect.getdoc(function)
     parser = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
@@ -142,7 +148,8 @@ def _add_result_options(parser: ArgumentParser) -> None:
     parser.add_argument("--show", type=int, default=100, metavar="ROWS")
 
 
-def _add_jobs(commands, jobs: dict[str, catalog.Job]) -> None:
+def add_jobs(commands, jobs: dict[str, catalog.Job]) -> None:
+    """Make a command of each job."""
     for name, job in jobs.items():
         parser = _add_command(commands, name, job, run=_run_job)
         parser.add_argument("--data", required=True, help="the folder of the input tables")
@@ -163,10 +170,10 @@ def build_parser() -> ArgumentParser:
         origin.add_argument("--data", help=f"the folder that holds {delivery}.parquet")
         if delivery.endswith("_files"):
             origin.add_argument("--files", help="a folder of the delivered files themselves")
-    _add_jobs(commands, {name: job for name, job in catalog.jobs().items() if name not in commands.choices})
+    add_jobs(commands, {name: job for name, job in catalog.jobs().items() if name not in commands.choices})
 
     steps = commands.add_parser("step", help="Run a single step of a job on its own.")
-    _add_jobs(steps.add_subparsers(required=True, metavar="STEP"), catalog.steps())
+    add_jobs(steps.add_subparsers(required=True, metavar="STEP"), catalog.steps())
 
     reports = commands.add_parser("report", help="Serve a report from the stored marts, without rebuilding them.")
     report_commands = reports.add_subparsers(required=True, metavar="REPORT")
@@ -182,12 +189,20 @@ def build_parser() -> ArgumentParser:
     sql.add_argument("--warehouse", required=True)
     sql.add_argument("--data", help="the folder of the raw tables, if the warehouse does not hold them")
     _add_result_options(sql)
+
+    superseded = commands.add_parser("superseded", help="List the folders of old writes that no table needs any more.")
+    superseded.set_defaults(run=_list_superseded)
+    superseded.add_argument("--warehouse", required=True)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    arguments = build_parser().parse_args(argv)
+    return execute(build_parser().parse_args(argv))
+
+
+def execute(arguments: Namespace) -> int:
+    """Run a parsed command in the active session, or in a new one."""
     logging.basicConfig(level=logging.WARNING)
     spark = SparkSession.getActiveSession() or build_session()
     if data_dir := getattr(arguments, "data", None):
