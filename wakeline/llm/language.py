@@ -21,6 +21,8 @@ from wakeline.operators.selection import top_per_key
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 MOST_LANGUAGES = 256
+# A language's sample is drawn in this many equal shares, so that no one task picks from all its rows.
+SAMPLE_STRATA = 32
 
 # All windows of a slab are parsed side by side, so a phrase ends where its window does.
 WINDOW_BYTES = 512
@@ -149,10 +151,11 @@ def learn_languages(labelled: DataFrame, sample_rows: int = 256, sample_chars: i
     skipped = F.pmod("draw", F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int")
     drawn = rows.where(F.col("text").rlike(LETTER)).withColumn("draw", F.xxhash64("doc_id", "text"))
     excerpts = drawn.select("lang", "draw", F.substring("text", skipped + 1, chars).alias("excerpt"))
-    chosen = top_per_key(excerpts, ["lang"], ["draw"], sample_rows, "place").select("place", "lang", "excerpt")
+    strata = min(SAMPLE_STRATA, sample_rows)
+    chosen = top_per_key(excerpts, ["lang", F.pmod("draw", F.lit(strata))], ["draw"], sample_rows // strata, "place")
 
     samples = {lang: [] for lang in sizes}
-    for _, lang, excerpt in sorted(chosen.collect()):
+    for _, lang, excerpt in sorted(chosen.select("draw", "lang", "excerpt").collect()):
         samples[lang].append(excerpt)
     return LanguageModel({lang: " ".join(dict.fromkeys(parts)) for lang, parts in samples.items() if parts})
 
