@@ -1,11 +1,12 @@
 """Personal data found by bootstrapping, in Spark's own functions only.
 
 *Seeds* are the identifiers that a strict rule recognises. *Candidates* are all other strings that look
-like some identifier. The words around a mention make its lexical *patterns*, and patterns and distinct
-values form a graph that is scored in rounds, after Snowball (Agichtein and Gravano 2000):
+like some identifier. The words around a mention, and the way it is spelled, make its lexical *patterns*.
+Patterns and distinct values form a graph that is scored in rounds (Agichtein and Gravano 2000):
 
 - A pattern's confidence in a kind is the share of its values that are trusted as that kind. Values of
-  other kinds count against it in full and unknown ones in part, so "the ..." never qualifies.
+  other kinds count against it in full, so "the ..." never qualifies. Unknown ones count in part against
+  a context, and in full against a spelling.
 - An unknown value is trusted once confident patterns vouch for it, and vouches for its own patterns in
   the next round.
 
@@ -23,6 +24,7 @@ from wakeline.operators.combining import broadcast_if_small, join_groups
 from wakeline.operators.selection import best_per_key
 from wakeline.session import materialize, prepare, scratch_table
 
+DIGIT_GROUP = "[0-9]{1,8}+(?![0-9])"
 # The rules, each as a text that a match must hold and an expression. Look-behinds and possessive repeats
 # change no match; they keep the time linear and the stack flat on very long runs.
 RULES = {
@@ -36,10 +38,11 @@ RULES = {
         r"AKIA[0-9A-Z]{16}\b"
         r"""|(?<=[=: "'])(?=[A-Za-z_/+-]*+[0-9])(?<=(?i:password|secret|token|api_key) ?[=:] ?["']?)[\w/+-]{8,}+""",
     ),
-    # Groups of digits, or a word with a digit, an at sign or an underscore in it.
+    # Short groups of digits, or a word with a digit, an at sign or an underscore in it.
     "candidate": (
         "",
-        r"(?<![\p{L}\p{N}_@./+-])(?:[+(]?[0-9]++(?:[ ()./-]{1,2}[0-9]++)++(?![\p{L}_@])"
+        r"(?<![\p{L}\p{N}_@./+-])"
+        rf"(?:[+(]?{DIGIT_GROUP}(?:(?! [0-9]++\.[0-9])[ ()./-]{{1,2}}{DIGIT_GROUP})++(?![\p{{L}}_@])"
         r"|(?=[\p{L}./+-]*+[0-9@_])[@+]?[\p{L}\p{N}_]++(?:[@./+-][\p{L}\p{N}_]++)*+)",
     ),
 }
@@ -47,11 +50,12 @@ BASE_KINDS = ["email", "ip", "card", "phone"]
 CANDIDATE = "candidate"
 CANDIDATE_CHARS = (6, 256)
 # Every match of every rule holds one of these.
-ANY_RULE = "[0-9@_]"
+ANY_RULE = "[0-9@_]|AKIA"
 
 # Marks the matches in a text. Where a text has this character itself, another that no rule knows stands in.
 MARK, STAND_IN = "\x01", "\x02"
 CONTEXT_CHARS = 48
+SLOT = "<>"
 WORD_BEFORE, WORD_AFTER = r"(?<!\p{L})\p{L}++\P{L}{0,4}", r"\P{L}{0,4}\p{L}++"
 
 
@@ -62,7 +66,7 @@ class BootstrapSettings:
     rounds: int = 3
     # A pattern needs this many distinct trusted values of its kind.
     least_support: int = 3
-    # How much an unknown value counts against a pattern; one of another kind counts 1.
+    # How much an unknown value counts against a context; one of another kind counts 1.
     unknown_weight: float = 0.2
     least_pattern_confidence: float = 0.8
     # A value needs this confidence. What is found in a round loses the share `drift` of it.
@@ -148,14 +152,17 @@ def find_mentions(documents: DataFrame) -> DataFrame:
 
 
 def _pattern_graph(mentions: DataFrame) -> DataFrame:
-    """The distinct (`pattern`, `value`) edges. A pattern is written with `<>` in the place of the value."""
+    """The distinct (`pattern`, `value`) edges. Contexts read like `fax: <>`, and spellings like `A-999`."""
 
     def context(name: str, expression: str) -> Column:
         return F.regexp_substr(F.regexp_replace(F.lower(name), r"\s+", " "), F.lit(expression))
 
-    slot = F.lit("<>")
+    slot, spelling = F.lit(SLOT), F.col("value")
+    for characters, symbol in ((r"\p{Ll}+", "a"), (r"\p{Lu}+", "A"), ("[0-9]", "9")):
+        spelling = F.regexp_replace(spelling, characters, symbol)
     one_before = context("before", rf"{WORD_BEFORE}\z")
     patterns = F.array(
+        spelling,
         F.concat(one_before, slot),
         F.concat(context("before", rf"{WORD_BEFORE * 2}\z"), slot),
         F.concat(one_before, slot, context("after", f"^{WORD_AFTER}")),
@@ -168,7 +175,8 @@ def _pattern_graph(mentions: DataFrame) -> DataFrame:
 def _confident_patterns(edges: DataFrame, trusted: DataFrame, settings: BootstrapSettings) -> DataFrame:
     by_kind = edges.join(trusted, "value", "left").groupBy("pattern", "kind")
     tallies = by_kind.agg(F.count("*").alias("support"), F.sum("confidence").alias("trust"))
-    weight = F.coalesce("trust", F.col("support") * settings.unknown_weight)
+    unknown_weight = F.when(F.col("pattern").contains(SLOT), settings.unknown_weight).otherwise(1.0)
+    weight = F.coalesce("trust", F.col("support") * unknown_weight)
     scored = tallies.withColumn("confidence", F.col("trust") / (F.sum(weight).over(Window.partitionBy("pattern")) + 1))
     is_confident = F.col("confidence") >= settings.least_pattern_confidence
     return scored.where(is_confident & (F.col("support") >= settings.least_support)).drop("support", "trust")
