@@ -21,7 +21,7 @@ from wakeline.llm.words import text_bytes, translate
 # Larger slabs repeat more of their fragments.
 ENCODING_SLAB_BYTES = 6 << 20
 # What a worker remembers of fragments and their ids, and how much text the library is given at once.
-MEMORY_BYTES = 48 << 20
+MEMORY_BYTES = 24 << 20
 CALL_BYTES = 32 << 10
 
 # The normalizer and pre-tokenizer settings under which `_fragment_starts` is safe.
@@ -82,23 +82,27 @@ class Encoder:
         self.definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self.end_id = end_id
         self.cuts_texts = _encodes_fragments_alike(json.loads(self.definition))
+        self._id_type = np.min_scalar_type(max(Tokenizer.from_str(self.definition).get_vocab().values()))
         self._tokenizer = None
-        self._fragments = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.int32()))
+        self._fragments = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(self._id_type)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, end to end, and the borders between the texts."""
         if self.cuts_texts:
             content, text_borders = text_bytes(texts)
-            starts = _fragment_starts(content, text_borders)
-            fragments = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(content))
+            starts = _fragment_starts(content, text_borders).astype(np.int32)
+            fragments = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(content))
             fragments = fragments.dictionary_encode()
             ids = self._recall(fragments.dictionary).take(fragments.indices)
-            borders = ids.offsets.to_numpy()[np.searchsorted(starts, text_borders)]
+            borders = ids.offsets.to_numpy()[np.searchsorted(starts, text_borders.astype(np.int32))]
         else:
             ids = self._call_library(texts)
             borders = ids.offsets.to_numpy()
-        return np.insert(ids.values.to_numpy(), borders[1:], self.end_id), borders + np.arange(len(borders))
+        # Arrow's allocator would otherwise hold on to every outgrown copy of the memory.
+        pa.default_memory_pool().release_unused()
+        ended = np.insert(ids.values.to_numpy().astype(np.int32), borders[1:], self.end_id)
+        return ended, borders + np.arange(len(borders))
 
     def _recall(self, fragments: pa.Array) -> pa.Array:
         """The ids of distinct fragments. When memory is full, those unused for the longest are forgotten."""
@@ -122,10 +126,10 @@ class Encoder:
             self._tokenizer = Tokenizer.from_str(self.definition)
             self._tokenizer.no_padding()
             self._tokenizer.no_truncation()
-        ids, sizes = [np.empty(0, np.int32)], []
+        ids, sizes = [np.empty(0, self._id_type)], []
         for rows in portions(pc.binary_length(texts).to_numpy(), CALL_BYTES):
             encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
             lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
+            ids.append(np.fromiter(chain.from_iterable(lists), self._id_type))
             sizes += map(len, lists)
-        return pa.LargeListArray.from_arrays(borders_of(sizes), np.concatenate(ids))
+        return pa.ListArray.from_arrays(borders_of(sizes), np.concatenate(ids))

@@ -1,4 +1,4 @@
-"""How texts and models reach the Python workers."""
+"""How texts, samples and models travel between Spark and Python."""
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -15,6 +15,13 @@ from wakeline.session import prepare
 
 # Texts are worked on in slabs of this size, which keeps a task's arrays small and in the CPU's cache.
 SLAB_BYTES = 1 << 20
+# Spark's default batch is tens of megabytes of text, held once beside the JVM's heap and twice in Python.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def _prepare_for_texts(spark: SparkSession) -> None:
+    if not prepare(spark).conf.get(BATCH_BYTES_SETTING, None):
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def whole_text(name: str = "text") -> Column:
@@ -24,7 +31,7 @@ def whole_text(name: str = "text") -> Column:
 
 def id_and_text(documents: DataFrame, *more: Column) -> DataFrame:
     """Only `doc_id`, the whole `text` and the given columns, so that no other column's name can clash."""
-    prepare(documents.sparkSession)
+    _prepare_for_texts(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"), *more)
 
 
@@ -50,7 +57,7 @@ def describe_texts(
         for slab in slabs(batches, slab_bytes):
             yield pa.record_batch([*slab.drop_columns("text").columns, *describe(slab["text"])], schema.names)
 
-    prepare(rows.sparkSession)
+    _prepare_for_texts(rows.sparkSession)
     return with_plain_names(rows).mapInArrow(describe_slabs, schema)
 
 
@@ -66,4 +73,5 @@ class _ByValue:
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast an object of bounded size. A worker loads it once and keeps it from task to task."""
-    return prepare(spark).sparkContext.broadcast(_ByValue(model))
+    _prepare_for_texts(spark)
+    return spark.sparkContext.broadcast(_ByValue(model))
