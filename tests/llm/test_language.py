@@ -13,14 +13,14 @@ from wakeline.llm.queries import document_languages
 COLUMNS = "doc_id bigint, text string, lang string"
 
 
-def plain_phrases(text, reference):
-    text, reference = (" ".join(["", *words.split(), ""]).encode() for words in (text, reference))
+def plain_phrases(text, known):
+    text, known = (" ".join(["", *words.split(), ""]).encode() for words in (text, known))
     count = 0
     for start in range(0, len(text), language.WINDOW_BYTES):
         window = text[start : start + language.WINDOW_BYTES]
         while window:
             size = 1
-            while size < len(window) and window[: size + 1] in reference:
+            while size < len(window) and window[: size + 1] in known:
                 size += 1
             window, count = window[size:], count + 1
     return count
@@ -30,7 +30,7 @@ def test_phrases_are_the_longest_matches():
     draw = random.Random(0)
     samples = {name: "".join(draw.choices(letters, k=400)) for name, letters in {"x": "ab ", "y": "abcé "}.items()}
     texts = ["", samples["x"], *("".join(draw.choices("aabbcéz  ", k=draw.randint(1, 1300))) for _ in range(40))]
-    expected = [[plain_phrases(text, reference) for reference in samples.values()] for text in texts]
+    expected = [[plain_phrases(text, known) for known in samples.values()] for text in texts]
     assert language.LanguageModel(samples).count_phrases(pa.array(texts)).tolist() == expected
 
 
@@ -41,6 +41,12 @@ def test_ties_small_samples_and_late_text():
     assert model.identify(pa.array(texts))[0].to_pylist() == ["north", "south", "south"]
 
 
+def test_the_model_keeps_to_its_size():
+    model = language.LanguageModel({name: prose(0, 5000, name) for name in SYLLABLES}, most_bytes=600_000)
+    assert sum(parser.table.nbytes for parser in model.parsers) <= 600_000
+    assert model.identify(pa.array([prose(1, 20, name) for name in SYLLABLES]))[0].to_pylist() == list(SYLLABLES)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(number, prose(number, 80, name), name) for number in range(10) for name in SYLLABLES]

@@ -21,6 +21,7 @@ from wakeline.operators.selection import top_per_key
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 MOST_LANGUAGES = 256
+MODEL_BYTES = 128 << 20
 # A language's sample is drawn in this many equal shares, so that no one task picks from all its rows.
 SAMPLE_STRATA = 32
 
@@ -71,35 +72,48 @@ def suffix_automaton(sample: bytes) -> list[dict[int, int]]:
     return moves
 
 
-def _parsing_table(sample: bytes, symbols: int) -> np.ndarray:
-    """The automaton as a flat table, in which a state plus a symbol is the place of the next state.
+class Parser:
+    """The suffix automaton of a sample as a flat table, in which a state plus a symbol gives the next state.
 
     The first rows, one per symbol, stand for "a new phrase has begun with this symbol". Every missing
-    move leads to one of them, so counting phrases is counting the visits to these rows.
+    move leads to one of them, so counting phrases is counting the visits to these rows. Only as much of
+    the sample is used as keeps the table within about `most_bytes`: a byte adds two rows at most.
     """
-    moves = suffix_automaton(sample)
-    edges = [(state, symbol, target) for state, known in enumerate(moves) for symbol, target in known.items()]
-    state, symbol, target = np.array(edges).T
-    table = np.tile(np.arange(symbols, dtype=np.int32), (symbols + len(moves), 1))
-    table[symbols + state, symbol] = symbols + target
-    for first, after_first in moves[0].items():
-        table[first] = table[symbols + after_first]
-    table[:, PADDING] = symbols
-    return table.ravel() * np.int32(symbols)
+
+    def __init__(self, sample: bytes, most_bytes: int):
+        seen = {byte: symbol for symbol, byte in enumerate(sorted(set(sample)), UNSEEN + 1)}
+        self.alphabet = bytes([PADDING, *(seen.get(byte, UNSEEN) for byte in range(1, 256))])
+        self.symbols = symbols = UNSEEN + 1 + len(seen)
+        sample = sample[: max(most_bytes // (2 * symbols * np.int32().nbytes), 1)]
+        # A phrase is a place in the sample, or any single byte.
+        self.bits_per_phrase = np.log2(len(sample) + 256)
+
+        moves = suffix_automaton(sample.translate(self.alphabet))
+        edges = [(state, symbol, target) for state, known in enumerate(moves) for symbol, target in known.items()]
+        state, symbol, target = np.array(edges).T
+        table = np.tile(np.arange(symbols, dtype=np.int32), (symbols + len(moves), 1))
+        table[symbols + state, symbol] = symbols + target
+        for first, after_first in moves[0].items():
+            table[first] = table[symbols + after_first]
+        table[:, PADDING] = symbols
+        self.table = table.ravel() * np.int32(symbols)
+
+    def count_phrases(self, steps: np.ndarray) -> np.ndarray:
+        """The phrases in each column of a matrix of padded bytes."""
+        states, phrases = np.zeros(steps.shape[1], np.int32), np.zeros(steps.shape[1], np.int16)
+        for symbols in translate(steps, self.alphabet).reshape(steps.shape):
+            states = self.table.take(states + symbols)
+            phrases += states < self.symbols**2
+        return phrases
 
 
 class LanguageModel:
-    """The automata of some languages' samples. Among equally good languages, the first one wins."""
+    """The parsers of some languages' samples, `most_bytes` in all. Of equally good languages, the first wins."""
 
-    def __init__(self, samples: Mapping[str, str]):
+    def __init__(self, samples: Mapping[str, str], most_bytes: int = MODEL_BYTES):
         self.languages = list(samples)
-        plain = [plain_bytes(pa.array([text]))[0].tobytes() for text in samples.values()]
-        seen = {byte: symbol for symbol, byte in enumerate(sorted(set().union(*plain)), UNSEEN + 1)}
-        self.alphabet = bytes(seen.get(byte, UNSEEN) for byte in range(256))
-        self.symbols = UNSEEN + 1 + len(seen)
-        self.tables = [_parsing_table(sample.translate(self.alphabet), self.symbols) for sample in plain]
-        # A phrase is a place in the sample, or any single byte.
-        self.bits_per_phrase = np.log2([len(sample) + 256 for sample in plain])
+        plain = (plain_bytes(pa.array([text]))[0].tobytes() for text in samples.values())
+        self.parsers = [Parser(sample, most_bytes // len(samples)) for sample in plain]
 
     def count_phrases(self, texts: pa.Array) -> np.ndarray:
         """The phrases that each text (row) takes in each language (column)."""
@@ -109,35 +123,30 @@ class LanguageModel:
         filled = np.full(window_borders[-1], WINDOW_BYTES, np.int16)
         filled[window_borders[1:] - 1] = (sizes - 1) % WINDOW_BYTES + 1
         windows = np.full((len(filled), WINDOW_BYTES), PADDING, np.uint8)
-        windows[np.arange(WINDOW_BYTES, dtype=np.int16) < filled[:, None]] = translate(content, self.alphabet)
+        windows[np.arange(WINDOW_BYTES, dtype=np.int16) < filled[:, None]] = content
         steps = np.ascontiguousarray(windows.T[: filled.max()])
-
-        counts = []
-        for table in self.tables:
-            states, phrases = np.zeros(len(filled), np.int32), np.zeros(len(filled), np.int16)
-            for symbols in steps:
-                states = table.take(states + symbols)
-                phrases += states < self.symbols**2
-            counts.append(row_sums(phrases, window_borders))
-        return np.column_stack(counts)
+        return np.column_stack([row_sums(parser.count_phrases(steps), window_borders) for parser in self.parsers])
 
     def identify(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The language of each text, and its share of the odds of all languages."""
         if not self.languages:
             return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
-        bits = self.count_phrases(texts) * self.bits_per_phrase
+        bits = self.count_phrases(texts) * [parser.bits_per_phrase for parser in self.parsers]
         shares = 1 / np.exp2((bits.min(axis=1, keepdims=True) - bits) / BITS_PER_DOUBLING).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, LETTER)
         names = pc.if_else(has_letter, pa.array(self.languages).take(bits.argmin(axis=1)), UNDETERMINED)
         return names, np.where(has_letter, shares, 0.0)
 
 
-def learn_languages(labelled: DataFrame, sample_rows: int = 256, sample_chars: int = 50_000) -> LanguageModel:
+def learn_languages(
+    labelled: DataFrame, sample_rows: int = 256, sample_chars: int = 50_000, model_bytes: int = MODEL_BYTES
+) -> LanguageModel:
     """Build a model from the `text` and `lang` of a bounded sample of rows.
 
     For each language, up to `sample_rows` texts chosen by hash each give an excerpt from a hashed place,
-    `sample_chars` characters in all. Rows without a language or without a letter teach nothing. More
-    than `MOST_LANGUAGES` languages are refused. Ties go to the language with more rows, then by name.
+    `sample_chars` characters in all, or fewer if the model would outgrow `model_bytes`. Rows without a
+    language or without a letter teach nothing. More than `MOST_LANGUAGES` languages are refused. Ties go
+    to the language with more rows, then by name.
     """
     rows = id_and_text(labelled, F.col("lang").cast("string").alias("lang")).where(F.col("lang") != UNDETERMINED)
     sizes = dict(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MOST_LANGUAGES + 1))
@@ -149,7 +158,7 @@ def learn_languages(labelled: DataFrame, sample_rows: int = 256, sample_chars: i
     shares = [max(sample_chars // min(size, sample_rows), 1) for size in sizes.values()]
     chars = F.map_from_arrays(F.lit(list(sizes)), F.lit(shares))[F.col("lang")]
     skipped = F.pmod("draw", F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int")
-    drawn = rows.where(F.col("text").rlike(LETTER)).withColumn("draw", F.xxhash64("doc_id", "text"))
+    drawn = rows.where(F.col("text").rlike(LETTER)).withColumn("draw", F.xxhash64("text"))
     excerpts = drawn.select("lang", "draw", F.substring("text", skipped + 1, chars).alias("excerpt"))
     strata = min(SAMPLE_STRATA, sample_rows)
     chosen = top_per_key(excerpts, ["lang", F.pmod("draw", F.lit(strata))], ["draw"], sample_rows // strata, "place")
@@ -157,7 +166,8 @@ def learn_languages(labelled: DataFrame, sample_rows: int = 256, sample_chars: i
     samples = {lang: [] for lang in sizes}
     for _, lang, excerpt in sorted(chosen.select("draw", "lang", "excerpt").collect()):
         samples[lang].append(excerpt)
-    return LanguageModel({lang: " ".join(dict.fromkeys(parts)) for lang, parts in samples.items() if parts})
+    joined = {lang: " ".join(dict.fromkeys(parts)) for lang, parts in samples.items() if parts}
+    return LanguageModel(joined, model_bytes)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
