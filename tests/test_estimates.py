@@ -8,16 +8,14 @@ import pytest
 from tests.support import assert_same_rows, input_table, position, report, sample, sql_engine, stated_rows, tuples
 from wakeline.analytics import hulls, sketches
 from wakeline.plans.staging import stage_emissions
-from wakeline.statements import statement
+from wakeline.statements import expression, statement
 
 
 def test_distinct_vessels(spark, medium_dir):
     exact = sql_engine(medium_dir).sql(f"""
         WITH placed AS (
-            SELECT mmsi, received_at::DATE AS traffic_date, arg_min(region, precedence) AS region
+            SELECT mmsi, received_at::DATE AS traffic_date, {expression("regions")} AS region
             FROM ({statement("timed_reports")})
-            JOIN ({statement("regions")}) ON latitude BETWEEN south AND north AND longitude BETWEEN west AND east
-            GROUP BY seq, mmsi, received_at
         )
         SELECT region, traffic_date, count(DISTINCT mmsi) FROM placed GROUP BY CUBE (region, traffic_date)
     """)

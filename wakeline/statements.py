@@ -27,7 +27,12 @@ def has_statement(name: str) -> bool:
     return name in _texts()
 
 
+def expression(name: str) -> str:
+    """A SQL expression that several statements share."""
+    return _texts()[name]
+
+
 def statement(name: str) -> str:
     """A self-contained query over the input tables."""
     parts = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in (*_needs(name), name))
-    return f"WITH {parts}\nSELECT * FROM {name}".replace("{regions}", _texts()["regions"])
+    return f"WITH {parts}\nSELECT * FROM {name}".replace("{regions}", expression("regions"))
