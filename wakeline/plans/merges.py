@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.times import MINUTE, slot_index, time_bucket
 from wakeline.operators.combining import broadcast_if_small
 from wakeline.operators.selection import all_present, latest_per_key
-from wakeline.plans.loads import FILE_IDENTITY, MESSAGE_IDENTITY, as_stored, with_digest
+from wakeline.plans.loads import MESSAGE_IDENTITY, as_stored
 from wakeline.plans.marts import voyage_forecasts, with_weather
 from wakeline.plans.staging import (
     filter_complete_forecasts,
