@@ -11,14 +11,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import ranges, row_sums, run_borders
 from wakeline.llm.boosting import BoostedTrees
 from wakeline.llm.dom import CUE_WORDS, MARKS, Forest
-from wakeline.llm.tasks import describe_texts, share, slabs, whole_text
+from wakeline.llm.tasks import describe_texts, hashed_sample, share, slabs, whole_text
 from wakeline.llm.words import text_bytes, translate
-from wakeline.session import prepare
+from wakeline.session import materialize, prepare
 
 IS_PUNCTUATION = bytes(byte in b".,;?!" for byte in range(256))
 # The marks of content, of page furniture and of lesser signs of it, and those that are counted in a subtree.
@@ -158,7 +157,7 @@ def learn_extractor(examples: DataFrame, sample_nodes: int = 100_000) -> Boosted
     prepare(examples.sparkSession)
     pages = examples.select(whole_text("html").alias("text"), whole_text().alias("wanted"))
     nodes = pages.mapInArrow(_labelled_nodes, "features binary, holds_main_text boolean").distinct()
-    sample = nodes.orderBy(F.xxhash64(*nodes.columns)).limit(sample_nodes).toArrow()
+    sample = hashed_sample(materialize(nodes), sample_nodes)
     width = node_features(Forest([""])).shape[1]
     features = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32).reshape(-1, width)
     return BoostedTrees(features, sample["holds_main_text"].to_numpy().astype(float))

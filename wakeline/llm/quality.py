@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import owners_of, row_sums, run_borders
 from wakeline.llm.boosting import AdditiveModel, logistic
-from wakeline.llm.tasks import describe_texts, id_and_text, share
+from wakeline.llm.tasks import describe_texts, hashed_sample, id_and_text, share
 from wakeline.llm.words import shingles, split_words, text_bytes, translate
 from wakeline.operators.combining import join_groups
 from wakeline.session import materialize
@@ -106,8 +106,7 @@ def learn_quality(measured: DataFrame, labels: DataFrame, sample_rows: int = 50_
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
     targets = usable.groupBy("doc_id").agg(F.avg("quality").alias("target"))
-    examples = join_groups(measured, targets, ["doc_id"])
-    sample = examples.orderBy(F.xxhash64(*examples.columns)).limit(sample_rows).toArrow()
+    sample = hashed_sample(join_groups(measured, targets, ["doc_id"]), sample_rows)
     return AdditiveModel(_feature_matrix(sample), sample["target"].to_numpy())
 
 

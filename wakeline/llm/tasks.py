@@ -61,6 +61,13 @@ def describe_texts(
     return with_plain_names(rows).mapInArrow(describe_slabs, schema)
 
 
+def hashed_sample(rows: DataFrame, most: int) -> pa.Table:
+    """Fetch the `most` rows of lowest hash. A count first tells which hashes are too high to leave their task."""
+    draw = F.xxhash64(*rows.columns)
+    share_needed = (2 * most + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share_needed).orderBy(draw).limit(most).toArrow()
+
+
 class _ByValue:
     """Unpickles as the wrapped object, also where this package is not installed."""
 
