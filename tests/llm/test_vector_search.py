@@ -27,10 +27,26 @@ def test_waves_of_shards_with_ties_and_a_hot_vector(spark):
     points = np.random.default_rng(0).integers(-3, 4, (3000, 4)).tolist()
     vectors = [(number - 100, [3, 3, -3, 0] if number % 3 == 0 else point) for number, point in enumerate(points)]
     table, queries = documents(spark, vectors, COLUMNS), vectors[::50]
-    found = vector_search.top_inner_products(table, frame(spark, COLUMNS, queries), 7, 1100, 25)
+    found = vector_search.top_inner_products(table, frame(spark, COLUMNS, queries), 7, 1100, 25 * 4)
     assert unordered(found.collect()) == unordered(all_products(vectors, queries, 7))
 
 
+@pytest.mark.parametrize("lowest, highest", [(-128, 127), (-129, 128), (-(2**31), 2**31)])
+def test_components_at_the_limits_of_a_narrow_type(spark, lowest, highest):
+    vectors = list(enumerate(np.random.default_rng(2).choice([lowest, -1, 0, highest], (300, 5)).tolist()))
+    queries = [(-1, [-128] * 5), (-2, [127] * 5), (-3, [127, -128, 0, 1, -1])]
+    found = vector_search.top_inner_products(documents(spark, vectors, COLUMNS), frame(spark, COLUMNS, queries), 9)
+    assert unordered(found.collect()) == unordered(all_products(vectors, queries, 9))
+
+
+def test_a_block_too_large_to_traverse_at_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERIES_AT_A_TIME", 16)
+    vectors = list(enumerate(np.random.default_rng(3).integers(-9, 10, (150, 3)).tolist()))
+    table = documents(spark, vectors, COLUMNS)
+    found = vector_search.top_inner_products(table, table, 4)
+    assert unordered(found.collect()) == unordered(all_products(vectors, vectors, 4))
+
+
 def search(points, queries, floors, k=3):
     tree = vector_search.build_tree(np.arange(len(points)), points, leaf_vectors=16)
     searching = vector_search.Search(tree, np.full(len(queries), -1), queries, floors, k)

@@ -3,6 +3,8 @@
 Vectors are dealt to shards and queries to blocks by a hash of their ids, so equal vectors crowd nothing
 and neither side is broadcast. Shards are searched in waves of growing size. Each wave starts from the
 k-th best score that the earlier ones found, so it opens fewer boxes and returns only what can still rank.
+
+Every block meets every shard, so both are large and travel in the narrowest integers that hold them.
 """
 
 import io
@@ -19,6 +21,9 @@ from wakeline.operators.selection import best_per_key, top_per_key
 from wakeline.session import MOST_PARTITIONS, materialize, no_rows, prepare
 
 LEAF_VECTORS = 128
+# This many queries of a block traverse a tree together. Fewer than the least do not repay a task.
+QUERIES_AT_A_TIME, LEAST_BLOCK_QUERIES = 4096, 1024
+INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 # A wave has this many times the shards of all earlier ones, so it expects that many times k results.
 WAVE_GROWTH = 8
 NO_SCORE = np.iinfo(np.int64).min
@@ -115,8 +120,9 @@ class Search:
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     lists = vectors.combine_chunks()
-    matrix = np.zeros((len(lists), width), np.int64)
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+    components = lists.flatten().to_numpy()
+    matrix = np.zeros((len(lists), width), components.dtype)
+    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = components
     return matrix
 
 
@@ -126,16 +132,18 @@ def _index_shard(vectors: pa.Table, width: int) -> pa.Table:
     return pa.table({"shard": vectors["shard"][:1], "tree": [stored.getvalue()]})
 
 
-def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    hits = np.empty((3, 0), np.int64)
-    if len(queries) and len(shard):
-        tree = KdTree(**np.load(io.BytesIO(shard["tree"][0].as_py())))
-        query_ids, floors = queries["query_id"].to_numpy(), queries["floor"].fill_null(NO_SCORE).to_numpy()
-        search = Search(tree, query_ids, _matrix(queries["vector"], tree.points.shape[1]), floors, k)
-        search.run()
-        row, place = np.nonzero(search.scores > NO_SCORE)
-        hits = query_ids[row], search.ids[row, place], search.scores[row, place]
-    return pa.table(list(hits), ["query_id", "vec_id", "score"])
+def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
+    hits = [np.empty((3, 0), np.int64)]
+    for stored in shard["tree"].to_pylist():
+        tree = KdTree(**np.load(io.BytesIO(stored)))
+        for first in range(0, len(block), QUERIES_AT_A_TIME):
+            queries = block.slice(first, QUERIES_AT_A_TIME)
+            query_ids, floors = queries["query_id"].to_numpy(), queries["floor"].fill_null(NO_SCORE).to_numpy()
+            search = Search(tree, query_ids, _matrix(queries["vector"], tree.points.shape[1]), floors, k)
+            search.run()
+            row, place = np.nonzero(search.scores > NO_SCORE)
+            hits.append([query_ids[row], search.ids[row, place], search.scores[row, place]])
+    return pa.table(list(np.hstack(hits)), ["query_id", "vec_id", "score"])
 
 
 def quantize(embedding: Column, scale: int) -> Column:
@@ -145,16 +153,18 @@ def quantize(embedding: Column, scale: int) -> Column:
 
 
 def _usable(vectors: DataFrame) -> tuple[DataFrame, int, int]:
-    """The rows that take part, their number, and the length of the longest vector."""
+    """The rows that take part in the narrowest type that holds them, their number, and their greatest length."""
     typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     whole = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda value: value.isNotNull()))
     rows = materialize(best_per_key(whole, ["vec_id"], ["vector"]))
-    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return rows, count, width or 1
+    magnitude = F.greatest(F.array_max("vector"), F.bitwise_not(F.array_min("vector")))
+    count, width, largest = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(magnitude)).first()
+    narrowest = next(name for name, bits in INTEGER_BITS.items() if (largest or 0).bit_length() < bits)
+    return rows.withColumn("vector", F.col("vector").cast(f"array<{narrowest}>")), count, width or 1
 
 
 def top_inner_products(
-    vectors: DataFrame, queries: DataFrame, k: int, shard_components: int = 1 << 20, block_queries: int = 1024
+    vectors: DataFrame, queries: DataFrame, k: int, shard_components: int = 1 << 20, block_components: int = 1 << 22
 ) -> DataFrame:
     """For each query, the `k` vectors with the highest inner product, apart from the one with its own id.
 
@@ -167,17 +177,20 @@ def top_inner_products(
     spark = prepare(vectors.sparkSession)
     (vectors, vector_count, vector_width), (queries, query_count, query_width) = _usable(vectors), _usable(queries)
     width = max(vector_width, query_width)
-    shards, blocks = math.ceil(vector_count * width / shard_components), math.ceil(query_count / block_queries)
+    shards = math.ceil(vector_count * width / shard_components)
+    fewest_blocks = math.ceil(query_count * width / block_components)
     best = no_rows(spark, StructType.fromDDL(f"{HIT_SCHEMA}, rank int"))
 
-    if shards and blocks:
+    if shards and fewest_blocks:
         dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
         trees = materialize(dealt.groupBy("shard").applyInArrow(lambda rows: _index_shard(rows, width), TREE_SCHEMA))
-        block = F.pmod(F.hash("vec_id"), F.lit(blocks))
-        queries = queries.select(F.col("vec_id").alias("query_id"), "vector", block.alias("block"))
+        queries = queries.withColumnRenamed("vec_id", "query_id")
         first = 0
         while first < shards:
             last = min(max(first * (1 + WAVE_GROWTH), 1), shards) - 1
+            # A wave of few shards gets smaller blocks, so that it leaves no core idle.
+            cores_per_shard = spark.sparkContext.defaultParallelism // (last - first + 1)
+            blocks = max(fewest_blocks, min(cores_per_shard, query_count // LEAST_BLOCK_QUERIES))
             best = _search_wave(trees, queries, best, (first, last), blocks, k)
             first = last + 1
     return best.select("query_id", "rank", "vec_id", "score")
@@ -188,7 +201,8 @@ def _search_wave(
 ) -> DataFrame:
     """Improve the `best` hits by those in a range of shards."""
     floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-    asking = queries.join(floors, "query_id", "left").withColumn("shard", F.explode(F.sequence(*map(F.lit, wave))))
+    asking = queries.join(floors, "query_id", "left").withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks)))
+    asking = asking.withColumn("shard", F.explode(F.sequence(*map(F.lit, wave))))
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     answering = trees.where(F.col("shard").between(*wave)).withColumn("block", every_block)
 
