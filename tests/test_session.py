@@ -35,7 +35,10 @@ def test_shuffles_grow_with_the_input_but_a_choice_stands(spark):
         return own_session.conf.get(session.INITIAL_PARTITIONS_SETTING, None)
 
     own_session = spark.newSession()
-    assert [partitions_for(size) for size in (1 << 20, 1 << 40, 1 << 50)] == [None, "8192", "8192"]
+    sizes = 1 << 20, 1 << 33, 1 << 40, 1 << 33, 1 << 50
+    assert [partitions_for(size) for size in sizes] == [None, "64", "8192", "8192", "100000"]
+    own_session.conf.set(session.INITIAL_PARTITIONS_SETTING, 50)
+    assert partitions_for(1 << 40) == "50"
 
 
 def test_results_do_not_depend_on_the_callers_time_zone(spark, tiny_dir):

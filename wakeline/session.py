@@ -19,6 +19,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# The number that `fit_shuffles` last chose, by which it tells its own choice from the user's.
+FITTED_PARTITIONS_SETTING = "wakeline.fittedPartitions"
 
 # Rows take several times their Parquet size in a shuffle, so this much input fills a task.
 INPUT_BYTES_PER_PARTITION = 128 << 20
@@ -67,12 +69,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Start shuffles with enough partitions for the input, unless the user has chosen that number.
 
-    Adaptive execution merges the partitions of a small shuffle, but it adds none to a large one.
+    Adaptive execution merges the partitions of a small shuffle, but it adds none to a large one. So the
+    largest input of the session decides, in whichever order the inputs are read.
     """
     needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MOST_PARTITIONS)
-    is_chosen = spark.conf.get(INITIAL_PARTITIONS_SETTING, None)
-    if not is_chosen and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+    chosen, fitted = (spark.conf.get(key, None) for key in (INITIAL_PARTITIONS_SETTING, FITTED_PARTITIONS_SETTING))
+    if chosen in (None, fitted) and needed > shuffle_partitions(spark):
         spark.conf.set(INITIAL_PARTITIONS_SETTING, needed)
+        spark.conf.set(FITTED_PARTITIONS_SETTING, needed)
 
 
 def shared_folder(spark: SparkSession) -> str:
