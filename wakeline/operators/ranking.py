@@ -8,7 +8,7 @@ sorted on its own. Only the bands' totals meet, and their number is fixed by the
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.operators.combining import join_groups
@@ -25,31 +25,40 @@ def _band(value: Column) -> Column:
     return F.floor(F.signum(number) * magnitude * BANDS_PER_DOUBLING)
 
 
-def value_ladder(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value, with the value's place in the sorted group.
+def running_totals(counts: DataFrame, group: Sequence[str], value: str, amounts: Sequence[str]) -> DataFrame:
+    """Add for each amount `<amount>_below`, its sum over the group's lower values, and `<amount>_total`.
 
-    `below` counts the rows with a lower value, `ties` those with this value and `group_size` all.
-    Null is a group value, and as a value it sorts last.
+    `counts` has one row per group and value. Null is a group value, and as a value it sorts last.
     """
-    counts = rows.groupBy(*group, value).agg(F.count("*").alias("ties"))
     # A struct key compares null fields as equal and, unlike `<=>`, lets the join reuse the window's shuffle.
-    banded = counts.select(F.struct(*group).alias("_group"), _band(F.col(value)).alias("_band"), value, "ties")
+    banded = counts.select(F.struct(*group).alias("_group"), _band(F.col(value)).alias("_band"), value, *amounts)
 
-    whole_group = Window.partitionBy("_group")
-    bands = banded.groupBy("_group", "_band").agg(F.sum("ties").alias("_rows"))
+    def before(window: WindowSpec, suffix: str) -> list[Column]:
+        return [(F.sum(name).over(window) - F.col(name)).alias(f"{name}_{suffix}") for name in amounts]
+
+    whole_group, totals = Window.partitionBy("_group"), [f"{name}_total" for name in amounts]
+    bands = banded.groupBy("_group", "_band").agg(*(F.sum(name).alias(name) for name in amounts))
     bands = bands.select(
         "_group",
         "_band",
-        (F.sum("_rows").over(whole_group.orderBy("_band")) - F.col("_rows")).alias("_in_lower_bands"),
-        F.sum("_rows").over(whole_group).alias("group_size"),
+        *before(whole_group.orderBy("_band"), "in_lower_bands"),
+        *(F.sum(name).over(whole_group).alias(total) for name, total in zip(amounts, totals)),
     )
 
     up_to_value = Window.partitionBy("_group", "_band").orderBy(F.asc_nulls_last(value))
-    within = banded.withColumn("_in_own_band", F.sum("ties").over(up_to_value) - F.col("ties"))
-    below = F.col("_in_lower_bands") + F.col("_in_own_band")
-    return within.join(bands, ["_group", "_band"]).select(
-        "_group.*", value, below.alias("below"), "ties", "group_size"
-    )
+    within = banded.select("*", *before(up_to_value, "in_band"))
+    below = ((F.col(f"{name}_in_lower_bands") + F.col(f"{name}_in_band")).alias(f"{name}_below") for name in amounts)
+    return within.join(bands, ["_group", "_band"]).select("_group.*", value, *below, *amounts, *totals)
+
+
+def value_ladder(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """One row per group and distinct value, with the value's place in the sorted group.
+
+    `below` counts the rows with a lower value, `ties` those with this value and `group_size` all.
+    Null is a group value, and as a value it sorts last.
+    """
+    ladder = running_totals(rows.groupBy(*group, value).agg(F.count("*").alias("ties")), group, value, ["ties"])
+    return ladder.withColumnsRenamed({"ties_below": "below", "ties_total": "group_size"})
 
 
 def share_below(below: Column, group_size: Column) -> Column:
