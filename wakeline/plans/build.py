@@ -174,7 +174,7 @@ def quality_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return check_relations(available)
 
 
-def _refresh_raw_table(warehouse: Warehouse, data_dir: str, name: str) -> int:
+def refresh_raw_table(warehouse: Warehouse, data_dir: str, name: str) -> int:
     """Load one delivery into the warehouse's copy of a raw table; a source that fails counts 0 rows."""
     spark = warehouse.spark
     delivery, load = LOADS[name]
@@ -203,7 +203,7 @@ def full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     warehouse = Warehouse(spark, warehouse_dir)
 
     def refresh(name: str) -> tuple:
-        return name, _refresh_raw_table(warehouse, data_dir, name), warehouse.read(name).count(), None
+        return name, refresh_raw_table(warehouse, data_dir, name), warehouse.read(name).count(), None
 
     lines = run_together(spark, refresh, LOADS)
     if any(rows_loaded for _, rows_loaded, _, _ in lines):

@@ -61,14 +61,14 @@ def timed_positions(raw_positions: DataFrame) -> DataFrame:
     return filter_valid_positions(raw_positions).where(all_present("received_at"))
 
 
-def latest_per_minute(positions: DataFrame) -> DataFrame:
+def latest_per_minute(positions: DataFrame, *tie_breaks: str) -> DataFrame:
     """The newest report of each transmitter and calendar minute; the last arrival wins a tie.
 
-    Reports without a time count as one more minute.
+    Between equal arrival numbers the highest `tie_breaks` win. Reports without a time count as one more minute.
     """
     by_minute = positions.withColumn("_minute", slot_index(F.col("received_at"), MINUTE))
     # With the minute as the first key, the sorts mostly compare numbers that are nearly in order already.
-    return latest_per_key(by_minute, ["_minute", "mmsi"], ["received_at", "seq"]).drop("_minute")
+    return latest_per_key(by_minute, ["_minute", "mmsi"], ["received_at", "seq", *tie_breaks]).drop("_minute")
 
 
 def track_fixes(raw_positions: DataFrame) -> DataFrame:
@@ -119,8 +119,11 @@ def tidy_positions(positions: DataFrame) -> DataFrame:
 
 
 def stage_positions(raw_positions: DataFrame) -> DataFrame:
-    """Valid positions, one per minute. Validating first keeps a bad row from displacing a good one."""
-    return tidy_positions(latest_per_minute(filter_valid_positions(raw_positions))).drop("seq")
+    """Valid positions, one per minute. Validating first keeps a bad row from displacing a good one.
+
+    Each delivery numbers its arrivals anew, so on equal time and number the later load wins.
+    """
+    return tidy_positions(latest_per_minute(filter_valid_positions(raw_positions), "loaded_at")).drop("seq")
 
 
 def stage_weather(raw_weather: DataFrame) -> DataFrame:
