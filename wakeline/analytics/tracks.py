@@ -50,7 +50,7 @@ def summarise_days(fixes: DataFrame) -> DataFrame:
     )
 
 
-def _motion_runs(fixes: DataFrame) -> DataFrame:
+def motion_runs(fixes: DataFrame) -> DataFrame:
     """Fixes with a known speed, in unbroken runs that are all `moving` or all still."""
     speed = F.col("speed_knots")
     steps = with_steps(fixes.where(is_known_speed(speed)).withColumn("moving", is_under_way(speed)), "moving")
@@ -61,7 +61,7 @@ def _motion_runs(fixes: DataFrame) -> DataFrame:
 def find_voyages(fixes: DataFrame) -> DataFrame:
     """Runs of at least two fixes under way, with their ends, miles and mean speed."""
     return (
-        _motion_runs(fixes)
+        motion_runs(fixes)
         .where(F.col("moving"))
         .groupBy("mmsi", "run")
         .agg(
@@ -81,7 +81,7 @@ def find_voyages(fixes: DataFrame) -> DataFrame:
 def find_stops(fixes: DataFrame, shortest_seconds: int = SHORTEST_STOP) -> DataFrame:
     """Runs of still fixes that last long enough, placed where they began."""
     return (
-        _motion_runs(fixes)
+        motion_runs(fixes)
         .where(~F.col("moving"))
         .groupBy("mmsi", "run")
         .agg(
