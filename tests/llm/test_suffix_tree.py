@@ -27,12 +27,11 @@ def plain_scores(rows, settings):
         for context in contexts:
             followers[context][token] += 1
     totals = Counter({context: counts.total() for context, counts in followers.items()})
-    least = max(settings.least_count, settings.least_share * len(training))
 
     def chances(token, contexts, own):
         chance = (followers[()][token] - own + 1) / (len(training) - own + len(followers[()]) + 1)
         yield (), chance
-        for context in (context for context in contexts[1:] if totals[context] >= least):
+        for context in (context for context in contexts[1:] if totals[context] >= settings.least_count):
             count = followers[context][token] - own
             for_parent = settings.strength + settings.discount * (len(followers[context]) - (own and not count))
             chance = max(count - settings.discount, 0) + for_parent * chance
@@ -58,13 +57,14 @@ def plain_scores(rows, settings):
         yield doc_id, len(own), known, len(training), base, score, sum(len(path) - 1 for path in paths) / len(own)
 
 
-def test_matches_a_plain_tree_across_many_blocks_and_shards(spark, many_tasks):
+@pytest.mark.parametrize("least_count", [4, 7])
+def test_matches_a_plain_tree_across_many_blocks_and_shards(spark, many_tasks, least_count):
     draw = random.Random(0)
     phrases = ["The ship sails north", "a ship SAILS south", "the Crew sleeps", "É é"]
     texts = [" ".join(draw.choice([*phrases, prose(draw.random(), 3)]) for _ in range(25)) for _ in range(90)]
     rows = [(number, text, number % 5 > 0) for number, text in enumerate(texts)]
     rows += [(doc_id, text, {906: False, 907: None}.get(doc_id, True)) for doc_id, text in ODD_ROWS]
-    settings = TreeSettings(max_depth=3, least_share=0.001, block_tokens=5000)
+    settings = TreeSettings(max_depth=3, least_count=least_count, block_tokens=5000)
     table = documents(spark, rows, "doc_id bigint, text string, learn boolean")
 
     found = sorted(score_documents(table, F.col("learn"), settings).collect(), key=lambda row: repr(row[:2]))
@@ -74,6 +74,16 @@ def test_matches_a_plain_tree_across_many_blocks_and_shards(spark, many_tasks):
     assert 1 < max(row.mean_depth for row in found) < 3
 
 
+def test_a_rare_context_is_retained_in_a_large_corpus(spark):
+    rows = [(number, "calm " * 7000, True) for number in range(80)]
+    rows += [(number, "hoist the storm jib", number < 105) for number in range(100, 106)]
+    table = documents(spark, rows, "doc_id bigint, text string, learn boolean")
+
+    found = sorted(score_documents(table, F.col("learn")).collect())
+    assert found[-1].mean_depth > 0
+    assert [tuple(row) for row in found] == [pytest.approx(row, rel=1e-9) for row in plain_scores(rows, TreeSettings())]
+
+
 def test_without_training_rows_or_any_rows(spark):
     untrained = score_documents(documents(spark, [(1, "a b"), (2, None)]), F.lit(False))
     assert sorted(map(tuple, untrained.collect())) == [(1, 3, 0, 0, 0, 0, 0), (2, 1, 0, 0, 0, 0, 0)]

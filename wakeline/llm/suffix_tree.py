@@ -1,45 +1,52 @@
 """Language-model scoring with a probabilistic suffix tree (Ron, Singer and Tishby 1996).
 
 A context is a run of up to `max_depth` words, and its parent is the same run without the oldest word.
-The tree grows one depth at a time: every run that makes up `least_share` of the training tokens is a
-candidate, so a depth has at most `1 / least_share` of them and the tree's shape can be broadcast. A
-candidate is retained if its next-word distribution diverges enough from its parent's, and each token is
-scored in the longest retained context.
+The tree grows one depth at a time: every run that occurs `least_count` times in training is a candidate,
+whatever the size of the corpus. A candidate is retained if its next-word distribution diverges enough
+from its parent's, and each token is scored in the longest retained context.
 
-The vocabulary and the counts of what follows each context grow with the corpus. They are complete, and
-are never gathered in one place. The corpus is stored once as blocks of word numbers. For each depth, a
+The vocabulary, the contexts and the counts of what follows them grow with the corpus. They are complete,
+and are never gathered in one place. The corpus is stored once as blocks of word numbers. For each depth, a
 block sends its distinct (context, word) keys with their local counts to shards chosen by hash, and gets
 the corpus-wide counts back. However common a key is, it comes once from a block.
+
+A shard also ranks its frequent keys, which are the contexts of the next depth. Within that depth, a context
+is known everywhere by the number `rank * shards + shard`. Words are numbered likewise, frequent or not.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import borders_of, factorize, mix, pack, places_in, row_sums, run_borders, unpack
-from wakeline.llm.tasks import id_and_text, share, slabs
-from wakeline.llm.words import split_words
+from wakeline.llm.arrays import borders_of, factorize, mix, pack, row_sums, run_borders, unpack
+from wakeline.llm.tasks import id_and_text, slabs
+from wakeline.llm.words import GOLDEN, split_words
 from wakeline.operators.combining import union_all
 from wakeline.session import MOST_PARTITIONS, cached, materialize
 
 END = np.uint64(0)
-# Below the root, a key is the context's number followed by the leading bits of the word's hash.
-CONTEXT_BITS = 18
-WORD_BITS = 64 - CONTEXT_BITS
+# The keys of a context are spread over one more shard for each time that it occurs this often.
+OCCURRENCES_PER_SHARD = 256
+# Divergences are summed in whole parts of a nat, so that it does not matter how tokens fall into blocks.
+NAT = 1 << 30
 
 BLOCK_SCHEMA = "doc_ids array<bigint>, trains array<boolean>, n_tokens array<bigint>, vocabulary binary, words binary"
-REQUEST_SCHEMA = "block bigint, shard bigint, keys binary, counts binary"
-# A shard answers each request, and adds tallies that shape the tree.
-ANSWER_SCHEMA = "block bigint, shard bigint, counts binary, tally string, key bigint, amount bigint"
+REQUEST_SCHEMA = "block bigint, shard bigint, context_gaps binary, words binary, counts binary"
+# A shard answers each request. One more row, without a block, tallies the distinct words after each context.
+ANSWER_SCHEMA = "block bigint, shard bigint, counts binary, ranks binary, context array<bigint>, amount array<bigint>"
+AMOUNT_SCHEMA = "block bigint, depth int, shard bigint, amounts binary"
+DIVERGENCE_SCHEMA = "depth bigint, shard bigint, rank_gaps binary, parents binary, sizes binary, signs binary"
+CONTEXT_SCHEMA = "depth bigint, context array<bigint>, parent array<bigint>, divergence array<double>"
 SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, mean_depth double"
 
 
@@ -48,8 +55,7 @@ class TreeSettings:
     """How the tree is grown, smoothed and pruned."""
 
     max_depth: int = 4
-    # A candidate context has this share of the training tokens, and occurs this often.
-    least_share: float = 1e-5
+    # A candidate context occurs this often in training.
     least_count: int = 4
     # Each seen word gives `discount` of its count to the parent, which also weighs in as `strength` tokens.
     discount: float = 0.9
@@ -59,99 +65,186 @@ class TreeSettings:
     # The size of a block, and the most keys that a shard expects. It bounds memory and changes no result.
     block_tokens: int = 1_500_000
 
-    def __post_init__(self):
-        if self.least_share < 2.0**-CONTEXT_BITS:
-            raise ValueError(f"least_share must be at least {2.0**-CONTEXT_BITS}")
-
-
-@dataclass
-class Level:
-    """The candidate contexts of one depth."""
-
-    keys: np.ndarray
-    occurrences: np.ndarray
-    # How many distinct words follow each context, and whether it passed the divergence test.
-    followers: np.ndarray | None = None
-    is_retained: np.ndarray | None = None
-
 
 class Tree(NamedTuple):
-    """All that tasks need of the model, apart from the counts. The first level is the root."""
+    """All that tasks need of the model, apart from what the shards tell each block."""
 
-    levels: list[Level]
+    train_tokens: int
     shards: int
     settings: TreeSettings
+    known_words: int = 0
 
 
 class Step(NamedTuple):
     """The tokens of a block that have a candidate context of some depth."""
 
     tokens: np.ndarray
-    contexts: np.ndarray
-    keys: np.ndarray
     key_of_token: np.ndarray
+    context_of_key: np.ndarray
+    word_of_key: np.ndarray
+    shard_of_key: np.ndarray
+    # For each context: its number, in ascending order, its count in training, and its key one depth up.
+    contexts: np.ndarray
+    occurrences: np.ndarray
+    origins: np.ndarray
 
 
 class Block:
-    """Some whole documents as one run of tokens."""
+    """Some whole documents as one run of tokens, with what the shards have answered so far."""
 
-    def __init__(self, row: pa.StructScalar):
-        self.row = row
+    def __init__(self, row: pa.StructScalar, tree: Tree):
+        self.row, self.tree = row, tree
         self.n_tokens = row["n_tokens"].values.to_numpy()
         self.trains = np.repeat(row["trains"].values.to_numpy(zero_copy_only=False), self.n_tokens)
-
-    def walk(self, tree: Tree) -> Iterator[Step]:
+        self.vocabulary = unpack(row["vocabulary"].as_py(), np.uint64)
+        self.words = unpack(row["words"].as_py(), np.int32)
+        # Words go by their hashes until the shards have numbered them.
+        self.word_names = self.vocabulary
+        self.last_counts = {}
+
+    def _answered(self, column: str, field: str, depth: int) -> np.ndarray:
+        """The shards' answers for a depth, end to end in the order of the shards."""
+        answers = [answer for answer in self.row[column].values or [] if answer["depth"].as_py() == depth]
+        answers.sort(key=lambda answer: answer["shard"].as_py())
+        return np.concatenate([np.zeros(0, np.int64), *(unpack(answer[field].as_py()) for answer in answers)])
+
+    def counts(self, step: Step, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The corpus count of each key, and the places of the ranked keys in the order of the answers."""
+        if depth not in self.last_counts:
+            order = np.argsort(step.shard_of_key, kind="stable")
+            answered = self._answered(f"keys_{depth}", "counts", depth)
+            counts = np.empty_like(answered)
+            counts[order] = answered
+            self.last_counts = {depth: (counts, order.compress(_is_ranked(answered, depth, self.tree)))}
+        return self.last_counts[depth]
+
+    def _of_keys(self, column: str, field: str, step: Step, depth: int, ranked: np.ndarray) -> np.ndarray:
+        values = np.zeros(len(step.shard_of_key), np.int64)
+        values[ranked] = self._answered(column, field, depth)
+        return values
+
+    def _shards_of(self, hashes: np.ndarray) -> np.ndarray:
+        return _scaled(mix(hashes), self.tree.shards).astype(np.min_scalar_type(self.tree.shards))
+
+    def _descend(self, step: Step, depth: int) -> Step:
+        counts, ranked = self.counts(step, depth)
+        numbers = self._of_keys(f"keys_{depth}", "ranks", step, depth, ranked) * self.tree.shards + step.shard_of_key
+        if depth == 0:
+            self.word_names = numbers.view(np.uint64)
+        is_word = (self.vocabulary != END)[step.word_of_key]
+        origins = np.flatnonzero((counts >= self.tree.settings.least_count) & is_word).astype(np.int32)
+        origins = origins[np.argsort(numbers[origins])]
+        contexts, occurrences = numbers[origins], counts[origins]
+
+        next_context = np.full(len(counts), -1, np.int32)
+        next_context[origins] = np.arange(len(origins))
+        next_context = next_context.take(step.key_of_token)
+        goes_on, bits = np.flatnonzero(next_context >= 0), len(self.vocabulary).bit_length()
+        tokens = step.tokens[goes_on] + 1
+        keys, key_of_token = _sorted_keys(next_context[goes_on].astype(np.int64) << bits | self.words.take(tokens))
+        context_of_key, word_of_key = keys >> bits, keys & (1 << bits) - 1
+
+        spreads = (1 + occurrences // OCCURRENCES_PER_SHARD).view(np.uint64)
+        hashes = _scaled(mix(self.vocabulary)[word_of_key], spreads[context_of_key])
+        hashes += (contexts.view(np.uint64) * GOLDEN)[context_of_key]
+        shard_of_key = self._shards_of(hashes)
+        return Step(tokens, key_of_token, context_of_key, word_of_key, shard_of_key, contexts, occurrences, origins)
+
+    def walk(self) -> Iterator[Step]:
         """Descend from the root, keeping at each depth the tokens whose context is a candidate."""
-        vocabulary = unpack(self.row["vocabulary"].as_py(), np.uint64)
-        words = unpack(self.row["words"].as_py(), np.int32)
-        is_word = (vocabulary != END)[words]
-        step = Step(np.arange(len(words), dtype=np.int32), np.zeros(len(words), np.int32), vocabulary, words)
+        step = Step(
+            tokens=np.arange(len(self.words), dtype=np.int32),
+            key_of_token=self.words,
+            context_of_key=np.zeros(len(self.vocabulary), np.int32),
+            word_of_key=np.arange(len(self.vocabulary)),
+            shard_of_key=self._shards_of(self.vocabulary),
+            contexts=np.zeros(1, np.int64),
+            occurrences=np.array([self.tree.train_tokens]),
+            origins=np.zeros(1, np.int32),
+        )
         yield step
-        for level in tree.levels[1:]:
-            next_context = places_in(level.keys, step.keys)[step.key_of_token]
-            goes_on = (next_context >= 0) & is_word[step.tokens]
-            tokens, contexts = step.tokens[goes_on] + 1, next_context[goes_on]
-            keys = contexts.astype(np.uint64) << WORD_BITS | vocabulary[words[tokens]] >> CONTEXT_BITS
-            step = Step(tokens, contexts, *factorize(keys))
+        for depth in range(self.tree.settings.max_depth):
+            step = self._descend(step, depth)
             yield step
 
-    def predict(self, tree: Tree, leave_out: bool) -> Iterator[tuple[Step, np.ndarray, np.ndarray]]:
-        """For each depth, its tokens' corpus counts and how many times likelier it makes them than the last.
+    def predict(self, leave_out: bool, *columns: str) -> Iterator[tuple[Step, np.ndarray, np.ndarray, list]]:
+        """For each depth, its keys' corpus counts and how many times likelier it makes them than the last.
 
         The root is smoothed by adding one, with one class for all unknown words. With `leave_out`, each
-        training token is predicted as if that occurrence had not been counted.
+        key seen in training is predicted as if one occurrence had not been counted. Last come the amounts
+        that `columns` hold for the contexts below the root.
         """
-        answers = self.row["answers"].as_py()
-        chances = np.ones(len(self.trains))
+        tree, chances, amounts = self.tree, np.ones(len(self.trains)), []
         discount, strength = tree.settings.discount, tree.settings.strength
-        for depth, (level, step) in enumerate(zip(tree.levels, self.walk(tree))):
-            answer_of = {answer["shard"]: answer["counts"] for answer in answers if answer["depth"] == depth}
-            key_counts = np.zeros(len(step.keys), np.int64)
-            for shard, places in _deal(step.keys, tree.shards):
-                key_counts[places] = unpack(answer_of[shard])
-
-            own = self.trains[step.tokens] & leave_out
-            counts = key_counts[step.key_of_token] - own
+        for depth, step in enumerate(self.walk()):
+            amounts = [of_keys[step.origins] for of_keys in amounts]
+            counts, ranked = self.counts(step, depth)
+            own = (counts > 0) & leave_out
+            counts = counts - own
+            above = np.empty(len(counts))
+            above.put(step.key_of_token, chances.take(step.tokens))
             if depth == 0:
-                refined = (counts + 1) / (level.occurrences[0] + level.followers[0] + 1 - own)
+                refined = (counts + 1) / (tree.train_tokens + tree.known_words + 1 - own)
             else:
-                refined = strength + discount * (level.followers[step.contexts] - (own & (counts == 0)))
-                refined *= chances[step.tokens]
+                refined = strength + discount * (amounts[0][step.context_of_key] - (own & (counts == 0)))
+                refined *= above
                 refined += np.maximum(counts - discount, 0)
-                refined /= strength + level.occurrences[step.contexts] - own
-            yield step, counts, refined / chances[step.tokens]
-            chances[step.tokens] = refined
-
-
-def _deal(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+                refined /= strength + step.occurrences[step.context_of_key] - own
+            yield step, counts, refined / above, amounts[1:]
+            if depth < tree.settings.max_depth:
+                chances.put(step.tokens, refined.take(step.key_of_token))
+                amounts = [self._of_keys(name, "amounts", step, depth, ranked) for name in ("followers", *columns)]
+            del counts, ranked, above, refined
+
+
+def _is_ranked(counts: np.ndarray, depth: int, tree: Tree) -> np.ndarray:
+    return counts >= (tree.settings.least_count if depth else 0)
+
+
+def _scaled(hashes: np.ndarray, limits: np.ndarray | int) -> np.ndarray:
+    """Hashes spread evenly over the numbers below their limits, without the cost of a division."""
+    return (hashes >> 32) * limits >> 32
+
+
+def _sorted_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and the place of every value among them."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits < 64:
+        # Sorting values that carry their places is several times faster than sorting the places.
+        values = values << bits
+        values |= np.arange(len(values))
+        values.sort()
+        order = values & (1 << bits) - 1
+        values >>= bits
+    else:
+        order = np.argsort(values)
+        values = values[order]
+    is_first, places = np.ones(len(order), bool), np.empty(len(order), np.int32)
+    is_first[1:] = values[1:] != values[:-1]
+    places[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return values.compress(is_first), places
+
+
+def _deal(shard_of_key: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that is in charge of some of the keys, with the places of those keys."""
-    shard_of_key = (mix(keys) % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(shard_of_key, kind="stable")
     borders = run_borders(shard_of_key[order])
     for start, end in zip(borders, borders[1:]):
         yield int(shard_of_key[order[start]]), order[start:end]
 
 
+def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [unpack(packed.as_py()) for packed in column]
+
+
+def _from_gaps(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.cumsum(gaps) for gaps in _unpacked(column)])
+
+
+def _one_row(**columns: np.ndarray) -> pa.Table:
+    return pa.table({name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in columns.items()})
+
+
 def _block_row(documents: Sequence[pa.RecordBatch], tokens: Sequence[np.ndarray]) -> pa.RecordBatch:
     joined = pa.concat_batches(documents)
     lists = {name: pa.ListArray.from_arrays([0, len(joined)], joined[name]) for name in joined.column_names}
@@ -173,126 +266,191 @@ def _make_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield _block_row(documents, tokens)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    return (Block(row) for batch in batches for row in batch.to_struct_array())
+def _blocks(tree: Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    return (Block(row, tree) for batch in batches for row in batch.to_struct_array())
 
 
-def _requests(shared_tree: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The keys of the deepest level, with their counts among a block's training tokens."""
-    tree = shared_tree.value
-    for block in _blocks(batches):
-        *_, step = block.walk(tree)
-        counts = np.bincount(step.key_of_token[block.trains[step.tokens]], minlength=len(step.keys))
-        number = block.row["block"].as_py()
+def _requests(tree: Tree, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of a depth, with their counts among a block's training tokens."""
+    for block in _blocks(tree, batches):
+        step = next(islice(block.walk(), depth, None))
+        counts = np.bincount(step.key_of_token[block.trains[step.tokens]], minlength=len(step.word_of_key))
         requests = [
-            {"block": number, "shard": shard, "keys": pack(step.keys[places]), "counts": pack(counts[places])}
-            for shard, places in _deal(step.keys, tree.shards)
+            {
+                "block": block.row["block"].as_py(),
+                "shard": shard,
+                "context_gaps": pack(np.diff(step.contexts[step.context_of_key[places]], prepend=0)),
+                "words": pack(block.word_names[step.word_of_key[places]]),
+                "counts": pack(counts[places]),
+            }
+            for shard, places in _deal(step.shard_of_key)
         ]
         if requests:
             yield pa.RecordBatch.from_pylist(requests)
 
 
-def _answer(requests: pa.Table, is_root: bool, least_count: int) -> pa.Table:
-    """Sum a shard's counts. Also tally the followers of each context, and the keys that are frequent."""
-    local_keys = [unpack(packed, np.uint64) for packed in requests["keys"].to_pylist()]
-    local_counts = [unpack(packed) for packed in requests["counts"].to_pylist()]
-    keys, key_of_entry = factorize(np.concatenate(local_keys))
+def _answer(requests: pa.Table, tree: Tree, depth: int) -> pa.Table:
+    """Sum a shard's counts and rank its frequent keys. Also tally the followers of each context."""
+    contexts, context_of_entry = _sorted_keys(_from_gaps(requests["context_gaps"]))
+    words, word_of_entry = factorize(np.concatenate(_unpacked(requests["words"])))
+    keys, key_of_entry = _sorted_keys(context_of_entry * np.int64(len(words)) + word_of_entry)
+    local_counts = _unpacked(requests["counts"])
     counts = np.bincount(key_of_entry, np.concatenate(local_counts)).astype(np.int64)
-    borders = borders_of([len(part) for part in local_counts])
-    replies = [pack(counts[key_of_entry[start:end]]) for start, end in zip(borders, borders[1:])]
-
-    def tally(name: str, tallied: np.ndarray, amounts: np.ndarray) -> pa.Table:
-        return pa.table({"tally": pa.repeat(name, len(tallied)), "key": tallied.view(np.int64), "amount": amounts})
-
-    seen = keys[counts > 0]
-    contexts = np.zeros_like(seen) if is_root else seen >> WORD_BITS
-    is_frequent = counts >= least_count
-    parts = [
-        pa.table({"block": requests["block"], "shard": requests["shard"], "counts": replies}),
-        tally("followers", *np.unique(contexts, return_counts=True)),
-        tally("frequent", keys[is_frequent], counts[is_frequent]),
-    ]
+
+    # The commonest keys get the lowest ranks, which pack best.
+    is_ranked, ranks = _is_ranked(counts, depth, tree), np.zeros(len(keys), np.int64)
+    ranked = np.flatnonzero(is_ranked)
+    ranks[ranked[np.argsort(-counts[ranked], kind="stable")]] = np.arange(len(ranked))
+
+    asked = np.split(key_of_entry, borders_of([len(part) for part in local_counts])[1:-1])
+    replies = {
+        "block": requests["block"],
+        "shard": requests["shard"],
+        "counts": [pack(counts[part]) for part in asked],
+        "ranks": [pack(ranks[part[is_ranked[part]]]) for part in asked],
+    }
+    followers = np.bincount(keys[counts > 0] // len(words), minlength=len(contexts))
+    parts = [pa.table(replies), _one_row(context=contexts, amount=followers)]
     return pa.concat_tables(parts, promote_options="default").combine_chunks()
 
 
-def _grow(blocks: DataFrame, tree: Tree) -> DataFrame:
-    """Add all candidate contexts to a tree that has only its root; return the counts that each block needs."""
-    settings, answered = tree.settings, []
-    least_count = max(settings.least_count, math.ceil(settings.least_share * tree.levels[0].occurrences[0]))
-    for depth in range(settings.max_depth + 1):
-        requests = blocks.mapInArrow(partial(_requests, share(blocks.sparkSession, tree)), REQUEST_SCHEMA)
-        shards = requests.groupBy("shard")
-        answers = materialize(shards.applyInArrow(lambda rows: _answer(rows, depth == 0, least_count), ANSWER_SCHEMA))
-        answered.append(answers.where(F.col("tally").isNull()).withColumn("depth", F.lit(depth)))
+def _count(blocks: DataFrame, tree: Tree, depth: int) -> DataFrame:
+    """The shards' answers for a depth, given blocks that hold those for all depths above."""
+    shards = blocks.mapInArrow(partial(_requests, tree, depth), REQUEST_SCHEMA).groupBy("shard")
+    answers = materialize(shards.applyInArrow(lambda rows: _answer(rows, tree, depth), ANSWER_SCHEMA))
+    return answers.withColumn("depth", F.lit(depth))
+
+
+def _amounts(replies: pa.Table, tallies: pa.Table) -> pa.Table:
+    asked = _unpacked(replies["ranks"])
+    size = 1 + max(ranks.max(initial=0) for ranks in asked)
+    totals = np.bincount(tallies["rank"].to_numpy(), tallies["amount"].to_numpy(), size).astype(np.int64)
+    amounts = pa.array([pack(totals[ranks]) for ranks in asked])
+    return replies.select(["block", "depth", "shard"]).append_column("amounts", amounts)
+
 
-        tallies = answers.where(F.col("tally").isNotNull()).groupBy("tally", "key").agg(F.sum("amount").alias("amount"))
-        tallies = tallies.toArrow().sort_by("key")
-        followers, frequent = (tallies.filter(pc.equal(tallies["tally"], name)) for name in ("followers", "frequent"))
-        level = tree.levels[depth]
-        level.followers = np.zeros(len(level.keys), np.int64)
-        level.followers[followers["key"].to_numpy()] = followers["amount"].to_numpy()
-        if depth == settings.max_depth or not len(frequent):
-            break
-        tree.levels.append(Level(frequent["key"].to_numpy().view(np.uint64), frequent["amount"].to_numpy()))
-    return union_all(answered).select("block", F.struct("depth", "shard", "counts").alias("answer"))
+def _look_up(replies: DataFrame, tallies: DataFrame, tree: Tree) -> DataFrame:
+    """For each ranked key of each reply, the total `amount` of the context that it is one depth down."""
+    tallies = tallies.select(
+        (F.col("depth") - 1).alias("depth"),
+        (F.col("context") % tree.shards).alias("shard"),
+        F.expr(f"context div {tree.shards}").alias("rank"),
+        "amount",
+    )
+    asked = replies.drop("counts").groupBy("depth", "shard")
+    return materialize(asked.cogroup(tallies.groupBy("depth", "shard")).applyInArrow(_amounts, AMOUNT_SCHEMA))
 
 
-def _divergences(shared_tree: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each context's Kullback-Leibler divergence from its parent, times its occurrences in this task.
+def _divergences(tree: Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each context's Kullback-Leibler divergence from its parent, times its occurrences in a block.
 
     The estimate leaves one token out at a time. Otherwise a large vocabulary makes every context look
     informative, merely because it has memorised the rare words that once followed it.
     """
-    tree = shared_tree.value
-    sums = [np.zeros(len(level.keys)) for level in tree.levels]
-    parents = [np.full(len(level.keys), -1) for level in tree.levels]
-    for block in _blocks(batches):
-        context_above = np.zeros(len(block.trains), np.int32)
-        for depth, (step, _, ratios) in enumerate(block.predict(tree, leave_out=True)):
-            sums[depth] += np.bincount(step.contexts, np.log(ratios) * block.trains[step.tokens], len(sums[depth]))
-            parents[depth][step.contexts] = context_above[step.tokens]
-            context_above[step.tokens] = step.contexts
-    for depth in range(1, len(tree.levels)):
-        met = np.flatnonzero(parents[depth] >= 0)
-        columns = [np.full(len(met), depth), met, parents[depth][met], sums[depth][met]]
-        yield pa.record_batch(columns, ["depth", "context", "parent", "divergence"])
-
-
-def _prune(counted: DataFrame, tree: Tree) -> None:
-    """Retain each context that diverges enough, alone or together with the longer contexts below it."""
-    schema = "depth bigint, context bigint, parent bigint, divergence double"
-    parts = counted.mapInArrow(partial(_divergences, share(counted.sparkSession, tree)), schema)
-    totals = parts.groupBy("depth", "context", "parent").agg(F.sum("divergence")).toArrow()
-    depths, contexts, parents, divergences = (column.to_numpy() for column in totals.columns)
-
-    surplus = [np.zeros(len(level.keys)) for level in tree.levels]
-    for depth in reversed(range(1, len(tree.levels))):
-        here = depths == depth
-        surplus[depth][contexts[here]] += divergences[here] - tree.settings.least_divergence
-        np.add.at(surplus[depth - 1], parents[here], np.maximum(surplus[depth][contexts[here]], 0))
-    tree.levels[0].is_retained = np.ones(1, bool)
-    for depth, level in enumerate(tree.levels[1:], 1):
-        here = depths == depth
-        level.is_retained = surplus[depth] > 0
-        level.is_retained[contexts[here]] &= tree.levels[depth - 1].is_retained[parents[here]]
-
-
-def _scores(shared_tree: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tree = shared_tree.value
-    for block in _blocks(batches):
+    for block in _blocks(tree, batches):
+        context_above = np.zeros(len(block.trains), np.int64)
+        for depth, (step, _, ratios, _) in islice(enumerate(block.predict(leave_out=True)), 1, None):
+            trained = np.bincount(step.key_of_token[block.trains[step.tokens]], minlength=len(ratios))
+            sums = row_sums(np.rint(np.log(ratios) * NAT).astype(np.int64) * trained, run_borders(step.context_of_key))
+            context_of_token, parents = step.context_of_key.take(step.key_of_token), np.empty_like(step.contexts)
+            parents[context_of_token] = context_above.take(step.tokens)
+            context_above.put(step.tokens, step.contexts[context_of_token])
+            ranks, shards = np.divmod(step.contexts, tree.shards)
+            parts = [
+                {
+                    "depth": depth,
+                    "shard": shard,
+                    "rank_gaps": pack(np.diff(ranks[places], prepend=0)),
+                    "parents": pack(parents[places]),
+                    "sizes": pack(np.abs(sums[places])),
+                    "signs": pack(np.sign(sums[places]) + 1),
+                }
+                for shard, places in _deal(shards.astype(step.shard_of_key.dtype))
+            ]
+            if parts:
+                yield pa.RecordBatch.from_pylist(parts)
+
+
+def _sum_divergences(parts: pa.Table, tree: Tree) -> pa.Table:
+    ranks, place_of_entry = factorize(_from_gaps(parts["rank_gaps"]))
+    parents = np.empty_like(ranks)
+    parents[place_of_entry] = np.concatenate(_unpacked(parts["parents"]))
+    sizes, signs = (np.concatenate(_unpacked(parts[name])) for name in ("sizes", "signs"))
+    divergences = np.bincount(place_of_entry, sizes * (signs - 1)) / NAT
+    row = _one_row(context=ranks * tree.shards + parts["shard"][0].as_py(), parent=parents, divergence=divergences)
+    return row.add_column(0, "depth", parts["depth"][:1])
+
+
+def _prune(blocks: DataFrame, tree: Tree) -> DataFrame:
+    """Each context that diverges enough, alone or together with the longer contexts below it."""
+    parts = blocks.mapInArrow(partial(_divergences, tree), DIVERGENCE_SCHEMA).groupBy("depth", "shard")
+    totals = materialize(parts.applyInArrow(lambda rows: _sum_divergences(rows, tree), CONTEXT_SCHEMA))
+    surplus, passed = (F.col("divergence") - tree.settings.least_divergence).alias("surplus"), []
+    for depth in range(tree.settings.max_depth, 0, -1):
+        level = totals.where(F.col("depth") == depth).select(F.inline(F.arrays_zip("context", "parent", "divergence")))
+        level = level.select("context", "parent", surplus)
+        if passed:
+            from_below = passed[-1].select(F.col("parent").alias("context"), "surplus")
+            level = level.unionByName(from_below, allowMissingColumns=True).groupBy("context")
+            level = level.agg(F.max("parent").alias("parent"), F.sum("surplus").alias("surplus"))
+        passed.append(materialize(level.where(F.col("surplus") > 0)).withColumn("depth", F.lit(depth)))
+    return union_all(passed)
+
+
+def _scores(tree: Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(tree, batches):
         borders = borders_of(block.n_tokens)
-        predictions = block.predict(tree, leave_out=False)
-        _, word_counts, chances = next(predictions)
-        scores, depths = np.log10(chances), np.zeros(len(chances), np.int16)
-        base = {"n_known": row_sums(word_counts > 0, borders), "base_score": row_sums(scores, borders, float)}
-        for level, (step, _, ratios) in zip(tree.levels[1:], predictions):
-            is_retained = level.is_retained[step.contexts]
-            scores[step.tokens[is_retained]] += np.log10(ratios[is_retained])
-            depths[step.tokens[is_retained]] += 1
+        predictions = block.predict(False, "passed")
+        _, word_counts, chances, _ = next(predictions)
+        scores, depths = np.log10(chances)[block.words], np.zeros(len(block.words), np.int16)
+        n_known = row_sums((word_counts > 0)[block.words], borders)
+        base = {"n_known": n_known, "base_score": row_sums(scores, borders, float)}
+        for above, (step, _, ratios, (passed,)) in enumerate(predictions):
+            # A context that passed is retained only if all the shorter ones are.
+            has_passed = (passed > 0)[step.context_of_key].take(step.key_of_token)
+            retained = np.flatnonzero(has_passed & (depths.take(step.tokens) == above))
+            tokens = step.tokens[retained].astype(np.intp)
+            scores[tokens] += np.log10(ratios.take(step.key_of_token[retained]))
+            depths[tokens] = above + 1
         model = {"score": row_sums(scores, borders, float), "mean_depth": row_sums(depths, borders) / block.n_tokens}
         yield pa.record_batch({"doc_id": block.row["doc_ids"].values, "n_tokens": block.n_tokens, **base, **model})
 
 
+@contextmanager
+def _held_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache shuffled rows and let Spark drop the shuffle's copy. It shuffles again if the cache is lost."""
+    with cached(rows) as held:
+        held.count()
+        cache = held.select("*")._jdf.queryExecution().withCachedData().collectLeaves().head().cacheBuilder()
+        cache.cachedColumnBuffers().cleanShuffleDependencies(True)
+        yield held
+
+
+def _learn_and_score(blocks: DataFrame, tree: Tree) -> DataFrame:
+    """Grow, prune and apply the tree. Blocks and answers are dealt out alike, so each is shuffled to them once."""
+    tasks = min(tree.shards, MOST_PARTITIONS)
+    with ExitStack() as held:
+
+        def told(blocks: DataFrame, name: str, replies: DataFrame) -> DataFrame:
+            listed = F.collect_list(F.struct(*replies.drop("block").columns)).alias(name)
+            replies = held.enter_context(_held_once(replies.repartition(tasks, "block").groupBy("block").agg(listed)))
+            return blocks.join(replies.hint("shuffle_hash"), "block", "left")
+
+        blocks, replies, followers = held.enter_context(_held_once(blocks.repartition(tasks, "block"))), [], []
+        for depth in range(tree.settings.max_depth + 1):
+            answers = _count(blocks, tree, depth)
+            replies.append(answers.where(F.col("block").isNotNull()).drop("context", "amount"))
+            followers.append(answers.select("depth", F.inline(F.arrays_zip("context", "amount"))))
+            blocks = told(blocks, f"keys_{depth}", replies[-1])
+        tree = tree._replace(known_words=followers[0].agg(F.sum("amount")).first()[0] or 0)
+
+        if tree.settings.max_depth:
+            asked = union_all(replies[:-1])
+            blocks = told(blocks, "followers", _look_up(asked, union_all(followers[1:]), tree))
+            blocks = told(blocks, "passed", _look_up(asked, _prune(blocks, tree).withColumn("amount", F.lit(1)), tree))
+        return materialize(blocks.mapInArrow(partial(_scores, tree), SCORE_SCHEMA))
+
+
 def score_documents(documents: DataFrame, is_training: Column, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Learn a tree from the rows where `is_training` holds, and score the whole `text` of every row.
 
@@ -313,12 +471,6 @@ def score_documents(documents: DataFrame, is_training: Column, settings: TreeSet
     train_tokens = sizes.get(True, 0)
 
     shards = max(math.ceil(sum(sizes.values()) / settings.block_tokens), spark.sparkContext.defaultParallelism)
-    tree = Tree([Level(np.zeros(1, np.uint64), np.array([train_tokens]))], shards, settings)
-    tasks = min(shards, MOST_PARTITIONS)
-    answers = _grow(blocks, tree).repartition(tasks, "block")
-    answers = answers.groupBy("block").agg(F.collect_list("answer").alias("answers"))
-    with cached(blocks.repartition(tasks, "block").join(answers.hint("shuffle_hash"), "block")) as counted:
-        _prune(counted, tree)
-        scores = materialize(counted.mapInArrow(partial(_scores, share(spark, tree)), SCORE_SCHEMA))
+    scores = _learn_and_score(blocks, Tree(train_tokens, shards, settings))
     trained_on = F.lit(train_tokens).cast("bigint").alias("train_tokens")
     return scores.select("doc_id", "n_tokens", "n_known", trained_on, "base_score", "score", "mean_depth")
