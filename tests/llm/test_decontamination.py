@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
@@ -69,6 +70,40 @@ def test_leaks_are_caught_anywhere_and_clean_documents_left_alone(spark, part_by
     assert (kept.columns, kept.count()) == (table.columns, len(clean))
 
 
+def leaked_pairs(spark, texts, items):
+    found = decontamination.find_overlaps(documents(spark, list(enumerate(texts))), frame(spark, ITEMS, items))
+    return {(row.doc_id, row.item_id) for row in found.collect() if row.is_leak}
+
+
+def test_retrieval_loses_nothing_that_exhaustive_verification_accepts(spark):
+    sizes = [(47, 16), (26, 26), (33, 1), (9, 4), (4, 3), (4, 1), (12, 12)]
+    items = [(item, prose(f"q{item}", asked), prose(f"a{item}", told)) for item, (asked, told) in enumerate(sizes)]
+    items.append((len(items), "row your boat " * 6, None))
+    texts = []
+    for _, question, answer in items:
+        words = f"{question} {answer or ''}".split()
+        excerpts = [words[start : start + size] for size in (4, 5, 12, 15, 25, 30) for start in range(len(words))]
+        texts += [f"{prose(seed, seed % 70)} {' '.join(run)} {prose(-seed, 9)}" for seed, run in enumerate(excerpts)]
+        gap = f" {prose('gap', 120)} "
+        texts.append(gap.join(" ".join(words[start : start + 5]) for start in range(0, len(words), 5)))
+        texts.append(gap.join([answer or "", question]))
+
+    table = pa.table([*zip(*items)], ["item_id", "question", "answer"])
+    index, expected = decontamination.ItemIndex(table, decontamination.LeakSettings()), set()
+    for doc_id, text in enumerate(texts):
+        words, memo = decontamination.plain_words(pa.array([text])).hashes, {}
+        expected |= {(doc_id, item) for item in range(len(items)) if index.verify(item, words, memo)[-1]}
+    assert {item for _, item in expected} == set(range(len(items)))
+    assert leaked_pairs(spark, texts, items) == expected
+
+
+def test_a_long_verbatim_run_is_a_leak_at_every_offset_of_a_long_item(spark):
+    words = prose("long", 240).split()
+    texts = [" ".join(words[start : start + size]) for start in range(len(words) - 12) for size in (13, 12)]
+    items = [(7, " ".join(words[:200]), " ".join(words[200:]))]
+    assert leaked_pairs(spark, texts, items) == {(doc_id, 7) for doc_id in range(0, len(texts), 2)}
+
+
 def test_the_last_sentence_is_the_answer(spark):
     texts = ["Why? Because.", "One. Two.\nThree 3.5 four. ", "Only this.", None]
     split = decontamination.split_items(frame(spark, "item_id bigint, text string", list(enumerate(texts))))

@@ -5,6 +5,10 @@ that much, so a copied segment always lies whole in some passage. Every passage
 segment above the threshold is retrieved, and its item is verified against the whole document: how much
 of the question, and how much of the answer, is covered by word n-grams that the document has too.
 
+No BM25 threshold reaches every leak, since the covered words may be common ones, straddle segments or lie
+far apart in the document. So an item is also retrieved if it shares enough n-grams with the whole document
+to be a leak. The verdicts are thus those of verifying every item against every document.
+
 Documents are never shuffled. A benchmark too large for one broadcast is indexed in parts, one scan each.
 """
 
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.llm.arrays import borders_of, owners_of, ranges
+from wakeline.llm.arrays import borders_of, distinct, owners_of, ranges, run_borders
 from wakeline.llm.retrieval import Bm25Index
 from wakeline.llm.tasks import id_and_text, share, slabs, whole_text
 from wakeline.llm.words import ALPHANUMERIC, Words, ngrams, split_words, text_bytes
@@ -36,6 +40,8 @@ OVERLAP_SCHEMA = (
 # U+0080 to U+00BF, U+2000 to U+207F and U+3000 to U+303F.
 WIDE_PUNCTUATION = ((0xC2, 0x80, 0xBF, 2), (0xE2, 0x80, 0x81, 3), (0xE3, 0x80, 0x80, 3))
 UP_TO_LAST_SENTENCE = r"(?s)^.*(?:[.?!]\s|\n)(?=\s*+\S)"
+# The table that screens a text's n-grams has 2^SCREEN_BITS places or more for each one that is indexed.
+SCREEN_BITS = 3
 
 
 @dataclass(frozen=True)
@@ -49,7 +55,8 @@ class LeakSettings:
     ngram_words: int = 5
     # A question or an answer is present if this share of its words is covered.
     least_overlap: float = 0.5
-    # What is present must have this many covered words, or this share of all the item's words.
+    # What is present must have this many covered words, or this share of all the item's words. A verbatim
+    # run of this many words, and no shorter than an n-gram, is a leak however long the item is.
     least_words: int = 13
     least_item_share: float = 0.8
     # The expected size of the texts in one part of the index.
@@ -72,6 +79,40 @@ def plain_words(texts: pa.Array) -> Words:
     return split_words(blanked, ALPHANUMERIC)
 
 
+def _is_among(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return np.searchsorted(ordered, wanted, "right") > np.searchsorted(ordered, wanted)
+
+
+class NgramIndex:
+    """The items that hold each n-gram of one size, once for each time that they hold it."""
+
+    def __init__(self, size: int, runs: list[tuple[int, np.ndarray]]):
+        of_runs = [ngrams(words, size) for _, words in runs]
+        grams = np.concatenate(of_runs)
+        order = np.argsort(grams)
+        self.size, self.borders = size, run_borders(grams[order])
+        self.grams = grams[order[self.borders[:-1]]]
+        self.items = np.repeat(np.array([item for item, _ in runs], np.int32), [*map(len, of_runs)])[order]
+        self.screen = np.zeros(1 << len(self.grams).bit_length() + SCREEN_BITS, bool)
+        self.screen[self.grams & len(self.screen) - 1] = True
+
+    def shared(self, words: Words) -> dict[int, np.ndarray]:
+        """For each text that has some of the n-grams, their places in the index."""
+        grams = ngrams(words.hashes, self.size)
+        starts = np.flatnonzero(self.screen[grams & len(self.screen) - 1])
+        places = np.searchsorted(self.grams, grams[starts])
+        texts = np.searchsorted(words.borders, starts, "right") - 1
+        is_hit = self.grams.take(places, mode="clip") == grams[starts]
+        is_hit &= starts + self.size <= words.borders[texts + 1]
+        places, texts = places[is_hit], texts[is_hit]
+        borders = run_borders(texts)
+        return {int(texts[start]): distinct(places[start:end]) for start, end in zip(borders, borders[1:])}
+
+    def holders(self, places: np.ndarray) -> np.ndarray:
+        """The items that hold the n-grams at these places, with repeats."""
+        return self.items[ranges(self.borders[places], self.borders[places + 1] - self.borders[places])]
+
+
 class ItemIndex:
     """Some benchmark items. Field `2 * i` is the question of item `i`, and the next field is its answer."""
 
@@ -94,7 +135,44 @@ class ItemIndex:
         segment_words = self.words[ranges(self.field_borders[field] + starts, ends - starts)]
         self.segments = Bm25Index(segment_words, ends - starts) if len(field) else None
 
-    def retrieve(self, words: Words) -> dict[int, dict[int, float]]:
+        self.least_evidence = np.minimum(settings.least_words, settings.least_item_share * totals.ravel())
+        self._index_ngrams()
+
+    def _index_ngrams(self) -> None:
+        """Index all that `verify` can count as evidence.
+
+        A field shorter than an n-gram, such as "yes", is in too many texts to be worth looking for. It is
+        taken to be present, unless the item would then need no other evidence.
+        """
+        size, runs = self.settings.ngram_words, defaultdict(list)
+        self.assumed = np.zeros(len(self.item_ids), np.int64)
+        for item in np.flatnonzero(np.diff(self.field_borders[::2]) >= size):
+            start, middle, end = self.field_borders[2 * item : 2 * item + 3]
+            runs[size].append((item, self.words[start:end]))
+            fields = sorted((self.words[start:middle], self.words[middle:end]), key=len)
+            for field in (field for field in fields if 0 < len(field) < size):
+                if self.assumed[item] + len(field) < self.least_evidence[item]:
+                    self.assumed[item] += len(field)
+                else:
+                    runs[len(field)].append((item, field))
+        self.ngram_indexes = [NgramIndex(*sized) for sized in runs.items()]
+
+    def retrieve(self, words: Words) -> Iterator[tuple[int, dict[int, float | None]]]:
+        """Each text with items to verify, and their best scores. None stands for a score below the threshold."""
+        scores = self._best_scores(words)
+        shared = [(index, index.shared(words)) for index in self.ngram_indexes]
+        for text in sorted(set(scores).union(*(places for _, places in shared))):
+            # No n-gram covers more words than it has, so this is never less than the evidence.
+            most_covered = self.assumed.copy()
+            for index, places in shared:
+                if text in places:
+                    np.add.at(most_covered, index.holders(places[text]), index.size)
+            may_leak = (most_covered > 0) & (most_covered >= self.least_evidence)
+            items = dict.fromkeys(np.flatnonzero(may_leak)) | scores.get(text, {})
+            if items:
+                yield text, items
+
+    def _best_scores(self, words: Words) -> dict[int, dict[int, float]]:
         """For each text with a passage that reaches the threshold, the best score of each item it reaches."""
         overlap = self.settings.segment_words
         stride = self.settings.passage_words - overlap
@@ -117,19 +195,22 @@ class ItemIndex:
         """The overlap of question and answer with a text, and whether it is a leak. `text_ngrams` is a memo."""
         settings, overlaps, evidence = self.settings, [], 0
         start, middle, end = self.field_borders[2 * item : 2 * item + 3]
+
+        def is_shared(words: np.ndarray, size: int) -> np.ndarray:
+            if size not in text_ngrams:
+                text_ngrams[size] = np.sort(ngrams(text, size))
+            return _is_among(text_ngrams[size], ngrams(words, size))
+
         for field in (self.words[start:middle], self.words[middle:end]):
             size = min(len(field), settings.ngram_words)
             if not size:
                 overlaps.append(None)
                 continue
-            if size not in text_ngrams:
-                text_ngrams[size] = np.sort(ngrams(text, size))
-            wanted = ngrams(field, size)
-            is_shared = np.searchsorted(text_ngrams[size], wanted, "right") > np.searchsorted(text_ngrams[size], wanted)
-            covered = np.count_nonzero(np.convolve(is_shared, np.ones(size)))
+            covered = np.count_nonzero(np.convolve(is_shared(field, size), np.ones(size)))
             overlaps.append(covered / len(field))
             evidence += covered if overlaps[-1] >= settings.least_overlap else 0
-        return *overlaps, bool(evidence >= min(settings.least_words, settings.least_item_share * (end - start)))
+        run = max(settings.least_words, settings.ngram_words)
+        return *overlaps, bool(evidence >= self.least_evidence[item] or is_shared(self.words[start:end], run).any())
 
 
 def _overlaps(shared_index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +219,7 @@ def _overlaps(shared_index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Ite
     names = ["doc_id", "item_id", "bm25_share", "question_overlap", "answer_overlap", "is_leak"]
     for slab in slabs(batches):
         words, rows = plain_words(slab["text"]), []
-        for row, scores in index.retrieve(words).items():
+        for row, scores in index.retrieve(words):
             doc_id, text, memo = slab["doc_id"][row].as_py(), words.hashes[slice(*words.borders[row : row + 2])], {}
             rows += [(doc_id, index.item_ids[item], scores[item], *index.verify(item, text, memo)) for item in scores]
         if rows:
@@ -154,10 +235,12 @@ def split_items(benchmark: DataFrame) -> DataFrame:
 
 
 def find_overlaps(documents: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
-    """Each item (`item_id`, `question`, `answer`) that a passage of a document's whole `text` retrieves.
+    """Each item (`item_id`, `question`, `answer`) that a document's whole `text` retrieves, which every leak is.
+
+    Returns `doc_id`, `item_id`, the best `bm25_share` (null if no passage reaches `least_score`),
+    `question_overlap` and `answer_overlap` (null for a part that is null or has no word), and the verdict
+    `is_leak`. Null and empty texts retrieve nothing.
 
-    Returns `doc_id`, `item_id`, the best `bm25_share`, `question_overlap` and `answer_overlap` (null for
-    a part that is null or has no word), and the verdict `is_leak`. Null and empty texts retrieve nothing.
     An item of fewer words than an n-gram is too common to tell and is not looked for. Repeated items
     count once, while every document row is searched, whatever its id. If either table is empty, so is the
     result. Other columns are ignored.
