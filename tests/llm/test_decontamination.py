@@ -104,6 +104,20 @@ def test_a_long_verbatim_run_is_a_leak_at_every_offset_of_a_long_item(spark):
     assert leaked_pairs(spark, texts, items) == {(doc_id, 7) for doc_id in range(0, len(texts), 2)}
 
 
+def test_scores_do_not_depend_on_the_number_of_parts(spark):
+    items = [(number, prose(f"q{number}", 18 + number), prose(f"a{number}", 16)) for number in range(20)]
+    table = documents(spark, [(number, edited(question, number, 6)) for number, question, _ in items])
+
+    def scores(part_bytes):
+        settings = decontamination.LeakSettings(part_bytes=part_bytes)
+        found = decontamination.find_overlaps(table, frame(spark, ITEMS, items), settings).collect()
+        return {(row.doc_id, row.item_id): row.bm25_share for row in found}
+
+    whole = scores(1 << 20)
+    assert any(score and score < 0.9 for score in whole.values())
+    assert scores(2000) == whole
+
+
 def test_the_last_sentence_is_the_answer(spark):
     texts = ["Why? Because.", "One. Two.\nThree 3.5 four. ", "Only this.", None]
     split = decontamination.split_items(frame(spark, "item_id bigint, text string", list(enumerate(texts))))

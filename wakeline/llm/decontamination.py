@@ -10,6 +10,7 @@ far apart in the document. So an item is also retrieved if it shares enough n-gr
 to be a leak. The verdicts are thus those of verifying every item against every document.
 
 Documents are never shuffled. A benchmark too large for one broadcast is indexed in parts, one scan each.
+All parts score with the BM25 statistics of the whole benchmark.
 """
 
 import math
@@ -27,11 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.llm.arrays import borders_of, distinct, owners_of, ranges, run_borders
-from wakeline.llm.retrieval import Bm25Index
+from wakeline.llm.retrieval import Bm25Index, Statistics
 from wakeline.llm.tasks import id_and_text, share, slabs, whole_text
 from wakeline.llm.words import ALPHANUMERIC, Words, ngrams, split_words, text_bytes
 from wakeline.operators.combining import broadcast_if_small, join_groups, union_all
-from wakeline.session import no_rows
+from wakeline.session import materialize, no_rows
 
 OVERLAP_SCHEMA = (
     "doc_id bigint, item_id bigint, bm25_share double, question_overlap double, answer_overlap double, is_leak boolean"
@@ -113,7 +114,7 @@ class NgramIndex:
         return self.items[ranges(self.borders[places], self.borders[places + 1] - self.borders[places])]
 
 
-class ItemIndex:
+class SegmentedItems:
     """Some benchmark items. Field `2 * i` is the question of item `i`, and the next field is its answer."""
 
     def __init__(self, items: pa.Table, settings: LeakSettings):
@@ -132,10 +133,18 @@ class ItemIndex:
         field, segment = owners_of(segment_counts), ranges(0, segment_counts)
         starts, ends = ((segment + step) * sizes[field] // segment_counts[field] for step in (0, 1))
         self.item_of_segment = field // 2
-        segment_words = self.words[ranges(self.field_borders[field] + starts, ends - starts)]
-        self.segments = Bm25Index(segment_words, ends - starts) if len(field) else None
+        self.segment_sizes = ends - starts
+        self.segment_words = self.words[ranges(self.field_borders[field] + starts, self.segment_sizes)]
 
-        self.least_evidence = np.minimum(settings.least_words, settings.least_item_share * totals.ravel())
+
+class ItemIndex(SegmentedItems):
+    """Items made searchable. If they are part of a benchmark, `statistics` are those of the whole."""
+
+    def __init__(self, items: pa.Table, settings: LeakSettings, statistics: Statistics | None = None):
+        SegmentedItems.__init__(self, items, settings)
+        sizes, totals = self.segment_sizes, np.diff(self.field_borders[::2])
+        self.segments = Bm25Index(self.segment_words, sizes, statistics) if len(sizes) else None
+        self.least_evidence = np.minimum(settings.least_words, settings.least_item_share * totals)
         self._index_ngrams()
 
     def _index_ngrams(self) -> None:
@@ -226,6 +235,24 @@ def _overlaps(shared_index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Ite
             yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names)
 
 
+def _segments(settings: LeakSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        items = SegmentedItems(pa.table(batch), settings)
+        words = pa.ListArray.from_arrays(borders_of(items.segment_sizes), items.segment_words.view(np.int64))
+        yield pa.record_batch({"part": batch["part"].take(items.item_of_segment), "words": words})
+
+
+def _statistics(items: DataFrame, parts: int, settings: LeakSettings) -> Iterator[Statistics]:
+    """For each `part` in turn, the statistics of all items' segments, fetched for that part's words."""
+    segments = materialize(items.mapInArrow(partial(_segments, settings), "part bigint, words array<bigint>"))
+    entries, mean_size = segments.agg(F.count("*"), F.avg(F.size("words"))).first()
+    words = segments.select("part", F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+    spreads = materialize(words.agg(F.count("*").alias("spread"), F.collect_set("part").alias("parts")))
+    for part in range(parts):
+        own = spreads.where(F.array_contains("parts", part)).drop("parts").toArrow()
+        yield Statistics(entries, mean_size, own["word"].to_numpy().view(np.uint64), own["spread"].to_numpy())
+
+
 def split_items(benchmark: DataFrame) -> DataFrame:
     """Items that come as one `text`: the last sentence or line is the answer, unless it is the only one."""
     opening = F.regexp_extract(whole_text(), UP_TO_LAST_SENTENCE, 0)
@@ -250,11 +277,11 @@ def find_overlaps(documents: DataFrame, items: DataFrame, settings: LeakSettings
     items = items.select(F.col("item_id").cast("bigint").alias("item_id"), *fields).distinct()
     (size,) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()
     parts = math.ceil((size or 0) / settings.part_bytes)
+    items = items.withColumn("part", F.pmod(F.xxhash64(*items.columns), F.lit(max(parts, 1))))
 
     found = [no_rows(spark, StructType.fromDDL(OVERLAP_SCHEMA))]
-    for part in range(parts):
-        in_part = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part)
-        index = ItemIndex(in_part.toArrow(), settings)
+    for part, statistics in enumerate(_statistics(items, parts, settings) if parts > 1 else [None] * parts):
+        index = ItemIndex(items.where(F.col("part") == part).toArrow(), settings, statistics)
         if index.segments:
             found.append(texts.mapInArrow(partial(_overlaps, share(spark, index)), OVERLAP_SCHEMA))
     return union_all(found)

@@ -6,6 +6,7 @@ only the blocks whose sum reaches the threshold.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -21,23 +22,34 @@ FULL_SCORE = 1 << 24
 CURSORS_AT_A_TIME = 1 << 17
 
 
+class Statistics(NamedTuple):
+    """The number and mean size of a collection's entries, and how many of them hold each of `words`."""
+
+    entries: int
+    mean_size: float
+    words: np.ndarray
+    spreads: np.ndarray
+
+
 class Bm25Index:
     """An index of entries that are non-empty runs of word hashes.
 
     A score is an entry's BM25 score for the query, as a share of its score for a query that holds all
-    its words. One threshold thus suits long and short entries alike.
+    its words. One threshold thus suits long and short entries alike. An index of part of a collection
+    scores as the whole would, given the collection's `statistics` for the part's words.
     """
 
-    def __init__(self, words: np.ndarray, sizes: np.ndarray):
+    def __init__(self, words: np.ndarray, sizes: np.ndarray, statistics: Statistics | None = None):
         self.entries = len(sizes)
         self.blocks = -(-self.entries // BLOCK_ENTRIES)
         self.vocabulary, terms = factorize(words)
         self.postings, repeats = np.unique(terms * np.int64(self.entries) + owners_of(sizes), return_counts=True)
         terms, entries = np.divmod(self.postings, self.entries)
 
-        spread = np.bincount(terms)[terms]
-        rarity = np.log1p((self.entries - spread + 0.5) / (spread + 0.5))
-        damping = SATURATION * (1 - LENGTH_NORMALISATION + LENGTH_NORMALISATION * sizes[entries] / sizes.mean())
+        whole = statistics or Statistics(self.entries, sizes.mean(), self.vocabulary, np.bincount(terms))
+        spread = whole.spreads[places_in(whole.words, self.vocabulary)][terms]
+        rarity = np.log1p((whole.entries - spread + 0.5) / (spread + 0.5))
+        damping = SATURATION * (1 - LENGTH_NORMALISATION + LENGTH_NORMALISATION * sizes[entries] / whole.mean_size)
         weights = rarity * repeats * (SATURATION + 1) / (repeats + damping)
         self.weights = np.ceil(FULL_SCORE * weights / np.bincount(entries, weights)[entries])
 
