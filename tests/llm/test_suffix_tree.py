@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.support import executed_plan
+from wakeline.llm import suffix_tree
 from wakeline.llm.queries import suffix_tree_scores
 from wakeline.llm.suffix_tree import TreeSettings, score_documents
 
@@ -84,6 +86,22 @@ def test_a_rare_context_is_retained_in_a_large_corpus(spark):
     assert [tuple(row) for row in found] == [pytest.approx(row, rel=1e-9) for row in plain_scores(rows, TreeSettings())]
 
 
+def test_blocks_meet_their_answers_without_being_held_in_memory_or_shuffled_again(spark, monkeypatch):
+    plans, materialize = [], suffix_tree.materialize
+
+    def recorded(rows):
+        if "score" in rows.columns:
+            plans.append(executed_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(suffix_tree, "materialize", recorded)
+    table = documents(spark, [(number, "the ship sails north") for number in range(9)])
+    assert score_documents(table, F.lit(True), TreeSettings(max_depth=1)).count() == 9
+    (plan,) = plans
+    assert [step for step in ("InMemory", "HashJoin", "Exchange", "Sort [") if step in plan] == []
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_without_training_rows_or_any_rows(spark):
     untrained = score_documents(documents(spark, [(1, "a b"), (2, None)]), F.lit(False))
     assert sorted(map(tuple, untrained.collect())) == [(1, 3, 0, 0, 0, 0, 0), (2, 1, 0, 0, 0, 0, 0)]

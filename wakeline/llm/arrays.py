@@ -1,6 +1,7 @@
 """Array helpers for work inside tasks. Rows of uneven length lie end to end, with an array of borders."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -89,3 +90,23 @@ def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
     """The reverse of `pack`."""
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
     return np.stack(planes, axis=1).view(f"<u{packed[0]}").ravel().astype(dtype, copy=False)
+
+
+def pack_rows(values: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """Like `pack` for each row, but much faster where the rows are many and short."""
+    width = np.min_scalar_type(values.max(initial=0)).itemsize
+    planes = np.ascontiguousarray(values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T)
+    head, compress = bytes([width]), zstandard.ZstdCompressor(1).compress
+    rows = [head + compress(planes[:, start:end].tobytes()) for start, end in pairwise(borders.tolist())]
+    return pa.array(rows, pa.binary())
+
+
+def unpack_rows(rows: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of packed rows, end to end, and their borders."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    parts = [np.frombuffer(decompress(row[1:]), np.uint8).reshape(row[0], -1) for row in rows.to_pylist()]
+    borders, width = borders_of([part.shape[1] for part in parts]), max(map(len, parts), default=1)
+    planes = np.zeros((width, borders[-1]), np.uint8)
+    for part, (start, end) in zip(parts, pairwise(borders.tolist())):
+        planes[: len(part), start:end] = part
+    return np.stack(planes, axis=1).view(f"<u{width}").ravel().astype(np.int64), borders

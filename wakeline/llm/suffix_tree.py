@@ -12,11 +12,13 @@ the corpus-wide counts back. However common a key is, it comes once from a block
 
 A shard also ranks its frequent keys, which are the contexts of the next depth. Within that depth, a context
 is known everywhere by the number `rank * shards + shard`. Words are numbered likewise, frequent or not.
+
+Blocks and answers lie in the shared folder, partitioned and sorted alike. A task merges them one block at a
+time, so an executor's memory does not depend on the size of the corpus.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -28,22 +30,31 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import borders_of, factorize, mix, pack, row_sums, run_borders, unpack
+from wakeline.llm.arrays import borders_of, factorize, mix, pack, pack_rows, row_sums, run_borders, unpack, unpack_rows
 from wakeline.llm.tasks import id_and_text, slabs
 from wakeline.llm.words import GOLDEN, split_words
 from wakeline.operators.combining import union_all
-from wakeline.session import MOST_PARTITIONS, cached, materialize
+from wakeline.session import MOST_PARTITIONS, materialize, materialize_arranged, scratch_table
 
 END = np.uint64(0)
 # The keys of a context are spread over one more shard for each time that it occurs this often.
 OCCURRENCES_PER_SHARD = 256
 # Divergences are summed in whole parts of a nat, so that it does not matter how tokens fall into blocks.
 NAT = 1 << 30
+# Long arrays are worked on in stretches of this length, so that intermediate results stay in the CPU's cache.
+STRETCH = 1 << 15
 
-BLOCK_SCHEMA = "doc_ids array<bigint>, trains array<boolean>, n_tokens array<bigint>, vocabulary binary, words binary"
+BLOCK_SCHEMA = (
+    "doc_ids array<bigint>, trains array<boolean>, n_tokens array<bigint>, "
+    "n_words bigint, vocabulary binary, words binary"
+)
 REQUEST_SCHEMA = "block bigint, shard bigint, context_gaps binary, words binary, counts binary"
-# A shard answers each request. One more row, without a block, tallies the distinct words after each context.
-ANSWER_SCHEMA = "block bigint, shard bigint, counts binary, ranks binary, context array<bigint>, amount array<bigint>"
+# A shard answers each request. One more row, under a negative block number, tallies the distinct words
+# after each context and the occurrences of all frequent keys.
+ANSWER_SCHEMA = (
+    "block bigint, shard bigint, counts binary, ranks binary, "
+    "context array<bigint>, amount array<bigint>, frequent bigint"
+)
 AMOUNT_SCHEMA = "block bigint, depth int, shard bigint, amounts binary"
 DIVERGENCE_SCHEMA = "depth bigint, shard bigint, rank_gaps binary, parents binary, sizes binary, signs binary"
 CONTEXT_SCHEMA = "depth bigint, context array<bigint>, parent array<bigint>, divergence array<double>"
@@ -70,7 +81,8 @@ class Tree(NamedTuple):
     """All that tasks need of the model, apart from what the shards tell each block."""
 
     train_tokens: int
-    shards: int
+    # The number of shards at each depth so far.
+    shards: tuple[int, ...]
     settings: TreeSettings
     known_words: int = 0
 
@@ -104,9 +116,12 @@ class Block:
 
     def _answered(self, column: str, field: str, depth: int) -> np.ndarray:
         """The shards' answers for a depth, end to end in the order of the shards."""
-        answers = [answer for answer in self.row[column].values or [] if answer["depth"].as_py() == depth]
-        answers.sort(key=lambda answer: answer["shard"].as_py())
-        return np.concatenate([np.zeros(0, np.int64), *(unpack(answer[field].as_py()) for answer in answers)])
+        answers = self.row[column].values
+        if answers is None:
+            return np.zeros(0, np.int64)
+        places = np.flatnonzero(answers.field("depth").to_numpy() == depth)
+        places = places[np.argsort(answers.field("shard").to_numpy()[places])]
+        return _values(answers.field(field).take(places))
 
     def counts(self, step: Step, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """The corpus count of each key, and the places of the ranked keys in the order of the answers."""
@@ -119,35 +134,48 @@ class Block:
         return self.last_counts[depth]
 
     def _of_keys(self, column: str, field: str, step: Step, depth: int, ranked: np.ndarray) -> np.ndarray:
-        values = np.zeros(len(step.shard_of_key), np.int64)
-        values[ranked] = self._answered(column, field, depth)
+        answered = self._answered(column, field, depth)
+        values = np.zeros(len(step.shard_of_key), np.min_scalar_type(-1 - answered.max(initial=0)))
+        values[ranked] = answered
         return values
 
-    def _shards_of(self, hashes: np.ndarray) -> np.ndarray:
-        return _scaled(mix(hashes), self.tree.shards).astype(np.min_scalar_type(self.tree.shards))
+    def _shards_of(self, hashes: np.ndarray, depth: int) -> np.ndarray:
+        shards = self.tree.shards[depth]
+        return _scaled(mix(hashes), shards).astype(np.min_scalar_type(shards))
 
-    def _descend(self, step: Step, depth: int) -> Step:
+    def _candidates(self, step: Step, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The `contexts`, `occurrences` and `origins` of the next depth."""
         counts, ranked = self.counts(step, depth)
-        numbers = self._of_keys(f"keys_{depth}", "ranks", step, depth, ranked) * self.tree.shards + step.shard_of_key
+        numbers = self._answered(f"keys_{depth}", "ranks", depth) * self.tree.shards[depth] + step.shard_of_key[ranked]
         if depth == 0:
-            self.word_names = numbers.view(np.uint64)
-        is_word = (self.vocabulary != END)[step.word_of_key]
-        origins = np.flatnonzero((counts >= self.tree.settings.least_count) & is_word).astype(np.int32)
-        origins = origins[np.argsort(numbers[origins])]
-        contexts, occurrences = numbers[origins], counts[origins]
+            self.word_names = np.empty_like(self.vocabulary)
+            self.word_names[ranked] = numbers
+        is_word = (self.vocabulary != END).take(step.word_of_key[ranked])
+        chosen = np.flatnonzero((counts[ranked] >= self.tree.settings.least_count) & is_word)
+        contexts, places = _sorted_keys(numbers[chosen])
+        origins = np.empty(len(chosen), np.int32)
+        origins[places] = ranked[chosen]
+        return contexts, counts.take(origins), origins
 
-        next_context = np.full(len(counts), -1, np.int32)
+    def _descend(self, step: Step, depth: int) -> Step:
+        contexts, occurrences, origins = self._candidates(step, depth)
+        self.last_counts = {}
+        next_context = np.full(len(step.word_of_key), -1, np.int32)
         next_context[origins] = np.arange(len(origins))
         next_context = next_context.take(step.key_of_token)
-        goes_on, bits = np.flatnonzero(next_context >= 0), len(self.vocabulary).bit_length()
-        tokens = step.tokens[goes_on] + 1
-        keys, key_of_token = _sorted_keys(next_context[goes_on].astype(np.int64) << bits | self.words.take(tokens))
-        context_of_key, word_of_key = keys >> bits, keys & (1 << bits) - 1
-
-        spreads = (1 + occurrences // OCCURRENCES_PER_SHARD).view(np.uint64)
-        hashes = _scaled(mix(self.vocabulary)[word_of_key], spreads[context_of_key])
-        hashes += (contexts.view(np.uint64) * GOLDEN)[context_of_key]
-        shard_of_key = self._shards_of(hashes)
+        goes_on, bits = next_context >= 0, len(self.vocabulary).bit_length()
+        tokens, keys = step.tokens.compress(goes_on) + 1, next_context.compress(goes_on).astype(np.int64) << bits
+        del next_context, goes_on
+        keys |= self.words.take(tokens)
+        keys, key_of_token = _sorted_keys(keys)
+
+        context_of_key, word_of_key = np.empty((2, len(keys)), np.int32)
+        shard_of_key = np.empty(len(keys), np.min_scalar_type(self.tree.shards[depth + 1]))
+        spreads, draws = (1 + occurrences // OCCURRENCES_PER_SHARD).view(np.uint64), mix(self.vocabulary)
+        for part in _stretches(keys):
+            context_of_key[part], word_of_key[part] = context, word = keys[part] >> bits, keys[part] & (1 << bits) - 1
+            hashes = _scaled(draws[word], spreads[context]) + contexts[context].view(np.uint64) * GOLDEN
+            shard_of_key[part] = self._shards_of(hashes, depth + 1)
         return Step(tokens, key_of_token, context_of_key, word_of_key, shard_of_key, contexts, occurrences, origins)
 
     def walk(self) -> Iterator[Step]:
@@ -157,7 +185,7 @@ class Block:
             key_of_token=self.words,
             context_of_key=np.zeros(len(self.vocabulary), np.int32),
             word_of_key=np.arange(len(self.vocabulary)),
-            shard_of_key=self._shards_of(self.vocabulary),
+            shard_of_key=self._shards_of(self.vocabulary, 0),
             contexts=np.zeros(1, np.int64),
             occurrences=np.array([self.tree.train_tokens]),
             origins=np.zeros(1, np.int32),
@@ -179,22 +207,31 @@ class Block:
         for depth, step in enumerate(self.walk()):
             amounts = [of_keys[step.origins] for of_keys in amounts]
             counts, ranked = self.counts(step, depth)
-            own = (counts > 0) & leave_out
-            counts = counts - own
-            above = np.empty(len(counts))
-            above.put(step.key_of_token, chances.take(step.tokens))
-            if depth == 0:
-                refined = (counts + 1) / (tree.train_tokens + tree.known_words + 1 - own)
-            else:
-                refined = strength + discount * (amounts[0][step.context_of_key] - (own & (counts == 0)))
-                refined *= above
-                refined += np.maximum(counts - discount, 0)
-                refined /= strength + step.occurrences[step.context_of_key] - own
-            yield step, counts, refined / above, amounts[1:]
+            ratios, refined = np.empty(len(counts)), np.empty(len(counts))
+            for part in _stretches(step.tokens):
+                ratios.put(step.key_of_token[part], chances.take(step.tokens[part]))
+            for part in _stretches(counts):
+                own = (counts[part] > 0) & leave_out
+                others, above, context = counts[part] - own, ratios[part], step.context_of_key[part]
+                if depth == 0:
+                    chance = (others + 1) / (tree.train_tokens + tree.known_words + 1 - own)
+                else:
+                    chance = strength + discount * (amounts[0].take(context) - (own & (others == 0)))
+                    chance *= above
+                    chance += np.maximum(others - discount, 0)
+                    chance /= strength + step.occurrences.take(context) - own
+                refined[part], ratios[part] = chance, chance / above
+            for part in _stretches(step.tokens):
+                chances.put(step.tokens[part], refined.take(step.key_of_token[part]))
+            refined = above = context = None
+            yield step, counts, ratios, amounts[1:]
             if depth < tree.settings.max_depth:
-                chances.put(step.tokens, refined.take(step.key_of_token))
                 amounts = [self._of_keys(name, "amounts", step, depth, ranked) for name in ("followers", *columns)]
-            del counts, ranked, above, refined
+            del counts, ranked, ratios
+
+
+def _stretches(values: np.ndarray) -> Iterator[slice]:
+    return (slice(start, min(start + STRETCH, len(values))) for start in range(0, len(values), STRETCH))
 
 
 def _is_ranked(counts: np.ndarray, depth: int, tree: Tree) -> np.ndarray:
@@ -207,38 +244,48 @@ def _scaled(hashes: np.ndarray, limits: np.ndarray | int) -> np.ndarray:
 
 
 def _sorted_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in ascending order, and the place of every value among them."""
+    """The distinct values in ascending order, and the place of every value among them. `values` is used up."""
     bits = len(values).bit_length()
     if int(values.max(initial=0)).bit_length() + bits < 64:
         # Sorting values that carry their places is several times faster than sorting the places.
-        values = values << bits
-        values |= np.arange(len(values))
+        for part in _stretches(values):
+            values[part] = values[part] << bits | np.arange(part.start, part.stop)
         values.sort()
-        order = values & (1 << bits) - 1
+        order = values.astype(np.int32)
+        order &= (1 << bits) - 1
         values >>= bits
     else:
         order = np.argsort(values)
         values = values[order]
-    is_first, places = np.ones(len(order), bool), np.empty(len(order), np.int32)
+    is_first, places, last = np.ones(len(order), bool), np.empty(len(order), np.int32), -1
     is_first[1:] = values[1:] != values[:-1]
-    places[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    for part in _stretches(order):
+        numbers = np.cumsum(is_first[part], dtype=np.int32) + last
+        places[order[part].astype(np.intp)], last = numbers, numbers[-1]
     return values.compress(is_first), places
 
 
-def _deal(shard_of_key: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that is in charge of some of the keys, with the places of those keys."""
+def _deal(shard_of_key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shards in charge of some of the keys, the places of the keys shard by shard, and the borders of those."""
     order = np.argsort(shard_of_key, kind="stable")
     borders = run_borders(shard_of_key[order])
-    for start, end in zip(borders, borders[1:]):
-        yield int(shard_of_key[order[start]]), order[start:end]
+    return shard_of_key[order[borders[:-1]]].astype(np.int64), order, borders
+
 
+def _values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return unpack_rows(column)[0]
 
-def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
-    return [unpack(packed.as_py()) for packed in column]
+
+def _as_gaps(values: np.ndarray, borders: np.ndarray) -> pa.Array:
+    gaps = np.diff(values, prepend=0)
+    gaps[borders[:-1]] = values[borders[:-1]]
+    return pack_rows(gaps, borders)
 
 
 def _from_gaps(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.cumsum(gaps) for gaps in _unpacked(column)])
+    gaps, borders = unpack_rows(column)
+    gaps[borders[1:-1]] -= row_sums(gaps, borders)[:-1]
+    return np.cumsum(gaps, out=gaps)
 
 
 def _one_row(**columns: np.ndarray) -> pa.Table:
@@ -249,7 +296,8 @@ def _block_row(documents: Sequence[pa.RecordBatch], tokens: Sequence[np.ndarray]
     joined = pa.concat_batches(documents)
     lists = {name: pa.ListArray.from_arrays([0, len(joined)], joined[name]) for name in joined.column_names}
     vocabulary, words = factorize(np.concatenate(tokens))
-    return pa.record_batch({**lists, "vocabulary": [pack(vocabulary)], "words": [pack(words)]})
+    packed = {"vocabulary": [pack(vocabulary)], "words": [pack(words)]}
+    return pa.record_batch({**lists, "n_words": [len(vocabulary)], **packed})
 
 
 def _make_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,125 +314,152 @@ def _make_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield _block_row(documents, tokens)
 
 
-def _blocks(tree: Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    return (Block(row, tree) for batch in batches for row in batch.to_struct_array())
+def _per_block(
+    work: Callable[[Block], Iterator[pa.RecordBatch]], tree: Tree, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Work on one block after the other. The arrays of one are gone before the next is unpacked."""
+    for batch in batches:
+        for row in batch.to_struct_array():
+            pa.default_memory_pool().release_unused()
+            yield from work(Block(row, tree))
 
 
-def _requests(tree: Tree, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _requests(block: Block, depth: int) -> Iterator[pa.RecordBatch]:
     """The keys of a depth, with their counts among a block's training tokens."""
-    for block in _blocks(tree, batches):
-        step = next(islice(block.walk(), depth, None))
-        counts = np.bincount(step.key_of_token[block.trains[step.tokens]], minlength=len(step.word_of_key))
-        requests = [
+    step = next(islice(block.walk(), depth, None))
+    counts = np.bincount(step.key_of_token[block.trains.take(step.tokens)], minlength=len(step.word_of_key))
+    shards, order, borders = _deal(step.shard_of_key)
+    if len(shards):
+        yield pa.record_batch(
             {
-                "block": block.row["block"].as_py(),
-                "shard": shard,
-                "context_gaps": pack(np.diff(step.contexts[step.context_of_key[places]], prepend=0)),
-                "words": pack(block.word_names[step.word_of_key[places]]),
-                "counts": pack(counts[places]),
+                "block": np.full(len(shards), block.row["block"].as_py()),
+                "shard": shards,
+                "context_gaps": _as_gaps(step.contexts.take(step.context_of_key[order]), borders),
+                "words": pack_rows(block.word_names.take(step.word_of_key[order]), borders),
+                "counts": pack_rows(counts[order], borders),
             }
-            for shard, places in _deal(step.shard_of_key)
-        ]
-        if requests:
-            yield pa.RecordBatch.from_pylist(requests)
+        )
 
 
 def _answer(requests: pa.Table, tree: Tree, depth: int) -> pa.Table:
     """Sum a shard's counts and rank its frequent keys. Also tally the followers of each context."""
     contexts, context_of_entry = _sorted_keys(_from_gaps(requests["context_gaps"]))
-    words, word_of_entry = factorize(np.concatenate(_unpacked(requests["words"])))
+    words, word_of_entry = factorize(_values(requests["words"]))
     keys, key_of_entry = _sorted_keys(context_of_entry * np.int64(len(words)) + word_of_entry)
-    local_counts = _unpacked(requests["counts"])
-    counts = np.bincount(key_of_entry, np.concatenate(local_counts)).astype(np.int64)
+    del context_of_entry, word_of_entry
+    pa.default_memory_pool().release_unused()
+    local_counts, borders = unpack_rows(requests["counts"])
+    counts = np.bincount(key_of_entry, local_counts).astype(np.int64)
 
     # The commonest keys get the lowest ranks, which pack best.
     is_ranked, ranks = _is_ranked(counts, depth, tree), np.zeros(len(keys), np.int64)
     ranked = np.flatnonzero(is_ranked)
     ranks[ranked[np.argsort(-counts[ranked], kind="stable")]] = np.arange(len(ranked))
 
-    asked = np.split(key_of_entry, borders_of([len(part) for part in local_counts])[1:-1])
+    has_rank = is_ranked[key_of_entry]
     replies = {
         "block": requests["block"],
         "shard": requests["shard"],
-        "counts": [pack(counts[part]) for part in asked],
-        "ranks": [pack(ranks[part[is_ranked[part]]]) for part in asked],
+        "counts": pack_rows(counts[key_of_entry], borders),
+        "ranks": pack_rows(ranks[key_of_entry[has_rank]], borders_of(row_sums(has_rank, borders))),
     }
     followers = np.bincount(keys[counts > 0] // len(words), minlength=len(contexts))
-    parts = [pa.table(replies), _one_row(context=contexts, amount=followers)]
-    return pa.concat_tables(parts, promote_options="default").combine_chunks()
+    tally = _one_row(context=contexts, amount=followers).append_column("block", [[-1 - requests["shard"][0].as_py()]])
+    tally = tally.append_column("frequent", [[int(counts[counts >= tree.settings.least_count].sum())]])
+    return pa.concat_tables([pa.table(replies), tally], promote_options="default").combine_chunks()
 
 
-def _count(blocks: DataFrame, tree: Tree, depth: int) -> DataFrame:
+def _spread(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Shuffle to a fixed number of tasks. Spark would go by the packed size, which is far below that in memory."""
+    return rows.repartition(min(tasks, MOST_PARTITIONS), *keys)
+
+
+def _by_block(rows: DataFrame, tasks: int, fields: Sequence[str], *single: str) -> DataFrame:
+    """Store one row per block, arranged like the blocks, with the shards' `fields` in the list `replies`."""
+    replies = F.collect_list(F.struct("depth", "shard", *fields)).alias("replies")
+    listed = _spread(rows, tasks, "block").groupBy("block").agg(replies, *(F.first(one).alias(one) for one in single))
+    return materialize_arranged(listed.sortWithinPartitions("block"))
+
+
+def _told(blocks: DataFrame, name: str, answers: DataFrame) -> DataFrame:
+    return blocks.join(answers.select("block", F.col("replies").alias(name)).hint("merge"), "block", "left")
+
+
+def _count(blocks: DataFrame, tree: Tree, depth: int, tasks: int) -> DataFrame:
     """The shards' answers for a depth, given blocks that hold those for all depths above."""
-    shards = blocks.mapInArrow(partial(_requests, tree, depth), REQUEST_SCHEMA).groupBy("shard")
-    answers = materialize(shards.applyInArrow(lambda rows: _answer(rows, tree, depth), ANSWER_SCHEMA))
-    return answers.withColumn("depth", F.lit(depth))
+    requests = blocks.mapInArrow(partial(_per_block, partial(_requests, depth=depth), tree), REQUEST_SCHEMA)
+    shards = _spread(requests, tree.shards[depth], "shard").groupBy("shard")
+    answers = shards.applyInArrow(lambda rows: _answer(rows, tree, depth), ANSWER_SCHEMA)
+    answers = answers.withColumn("depth", F.lit(depth))
+    return _by_block(answers, tasks, ["counts", "ranks"], "context", "amount", "frequent")
 
 
 def _amounts(replies: pa.Table, tallies: pa.Table) -> pa.Table:
-    asked = _unpacked(replies["ranks"])
-    size = 1 + max(ranks.max(initial=0) for ranks in asked)
+    ranks, borders = unpack_rows(replies["ranks"])
+    size = 1 + ranks.max(initial=0)
     totals = np.bincount(tallies["rank"].to_numpy(), tallies["amount"].to_numpy(), size).astype(np.int64)
-    amounts = pa.array([pack(totals[ranks]) for ranks in asked])
-    return replies.select(["block", "depth", "shard"]).append_column("amounts", amounts)
+    return replies.select(["block", "depth", "shard"]).append_column("amounts", pack_rows(totals[ranks], borders))
 
 
-def _look_up(replies: DataFrame, tallies: DataFrame, tree: Tree) -> DataFrame:
+def _look_up(replies: DataFrame, tallies: DataFrame, tree: Tree, tasks: int) -> DataFrame:
     """For each ranked key of each reply, the total `amount` of the context that it is one depth down."""
-    tallies = tallies.select(
-        (F.col("depth") - 1).alias("depth"),
-        (F.col("context") % tree.shards).alias("shard"),
-        F.expr(f"context div {tree.shards}").alias("rank"),
-        "amount",
+    tallies = tallies.withColumn("shards", F.element_at(F.lit(list(tree.shards)), F.col("depth"))).selectExpr(
+        "depth - 1 AS depth", "context % shards AS shard", "context div shards AS rank", "amount"
     )
-    asked = replies.drop("counts").groupBy("depth", "shard")
-    return materialize(asked.cogroup(tallies.groupBy("depth", "shard")).applyInArrow(_amounts, AMOUNT_SCHEMA))
+    asked, given = (_spread(rows, tasks, "depth", "shard").groupBy("depth", "shard") for rows in (replies, tallies))
+    return _by_block(asked.cogroup(given).applyInArrow(_amounts, AMOUNT_SCHEMA), tasks, ["amounts"])
 
 
-def _divergences(tree: Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _divergences(block: Block) -> Iterator[pa.RecordBatch]:
     """Each context's Kullback-Leibler divergence from its parent, times its occurrences in a block.
 
     The estimate leaves one token out at a time. Otherwise a large vocabulary makes every context look
     informative, merely because it has memorised the rare words that once followed it.
     """
-    for block in _blocks(tree, batches):
-        context_above = np.zeros(len(block.trains), np.int64)
-        for depth, (step, _, ratios, _) in islice(enumerate(block.predict(leave_out=True)), 1, None):
-            trained = np.bincount(step.key_of_token[block.trains[step.tokens]], minlength=len(ratios))
-            sums = row_sums(np.rint(np.log(ratios) * NAT).astype(np.int64) * trained, run_borders(step.context_of_key))
-            context_of_token, parents = step.context_of_key.take(step.key_of_token), np.empty_like(step.contexts)
-            parents[context_of_token] = context_above.take(step.tokens)
-            context_above.put(step.tokens, step.contexts[context_of_token])
-            ranks, shards = np.divmod(step.contexts, tree.shards)
-            parts = [
+    context_above = np.zeros(len(block.trains), np.int64)
+    for depth, (step, _, ratios, _) in islice(enumerate(block.predict(leave_out=True)), 1, None):
+        gains = np.bincount(step.key_of_token[block.trains.take(step.tokens)], minlength=len(ratios))
+        for part in _stretches(gains):
+            gains[part] *= np.rint(np.log(ratios[part]) * NAT).astype(np.int64)
+        sums, parents = row_sums(gains, run_borders(step.context_of_key)), np.empty_like(step.contexts)
+        del gains
+        for part in _stretches(step.tokens):
+            context_of_token = step.context_of_key.take(step.key_of_token[part]).astype(np.intp)
+            parents[context_of_token] = context_above.take(step.tokens[part])
+            context_above.put(step.tokens[part], step.contexts[context_of_token])
+        ranks, homes = np.divmod(step.contexts, block.tree.shards[depth - 1])
+        shards, order, borders = _deal(homes.astype(np.min_scalar_type(block.tree.shards[depth - 1])))
+        if len(shards):
+            yield pa.record_batch(
                 {
-                    "depth": depth,
-                    "shard": shard,
-                    "rank_gaps": pack(np.diff(ranks[places], prepend=0)),
-                    "parents": pack(parents[places]),
-                    "sizes": pack(np.abs(sums[places])),
-                    "signs": pack(np.sign(sums[places]) + 1),
+                    "depth": np.full(len(shards), depth),
+                    "shard": shards,
+                    "rank_gaps": _as_gaps(ranks[order], borders),
+                    "parents": pack_rows(parents[order], borders),
+                    "sizes": pack_rows(np.abs(sums[order]), borders),
+                    "signs": pack_rows(np.sign(sums[order]) + 1, borders),
                 }
-                for shard, places in _deal(shards.astype(step.shard_of_key.dtype))
-            ]
-            if parts:
-                yield pa.RecordBatch.from_pylist(parts)
+            )
 
 
 def _sum_divergences(parts: pa.Table, tree: Tree) -> pa.Table:
     ranks, place_of_entry = factorize(_from_gaps(parts["rank_gaps"]))
     parents = np.empty_like(ranks)
-    parents[place_of_entry] = np.concatenate(_unpacked(parts["parents"]))
-    sizes, signs = (np.concatenate(_unpacked(parts[name])) for name in ("sizes", "signs"))
-    divergences = np.bincount(place_of_entry, sizes * (signs - 1)) / NAT
-    row = _one_row(context=ranks * tree.shards + parts["shard"][0].as_py(), parent=parents, divergence=divergences)
+    parents[place_of_entry] = _values(parts["parents"])
+    divergences = np.bincount(place_of_entry, _values(parts["sizes"]) * (_values(parts["signs"]) - 1)) / NAT
+    contexts = ranks * tree.shards[parts["depth"][0].as_py() - 1] + parts["shard"][0].as_py()
+    row = _one_row(context=contexts, parent=parents, divergence=divergences)
     return row.add_column(0, "depth", parts["depth"][:1])
 
 
-def _prune(blocks: DataFrame, tree: Tree) -> DataFrame:
+def _prune(blocks: DataFrame, tree: Tree, tasks: int) -> DataFrame:
     """Each context that diverges enough, alone or together with the longer contexts below it."""
-    parts = blocks.mapInArrow(partial(_divergences, tree), DIVERGENCE_SCHEMA).groupBy("depth", "shard")
-    totals = materialize(parts.applyInArrow(lambda rows: _sum_divergences(rows, tree), CONTEXT_SCHEMA))
+    parts = blocks.mapInArrow(partial(_per_block, _divergences, tree), DIVERGENCE_SCHEMA)
+    shards = _spread(parts, tasks, "depth", "shard").groupBy("depth", "shard")
+    totals = shards.applyInArrow(lambda rows: _sum_divergences(rows, tree), CONTEXT_SCHEMA)
+    # A depth has at most one context for every `least_count` tokens.
+    tasks = math.ceil(tasks / max(tree.settings.least_count, 1))
+    totals = materialize_arranged(totals).coalesce(tasks)
     surplus, passed = (F.col("divergence") - tree.settings.least_divergence).alias("surplus"), []
     for depth in range(tree.settings.max_depth, 0, -1):
         level = totals.where(F.col("depth") == depth).select(F.inline(F.arrays_zip("context", "parent", "divergence")))
@@ -397,58 +472,51 @@ def _prune(blocks: DataFrame, tree: Tree) -> DataFrame:
     return union_all(passed)
 
 
-def _scores(tree: Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(tree, batches):
-        borders = borders_of(block.n_tokens)
-        predictions = block.predict(False, "passed")
-        _, word_counts, chances, _ = next(predictions)
-        scores, depths = np.log10(chances)[block.words], np.zeros(len(block.words), np.int16)
-        n_known = row_sums((word_counts > 0)[block.words], borders)
-        base = {"n_known": n_known, "base_score": row_sums(scores, borders, float)}
-        for above, (step, _, ratios, (passed,)) in enumerate(predictions):
-            # A context that passed is retained only if all the shorter ones are.
-            has_passed = (passed > 0)[step.context_of_key].take(step.key_of_token)
-            retained = np.flatnonzero(has_passed & (depths.take(step.tokens) == above))
-            tokens = step.tokens[retained].astype(np.intp)
-            scores[tokens] += np.log10(ratios.take(step.key_of_token[retained]))
+def _scores(block: Block) -> Iterator[pa.RecordBatch]:
+    borders = borders_of(block.n_tokens)
+    predictions = block.predict(False, "passed")
+    _, word_counts, chances, _ = next(predictions)
+    scores, depths = np.log10(chances)[block.words], np.zeros(len(block.words), np.int16)
+    n_known = row_sums((word_counts > 0)[block.words], borders)
+    base = {"n_known": n_known, "base_score": row_sums(scores, borders, float)}
+    for above, (step, _, ratios, (passed,)) in enumerate(predictions):
+        # A context that passed is retained only if all the shorter ones are.
+        has_passed = (passed > 0).take(step.context_of_key)
+        for part in _stretches(step.tokens):
+            keys, tokens = step.key_of_token[part], step.tokens[part]
+            retained = np.flatnonzero(has_passed.take(keys) & (depths.take(tokens) == above))
+            tokens = tokens[retained].astype(np.intp)
+            scores[tokens] += np.log10(ratios.take(keys[retained]))
             depths[tokens] = above + 1
-        model = {"score": row_sums(scores, borders, float), "mean_depth": row_sums(depths, borders) / block.n_tokens}
-        yield pa.record_batch({"doc_id": block.row["doc_ids"].values, "n_tokens": block.n_tokens, **base, **model})
-
+    model = {"score": row_sums(scores, borders, float), "mean_depth": row_sums(depths, borders) / block.n_tokens}
+    yield pa.record_batch({"doc_id": block.row["doc_ids"].values, "n_tokens": block.n_tokens, **base, **model})
 
-@contextmanager
-def _held_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache shuffled rows and let Spark drop the shuffle's copy. It shuffles again if the cache is lost."""
-    with cached(rows) as held:
-        held.count()
-        cache = held.select("*")._jdf.queryExecution().withCachedData().collectLeaves().head().cacheBuilder()
-        cache.cachedColumnBuffers().cleanShuffleDependencies(True)
-        yield held
 
+def _shards_for(blocks: DataFrame, keys: float, settings: TreeSettings) -> int:
+    return max(math.ceil(keys / settings.block_tokens), blocks.sparkSession.sparkContext.defaultParallelism)
 
-def _learn_and_score(blocks: DataFrame, tree: Tree) -> DataFrame:
-    """Grow, prune and apply the tree. Blocks and answers are dealt out alike, so each is shuffled to them once."""
-    tasks = min(tree.shards, MOST_PARTITIONS)
-    with ExitStack() as held:
 
-        def told(blocks: DataFrame, name: str, replies: DataFrame) -> DataFrame:
-            listed = F.collect_list(F.struct(*replies.drop("block").columns)).alias(name)
-            replies = held.enter_context(_held_once(replies.repartition(tasks, "block").groupBy("block").agg(listed)))
-            return blocks.join(replies.hint("shuffle_hash"), "block", "left")
+def _learn_and_score(blocks: DataFrame, tree: Tree, tokens: int) -> DataFrame:
+    """Grow, prune and apply the tree. Blocks and answers are arranged alike, so each is shuffled to them once."""
+    settings, tasks = tree.settings, _shards_for(blocks, tokens, tree.settings)
+    replies, followers = [], []
+    for depth in range(settings.max_depth + 1):
+        answers = _count(blocks, tree, depth, tasks)
+        replies.append(answers.where(F.col("block") >= 0).select("block", F.inline("replies")).drop("counts"))
+        followers.append(answers.select(F.lit(depth).alias("depth"), F.inline(F.arrays_zip("context", "amount"))))
+        blocks = _told(blocks, f"keys_{depth}", answers)
+        if depth < settings.max_depth:
+            # Every block writes to every shard, so a depth gets only as many as the tokens that reach it need.
+            share = (answers.agg(F.sum("frequent")).first()[0] or 0) / max(tree.train_tokens, 1)
+            tree = tree._replace(shards=(*tree.shards, _shards_for(blocks, share * tokens, settings)))
+    tree = tree._replace(known_words=followers[0].agg(F.sum("amount")).first()[0] or 0)
 
-        blocks, replies, followers = held.enter_context(_held_once(blocks.repartition(tasks, "block"))), [], []
-        for depth in range(tree.settings.max_depth + 1):
-            answers = _count(blocks, tree, depth)
-            replies.append(answers.where(F.col("block").isNotNull()).drop("context", "amount"))
-            followers.append(answers.select("depth", F.inline(F.arrays_zip("context", "amount"))))
-            blocks = told(blocks, f"keys_{depth}", replies[-1])
-        tree = tree._replace(known_words=followers[0].agg(F.sum("amount")).first()[0] or 0)
-
-        if tree.settings.max_depth:
-            asked = union_all(replies[:-1])
-            blocks = told(blocks, "followers", _look_up(asked, union_all(followers[1:]), tree))
-            blocks = told(blocks, "passed", _look_up(asked, _prune(blocks, tree).withColumn("amount", F.lit(1)), tree))
-        return materialize(blocks.mapInArrow(partial(_scores, tree), SCORE_SCHEMA))
+    if settings.max_depth:
+        asked = union_all(replies[:-1])
+        blocks = _told(blocks, "followers", _look_up(asked, union_all(followers[1:]), tree, tasks))
+        passed = _prune(blocks, tree, tasks).withColumn("amount", F.lit(1))
+        blocks = _told(blocks, "passed", _look_up(asked, passed, tree, tasks))
+    return materialize(blocks.mapInArrow(partial(_per_block, _scores, tree), SCORE_SCHEMA))
 
 
 def score_documents(documents: DataFrame, is_training: Column, settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -463,14 +531,15 @@ def score_documents(documents: DataFrame, is_training: Column, settings: TreeSet
     where its `doc_id` is null or repeated. Without training rows all scores are 0, and an empty table
     stays empty. Other columns serve only `is_training`.
     """
-    spark = documents.sparkSession
     rows = id_and_text(documents, F.coalesce(is_training, F.lit(False)).alias("trains"))
     blocks = rows.mapInArrow(partial(_make_blocks, settings.block_tokens), BLOCK_SCHEMA)
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    sizes = dict(blocks.select(F.inline(F.arrays_zip("trains", "n_tokens"))).groupBy("trains").sum().collect())
-    train_tokens = sizes.get(True, 0)
-
-    shards = max(math.ceil(sum(sizes.values()) / settings.block_tokens), spark.sparkContext.defaultParallelism)
-    scores = _learn_and_score(blocks, Tree(train_tokens, shards, settings))
+    with scratch_table(blocks.withColumn("block", F.monotonically_increasing_id())) as blocks:
+        sizes = dict(blocks.select(F.inline(F.arrays_zip("trains", "n_tokens"))).groupBy("trains").sum().collect())
+        tokens, train_tokens = sum(sizes.values()), sizes.get(True, 0)
+        word_shards = _shards_for(blocks, blocks.agg(F.sum("n_words")).first()[0] or 0, settings)
+        blocks = _spread(blocks, _shards_for(blocks, tokens, settings), "block")
+        blocks = materialize_arranged(blocks.sortWithinPartitions("block"))
+
+    scores = _learn_and_score(blocks, Tree(train_tokens, (word_shards,), settings), tokens)
     trained_on = F.lit(train_tokens).cast("bigint").alias("train_tokens")
     return scores.select("doc_id", "n_tokens", "n_known", trained_on, "base_score", "score", "mean_depth")
