@@ -7,15 +7,19 @@ from tests.support import (
     at,
     dataset,
     delivered_file,
+    executed_plan,
     frame,
     message,
     position,
     report,
     response,
+    settings,
     stopped_before_note,
     tuples,
 )
-from wakeline.plans.editions import count_changes, publish_mart_edition
+from wakeline.plans.editions import count_changes, publish_mart_edition, store_edition
+from wakeline.sinks.warehouse import Table
+from wakeline.sources.tables import read_raw_tables
 
 STORED = {
     "raw_emissions": [report()],
@@ -33,6 +37,30 @@ def test_a_key_is_unchanged_only_with_the_same_rows_equally_often(spark):
     assert_same_rows(count_changes(old, new, ["name", "year"], F.col("year")), expected)
 
 
+def test_editions_are_compared_without_shuffling_their_values(spark):
+    columns = "id int, remark string, other string, depth double"
+    same = [(5, "x", None, float("nan"))]
+    old = [(1, "x", None, 1.0), (2, "ab", "c", 1.0), (3, "", "", 0.0), (4, "a", "", 1.0), (4, "a", "", 1.0)]
+    new = [(1, None, "x", 1.0), (2, "a", "bc", 1.0), (3, "", "", -0.0), (4, "b", "", 1.0), (4, "b", "", 1.0)]
+    changes = count_changes(frame(spark, columns, old + same), frame(spark, columns, new + same), ["id"], F.col("id"))
+    assert dict(tuples(changes, "period", "keys_changed")) == {"1": 1, "2": 1, "3": 0, "4": 1, "5": 0}
+    assert not [line for line in executed_plan(changes).splitlines() if "Exchange" in line and "remark" in line]
+
+
+def test_positions_are_shuffled_once_on_their_way_into_the_mart(spark, tmp_path, warehouse, monkeypatch):
+    plans, write = {}, Table._write_folders
+
+    def recorded(table, base, rows, *more):
+        plans[table.name] = executed_plan(rows)
+        return write(table, base, rows, *more)
+
+    monkeypatch.setattr(Table, "_write_folders", recorded)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        edition = store_edition(read_raw_tables(spark, dataset(tmp_path / "data", **STORED)), warehouse)
+    assert tuples(edition["vessel_voyages"], "speed_knots") == [(3.0,)]
+    assert plans["vessel_voyages"].partition("FileScan")[0].count("Exchange") == 1
+
+
 def test_empty_deliveries_change_nothing(spark, tmp_path):
     changes = publish_mart_edition(spark, dataset(tmp_path, **STORED))
     assert tuples(changes.drop("mart", "period")) == [(1, 1, 0, 0, 0, 1)] * 4

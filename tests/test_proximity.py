@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import START, assert_same_rows, at, frame, tuples
 from wakeline.operators import proximity
+from wakeline.operators.lanes import Lanes
 from wakeline.operators.proximity import NearestForecast, Reach, band_join, band_maxima
 
 POSITIONS = "id int, latitude double, longitude double, received_at timestamp_ntz"
@@ -90,6 +91,14 @@ def test_nearest_forecast(spark, scene, split_footprints):
     assert all(level.where("abs(_south - 1) + abs(_west) > 0.5").isEmpty() for level in split_footprints)
 
 
+def test_nearest_forecast_of_positions_in_lanes(spark, scene):
+    reach, places, forecasts, expected = scene
+    positions, lanes = frame(spark, POSITIONS, places).selectExpr("*", "string(id % 11) AS mmsi"), Lanes(5, 3)
+    nearest = NearestForecast(frame(spark, FORECASTS, forecasts), ["waves"], reach)
+    matched = nearest.join(lanes.deal(positions), positions, lanes).select("id", "forecast.*")
+    assert_same_rows(matched, [(number, *(found or [(None, None)])[0]) for number, found in expected.items()])
+
+
 def test_a_crowd_of_points_far_from_the_traffic_splits_nothing(spark, split_footprints):
     forecasts = [(60.1, 5.0, START, 1.0), *((-70 + number / 1e9, 0.0, START, 2.0) for number in range(50))]
     places = [(number, 60 + number / 1e4, 5.0, START) for number in range(50)]
