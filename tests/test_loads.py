@@ -194,3 +194,23 @@ def test_incremental_voyages_take_late_rows_and_resume(spark, warehouse, tmp_pat
         merges.incremental_voyages(spark, data_dir, warehouse.root), stated_rows(data_dir, "incremental_voyages")
     )
     assert sorted(tuples(warehouse.read("running_voyages"), "seq", "wave_height_m")) == [(1, 5.0), (6, 6.0), (8, None)]
+
+
+def test_a_late_position_is_ranked_only_against_the_stored_one_of_its_minute(spark, tmp_path, monkeypatch):
+    ranked, latest_per_minute = [], merges.latest_per_minute
+
+    def recorded(rows, **options):
+        ranked.append(sorted(seq for (seq,) in tuples(rows, "seq")))
+        return latest_per_minute(rows, **options)
+
+    monkeypatch.setattr(merges, "latest_per_minute", recorded)
+    first = {**{seq: at(minutes=seq, seconds=30) for seq in range(20)}, 20: None}
+    second = {21: at(minutes=3, seconds=40), 22: at(minutes=4), 23: None, 24: at(days=1), 25: at(hours=5)}
+    rows = [
+        position(seq, received_at=time, loaded_at=at(days=day, hours=12))
+        for day, times in enumerate([first, second])
+        for seq, time in times.items()
+    ]
+    data_dir = dataset(tmp_path, raw_positions=rows)
+    assert_same_rows(merges.incremental_voyages(spark, data_dir), stated_rows(data_dir, "incremental_voyages"))
+    assert ranked[-1] == [3, 4, 20, 21, 22, 23, 25]

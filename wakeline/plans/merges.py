@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.times import MINUTE, slot_index, time_bucket
 from wakeline.operators.combining import broadcast_if_small
+from wakeline.operators.lanes import LANE, Lanes
 from wakeline.operators.selection import all_present, latest_per_key
 from wakeline.plans.loads import MESSAGE_IDENTITY, as_stored
 from wakeline.plans.marts import voyage_forecasts, with_weather
@@ -144,6 +145,15 @@ def merge_responses(table: Table, responses: DataFrame) -> None:
     table.merge(new, partial(_newest_versions, versions=FORECAST_VERSION), pending.select(*RESPONSE_IDENTITY))
 
 
+def _merge_by_minute(stored: DataFrame, late: DataFrame) -> DataFrame:
+    """The `latest_per_minute` of two thinned tables. Only the stored rows that have a rival are ranked."""
+    minute = slot_index(F.col("received_at"), MINUTE)
+    rivals = broadcast_if_small(late.select(F.col("mmsi").alias("_mmsi"), minute.alias("_minute")))
+    same = [F.col("mmsi") == F.col("_mmsi"), minute.eqNullSafe(F.col("_minute"))]
+    winners = latest_per_minute(stored.join(rivals, same, "semi").unionByName(late))
+    return stored.join(rivals, same, "anti").unionByName(winners)
+
+
 def update_voyages(table: Table, raw_positions: DataFrame, weather: DataFrame) -> None:
     """Bring a voyage mart up to date with the loads it has not seen, one day of loads at a time.
 
@@ -160,20 +170,23 @@ def update_voyages(table: Table, raw_positions: DataFrame, weather: DataFrame) -
         return
 
     recent = filter_valid_positions(raw_positions.where(loaded_at >= F.lit(first_loads[0][1]).cast("timestamp_ntz")))
-    pending = recent.join(broadcast_if_small(pending_loads), "loaded_at", "semi").select(
-        *raw_positions.columns, load_day, slot_index(F.col("received_at"), MINUTE).alias("minute")
-    )
-    thinned = latest_per_key(pending, ["minute", "mmsi", "load_day"], ["received_at", "seq"])
-    matched = with_weather(tidy_positions(thinned).drop("loaded_at", "minute"), voyage_forecasts(weather), recent)
+    pending = recent.join(broadcast_if_small(pending_loads), "loaded_at", "semi")
+    lanes = Lanes.fitting(pending)
+    dealt = lanes.deal(pending.select(*raw_positions.drop("loaded_at").columns, load_day))
+    thinned = latest_per_minute(dealt, within=["load_day", LANE])
+    matched = with_weather(tidy_positions(thinned), voyage_forecasts(weather), recent, lanes)
 
-    with scratch_table(matched, "load_day") as batches:
+    with scratch_table(matched, "load_day", arranged=True) as batches:
         targets = batches.select("load_day", "voyage_date").distinct().selectExpr("*", "string(voyage_date)").collect()
         for day, _ in first_loads:
             touched = [partition for target_day, _, partition in targets if target_day == day]
             rows = batches.where(F.col("load_day") == day).drop("load_day")
-            if table.exists():
-                rows = latest_per_minute(table.read_partitions(touched).unionByName(rows))
-            table.replace_partitions(touched, rows, pending_loads.where(F.to_date(loaded_at) == day))
+            if revisited := set(touched) & set(table.partitions()):
+                dated = F.col("voyage_date").cast("string").isin(sorted(revisited - {None}))
+                is_late = F.when(all_present("voyage_date"), dated).otherwise(None in revisited)
+                merged = _merge_by_minute(table.read_partitions(revisited), rows.where(is_late))
+                rows = merged.unionByName(rows.where(~is_late))
+            table.replace_partitions(touched, rows, pending_loads.where(F.to_date(loaded_at) == day), arranged=True)
 
 
 def reload_emission_years(
