@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, miles_between, tuples
 from wakeline.functions.geo import Point, cartesian_nm
-from wakeline.operators import components
+from wakeline.operators import components, sequences
 from wakeline.operators.aggregates import group_median, group_mode, most_frequent
 from wakeline.operators.components import with_component, with_grid_component
 from wakeline.operators.ranking import group_quantiles, with_percent_rank
@@ -85,6 +85,14 @@ def test_pages_at_any_depth(spark, offset):
     assert tuples(page) == [(no, 200_000 - no) for no in range(offset + 1, min(offset + 3, 200_000) + 1)]
 
 
+def test_more_rows_make_more_blocks_and_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "ROWS_PER_BLOCK", 100, raising=False)
+    blocks = cut_into_blocks(spark.range(4000).selectExpr("id % 400 AS key", "id"), ["key"], ["id"])
+    seen = tuples(look_around(blocks, ["key"], ["id"]), "id", "position", BLOCK, F.spark_partition_id())
+    assert sorted(row[:2] for row in seen) == [(number, number // 400 + 1) for number in range(4000)]
+    assert all(np.bincount([row[column] for row in seen]).max() <= 300 for column in (2, 3))
+
+
 def test_look_around_carries_values_over_blocks(spark):
     chance = random.Random(6)
     rows = [(chance.choice("aaaaaabc"), i, i if chance.random() < 0.002 else None) for i in range(3000)]

@@ -31,9 +31,13 @@ MMSI_DIGITS = 9
 IMO_DIGITS = 7
 
 
-def with_moves(reports: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
-    """Add the key's `previous` report, with the `carried` columns, and the `elapsed_seconds` and `distance_nm`."""
-    blocks, previous = cut_into_blocks(reports, keys, REPORT_ORDER), F.struct(*REPORT_ORDER, *Point._fields, *carried)
+def with_moves(reports: DataFrame, keys: Sequence[str], *carried: str, distinct: bool = False) -> DataFrame:
+    """Add the key's `previous` report, with the `carried` columns, and the `elapsed_seconds` and `distance_nm`.
+
+    With `distinct`, copies of a report count once.
+    """
+    blocks = cut_into_blocks(reports, keys, REPORT_ORDER, distinct)
+    previous = F.struct(*REPORT_ORDER, *Point._fields, *carried)
     moves = look_around(blocks, keys, REPORT_ORDER, before={"previous": previous})
     return moves.withColumns(
         {
@@ -51,8 +55,8 @@ def is_jump() -> Column:
 
 def find_jumps(raw_positions: DataFrame) -> DataFrame:
     """The reports that lie impossibly far from their transmitter's report before."""
-    reports = timed_positions(raw_positions).select("mmsi", *REPORT_ORDER, *Point._fields).distinct()
-    jumps = with_moves(reports, ["mmsi"]).where(is_jump())
+    reports = timed_positions(raw_positions).select("mmsi", *REPORT_ORDER, *Point._fields)
+    jumps = with_moves(reports, ["mmsi"], distinct=True).where(is_jump())
     return jumps.selectExpr(
         "seq", "previous.seq AS previous_seq", "mmsi", "received_at", "elapsed_seconds", "distance_nm"
     )
@@ -67,7 +71,7 @@ def identity_versions(raw_positions: DataFrame) -> DataFrame:
     reports = raw_positions.where(all_present("mmsi", "received_at")).select(
         "mmsi", *REPORT_ORDER, *(none_if_blank(F.col(name)).alias(name) for name in traits)
     )
-    blocks = cut_into_blocks(reports.distinct(), ["mmsi"], REPORT_ORDER)
+    blocks = cut_into_blocks(reports, ["mmsi"], REPORT_ORDER, distinct=True)
     compared = look_around(blocks, ["mmsi"], REPORT_ORDER, before={f"last_{name}": F.col(name) for name in traits})
 
     current = [F.coalesce(name, f"last_{name}").alias(name) for name in traits]

@@ -1,10 +1,11 @@
 """Order-dependent work on sequences too long for one task.
 
-A window over a key sorts all rows of that key in one task. Here the rows are cut into blocks of even
+A window over a key sorts all rows of that key in one task. Here the rows are cut into blocks of bounded
 size along the sort order, so a hot key spans many blocks. Windows run inside the blocks, and what one
 block must know of the others travels in a summary row.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -12,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.operators.selection import top_k
-from wakeline.session import materialize
+from wakeline.session import MOST_PARTITIONS, materialize
 
 BLOCK = "_block"
+ROWS_PER_BLOCK = 250_000
 
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
 ROW_IN_PARTITION_MASK = (1 << 33) - 1
@@ -46,9 +48,17 @@ def paginate(rows: DataFrame, order: Sequence[Column], limit: int, offset: int,
     return numbered.withColumn(number, F.col(number).cast("bigint")).where(F.col(number).between(offset + 1, last))
 
 
-def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Give each row the block that `look_around` needs, fixed so that a retry cannot move it."""
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
+def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False) -> DataFrame:
+    """Give each row the block that `look_around` needs, fixed so that a retry cannot move it.
+
+    More rows make more blocks, not larger ones. Copies of a row meet in one block, where `distinct` drops them.
+    """
+    needed = min(math.ceil(rows.count() / ROWS_PER_BLOCK), MOST_PARTITIONS)
+    if needed > 1:
+        ranges = rows.repartitionByRange(max(needed, rows.sparkSession.sparkContext.defaultParallelism), *keys, *order)
+    else:
+        ranges = rows.repartitionByRange(*keys, *order)
+    return materialize((ranges.distinct() if distinct else ranges).withColumn(BLOCK, F.spark_partition_id()))
 
 
 def look_around(
@@ -90,5 +100,7 @@ def look_around(
             added[name] = F.coalesce(in_block, F.col(edge))
 
     from_other_blocks = blocks.groupBy(*block).agg(*summary).select(*block, *carried)
-    joined = blocks.join(from_other_blocks, block, "left")
+    # Left to itself, Spark would gather many blocks in a task, since sorted rows compress so well.
+    tasks = max(blocks.rdd.getNumPartitions(), 1)
+    joined = blocks.repartition(tasks, *block).join(from_other_blocks.repartition(tasks, *block), block, "left")
     return joined.withColumns(added).drop(*(f"_carried_{name}" for name in added))
