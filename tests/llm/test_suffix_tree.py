@@ -4,12 +4,14 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import executed_plan
+from wakeline import session
 from wakeline.llm import suffix_tree
 from wakeline.llm.queries import suffix_tree_scores
 from wakeline.llm.suffix_tree import TreeSettings, score_documents
@@ -102,6 +104,49 @@ def test_blocks_meet_their_answers_without_being_held_in_memory_or_shuffled_agai
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+@pytest.mark.parametrize("max_depth", [0, 4])
+def test_matches_a_plain_tree_where_long_contexts_are_too_common_for_one_shard(spark, max_depth):
+    draw = random.Random(1)
+    phrases = ["the ship sails north by east", "a ship sails south", "the crew sleeps"]
+    texts = [" ".join(draw.choice([*phrases, prose(draw.random(), 2)]) for _ in range(30)) for _ in range(60)]
+    texts += [" ".join(draw.choices(["port", "starboard"], k=200)) for _ in range(20)]
+    rows = [(number, text, number % 5 > 0) for number, text in enumerate(texts)]
+    rows += [(100, "calm " * 1500, True), (101, "crew ship " * 700, False)]
+    settings = TreeSettings(max_depth=max_depth, block_tokens=1500)
+    table = documents(spark, rows, "doc_id bigint, text string, learn boolean")
+
+    found = sorted(score_documents(table, F.col("learn"), settings).collect())
+    assert [tuple(row) for row in found] == [pytest.approx(row, rel=1e-9) for row in plain_scores(rows, settings)]
+
+
+def work_files(spark):
+    """The session's shuffle files, checkpoints and scratch tables."""
+    local = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    shuffled = {path for folder in local for path in Path(folder).rglob("shuffle_*.data")}
+    return shuffled | set(Path(session.shared_folder(spark).removeprefix("file:")).rglob("part-*"))
+
+
+def test_disk_grows_no_faster_than_the_corpus_when_more_contexts_become_candidates(spark, monkeypatch):
+    held, materialize = [], suffix_tree.materialize
+
+    def measured(rows):
+        if "score" in rows.columns:
+            held.append(sum(path.stat().st_size for path in work_files(spark) - earlier))
+        return materialize(rows)
+
+    monkeypatch.setattr(suffix_tree, "materialize", measured)
+    # Other sessions may write to the shared folder too, so keep to this session's own part of it.
+    session.shared_folder(spark)
+    monkeypatch.setattr(session, "shared_folder", lambda _: spark.sparkContext.getCheckpointDir())
+    texts = F.explode(F.lit([prose(number, 2000) for number in range(40)])).alias("text")
+    # Few contexts reach `least_count` in two copies of the texts, and all do in four.
+    for copies in (2, 4):
+        earlier = work_files(spark)
+        table = spark.range(copies, numPartitions=copies).select(F.col("id").alias("doc_id"), texts)
+        assert score_documents(table, F.lit(True)).count() == 40 * copies
+    assert 0 < held[1] < 2.1 * held[0]
+
+
 def test_without_training_rows_or_any_rows(spark):
     untrained = score_documents(documents(spark, [(1, "a b"), (2, None)]), F.lit(False))
     assert sorted(map(tuple, untrained.collect())) == [(1, 3, 0, 0, 0, 0, 0), (2, 1, 0, 0, 0, 0, 0)]

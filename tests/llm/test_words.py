@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, library_ids, tokenizer_file
 from wakeline.llm import encoding
-from wakeline.llm.arrays import pack, portions, unpack
+from wakeline.llm.arrays import pack, pack_rows, portions, unpack, unpack_rows
 from wakeline.llm.words import shingles, split_words
 
 quickly = settings(deadline=None, database=None, max_examples=60)
@@ -46,6 +46,11 @@ def test_packing_round_trip(values):
     assert unpack(pack(np.array(values, np.uint64)), np.uint64).tolist() == values
 
 
+def test_empty_short_and_long_rows_unpack_as_they_were_packed():
+    values, borders = np.random.default_rng(0).zipf(1.2, 200_000), np.array([0, 0, 5, 3000, 200_000])
+    assert [part.tolist() for part in unpack_rows(pack_rows(values, borders))] == [values.tolist(), borders.tolist()]
+
+
 def test_a_row_larger_than_a_portion_stands_alone():
     assert list(portions(np.array([2, 3, 9, 0, 1]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5)]
 

@@ -10,6 +10,8 @@ import zstandard
 
 # The multipliers of the SplitMix64 finaliser.
 MIX_MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+# From this many values on, it pays to compress each of their bytes with a code table of its own.
+LONG_ROW = 1024
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -92,12 +94,20 @@ def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
     return np.stack(planes, axis=1).view(f"<u{packed[0]}").ravel().astype(dtype, copy=False)
 
 
+def _compress_planes(compressor: zstandard.ZstdCompressor, planes: np.ndarray) -> bytes:
+    if planes.shape[1] < LONG_ROW:
+        return compressor.compress(planes.tobytes())
+    stream = compressor.compressobj(planes.size)
+    parts = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*parts, stream.flush()])
+
+
 def pack_rows(values: np.ndarray, borders: np.ndarray) -> pa.Array:
     """Like `pack` for each row, but much faster where the rows are many and short."""
     width = np.min_scalar_type(values.max(initial=0)).itemsize
     planes = np.ascontiguousarray(values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T)
-    head, compress = bytes([width]), zstandard.ZstdCompressor(1).compress
-    rows = [head + compress(planes[:, start:end].tobytes()) for start, end in pairwise(borders.tolist())]
+    head, compressor = bytes([width]), zstandard.ZstdCompressor(1)
+    rows = [head + _compress_planes(compressor, planes[:, start:end]) for start, end in pairwise(borders.tolist())]
     return pa.array(rows, pa.binary())
 
 

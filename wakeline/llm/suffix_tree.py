@@ -1,17 +1,23 @@
 """Language-model scoring with a probabilistic suffix tree (Ron, Singer and Tishby 1996).
 
 A context is a run of up to `max_depth` words, and its parent is the same run without the oldest word.
-The tree grows one depth at a time: every run that occurs `least_count` times in training is a candidate,
-whatever the size of the corpus. A candidate is retained if its next-word distribution diverges enough
-from its parent's, and each token is scored in the longest retained context.
+Every run that occurs `least_count` times in training is a candidate, whatever the size of the corpus.
+A candidate is retained if its next-word distribution diverges enough from its parent's, and each token is
+scored in the longest retained context.
 
 The vocabulary, the contexts and the counts of what follows them grow with the corpus. They are complete,
-and are never gathered in one place. The corpus is stored once as blocks of word numbers. For each depth, a
-block sends its distinct (context, word) keys with their local counts to shards chosen by hash, and gets
-the corpus-wide counts back. However common a key is, it comes once from a block.
+and are never gathered in one place. The corpus is stored once as blocks of word numbers, and the tree is
+cut in two. Where the cut runs decides only which task does the work:
 
-A shard also ranks its frequent keys, which are the contexts of the next depth. Within that depth, a context
-is known everywhere by the number `rank * shards + shard`. Words are numbered likewise, frequent or not.
+- The trunk is the root and the few contexts that are too common for one task. A block sends its distinct
+  (context, word) keys with their local counts to shards chosen by hash, and gets the corpus-wide counts
+  back. However common a key is, it comes once from a block.
+- A branch is a context just beyond the trunk, with all the longer ones below it. Its tokens meet in one
+  shard, which counts, prunes and applies it, and returns only what it adds to each document's score.
+
+So a token travels once, however many of its contexts are candidates. Contexts that end in different words
+share only the root, so the tokens go in waves by the word before them. One wave's files are gone before
+the next starts.
 
 Blocks and answers lie in the shared folder, partitioned and sorted alike. A task merges them one block at a
 time, so an executor's memory does not depend on the size of the corpus.
@@ -21,7 +27,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,16 +36,35 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import borders_of, factorize, mix, pack, pack_rows, row_sums, run_borders, unpack, unpack_rows
+from wakeline.llm.arrays import (
+    borders_of,
+    factorize,
+    mix,
+    owners_of,
+    pack,
+    pack_rows,
+    places_in,
+    row_sums,
+    run_borders,
+    unpack,
+    unpack_rows,
+)
 from wakeline.llm.tasks import id_and_text, slabs
 from wakeline.llm.words import GOLDEN, split_words
 from wakeline.operators.combining import union_all
-from wakeline.session import MOST_PARTITIONS, materialize, materialize_arranged, scratch_table
+from wakeline.session import MOST_PARTITIONS, materialize, materialize_arranged, scratch_table, short_lived_shuffles
 
 END = np.uint64(0)
-# The keys of a context are spread over one more shard for each time that it occurs this often.
-OCCURRENCES_PER_SHARD = 256
-# Divergences are summed in whole parts of a nat, so that it does not matter how tokens fall into blocks.
+# Words are numbered from 1. No candidate reaches back over this number, which stands for an end or a rare word.
+STOP = 0
+MOST_WAVES = 6
+# A shard expects this share of a block's tokens. A context joins the trunk if it would fill this share of a shard.
+SHARD_SHARE, BRANCH_SHARE = 1 / 2, 1 / 4
+# The trunk is found from a sample of tokens, in which the least common context that belongs there is met this often.
+TRUNK_DRAWS = 32
+# One task sums the gains of this many shards by document before they are shuffled.
+SHARDS_PER_MERGE = 16
+# Divergences are summed in whole parts of a nat, so that it does not matter how tokens fall into shards.
 NAT = 1 << 30
 # Long arrays are worked on in stretches of this length, so that intermediate results stay in the CPU's cache.
 STRETCH = 1 << 15
@@ -48,16 +73,17 @@ BLOCK_SCHEMA = (
     "doc_ids array<bigint>, trains array<boolean>, n_tokens array<bigint>, "
     "n_words bigint, vocabulary binary, words binary"
 )
-REQUEST_SCHEMA = "block bigint, shard bigint, context_gaps binary, words binary, counts binary"
-# A shard answers each request. One more row, under a negative block number, tallies the distinct words
-# after each context and the occurrences of all frequent keys.
+# A message between a block and a shard tells the places in the block of the keys or documents that it is about.
+MESSAGE_SCHEMA = "block bigint, wave bigint, shard bigint, place_gaps binary"
+REQUEST_SCHEMA = f"{MESSAGE_SCHEMA}, context_gaps binary, words binary, counts binary"
+TOKEN_SCHEMA = f"{MESSAGE_SCHEMA}, trains binary, words binary, tips binary, paths binary"
+GAIN_SCHEMA = f"{MESSAGE_SCHEMA}, tips binary, gains binary, depths binary"
+# Beside its messages a shard returns one more row, under a negative block number, with tallies for the trunk.
 ANSWER_SCHEMA = (
-    "block bigint, shard bigint, counts binary, ranks binary, "
-    "context array<bigint>, amount array<bigint>, frequent bigint"
+    f"{MESSAGE_SCHEMA}, counts binary, numbers binary, "
+    "context array<bigint>, occurrences array<bigint>, followers array<bigint>"
 )
-AMOUNT_SCHEMA = "block bigint, depth int, shard bigint, amounts binary"
-DIVERGENCE_SCHEMA = "depth bigint, shard bigint, rank_gaps binary, parents binary, sizes binary, signs binary"
-CONTEXT_SCHEMA = "depth bigint, context array<bigint>, parent array<bigint>, divergence array<double>"
+BRANCH_SCHEMA = f"{GAIN_SCHEMA}, context array<bigint>, surplus array<double>"
 SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, mean_depth double"
 
 
@@ -73,32 +99,83 @@ class TreeSettings:
     strength: float = 20.0
     # The divergence, in nats over all its occurrences, that a context must show to be retained.
     least_divergence: float = 3.0
-    # The size of a block, and the most keys that a shard expects. It bounds memory and changes no result.
+    # The size of a block, from which that of a shard follows. It bounds memory and does not change the model.
     block_tokens: int = 1_500_000
 
 
+class Trunk:
+    """The commonest contexts, numbered from the root outwards. They are given with their latest word first."""
+
+    def __init__(self, contexts: Sequence[Sequence[int]]):
+        ordered = sorted([(), *map(tuple, contexts)], key=lambda context: (len(context), context))
+        numbers = {context: number for number, context in enumerate(ordered)}
+        self.size = len(ordered)
+        self.depths = np.array([len(context) for context in ordered], np.int32)
+        self.parents = np.array([numbers[context[:-1]] for context in ordered])
+        self.edges = np.array([(STOP, *context)[-1] for context in ordered]) * self.size + self.parents
+
+    def children(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Each context with one older word before it, or 0 where that leaves the trunk."""
+        return np.maximum(places_in(self.edges, words * self.size + contexts), 0)
+
+    def ancestors(self, depth: int) -> np.ndarray:
+        """Every context cut to at most `depth` words."""
+        contexts = np.arange(self.size)
+        for _ in range(depth, self.depths[-1]):
+            contexts = np.where(self.depths[contexts] > depth, self.parents[contexts], contexts)
+        return contexts
+
+
 class Tree(NamedTuple):
-    """All that tasks need of the model, apart from what the shards tell each block."""
+    """All that tasks need of the model, apart from what blocks and shards tell each other."""
 
-    train_tokens: int
-    # The number of shards at each depth so far.
-    shards: tuple[int, ...]
     settings: TreeSettings
-    known_words: int = 0
+    train_tokens: int
+    known_words: int
+    # The number of shards in each wave.
+    shards: tuple[int, ...] = ()
+    trunk: Trunk | None = None
+    # For each context of the trunk: its count in training, the distinct words after it, and whether it is retained.
+    occurrences: np.ndarray | None = None
+    followers: np.ndarray | None = None
+    retained: np.ndarray | None = None
+
+    def root_chances(self, counts: np.ndarray, own: np.ndarray | bool = False) -> np.ndarray:
+        """The root adds one to each count, with one class for all unknown words. `own` leaves one occurrence out."""
+        return (counts - own + 1) / (self.train_tokens + self.known_words + 1 - own)
+
+    def chances(
+        self,
+        above: np.ndarray,
+        counts: np.ndarray,
+        occurrences: np.ndarray,
+        followers: np.ndarray,
+        own: np.ndarray | bool = False,
+    ) -> np.ndarray:
+        """The chances of words after their contexts, given those after the parents. `own` leaves one occurrence out."""
+        discount, strength, others = self.settings.discount, self.settings.strength, counts - own
+        for_parent = strength + discount * (followers - (own & (others == 0)))
+        return (for_parent * above + np.maximum(others - discount, 0)) / (strength + occurrences - own)
 
 
 class Step(NamedTuple):
-    """The tokens of a block that have a candidate context of some depth."""
+    """The tokens that have a context of some depth in the trunk, as places among the tokens of their wave."""
 
+    places: np.ndarray
+    contexts: np.ndarray
+    keys: np.ndarray
+
+
+class Level(NamedTuple):
+    """The contexts of a shard that lie equally far beyond the trunk."""
+
+    # For each token whose context is a candidate: its place, that context and the log10 probability that it adds.
     tokens: np.ndarray
-    key_of_token: np.ndarray
-    context_of_key: np.ndarray
-    word_of_key: np.ndarray
-    shard_of_key: np.ndarray
-    # For each context: its number, in ascending order, its count in training, and its key one depth up.
     contexts: np.ndarray
-    occurrences: np.ndarray
-    origins: np.ndarray
+    gains: np.ndarray
+    # For each context: its parent one level up, and by how much it diverges more than it must.
+    parents: np.ndarray
+    surplus: np.ndarray
 
 
 class Block:
@@ -107,142 +184,116 @@ class Block:
     def __init__(self, row: pa.StructScalar, tree: Tree):
         self.row, self.tree = row, tree
         self.n_tokens = row["n_tokens"].values.to_numpy()
-        self.trains = np.repeat(row["trains"].values.to_numpy(zero_copy_only=False), self.n_tokens)
-        self.vocabulary = unpack(row["vocabulary"].as_py(), np.uint64)
-        self.words = unpack(row["words"].as_py(), np.int32)
-        # Words go by their hashes until the shards have numbered them.
-        self.word_names = self.vocabulary
-        self.last_counts = {}
-
-    def _answered(self, column: str, field: str, depth: int) -> np.ndarray:
-        """The shards' answers for a depth, end to end in the order of the shards."""
-        answers = self.row[column].values
-        if answers is None:
-            return np.zeros(0, np.int64)
-        places = np.flatnonzero(answers.field("depth").to_numpy() == depth)
-        places = places[np.argsort(answers.field("shard").to_numpy()[places])]
-        return _values(answers.field(field).take(places))
-
-    def counts(self, step: Step, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """The corpus count of each key, and the places of the ranked keys in the order of the answers."""
-        if depth not in self.last_counts:
-            order = np.argsort(step.shard_of_key, kind="stable")
-            answered = self._answered(f"keys_{depth}", "counts", depth)
-            counts = np.empty_like(answered)
-            counts[order] = answered
-            self.last_counts = {depth: (counts, order.compress(_is_ranked(answered, depth, self.tree)))}
-        return self.last_counts[depth]
-
-    def _of_keys(self, column: str, field: str, step: Step, depth: int, ranked: np.ndarray) -> np.ndarray:
-        answered = self._answered(column, field, depth)
-        values = np.zeros(len(step.shard_of_key), np.min_scalar_type(-1 - answered.max(initial=0)))
-        values[ranked] = answered
+        self.words, n_words = unpack(row["words"].as_py(), np.int32), row["n_words"].as_py()
+        self.word_numbers, self.word_counts = self.answered("root_keys", 0, n_words, "numbers", "counts")
+        self.context_words = np.where(self.word_counts >= tree.settings.least_count, self.word_numbers, STOP)
+        self.context_words[self.words[-1]] = STOP
+
+    def answered(self, column: str, wave: int, size: int, *fields: str) -> np.ndarray:
+        """For each field, what the shards of a wave said about each of `size` places; 0 where they said nothing."""
+        values, answers = np.zeros((len(fields), size), np.int64), self.row[column].values
+        if answers is not None:
+            answers = answers.filter(pc.equal(answers.field("wave"), wave))
+            places = _from_gaps(answers.field("place_gaps"))
+            for of_field, field in zip(values, fields):
+                of_field[places] = _values(answers.field(field))
         return values
 
-    def _shards_of(self, hashes: np.ndarray, depth: int) -> np.ndarray:
-        shards = self.tree.shards[depth]
-        return _scaled(mix(hashes), shards).astype(np.min_scalar_type(shards))
-
-    def _candidates(self, step: Step, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The `contexts`, `occurrences` and `origins` of the next depth."""
-        counts, ranked = self.counts(step, depth)
-        numbers = self._answered(f"keys_{depth}", "ranks", depth) * self.tree.shards[depth] + step.shard_of_key[ranked]
-        if depth == 0:
-            self.word_names = np.empty_like(self.vocabulary)
-            self.word_names[ranked] = numbers
-        is_word = (self.vocabulary != END).take(step.word_of_key[ranked])
-        chosen = np.flatnonzero((counts[ranked] >= self.tree.settings.least_count) & is_word)
-        contexts, places = _sorted_keys(numbers[chosen])
-        origins = np.empty(len(chosen), np.int32)
-        origins[places] = ranked[chosen]
-        return contexts, counts.take(origins), origins
-
-    def _descend(self, step: Step, depth: int) -> Step:
-        contexts, occurrences, origins = self._candidates(step, depth)
-        self.last_counts = {}
-        next_context = np.full(len(step.word_of_key), -1, np.int32)
-        next_context[origins] = np.arange(len(origins))
-        next_context = next_context.take(step.key_of_token)
-        goes_on, bits = next_context >= 0, len(self.vocabulary).bit_length()
-        tokens, keys = step.tokens.compress(goes_on) + 1, next_context.compress(goes_on).astype(np.int64) << bits
-        del next_context, goes_on
-        keys |= self.words.take(tokens)
-        keys, key_of_token = _sorted_keys(keys)
-
-        context_of_key, word_of_key = np.empty((2, len(keys)), np.int32)
-        shard_of_key = np.empty(len(keys), np.min_scalar_type(self.tree.shards[depth + 1]))
-        spreads, draws = (1 + occurrences // OCCURRENCES_PER_SHARD).view(np.uint64), mix(self.vocabulary)
-        for part in _stretches(keys):
-            context_of_key[part], word_of_key[part] = context, word = keys[part] >> bits, keys[part] & (1 << bits) - 1
-            hashes = _scaled(draws[word], spreads[context]) + contexts[context].view(np.uint64) * GOLDEN
-            shard_of_key[part] = self._shards_of(hashes, depth + 1)
-        return Step(tokens, key_of_token, context_of_key, word_of_key, shard_of_key, contexts, occurrences, origins)
-
-    def walk(self) -> Iterator[Step]:
-        """Descend from the root, keeping at each depth the tokens whose context is a candidate."""
-        step = Step(
-            tokens=np.arange(len(self.words), dtype=np.int32),
-            key_of_token=self.words,
-            context_of_key=np.zeros(len(self.vocabulary), np.int32),
-            word_of_key=np.arange(len(self.vocabulary)),
-            shard_of_key=self._shards_of(self.vocabulary, 0),
-            contexts=np.zeros(1, np.int64),
-            occurrences=np.array([self.tree.train_tokens]),
-            origins=np.zeros(1, np.int32),
-        )
-        yield step
-        for depth in range(self.tree.settings.max_depth):
-            step = self._descend(step, depth)
-            yield step
-
-    def predict(self, leave_out: bool, *columns: str) -> Iterator[tuple[Step, np.ndarray, np.ndarray, list]]:
-        """For each depth, its keys' corpus counts and how many times likelier it makes them than the last.
-
-        The root is smoothed by adding one, with one class for all unknown words. With `leave_out`, each
-        key seen in training is predicted as if one occurrence had not been counted. Last come the amounts
-        that `columns` hold for the contexts below the root.
+    def before(self, tokens: np.ndarray, distance: int) -> np.ndarray:
+        """The word so far before each token. The block's last token, an end, also stands before its first."""
+        return self.context_words.take(self.words.take(tokens - distance, mode="wrap"))
+
+    def tokens_of(self, wave: int) -> np.ndarray:
+        """The places of a wave's tokens. Those that can have no context but the root are in no wave."""
+        in_wave = (self.context_words != STOP) & (self.context_words % len(self.tree.shards) == wave)
+        return np.flatnonzero(in_wave[self.words]) + 1
+
+    def walk(self, tokens: np.ndarray) -> tuple[list[Step], np.ndarray]:
+        """Follow tokens through the trunk. Also gives the keys that the steps point to, `context * n_words + word`."""
+        places, contexts, visits, keys = np.arange(len(tokens)), np.zeros(len(tokens), np.int32), [], []
+        for depth in range(1, self.tree.settings.max_depth + 1):
+            contexts = self.tree.trunk.children(contexts, self.before(tokens[places], depth))
+            inside = np.flatnonzero(contexts)
+            places, contexts = places[inside], contexts[inside].astype(np.int64)
+            visits.append((places, contexts))
+            keys.append(contexts * len(self.word_numbers) + self.words[tokens[places]])
+        borders = borders_of([len(of_depth) for of_depth in keys])
+        keys, key_of_visit = _sorted_keys(np.concatenate(keys))
+        return [Step(*visit, own) for visit, own in zip(visits, np.split(key_of_visit, borders[1:-1]))], keys
+
+
+class Shard:
+    """All the tokens of some branches, with their chances in the longest context looked at so far."""
+
+    def __init__(self, messages: pa.Table, tree: Tree):
+        self.tree = tree
+        self.trains = _values(messages["trains"]).astype(bool)
+        self.vocabulary, self.words = factorize(_values(messages["words"]))
+        self.tips, self.borders = unpack_rows(messages["tips"])
+        self.tip_depths = tree.trunk.depths[self.tips]
+        self.paths = _values(messages["paths"]).reshape(len(self.tips), -1)
+        self.chances, self.left_out = (tree.root_chances(self.paths[:, 0], own) for own in (False, self.trains))
+
+    def _refine(
+        self,
+        tokens: np.ndarray,
+        contexts: np.ndarray,
+        counts: np.ndarray,
+        occurrences: np.ndarray,
+        followers: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Move tokens one context down. Gives the log10 probability that each gains, and each context's divergence.
+
+        That is its Kullback-Leibler divergence from its parent, times its occurrences in this shard. The
+        estimate leaves one token out at a time. Otherwise a large vocabulary makes every context look
+        informative, merely because it has memorised the rare words that once followed it.
         """
-        tree, chances, amounts = self.tree, np.ones(len(self.trains)), []
-        discount, strength = tree.settings.discount, tree.settings.strength
-        for depth, step in enumerate(self.walk()):
-            amounts = [of_keys[step.origins] for of_keys in amounts]
-            counts, ranked = self.counts(step, depth)
-            ratios, refined = np.empty(len(counts)), np.empty(len(counts))
-            for part in _stretches(step.tokens):
-                ratios.put(step.key_of_token[part], chances.take(step.tokens[part]))
-            for part in _stretches(counts):
-                own = (counts[part] > 0) & leave_out
-                others, above, context = counts[part] - own, ratios[part], step.context_of_key[part]
-                if depth == 0:
-                    chance = (others + 1) / (tree.train_tokens + tree.known_words + 1 - own)
-                else:
-                    chance = strength + discount * (amounts[0].take(context) - (own & (others == 0)))
-                    chance *= above
-                    chance += np.maximum(others - discount, 0)
-                    chance /= strength + step.occurrences.take(context) - own
-                refined[part], ratios[part] = chance, chance / above
-            for part in _stretches(step.tokens):
-                chances.put(step.tokens[part], refined.take(step.key_of_token[part]))
-            refined = above = context = None
-            yield step, counts, ratios, amounts[1:]
-            if depth < tree.settings.max_depth:
-                amounts = [self._of_keys(name, "amounts", step, depth, ranked) for name in ("followers", *columns)]
-            del counts, ranked, ratios
+        gains, nats = np.empty(len(tokens)), np.empty(len(tokens))
+        for part in _stretches(tokens):
+            moved, tallies = tokens[part], (counts[part], occurrences[contexts[part]], followers[contexts[part]])
+            above, left_out_above, own = self.chances[moved], self.left_out[moved], self.trains[moved]
+            self.chances[moved] = chances = self.tree.chances(above, *tallies)
+            self.left_out[moved] = left_out = self.tree.chances(left_out_above, *tallies, own)
+            gains[part], nats[part] = np.log10(chances / above), np.rint(np.log(left_out / left_out_above) * NAT) * own
+        return gains, np.bincount(contexts, nats, len(occurrences)) / NAT
+
+    def cross_trunk(self) -> np.ndarray:
+        """Move every token to its tip. Gives this shard's part of the divergence of each context on the way."""
+        tree, divergences = self.tree, np.zeros(self.tree.trunk.size)
+        for depth in range(1, tree.trunk.depths[-1] + 1):
+            tokens = np.flatnonzero(self.tip_depths >= depth)
+            contexts, counts = tree.trunk.ancestors(depth)[self.tips[tokens]], self.paths[tokens, depth]
+            divergences += self._refine(tokens, contexts, counts, tree.occurrences, tree.followers)[1]
+        return divergences
+
+    def grow(self) -> Iterator[Level]:
+        """Go on from the tips, keeping at each level the tokens whose context is a candidate."""
+        settings, n_words = self.tree.settings, len(self.vocabulary)
+        tokens, contexts, n_above = np.arange(len(self.tips)), self.tips, self.tree.trunk.size
+        for level in range(1, settings.max_depth + 1):
+            older = _older_words(self.paths, tokens, self.tip_depths[tokens] + level)
+            goes_on = np.flatnonzero(older != STOP)
+            tokens, (edges, contexts) = tokens[goes_on], _sorted_keys(older[goes_on] * n_above + contexts[goes_on])
+            occurrences = np.bincount(contexts[self.trains[tokens]], minlength=len(edges))
+
+            is_candidate = occurrences >= settings.least_count
+            goes_on = np.flatnonzero(is_candidate[contexts])
+            tokens, contexts = tokens[goes_on], (np.cumsum(is_candidate) - 1)[contexts[goes_on]]
+            parents, occurrences = edges[is_candidate] % n_above, occurrences[is_candidate]
+            del older, goes_on, edges
+
+            keys, key_of_token = _sorted_keys(contexts * n_words + self.words[tokens])
+            counts = np.bincount(key_of_token[self.trains[tokens]], minlength=len(keys))
+            followers = np.bincount(keys[counts > 0] // n_words, minlength=len(parents))
+            gains, divergences = self._refine(tokens, contexts, counts[key_of_token], occurrences, followers)
+            yield Level(tokens, contexts, gains, parents, divergences - settings.least_divergence)
+            n_above = len(parents)
 
 
 def _stretches(values: np.ndarray) -> Iterator[slice]:
     return (slice(start, min(start + STRETCH, len(values))) for start in range(0, len(values), STRETCH))
 
 
-def _is_ranked(counts: np.ndarray, depth: int, tree: Tree) -> np.ndarray:
-    return counts >= (tree.settings.least_count if depth else 0)
-
-
-def _scaled(hashes: np.ndarray, limits: np.ndarray | int) -> np.ndarray:
-    """Hashes spread evenly over the numbers below their limits, without the cost of a division."""
-    return (hashes >> 32) * limits >> 32
-
-
 def _sorted_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and the place of every value among them. `values` is used up."""
     bits = len(values).bit_length()
@@ -265,11 +316,24 @@ def _sorted_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values.compress(is_first), places
 
 
-def _deal(shard_of_key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shards in charge of some of the keys, the places of the keys shard by shard, and the borders of those."""
-    order = np.argsort(shard_of_key, kind="stable")
-    borders = run_borders(shard_of_key[order])
-    return shard_of_key[order[borders[:-1]]].astype(np.int64), order, borders
+def _by_count(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places from the commonest on, and the rank of each. Low numbers for common words pack best."""
+    order, ranks = np.argsort(-counts, kind="stable"), np.empty(len(counts), np.int32)
+    ranks[order] = np.arange(len(counts))
+    return order, ranks
+
+
+def _deal(
+    row: pa.StructScalar, wave: int, shards: int, contexts: np.ndarray, words: np.ndarray
+) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Deal a block's pairs to shards by hash: the messages' addresses, the pairs' places in them, and their borders."""
+    hashes = mix(contexts.view(np.uint64) * GOLDEN + words.view(np.uint64))
+    shard_of_pair = ((hashes >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard_of_pair, kind="stable")
+    borders = run_borders(shard_of_pair[order])
+    reached = shard_of_pair[order[borders[:-1]]].astype(np.int64)
+    sender = {"block": np.full(len(reached), row["block"].as_py()), "wave": np.full(len(reached), wave)}
+    return {**sender, "shard": reached}, order, borders
 
 
 def _values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -282,21 +346,26 @@ def _as_gaps(values: np.ndarray, borders: np.ndarray) -> pa.Array:
     return pack_rows(gaps, borders)
 
 
-def _from_gaps(column: pa.ChunkedArray) -> np.ndarray:
+def _from_gaps(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     gaps, borders = unpack_rows(column)
     gaps[borders[1:-1]] -= row_sums(gaps, borders)[:-1]
     return np.cumsum(gaps, out=gaps)
 
 
-def _one_row(**columns: np.ndarray) -> pa.Table:
-    return pa.table({name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in columns.items()})
+def _with_tally(replies: pa.Table, messages: pa.Table, **columns: np.ndarray) -> pa.Table:
+    """Add to a shard's replies to its messages the row with its tallies."""
+    block = -1 - (messages["shard"][0].as_py() * MOST_WAVES + messages["wave"][0].as_py())
+    lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in columns.items()}
+    tally = pa.table({"block": [block], **lists})
+    return pa.concat_tables([replies, tally], promote_options="default").combine_chunks()
 
 
 def _block_row(documents: Sequence[pa.RecordBatch], tokens: Sequence[np.ndarray]) -> pa.RecordBatch:
     joined = pa.concat_batches(documents)
     lists = {name: pa.ListArray.from_arrays([0, len(joined)], joined[name]) for name in joined.column_names}
     vocabulary, words = factorize(np.concatenate(tokens))
-    packed = {"vocabulary": [pack(vocabulary)], "words": [pack(words)]}
+    order, ranks = _by_count(np.bincount(words))
+    packed = {"vocabulary": [pack(vocabulary[order])], "words": [pack(ranks[words])]}
     return pa.record_batch({**lists, "n_words": [len(vocabulary)], **packed})
 
 
@@ -315,58 +384,17 @@ def _make_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _per_block(
-    work: Callable[[Block], Iterator[pa.RecordBatch]], tree: Tree, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    blocks: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], schema: str, *arguments: object
+) -> DataFrame:
     """Work on one block after the other. The arrays of one are gone before the next is unpacked."""
-    for batch in batches:
-        for row in batch.to_struct_array():
-            pa.default_memory_pool().release_unused()
-            yield from work(Block(row, tree))
-
-
-def _requests(block: Block, depth: int) -> Iterator[pa.RecordBatch]:
-    """The keys of a depth, with their counts among a block's training tokens."""
-    step = next(islice(block.walk(), depth, None))
-    counts = np.bincount(step.key_of_token[block.trains.take(step.tokens)], minlength=len(step.word_of_key))
-    shards, order, borders = _deal(step.shard_of_key)
-    if len(shards):
-        yield pa.record_batch(
-            {
-                "block": np.full(len(shards), block.row["block"].as_py()),
-                "shard": shards,
-                "context_gaps": _as_gaps(step.contexts.take(step.context_of_key[order]), borders),
-                "words": pack_rows(block.word_names.take(step.word_of_key[order]), borders),
-                "counts": pack_rows(counts[order], borders),
-            }
-        )
-
-
-def _answer(requests: pa.Table, tree: Tree, depth: int) -> pa.Table:
-    """Sum a shard's counts and rank its frequent keys. Also tally the followers of each context."""
-    contexts, context_of_entry = _sorted_keys(_from_gaps(requests["context_gaps"]))
-    words, word_of_entry = factorize(_values(requests["words"]))
-    keys, key_of_entry = _sorted_keys(context_of_entry * np.int64(len(words)) + word_of_entry)
-    del context_of_entry, word_of_entry
-    pa.default_memory_pool().release_unused()
-    local_counts, borders = unpack_rows(requests["counts"])
-    counts = np.bincount(key_of_entry, local_counts).astype(np.int64)
 
-    # The commonest keys get the lowest ranks, which pack best.
-    is_ranked, ranks = _is_ranked(counts, depth, tree), np.zeros(len(keys), np.int64)
-    ranked = np.flatnonzero(is_ranked)
-    ranks[ranked[np.argsort(-counts[ranked], kind="stable")]] = np.arange(len(ranked))
+    def work_on_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_struct_array():
+                pa.default_memory_pool().release_unused()
+                yield from filter(len, work(row, *arguments))
 
-    has_rank = is_ranked[key_of_entry]
-    replies = {
-        "block": requests["block"],
-        "shard": requests["shard"],
-        "counts": pack_rows(counts[key_of_entry], borders),
-        "ranks": pack_rows(ranks[key_of_entry[has_rank]], borders_of(row_sums(has_rank, borders))),
-    }
-    followers = np.bincount(keys[counts > 0] // len(words), minlength=len(contexts))
-    tally = _one_row(context=contexts, amount=followers).append_column("block", [[-1 - requests["shard"][0].as_py()]])
-    tally = tally.append_column("frequent", [[int(counts[counts >= tree.settings.least_count].sum())]])
-    return pa.concat_tables([pa.table(replies), tally], promote_options="default").combine_chunks()
+    return blocks.mapInArrow(work_on_rows, schema)
 
 
 def _spread(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
@@ -374,9 +402,13 @@ def _spread(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
     return rows.repartition(min(tasks, MOST_PARTITIONS), *keys)
 
 
+def _per_shard(messages: DataFrame, shards: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    return _spread(messages, shards, "wave", "shard").groupBy("wave", "shard").applyInArrow(work, schema)
+
+
 def _by_block(rows: DataFrame, tasks: int, fields: Sequence[str], *single: str) -> DataFrame:
     """Store one row per block, arranged like the blocks, with the shards' `fields` in the list `replies`."""
-    replies = F.collect_list(F.struct("depth", "shard", *fields)).alias("replies")
+    replies = F.collect_list(F.struct("wave", "shard", *fields)).alias("replies")
     listed = _spread(rows, tasks, "block").groupBy("block").agg(replies, *(F.first(one).alias(one) for one in single))
     return materialize_arranged(listed.sortWithinPartitions("block"))
 
@@ -385,138 +417,269 @@ def _told(blocks: DataFrame, name: str, answers: DataFrame) -> DataFrame:
     return blocks.join(answers.select("block", F.col("replies").alias(name)).hint("merge"), "block", "left")
 
 
-def _count(blocks: DataFrame, tree: Tree, depth: int, tasks: int) -> DataFrame:
-    """The shards' answers for a depth, given blocks that hold those for all depths above."""
-    requests = blocks.mapInArrow(partial(_per_block, partial(_requests, depth=depth), tree), REQUEST_SCHEMA)
-    shards = _spread(requests, tree.shards[depth], "shard").groupBy("shard")
-    answers = shards.applyInArrow(lambda rows: _answer(rows, tree, depth), ANSWER_SCHEMA)
-    answers = answers.withColumn("depth", F.lit(depth))
-    return _by_block(answers, tasks, ["counts", "ranks"], "context", "amount", "frequent")
+def _shards_for(blocks: DataFrame, keys: float, settings: TreeSettings) -> int:
+    return max(math.ceil(keys / settings.block_tokens), blocks.sparkSession.sparkContext.defaultParallelism)
+
+
+def _totals(replies: DataFrame, size: int, *tallies: str) -> list[np.ndarray]:
+    """The shards' tallies, summed for each of the `size` contexts of the trunk."""
+    entries = replies.select(F.inline(F.arrays_zip("context", *tallies)))
+    sums = entries.groupBy("context").agg(*(F.sum(name).alias(name) for name in tallies)).toArrow()
+    return [np.bincount(sums["context"].to_numpy(), sums[name].to_numpy(), size) for name in tallies]
 
 
-def _amounts(replies: pa.Table, tallies: pa.Table) -> pa.Table:
-    ranks, borders = unpack_rows(replies["ranks"])
-    size = 1 + ranks.max(initial=0)
-    totals = np.bincount(tallies["rank"].to_numpy(), tallies["amount"].to_numpy(), size).astype(np.int64)
-    return replies.select(["block", "depth", "shard"]).append_column("amounts", pack_rows(totals[ranks], borders))
+def _trains(row: pa.StructScalar) -> np.ndarray:
+    """Whether each token of a block is one to learn from."""
+    return np.repeat(row["trains"].values.to_numpy(zero_copy_only=False), row["n_tokens"].values.to_numpy())
 
 
-def _look_up(replies: DataFrame, tallies: DataFrame, tree: Tree, tasks: int) -> DataFrame:
-    """For each ranked key of each reply, the total `amount` of the context that it is one depth down."""
-    tallies = tallies.withColumn("shards", F.element_at(F.lit(list(tree.shards)), F.col("depth"))).selectExpr(
-        "depth - 1 AS depth", "context % shards AS shard", "context div shards AS rank", "amount"
+def _requests(
+    row: pa.StructScalar, wave: int, shards: int, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    """Keys in the order of their contexts, with their counts among a block's training tokens."""
+    addresses, order, borders = _deal(row, wave, shards, contexts, words)
+    return pa.record_batch(
+        {
+            **addresses,
+            "place_gaps": _as_gaps(order, borders),
+            "context_gaps": _as_gaps(contexts[order], borders),
+            "words": pack_rows(words[order], borders),
+            "counts": pack_rows(counts[order], borders),
+        }
     )
-    asked, given = (_spread(rows, tasks, "depth", "shard").groupBy("depth", "shard") for rows in (replies, tallies))
-    return _by_block(asked.cogroup(given).applyInArrow(_amounts, AMOUNT_SCHEMA), tasks, ["amounts"])
 
 
-def _divergences(block: Block) -> Iterator[pa.RecordBatch]:
-    """Each context's Kullback-Leibler divergence from its parent, times its occurrences in a block.
+def _root_requests(row: pa.StructScalar, shards: int) -> Iterator[pa.RecordBatch]:
+    """Words go by their hashes until the shards have numbered them."""
+    vocabulary = unpack(row["vocabulary"].as_py(), np.uint64)
+    counts = np.bincount(unpack(row["words"].as_py(), np.int32)[_trains(row)], minlength=len(vocabulary))
+    yield _requests(row, 0, shards, np.zeros(len(vocabulary), np.int64), vocabulary, counts)
 
-    The estimate leaves one token out at a time. Otherwise a large vocabulary makes every context look
-    informative, merely because it has memorised the rare words that once followed it.
+
+def _trunk_requests(row: pa.StructScalar, tree: Tree) -> Iterator[pa.RecordBatch]:
+    block, trains = Block(row, tree), _trains(row)
+    for wave, shards in enumerate(tree.shards):
+        tokens = block.tokens_of(wave)
+        steps, keys = block.walk(tokens)
+        trained = np.concatenate([step.keys[trains[tokens[step.places]]] for step in steps])
+        (contexts, words), counts = np.divmod(keys, len(block.word_numbers)), np.bincount(trained, minlength=len(keys))
+        yield _requests(row, wave, shards, contexts, block.word_numbers[words], counts)
+
+
+def _answer(requests: pa.Table, shards: int) -> pa.Table:
+    """Sum a shard's counts, and number the words that follow the root. Also tally what follows each context."""
+    contexts, context_of_entry = _sorted_keys(_from_gaps(requests["context_gaps"]))
+    words, word_of_entry = factorize(_values(requests["words"]))
+    keys, key_of_entry = _sorted_keys(context_of_entry * np.int64(len(words)) + word_of_entry)
+    del context_of_entry, word_of_entry
+    pa.default_memory_pool().release_unused()
+    local_counts, borders = unpack_rows(requests["counts"])
+    counts = np.bincount(key_of_entry, local_counts).astype(np.int64)
+
+    numbers = pa.nulls(len(requests), pa.binary())
+    if not contexts.any():
+        of_key = 1 + _by_count(counts)[1] * np.int64(shards) + requests["shard"][0].as_py()
+        numbers = pack_rows(of_key[key_of_entry], borders)
+
+    replies = requests.select(["block", "wave", "shard", "place_gaps"])
+    replies = replies.append_column("counts", pack_rows(counts[key_of_entry], borders))
+    of_context = run_borders(keys // len(words))
+    tallies = {"occurrences": row_sums(counts, of_context), "followers": row_sums(counts > 0, of_context)}
+    return _with_tally(replies.append_column("numbers", numbers), requests, context=contexts, **tallies)
+
+
+def _count(requests: DataFrame, shards: int, tasks: int) -> DataFrame:
+    """The shards' answers, stored like the blocks."""
+    answers = _per_shard(requests, shards, lambda rows: _answer(rows, shards), ANSWER_SCHEMA)
+    return _by_block(answers, tasks, ["place_gaps", "counts", "numbers"], "context", "occurrences", "followers")
+
+
+def _sampled_contexts(row: pa.StructScalar, tree: Tree, rate: float) -> Iterator[pa.RecordBatch]:
+    block, draw = Block(row, tree), np.random.default_rng(row["block"].as_py())
+    tokens = draw.integers(len(block.words), size=draw.binomial(len(block.words), rate))
+    runs = np.column_stack([block.before(tokens, depth + 1) for depth in range(tree.settings.max_depth)]).tolist()
+    contexts = [run[: depth + 1] for run in runs for depth in range([*run, STOP].index(STOP))]
+    yield pa.record_batch({"context": pa.array(contexts, pa.list_(pa.int64()))})
+
+
+def _lay_out(blocks: DataFrame, tree: Tree, tokens: int) -> Tree:
+    """Choose the trunk and the shards of each wave from a sample. That balances the work and decides nothing else."""
+    settings, cores = tree.settings, blocks.sparkSession.sparkContext.defaultParallelism
+    rate = min(TRUNK_DRAWS / (settings.block_tokens * SHARD_SHARE * BRANCH_SHARE), 1)
+    sample = _per_block(blocks, _sampled_contexts, "context array<bigint>", tree, rate)
+    sample = materialize(sample.groupBy("context").count())
+    trunk = Trunk([row.context for row in sample.where(F.col("count") >= TRUNK_DRAWS).collect()])
+
+    # A small corpus gets only as many waves as keep all cores busy.
+    waves = min(_shards_for(blocks, tokens / SHARD_SHARE, settings) // cores, MOST_WAVES)
+    drawn = dict(sample.where(F.size("context") == 1).groupBy(F.col("context")[0] % waves).sum("count").collect())
+    shards = tuple(_shards_for(blocks, drawn.get(wave, 0) / rate / SHARD_SHARE, settings) for wave in range(waves))
+    return tree._replace(shards=shards, trunk=trunk)
+
+
+def _older_words(paths: np.ndarray, tokens: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    """The oldest word of each token's context at a depth beyond its tip."""
+    width = paths.shape[1]
+    return np.where(depths < width, paths.take(tokens * width + depths, mode="clip"), STOP)
+
+
+def _wave_tokens(row: pa.StructScalar, tree: Tree, wave: int) -> Iterator[pa.RecordBatch]:
+    """A wave's tokens, each for the shard of its branch and with its tip, its longest context in the trunk.
+
+    A token's path has one entry for each depth from the root on. Up to the tip, that is how often its word
+    follows the context. Beyond the tip, it is the oldest word of the context.
     """
-    context_above = np.zeros(len(block.trains), np.int64)
-    for depth, (step, _, ratios, _) in islice(enumerate(block.predict(leave_out=True)), 1, None):
-        gains = np.bincount(step.key_of_token[block.trains.take(step.tokens)], minlength=len(ratios))
-        for part in _stretches(gains):
-            gains[part] *= np.rint(np.log(ratios[part]) * NAT).astype(np.int64)
-        sums, parents = row_sums(gains, run_borders(step.context_of_key)), np.empty_like(step.contexts)
-        del gains
-        for part in _stretches(step.tokens):
-            context_of_token = step.context_of_key.take(step.key_of_token[part]).astype(np.intp)
-            parents[context_of_token] = context_above.take(step.tokens[part])
-            context_above.put(step.tokens[part], step.contexts[context_of_token])
-        ranks, homes = np.divmod(step.contexts, block.tree.shards[depth - 1])
-        shards, order, borders = _deal(homes.astype(np.min_scalar_type(block.tree.shards[depth - 1])))
-        if len(shards):
-            yield pa.record_batch(
-                {
-                    "depth": np.full(len(shards), depth),
-                    "shard": shards,
-                    "rank_gaps": _as_gaps(ranks[order], borders),
-                    "parents": pack_rows(parents[order], borders),
-                    "sizes": pack_rows(np.abs(sums[order]), borders),
-                    "signs": pack_rows(np.sign(sums[order]) + 1, borders),
-                }
-            )
-
-
-def _sum_divergences(parts: pa.Table, tree: Tree) -> pa.Table:
-    ranks, place_of_entry = factorize(_from_gaps(parts["rank_gaps"]))
-    parents = np.empty_like(ranks)
-    parents[place_of_entry] = _values(parts["parents"])
-    divergences = np.bincount(place_of_entry, _values(parts["sizes"]) * (_values(parts["signs"]) - 1)) / NAT
-    contexts = ranks * tree.shards[parts["depth"][0].as_py() - 1] + parts["shard"][0].as_py()
-    row = _one_row(context=contexts, parent=parents, divergence=divergences)
-    return row.add_column(0, "depth", parts["depth"][:1])
-
-
-def _prune(blocks: DataFrame, tree: Tree, tasks: int) -> DataFrame:
-    """Each context that diverges enough, alone or together with the longer contexts below it."""
-    parts = blocks.mapInArrow(partial(_per_block, _divergences, tree), DIVERGENCE_SCHEMA)
-    shards = _spread(parts, tasks, "depth", "shard").groupBy("depth", "shard")
-    totals = shards.applyInArrow(lambda rows: _sum_divergences(rows, tree), CONTEXT_SCHEMA)
-    # A depth has at most one context for every `least_count` tokens.
-    tasks = math.ceil(tasks / max(tree.settings.least_count, 1))
-    totals = materialize_arranged(totals).coalesce(tasks)
-    surplus, passed = (F.col("divergence") - tree.settings.least_divergence).alias("surplus"), []
-    for depth in range(tree.settings.max_depth, 0, -1):
-        level = totals.where(F.col("depth") == depth).select(F.inline(F.arrays_zip("context", "parent", "divergence")))
-        level = level.select("context", "parent", surplus)
-        if passed:
-            from_below = passed[-1].select(F.col("parent").alias("context"), "surplus")
-            level = level.unionByName(from_below, allowMissingColumns=True).groupBy("context")
-            level = level.agg(F.max("parent").alias("parent"), F.sum("surplus").alias("surplus"))
-        passed.append(materialize(level.where(F.col("surplus") > 0)).withColumn("depth", F.lit(depth)))
-    return union_all(passed)
-
-
-def _scores(block: Block) -> Iterator[pa.RecordBatch]:
-    borders = borders_of(block.n_tokens)
-    predictions = block.predict(False, "passed")
-    _, word_counts, chances, _ = next(predictions)
-    scores, depths = np.log10(chances)[block.words], np.zeros(len(block.words), np.int16)
-    n_known = row_sums((word_counts > 0)[block.words], borders)
-    base = {"n_known": n_known, "base_score": row_sums(scores, borders, float)}
-    for above, (step, _, ratios, (passed,)) in enumerate(predictions):
-        # A context that passed is retained only if all the shorter ones are.
-        has_passed = (passed > 0).take(step.context_of_key)
-        for part in _stretches(step.tokens):
-            keys, tokens = step.key_of_token[part], step.tokens[part]
-            retained = np.flatnonzero(has_passed.take(keys) & (depths.take(tokens) == above))
-            tokens = tokens[retained].astype(np.intp)
-            scores[tokens] += np.log10(ratios.take(keys[retained]))
-            depths[tokens] = above + 1
-    model = {"score": row_sums(scores, borders, float), "mean_depth": row_sums(depths, borders) / block.n_tokens}
-    yield pa.record_batch({"doc_id": block.row["doc_ids"].values, "n_tokens": block.n_tokens, **base, **model})
+    block = Block(row, tree)
+    tokens = block.tokens_of(wave)
+    steps, keys = block.walk(tokens)
+    (counts,) = block.answered("trunk_keys", wave, len(keys), "counts")
+    words, tips, unbroken = block.words[tokens], np.zeros(len(tokens), np.int64), np.ones(len(tokens), bool)
+    paths = [block.word_counts[words]]
+    for depth, step in enumerate(steps, 1):
+        older = block.before(tokens, depth)
+        unbroken &= older != STOP
+        paths.append(np.where(unbroken, older, STOP))
+        paths[depth][step.places], tips[step.places] = counts[step.keys], step.contexts
+    paths = np.column_stack(paths)
+
+    # A token without a branch needs no others, so those of a common tip are spread over all shards.
+    forks = _older_words(paths, np.arange(len(tokens)), tree.trunk.depths[tips] + 1)
+    forks = np.where(forks == STOP, tokens + row["block"].as_py(), forks)
+    addresses, order, borders = _deal(row, wave, tree.shards[wave], tips, forks)
+    documents = owners_of(np.diff(np.searchsorted(tokens, borders_of(block.n_tokens))))
+    yield pa.record_batch(
+        {
+            **addresses,
+            "place_gaps": _as_gaps(documents[order], borders),
+            "trains": pack_rows(_trains(row)[tokens[order]].view(np.uint8), borders),
+            "words": pack_rows(block.word_numbers[words[order]], borders),
+            "tips": pack_rows(tips[order], borders),
+            "paths": pack_rows(paths.take(order, axis=0).ravel(), borders * paths.shape[1]),
+        }
+    )
 
 
-def _shards_for(blocks: DataFrame, keys: float, settings: TreeSettings) -> int:
-    return max(math.ceil(keys / settings.block_tokens), blocks.sparkSession.sparkContext.defaultParallelism)
+def _summed_gains(
+    messages: pa.Table, senders: np.ndarray, tips: np.ndarray, gains: np.ndarray, depths: np.ndarray
+) -> pa.Table:
+    """Sum what the entries of messages gain by document and tip, into replies to the messages at `senders`."""
+    used = np.flatnonzero(depths)
+    documents = _from_gaps(messages["place_gaps"])[used]
+    shape = (len(messages), documents.max(initial=0) + 1, tips.max(initial=0) + 1)
+    sums, sum_of_entry = _sorted_keys(np.ravel_multi_index((senders[used], documents, tips[used]), shape))
+    senders, documents, tips = np.unravel_index(sums, shape)
+    borders = run_borders(senders)
+    return pa.table(
+        {
+            **{name: messages[name].take(senders[borders[:-1]]) for name in ("block", "wave", "shard")},
+            "place_gaps": _as_gaps(documents, borders),
+            "tips": pack_rows(tips, borders),
+            # A gain travels as the bits of its double.
+            "gains": pack_rows(np.bincount(sum_of_entry, gains[used]).view(np.uint64), borders),
+            "depths": pack_rows(np.bincount(sum_of_entry, depths[used]).astype(np.int64), borders),
+        }
+    )
 
 
-def _learn_and_score(blocks: DataFrame, tree: Tree, tokens: int) -> DataFrame:
-    """Grow, prune and apply the tree. Blocks and answers are arranged alike, so each is shuffled to them once."""
-    settings, tasks = tree.settings, _shards_for(blocks, tokens, tree.settings)
-    replies, followers = [], []
-    for depth in range(settings.max_depth + 1):
-        answers = _count(blocks, tree, depth, tasks)
-        replies.append(answers.where(F.col("block") >= 0).select("block", F.inline("replies")).drop("counts"))
-        followers.append(answers.select(F.lit(depth).alias("depth"), F.inline(F.arrays_zip("context", "amount"))))
-        blocks = _told(blocks, f"keys_{depth}", answers)
-        if depth < settings.max_depth:
-            # Every block writes to every shard, so a depth gets only as many as the tokens that reach it need.
-            share = (answers.agg(F.sum("frequent")).first()[0] or 0) / max(tree.train_tokens, 1)
-            tree = tree._replace(shards=(*tree.shards, _shards_for(blocks, share * tokens, settings)))
-    tree = tree._replace(known_words=followers[0].agg(F.sum("amount")).first()[0] or 0)
+def _apply_branches(messages: pa.Table, tree: Tree) -> pa.Table:
+    """Grow, prune and apply a shard's branches. Gains stay apart by tip, since the trunk is pruned only later."""
+    shard = Shard(messages, tree)
+    surplus = shard.cross_trunk()
+    levels = list(shard.grow())
+    # A context passes if it diverges enough, alone or together with the longer contexts below it.
+    for above, level in reversed(list(zip([surplus, *(level.surplus for level in levels)], levels))):
+        above += np.bincount(level.parents, np.maximum(level.surplus, 0), len(above))
 
-    if settings.max_depth:
-        asked = union_all(replies[:-1])
-        blocks = _told(blocks, "followers", _look_up(asked, union_all(followers[1:]), tree, tasks))
-        passed = _prune(blocks, tree, tasks).withColumn("amount", F.lit(1))
-        blocks = _told(blocks, "passed", _look_up(asked, passed, tree, tasks))
-    return materialize(blocks.mapInArrow(partial(_per_block, _scores, tree), SCORE_SCHEMA))
+    gains, depths = np.zeros(len(shard.tips)), np.zeros(len(shard.tips), np.int32)
+    retained = np.ones(tree.trunk.size, bool)
+    for level in levels:
+        # A context that passed is retained only if all the shorter ones are.
+        retained = retained[level.parents] & (level.surplus > 0)
+        used = np.flatnonzero(retained[level.contexts])
+        gains[level.tokens[used]] += level.gains[used]
+        depths[level.tokens[used]] += 1
+
+    senders, tips = owners_of(np.diff(shard.borders)), shard.tips
+    del shard, levels
+    replies, contexts = _summed_gains(messages, senders, tips, gains, depths), np.flatnonzero(surplus)
+    return _with_tally(replies, messages, context=contexts, surplus=surplus[contexts])
+
+
+def _prune_trunk(tree: Tree, surplus: np.ndarray) -> np.ndarray:
+    """Which contexts of the trunk are retained, given their divergences plus what their branches have to spare."""
+    trunk, settings = tree.trunk, tree.settings
+    surplus = np.where(tree.occurrences >= settings.least_count, surplus - settings.least_divergence, -np.inf)
+    levels = [np.flatnonzero(trunk.depths == depth) for depth in range(1, settings.max_depth + 1)]
+    for level in reversed(levels):
+        np.add.at(surplus, trunk.parents[level], np.maximum(surplus[level], 0))
+    retained = trunk.depths == 0
+    for level in levels:
+        retained[level] = retained[trunk.parents[level]] & (surplus[level] > 0)
+    return retained
+
+
+def _merge_runs(retained: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end in pairwise(run_borders(batch["block"].to_numpy())):
+            replies = pa.table(batch[start:end])
+            gains, depths = _values(replies["gains"]).view(np.float64), _values(replies["depths"])
+            depths *= retained[_values(replies["tips"])]
+            first = np.zeros_like(depths)
+            yield from _summed_gains(replies, first, first, gains, depths).to_batches()
+
+
+def _merged(replies: DataFrame, retained: np.ndarray) -> DataFrame:
+    """Sum each task's replies to a block, without the branches whose tip is not retained. A sum's tip is the root."""
+    return replies.sortWithinPartitions("block", "shard").mapInArrow(partial(_merge_runs, retained), GAIN_SCHEMA)
+
+
+def _run_wave(blocks: DataFrame, tree: Tree, wave: int) -> tuple[DataFrame, np.ndarray]:
+    """What a wave's branches add to each document, and the surplus that the wave gives each context of the trunk."""
+    tokens = _per_block(blocks, _wave_tokens, TOKEN_SCHEMA, tree, wave)
+    replies = _per_shard(tokens, tree.shards[wave], lambda rows: _apply_branches(rows, tree), BRANCH_SCHEMA)
+    with short_lived_shuffles(blocks.sparkSession), scratch_table(replies) as replies:
+        (surplus,) = _totals(replies, tree.trunk.size, "surplus")
+        retained = _prune_trunk(tree, surplus)
+        replies = replies.where(F.col("block") >= 0).drop("context", "surplus")
+        mergers = math.ceil(tree.shards[wave] / SHARDS_PER_MERGE)
+        gains = _merged(_spread(_merged(replies.coalesce(mergers), retained), mergers, "block"), retained)
+        return materialize_arranged(gains), surplus
+
+
+def _learn(blocks: DataFrame, tree: Tree, tokens: int, tasks: int) -> tuple[DataFrame, Tree]:
+    """Grow and prune the tree. Blocks and answers are arranged alike, so each is shuffled to them once."""
+    tree = _lay_out(blocks, tree, tokens)
+    answers = _count(_per_block(blocks, _trunk_requests, REQUEST_SCHEMA, tree), sum(tree.shards), tasks)
+    occurrences, followers = _totals(answers, tree.trunk.size, "occurrences", "followers")
+    blocks, tree = _told(blocks, "trunk_keys", answers), tree._replace(occurrences=occurrences, followers=followers)
+
+    gains, surpluses = zip(*(_run_wave(blocks, tree, wave) for wave in range(len(tree.shards))))
+    gains = _by_block(union_all(gains), tasks, ["place_gaps", "gains", "depths"])
+    return _told(blocks, "branches", gains), tree._replace(retained=_prune_trunk(tree, sum(surpluses)))
+
+
+def _scores(row: pa.StructScalar, tree: Tree) -> Iterator[pa.RecordBatch]:
+    block = Block(row, tree)
+    borders, word_chances = borders_of(block.n_tokens), tree.root_chances(block.word_counts)
+    n_known = row_sums((block.word_counts > 0)[block.words], borders)
+    base = {"n_known": n_known, "base_score": row_sums(np.log10(word_chances)[block.words], borders, float)}
+    scores, depths = base["base_score"].copy(), np.zeros(len(block.n_tokens), np.int64)
+    for wave in range(len(tree.shards)):
+        tokens = block.tokens_of(wave)
+        (steps, keys), chances = block.walk(tokens), word_chances[block.words[tokens]]
+        (counts,) = block.answered("trunk_keys", wave, len(keys), "counts")
+        for step in steps:
+            used = np.flatnonzero(tree.retained[step.contexts])
+            places, contexts, seen = step.places[used], step.contexts[used], counts[step.keys[used]]
+            above, of_document = chances[places], np.searchsorted(tokens[places], borders)
+            chances[places] = refined = tree.chances(above, seen, tree.occurrences[contexts], tree.followers[contexts])
+            scores += row_sums(np.log10(refined / above), of_document, float)
+            depths += np.diff(of_document)
+        gains, deeper = block.answered("branches", wave, len(scores), "gains", "depths")
+        scores += gains.view(np.float64)
+        depths += deeper
+    model = {"score": scores, "mean_depth": depths / block.n_tokens}
+    yield pa.record_batch({"doc_id": row["doc_ids"].values, "n_tokens": block.n_tokens, **base, **model})
 
 
 def score_documents(documents: DataFrame, is_training: Column, settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -537,9 +700,14 @@ def score_documents(documents: DataFrame, is_training: Column, settings: TreeSet
         sizes = dict(blocks.select(F.inline(F.arrays_zip("trains", "n_tokens"))).groupBy("trains").sum().collect())
         tokens, train_tokens = sum(sizes.values()), sizes.get(True, 0)
         word_shards = _shards_for(blocks, blocks.agg(F.sum("n_words")).first()[0] or 0, settings)
-        blocks = _spread(blocks, _shards_for(blocks, tokens, settings), "block")
-        blocks = materialize_arranged(blocks.sortWithinPartitions("block"))
+        tasks = _shards_for(blocks, tokens, settings)
+        answers = _count(_per_block(blocks, _root_requests, REQUEST_SCHEMA, word_shards), word_shards, tasks)
+        blocks = materialize_arranged(_spread(blocks.drop("vocabulary"), tasks, "block").sortWithinPartitions("block"))
 
-    scores = _learn_and_score(blocks, Tree(train_tokens, (word_shards,), settings), tokens)
+    (known_words,) = _totals(answers, 1, "followers")
+    blocks, tree = _told(blocks, "root_keys", answers), Tree(settings, train_tokens, int(known_words[0]))
+    if settings.max_depth:
+        blocks, tree = _learn(blocks, tree, tokens, tasks)
+    scores = materialize(_per_block(blocks, _scores, SCORE_SCHEMA, tree))
     trained_on = F.lit(train_tokens).cast("bigint").alias("train_tokens")
     return scores.select("doc_id", "n_tokens", "n_known", trained_on, "base_score", "score", "mean_depth")
